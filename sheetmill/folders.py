@@ -24,6 +24,10 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
@@ -45,6 +49,7 @@ class Folder:
         self.rename(draft, name)
 
     def rename(self, old: str, new: str) -> None:
+        """Give an entry a new name, or move it here if `old` is a full path."""
         if self.has(new) or not self._files.rename(self._child(old), self._child(new)):
             raise FileExistsError(f"cannot rename {old} to {new} in {self.location}")
 

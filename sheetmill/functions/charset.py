@@ -24,16 +24,20 @@ _ESCAPE = r"(?i)\\(?:d[89ab][0-9a-f]{2}\\d[c-f][0-9a-f]{2}|(?!d[89a-f])[0-9a-f]{
 def escape_unicode(text: Column, charset: str = DATABASE_CHARSET) -> Column:
     """Escape what the character set lacks, and the backslash itself, so that nothing is lost."""
     safe = _character_class(charset, without="\\")
+    # With a backslash put in front, the text is a series of one character to escape and a run to keep.
     escaped = _rewrite_tokens(
-        text, f"{safe}+|[^{safe}]+", lambda run: F.when(run.rlike(f"^{safe}"), run).otherwise(escape_all(run))
+        F.concat(F.lit("\\"), text),
+        f"(?s).{safe}*+",
+        lambda token: F.concat(escape_of(token), F.substr(token, F.lit(2))),
     )
-    return F.when(text.rlike(rf"^{safe}*+\z"), text).otherwise(escaped)
+    return F.when(text.rlike(rf"^{safe}*+\z"), text).otherwise(F.substr(escaped, F.lit(len(r"\005c") + 1)))
 
 
-def escape_all(text: Column) -> Column:
-    """Write every character as an escape."""
-    digits = F.translate(F.hex(F.encode(text, "UTF-16BE")), "ABCDEF", "abcdef")
-    return F.regexp_replace(digits, "....", r"\\$0")
+def escape_of(text: Column) -> Column:
+    """The escape of the first character."""
+    code_point = F.ascii(text)
+    pair = F.regexp_replace(F.hex(F.encode(F.substring(text, 1, 1), "UTF-16BE")), "....", r"\\$0")
+    return F.lower(F.when(code_point <= 0xFFFF, F.lpad(F.hex(code_point), 5, r"\000")).otherwise(pair))
 
 
 def unescape_unicode(text: Column) -> Column:
@@ -52,13 +56,13 @@ def count_escapes(text: Column) -> Column:
 
 
 def unencodable_characters(text: Column, charset: str = DATABASE_CHARSET) -> Column:
-    """The code points that the character set lacks, in order and with repeats."""
-    return F.regexp_extract_all(text, F.lit(f"[^{_character_class(charset)}]"), 0)
+    """What is left of the text without the characters that the character set has."""
+    return F.regexp_replace(text, f"{_character_class(charset)}++", "")
 
 
 def replace_unencodable(text: Column, charset: str = DATABASE_CHARSET) -> Column:
     """Put a question mark for each code point that the character set lacks."""
-    return F.regexp_replace(text, f"[^{_character_class(charset)}]", "?")
+    return F.regexp_replace(text, rf"(?s)\G({_character_class(charset)}*+).", "$1?")
 
 
 def holds_unicode(column_name: Column, keywords: Sequence[str] = ()) -> Column:
@@ -78,5 +82,6 @@ def _character_class(charset: str, without: str = "") -> str:
     points = np.unique(np.frombuffer(encodable.encode("utf-32-le"), dtype="<u4"))
     ranges = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
     spelled = [rf"\x{{{span[0]:x}}}-\x{{{span[-1]:x}}}" for span in sorted(ranges, key=len, reverse=True)]
-    # Nesting the minor ranges lets the matcher settle most characters without looking at them.
-    return f"[{''.join(spelled[:2])}[{''.join(spelled[2:] or spelled)}]]"
+    # Java tries nested classes from the outside in, so the widest ranges settle most characters at once.
+    levels = [level for level in (*spelled[:3], "".join(spelled[3:])) if level]
+    return "".join(f"[{level}" for level in levels) + "]" * len(levels)

@@ -15,6 +15,8 @@ _URL_PATH = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/?#]*)?([^?#]*)"
 def percent_decode(text: Column) -> Column:
     """Decode `%XX` as UTF-8. A plus sign and a stray percent sign stay; bad bytes become U+FFFD."""
     protected = F.regexp_replace(text, "%(?![0-9A-Fa-f]{2})", "%25")
+    # Java takes an encoded surrogate for one bad character, where the Unicode standard sees three bad bytes.
+    protected = F.regexp_replace(protected, "(?i)%ED(?=%[AB])", "%FF")
     return F.url_decode(F.replace(protected, F.lit("+"), F.lit("%2B")))
 
 

@@ -1,5 +1,8 @@
 """Cleaning and comparing cell text."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,14 +18,12 @@ def scrub_null_tokens(text: Column, whole_cell: bool = False) -> Column:
     """
     if whole_cell:
         return F.when(~text.isin(*NULL_TOKENS), text).otherwise("")
-    for token in NULL_TOKENS:
-        text = F.replace(text, F.lit(token))
-    return F.coalesce(text, F.lit(""))
+    return F.coalesce(_replace_in_turn(text, dict.fromkeys(NULL_TOKENS, "")), F.lit(""))
 
 
 def sanitize_text(text: Column) -> Column:
     """Free the backslash for escapes by turning it into `//`, then delete `nan`."""
-    return F.replace(F.replace(text, F.lit("\\"), F.lit("//")), F.lit("nan"))
+    return _replace_in_turn(text, {"\\": "//", "nan": ""})
 
 
 def blank_to_null(text: Column) -> Column:
@@ -47,3 +48,11 @@ def normalize_heading(heading: Column) -> Column:
 def fingerprint(cells: Column) -> Column:
     """32 bytes that stand for an array of text, so that rows are compared without shuffling them."""
     return F.unhex(F.sha2(F.to_json(cells), 256))
+
+
+def _replace_in_turn(text: Column, replacements: dict[str, str]) -> Column:
+    replaced = text
+    for old, new in replacements.items():
+        replaced = F.replace(replaced, F.lit(old), F.lit(new))
+    # Most text needs no change, and `contains` finds that out several times faster than `replace`.
+    return F.when(reduce(or_, map(text.contains, replacements)), replaced).otherwise(text)

@@ -10,8 +10,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sheetmill.scratch import stage
+from sheetmill.scratch import stage, staged_bytes
 
+# Up to this size, even a key with all of the rows is sorted in a moment, and slicing would only add steps.
+UNSLICED_BYTES = 2**19
 _BLOCK_ROWS = 65_536
 
 
@@ -24,8 +26,6 @@ def with_earlier(
 ) -> DataFrame:
     """Add columns that summarize the earlier rows of each row's key.
 
-    `frame` is sampled before it is sliced, so stage it first if its last step is costly.
-
     Args:
         keys: Columns without nulls.
         order: Columns that order the rows of a key, ascending and without ties.
@@ -33,16 +33,19 @@ def with_earlier(
         lasts: For each new column, what to take from the nearest earlier row where it is not null.
     """
     sums, lasts = sums or {}, lasts or {}
-    sliced = stage(frame.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()), "slices")
-    sliced = sliced.withColumns({**sums, **lasts})
-    piece = [*keys, "_slice"]
 
     def over_earlier(window: WindowSpec) -> dict[str, Column]:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        return {name: F.sum(name).over(earlier) for name in sums} | {
-            name: F.last(name, ignorenulls=True).over(earlier) for name in lasts
-        }
+        totals = {name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in sums}
+        return totals | {name: F.last(name, ignorenulls=True).over(earlier) for name in lasts}
 
+    rows = stage(frame, "unordered")
+    if staged_bytes(rows) <= UNSLICED_BYTES:
+        return rows.withColumns({**sums, **lasts}).withColumns(over_earlier(Window.partitionBy(*keys).orderBy(*order)))
+
+    sliced = stage(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()), "slices")
+    sliced = sliced.withColumns({**sums, **lasts})
+    piece = [*keys, "_slice"]
     pieces = sliced.groupBy(*piece).agg(
         *(F.sum(name).alias(name) for name in sums),
         *(F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*order))).alias(name) for name in lasts),
@@ -56,7 +59,7 @@ def with_earlier(
         .join(F.broadcast(carried), piece, "left")
         .selectExpr(
             *(f"`{name}`" for name in frame.columns),
-            *(f"coalesce({name}, 0) + coalesce(_carried.{name}, 0) AS {name}" for name in sums),
+            *(f"{name} + coalesce(_carried.{name}, 0) AS {name}" for name in sums),
             *(f"coalesce({name}, _carried.{name}) AS {name}" for name in lasts),
         )
     )

@@ -62,8 +62,12 @@ def trim_columns(cells: Column, width: Column) -> Column:
 
 def bind_columns(rows: DataFrame, structure: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Spread `fields` into one string column per name, by position, after the columns in `keep`."""
-    quoted = (name.replace("`", "``") for name in structure)
-    return rows.selectExpr(*keep, *(f"get(fields, {place}) AS `{name}`" for place, name in enumerate(quoted)))
+    return rows.selectExpr(*keep, *(f"get(fields, {place}) AS {quoted(name)}" for place, name in enumerate(structure)))
+
+
+def quoted(name: str) -> str:
+    """A column name from a job file, made safe to use in an expression."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def stack_sheets(*scans: DataFrame) -> DataFrame:

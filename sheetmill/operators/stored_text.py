@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from sheetmill.functions.charset import escape_unicode, holds_unicode
 from sheetmill.functions.text import blank_to_null, sanitize_text
+from sheetmill.operators.sheets import quoted
 
 
 def blanks_to_null(frame: DataFrame) -> DataFrame:
     """Store '' as null in every string column, as databases that cannot tell them apart do."""
-    return frame.withColumns({name: blank_to_null(frame[place]) for place, name in _text_columns(frame)})
+    return frame.withColumns({name: blank_to_null(F.col(quoted(name))) for name in _text_columns(frame)})
 
 
 def unicode_flags(column_names: Column, keywords: Sequence[str] = ()) -> Column:
@@ -34,16 +35,14 @@ def database_fields(fields: Column, is_unicode: Column) -> Column:
 
 def decode_keyword_columns(frame: DataFrame, keywords: Sequence[str] = ()) -> DataFrame:
     """Apply `database_fields` to the string columns of any table. Given keywords replace the usual ones."""
-    columns = _text_columns(frame)
-    if not columns:
+    names = _text_columns(frame)
+    if not names:
         return frame
-    values = F.array(*(frame[place] for place, _ in columns))
-    flags = unicode_flags(F.lit([name for _, name in columns]), keywords)
     # The flags are the same for every row, so they are worked out once.
-    flags = frame.sparkSession.sql("VALUES (0)").select(flags).first()[0]
-    stored = frame.withColumn("_stored", database_fields(values, F.lit(flags)))
-    return stored.withColumns({name: F.get("_stored", nth) for nth, (_, name) in enumerate(columns)}).drop("_stored")
+    flags = frame.sparkSession.sql("VALUES (0)").select(unicode_flags(F.lit(names), keywords)).first()[0]
+    stored = frame.withColumn("_stored", database_fields(F.array(*map(quoted, names)), F.lit(flags)))
+    return stored.withColumns({name: F.get("_stored", place) for place, name in enumerate(names)}).drop("_stored")
 
 
-def _text_columns(frame: DataFrame) -> list[tuple[int, str]]:
-    return [(place, name) for place, (name, kind) in enumerate(frame.dtypes) if kind == "string"]
+def _text_columns(frame: DataFrame) -> list[str]:
+    return [name for name, kind in frame.dtypes if kind == "string"]

@@ -14,24 +14,46 @@ from sheetmill.sinks.landing import safe_name
 from sheetmill.sources.catalog import parse_job_files
 from sheetmill.sources.files import read_files, write_files
 from sheetmill.sources.links import Portal, page_links
+from sheetmill.sources.web import ANSWERED, Web
+
+
+def fetch_pages(urls: DataFrame, web: Web) -> DataFrame:
+    """Fetch UTF-8 portal pages. A URL always gets the same `page_id`, so that its table keeps its name.
+
+    Raises if a page does not answer, because an outage must not pass for a page without links.
+    """
+    pages = web.fetch(urls).selectExpr(
+        "shiftrightunsigned(xxhash64(url), 1) AS page_id",
+        "url",
+        "current_timestamp() AS fetched_at",
+        f"IF({ANSWERED}, make_valid_utf8(CAST(body AS string)), NULL) AS html",
+    )
+    pages = stage(pages, "pages")
+    if unanswered := pages.where("html IS NULL").first():
+        raise ConnectionError(f"could not fetch {unanswered.url}")
+    return pages
 
 
 def update_jobs(
-    pages: DataFrame, portal: Portal, job_folder: str, audit: AuditLog, store_root: str = "data"
+    pages: DataFrame, portal: Portal, job_folder: str, audit: AuditLog, table_name: Column | None = None
 ) -> DataFrame:
     """Write a JSON job file for the newest copy of each register page, and return the jobs as read back.
 
     A page's URL decides its file name, so a newer copy replaces the earlier definition. A page that has
     lost its link container is reported, and its file then defines no table.
+
+    Args:
+        table_name: The target of a page's job, from its `page_id` and `url`. By default, `edition_name`.
     """
     folder = Folder(pages.sparkSession, job_folder)
     folder.create()
     with audit.start_run() as run:
         newest = latest_rows(pages, ["url"], ["fetched_at", "page_id"], ["page_id"])
         chosen = pages.join(newest, "page_id", "left_semi").select("page_id", "url", "html")
-        jobs = page_links(chosen, portal).withColumn("table_name", edition_name(F.col("page_id")))
-        urls = F.transform("hrefs", portal.url_of)
-        text = job_file_text(jobs.table_name, REGISTER, urls, source_location(F.lit(store_root), jobs.table_name, "/"))
+        jobs = page_links(chosen, portal)
+        name = edition_name(jobs.page_id) if table_name is None else table_name
+        urls, store = F.transform("hrefs", portal.url_of), source_location(F.lit("data"), name, "/")
+        text = job_file_text(name, REGISTER, urls, store)
         files = jobs.select(
             jobs.url.alias("page_url"),
             jobs.hrefs.isNotNull().alias("has_container"),

@@ -18,9 +18,9 @@ _TEXT_SCHEMA = ", ".join(f"{name} string" for name in COMPANY_TEXT)
 
 
 def refresh_lists(publication: DataFrame, lists: TargetStore) -> DataFrame:
-    """Make a publication the only rows of each list that it has rows of, with '' stored as null."""
+    """Make a publication the only rows of each list that it has rows of. Outside the key, '' is stored as null."""
     sizes = publication.groupBy(lists.key).agg(F.count("*").alias("rows_prepared"))
-    return lists.reload(blanks_to_null(publication), sizes)
+    return lists.reload(blanks_to_null(publication).fillna("", [lists.key]), sizes)
 
 
 class CompanyTable:

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.functions.values import has_digits, read_amount, read_date
-from sheetmill.scratch import stage
+from sheetmill.sinks.tables import split_rows
 from sheetmill.sinks.warehouse import Warehouse
-from sheetmill.threads import together
 
 # The typed amounts of a debtor line, and the text columns that they are read from.
 _AMOUNTS = {"due": "total_due", "main": "sub_total_main", "late_fee": "sub_total_late_fee", "fine": "sub_total_fine"}
@@ -68,11 +67,6 @@ def validate_arrears(arrears: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def _split(checked: DataFrame, is_sound: str, warehouse: Warehouse, name: str) -> DataFrame:
     """Both tables keep the text as published beside the typed columns."""
-    checked = stage(checked.withColumn("sound", F.expr(is_sound)), "checked")
     typed, quarantine = warehouse.table(f"{name}_typed"), warehouse.table(f"{name}_quarantine")
-    together(
-        warehouse.spark,
-        lambda: typed.replace(checked.where("sound").drop("sound")),
-        lambda: quarantine.replace(checked.where("NOT sound").drop("sound")),
-    )
+    split_rows(checked, F.expr(is_sound), typed, quarantine)
     return typed.read().unionByName(quarantine.read())

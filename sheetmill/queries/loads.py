@@ -5,7 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetmill.layouts import ARREARS_LISTS, CLASSIFIERS, TAXPAYER_LISTS
+from sheetmill.functions.text import blank_to_null
+from sheetmill.layouts import ARREARS_LISTS, CLASSIFIERS, TAXPAYER_LISTS, Layout
 from sheetmill.operators.sheets import POSITION
 from sheetmill.plans import load, publications, resume, snapshots
 from sheetmill.queries.inputs import REGISTER_PORTAL, STATISTICS_OFFICE, TAX_OFFICE, prepared_sheets, recorded_web
@@ -98,7 +99,8 @@ def refresh_table(spark: SparkSession, data_dir: str) -> DataFrame:
     lists = TargetStore(spark, Warehouse.temporary(spark).path("lists"), key="list_name")
     for week in snapshot_dates(listed):
         snapshots.refresh_lists(listed.where(listed.snapshot_date == week), lists)
-    return lists.rows() if lists.loads else listed
+    stored = lists.rows() if lists.loads else listed
+    return stored.withColumn("list_name", blank_to_null(stored.list_name))
 
 
 def _stored_rows(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
@@ -107,6 +109,6 @@ def _stored_rows(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
     return warehouse.targets.rows()
 
 
-def _load(spark: SparkSession, data_dir: str, prefixes: dict) -> dict:
+def _load(spark: SparkSession, data_dir: str, prefixes: dict[Layout, str]) -> dict[Layout, DataFrame]:
     web = recorded_web(spark, data_dir)
     return publications.load_publications(prefixes, web.downloads, web, Warehouse.temporary(spark))

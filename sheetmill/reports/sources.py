@@ -15,7 +15,7 @@ _ARRIVAL = ["fetched_at", "download_id"]
 def changed_sources(downloads: DataFrame) -> DataFrame:
     """Per URL, how often its bytes changed, and whether the last good fetch did so that it `needs_reload`."""
     digests = downloads.selectExpr("url", *_ARRIVAL, f"IF({ANSWERED}, unhex(sha2(body, 256)), NULL) AS digest")
-    fetches = with_earlier(stage(digests, "digests"), ["url"], _ARRIVAL, lasts={"previous": F.col("digest")})
+    fetches = with_earlier(digests, ["url"], _ARRIVAL, lasts={"previous": F.col("digest")})
     last_good = "max_by(is_change, struct(fetched_at, download_id)) FILTER (WHERE digest IS NOT NULL)"
     return (
         fetches.withColumn("is_change", F.expr("digest IS NOT NULL AND NOT digest <=> previous"))

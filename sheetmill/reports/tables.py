@@ -17,19 +17,20 @@ _INTEGER = "-?(?:0|[1-9][0-9]{0,17})"
 
 def duplicate_keys(prepared: Prepared) -> DataFrame:
     """The keys that occur twice or more in a table, with how many `variants` of the row and in which rows."""
-    rows = prepared.keyed_rows()
+    rows, key = prepared.keyed_rows(), ["table_name", "key_text"]
+    rows = stage(rows.select(*key, "source_idx", "row_no", fingerprint(rows.fields).alias("variant")), "keys")
+    # Nearly all keys are unique, and only the others are worth the shuffles that counting variants takes.
+    repeated = stage(rows.groupBy(*key).count().where("count > 1"), "repeated-keys")
     return (
-        rows.groupBy("table_name", "key_text", "source_idx", fingerprint(rows.fields).alias("variant"))
-        .agg(F.count("*").alias("copies"), F.min("row_no").alias("first_no"), F.max("row_no").alias("last_no"))
-        .groupBy("table_name", "key_text")
+        rows.join(repeated, key, "left_semi")
+        .groupBy(*key)
         .agg(
-            F.sum("copies").alias("copies"),
+            F.count("*").alias("copies"),
             F.count_distinct("variant").alias("variants"),
             F.count_distinct("source_idx").alias("sources"),
-            F.min("first_no").alias("first_row_no"),
-            F.max("last_no").alias("last_row_no"),
+            F.min("row_no").alias("first_row_no"),
+            F.max("row_no").alias("last_row_no"),
         )
-        .where("copies > 1")
     )
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetmill.functions.charset import DATABASE_CHARSET, escape_all, replace_unencodable, unencodable_characters
+from sheetmill.functions.charset import DATABASE_CHARSET, escape_of, replace_unencodable, unencodable_characters
 from sheetmill.functions.text import scrub_null_tokens
 
 
@@ -26,15 +26,15 @@ def unsafe_chars(rows: DataFrame, charset: str = DATABASE_CHARSET) -> DataFrame:
         rows.selectExpr("table_name", "explode(cells) AS text")
         .where("octet_length(text) > char_length(text)")
         .select("table_name", unencodable_characters(F.col("text"), charset).alias("found"))
-        .selectExpr("table_name", "found", "posexplode_outer(found) AS (nth, symbol)")
-        .where("symbol IS NOT NULL")
+        .selectExpr("table_name", "found", "posexplode_outer(split(found, '')) AS (nth, symbol)")
+        .where("symbol <> ''")
         .groupBy("table_name", "symbol")
-        .agg(F.count("*").alias("occurrences"), F.expr("count_if(array_position(found, symbol) = nth + 1) AS cell_total"))
+        .agg(F.count("*").alias("occurrences"), F.expr("count_if(instr(found, symbol) = nth + 1) AS cell_total"))
         .select(
             "table_name",
             F.ascii("symbol").alias("code_point"),
             "symbol",
-            escape_all(F.col("symbol")).alias("escape_text"),
+            escape_of(F.col("symbol")).alias("escape_text"),
             "occurrences",
             "cell_total",
         )
@@ -43,10 +43,6 @@ def unsafe_chars(rows: DataFrame, charset: str = DATABASE_CHARSET) -> DataFrame:
 
 def force_charset(frame: DataFrame, columns: Sequence[str], charset: str = DATABASE_CHARSET) -> DataFrame:
     """Put question marks in `columns` for what the character set lacks, and count them as `replaced`."""
-    text = F.concat_ws("", *columns)
-    question_marks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("?")))
-    return (
-        frame.withColumn("replaced", question_marks)
-        .withColumns({name: replace_unencodable(F.col(name), charset) for name in columns})
-        .withColumn("replaced", question_marks - F.col("replaced"))
-    )
+    lost = unencodable_characters(F.concat_ws("", *columns), charset)
+    forced = {name: replace_unencodable(F.col(name), charset) for name in columns}
+    return frame.withColumns({**forced, "replaced": F.char_length(lost)})

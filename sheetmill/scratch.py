@@ -1,14 +1,18 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import posixpath
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sheetmill.folders import TemporaryFolder
+from sheetmill.folders import Folder, TemporaryFolder
+
+_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
 _application_folders: dict[tuple[int, str], TemporaryFolder] = {}
@@ -28,10 +32,15 @@ def stage(frame: DataFrame, label: str, partition_by: str | None = None, session
     """
     spark = session or frame.sparkSession
     path = scratch_path(spark, label)
-    frame.write.parquet(path, partitionBy=partition_by)
+    frame.write.option(_SUCCESS_MARKER, False).parquet(path, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def staged_bytes(staged: DataFrame) -> int:
+    """The size on disk of an unpartitioned result of `stage`."""
+    return Folder(staged.sparkSession, unquote(posixpath.dirname(staged.inputFiles()[0]))).size()
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free what is staged inside the block when it ends, so that a long-lived stream fills no disk."""

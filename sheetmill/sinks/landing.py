@@ -37,9 +37,7 @@ class LandingFolder:
 
     def scan_files(self) -> DataFrame:
         """The index with the `content` of each file read back; null where a file has gone missing."""
-        index = self.index.read()
-        spread = index.repartition(index.sparkSession.sparkContext.defaultParallelism, "path")
-        return read_files(spread.withColumn("path", F.concat(F.lit(self._root), "path")))
+        return read_files(self.index.read().withColumn("path", F.concat(F.lit(self._root), "path")))
 
 
 def safe_name(text: Column) -> Column:

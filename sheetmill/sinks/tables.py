@@ -9,11 +9,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sheetmill.folders import Folder
+from sheetmill.folders import Folder, TemporaryFolder
 from sheetmill.operators.stored_text import blanks_to_null
 
 
@@ -76,23 +76,36 @@ class StoredTable:
             frame = frame.to(schema)
         folder = uuid4().hex
         frame.write.parquet(f"{self.path}/data/{folder}")
-        return Draft(folder, self.spark.read.schema(frame.schema).parquet(f"{self.path}/data/{folder}"))
+        return self._draft(folder, frame.schema)
+
+    def adopt(self, location: str, schema: StructType) -> Draft:
+        """Like `write`, for a folder of Parquet files that this run has written on the same file system."""
+        folder, data = uuid4().hex, Folder(self.spark, f"{self.path}/data")
+        data.create()
+        data.rename(location, folder)
+        return self._draft(folder, schema)
 
     def publish(self, draft: Draft, replace: bool, **notes: object) -> None:
+        self._commit([] if replace else self._current()["folders"], draft, notes)
+
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced rows and abandoned drafts, for a retention job to expire between runs."""
+        data = Folder(self.spark, f"{self.path}/data")
+        return [f"{data.location}/{name}" for name in sorted(set(data.names()) - set(self._current()["folders"]))]
+
+    def _commit(self, kept_folders: list[str], draft: Draft, notes: dict) -> None:
         current = self._current()
         version = {
             "number": current["number"] + 1,
             "schema": draft.rows.schema.jsonValue(),
-            "folders": [*([] if replace else current["folders"]), draft.folder],
+            "folders": [*kept_folders, draft.folder],
             "notes": current["notes"] | notes,
         }
         self._versions.create_text(f"{version['number']}.json", json.dumps(version))
         self._version = version
 
-    def unused_folders(self) -> list[str]:
-        """The folders of replaced rows and abandoned drafts, for a retention job to expire between runs."""
-        data = Folder(self.spark, f"{self.path}/data")
-        return [f"{data.location}/{name}" for name in sorted(set(data.names()) - set(self._current()["folders"]))]
+    def _draft(self, folder: str, schema: StructType) -> Draft:
+        return Draft(folder, self.spark.read.schema(schema).parquet(f"{self.path}/data/{folder}"))
 
     def _current(self) -> dict:
         if self._versions.has(f"{self._version['number'] + 1}.json"):
@@ -136,8 +149,24 @@ class MergedTable(StoredTable):
         self.compact_if_due()
 
     def compact_if_due(self) -> None:
-        if len(self._current()["folders"]) > self._compact_after:
-            self.replace(self.read())
+        """Merge the upserts that have piled up. The bulk of the table is rewritten only once they outweigh it."""
+        folders = self._current()["folders"]
+        if len(folders) > self._compact_after:
+            bulk, *upserts = (Folder(self.spark, f"{self.path}/data/{name}").size() for name in folders)
+            kept = folders[:1] if bulk > sum(upserts) else []
+            self._commit(kept, self.write(self._merge(self.read_folders(folders[len(kept) :]))), {})
+
+
+def split_rows(frame: DataFrame, condition: Column, matching: StoredTable, others: StoredTable) -> None:
+    """Replace the rows of two tables in one pass over a frame, so that each row lands in exactly one."""
+    parts = TemporaryFolder(frame.sparkSession, matching.path)
+    side = F.coalesce(condition, F.lit(False))
+    frame.withColumn("matches", side).write.parquet(f"{parts.location}/rows", partitionBy="matches")
+    for value, table in (("false", others), ("true", matching)):
+        part = Folder(frame.sparkSession, f"{parts.location}/rows/matches={value}")
+        part.create()
+        table.publish(table.adopt(part.location, frame.schema), replace=True)
+    parts.remove()
 
 
 def append_table(frame: DataFrame, target: StoredTable) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill.formats.job_file import read_definitions
-from sheetmill.sources.expand import attempt, expand_rows
+from sheetmill.sources.expand import attempt, expand_rows, spread
 from sheetmill.sources.files import list_files, read_files
 
 SETTINGS = {
@@ -53,7 +53,7 @@ def parse_job_files(job_files: DataFrame, keep: Sequence[str] = ()) -> DataFrame
 
     settings = ", ".join(f"{name} {kind}" for name, kind in SETTINGS.items())
     return expand_rows(
-        job_files.where(_is_job_file("job_file")).select(*keep, "job_file", "content"),
+        spread(job_files.where(_is_job_file("job_file")).select(*keep, "job_file", "content"), "job_file"),
         ["job_file", "content"],
         definitions,
         f"job_file string, table_name string, error string, {settings}",

@@ -54,6 +54,11 @@ def expand_rows(
     return frame.mapInArrow(run, StructType(kept + added.fields))
 
 
+def spread(frame: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of rows whose size on disk says little about the work that they take."""
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, key)
+
+
 def attempt(read: Callable, *arguments: object) -> tuple[object, str | None]:
     """The result of reading untrusted bytes, or None and the reason why they cannot be read.
 

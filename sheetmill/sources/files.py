@@ -13,19 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill.folders import Folder
-from sheetmill.sources.expand import expand_rows
+from sheetmill.sources.expand import expand_rows, spread
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_name` and `path` of each file directly in a folder, spread over the cluster."""
+    """The `file_name` and `path` of each file directly in a folder."""
     start = spark.range(1, numPartitions=1).select(F.lit(Folder(spark, folder).location).alias("folder"))
-    files = expand_rows(start, ["folder"], _Storage().list, "file_name string, path string")
-    return files.repartition(spark.sparkContext.defaultParallelism, "path")
+    return expand_rows(start, ["folder"], _Storage().list, "file_name string, path string")
 
 
 def read_files(files: DataFrame) -> DataFrame:
     """Replace each row's `path` by the file's `content`, which is null if there is no such file."""
-    return expand_rows(files, ["path"], _Storage().read, "content binary", lambda row: len(row[0] or b""))
+    return expand_rows(spread(files, "path"), ["path"], _Storage().read, "content binary", lambda row: len(row[0] or b""))
 
 
 def write_files(files: DataFrame, keep_existing: bool = False) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sheetmill.formats.page import container_links
 from sheetmill.functions.file_names import source_location
-from sheetmill.sources.expand import expand_rows
+from sheetmill.sources.expand import expand_rows, spread
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,9 @@ class Portal:
 def page_links(pages: DataFrame, portal: Portal) -> DataFrame:
     """Replace `html` by `hrefs`: the wanted links in document order, or null without the container."""
     tag, element_id = portal.container_tag, portal.container_id
-    parsed = expand_rows(pages, ["html"], lambda html: [(container_links(html, tag, element_id),)], "hrefs array<string>")
+    parsed = expand_rows(
+        spread(pages, "page_id"), ["html"], lambda html: [(container_links(html, tag, element_id),)], "hrefs array<string>"
+    )
     return parsed.withColumn("hrefs", F.filter("hrefs", lambda href: href.rlike(portal.link_pattern)))
 
 

@@ -65,14 +65,13 @@ class RefreshOnArrival(StreamJob):
 
     def _reload(self, news: DataFrame, run: Run) -> None:
         affected = self._manifest.join(news, "url", "left_semi").select("table_name").distinct()
-        entries = self._decoded.ledger()
         manifest = (
             self._manifest.join(affected, "table_name", "left_semi")
-            .join(entries.select("url", "load_no"), "url", "left")
+            .join(self._decoded.ledger().select("url", "load_no", "folder", "rows_stored"), "url", "left")
             .withColumn("read_error", F.expr("IF(load_no IS NULL, 'fetch_failed', NULL)"))
         )
         manifest = stage(manifest, "affected")
-        decoded = self._decoded.rows(entries.join(manifest, "url", "left_semi"))
+        decoded = self._decoded.rows(manifest.select("url", "load_no", "folder", "rows_stored").dropna().distinct())
         prepared = prepare_decoded(manifest, decoded, run, self._rules)
         tables = prepared.tables.withColumn("rows_prepared", F.expr("IF(status = 'ok', rows_prepared, 0)"))
         counts = self.warehouse.targets.reload(prepared.stored_rows().drop("url"), tables.select(*TARGET_COLUMNS))

@@ -26,11 +26,17 @@ class ReconcileCounts(StreamJob):
         )
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return count_events(arrivals)
+        # Parquet can skip files by a plain number, but not by Spark's default kind of timestamp.
+        return count_events(arrivals).withColumn("second", F.unix_seconds("ts"))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        earliest = batch.select(F.min("second")).first()[0]
+        if earliest is None:
+            return
         self._events.append(batch, batch_id)
-        touched = self._events.read().join(batch, ["run_id", "table_name"], "left_semi")
+        # A verdict depends only on the minutes after its event, so the older history need not be read.
+        recent = self._events.read().where(F.col("second") >= earliest - 60 * self._within_minutes)
+        touched = recent.join(batch.select("run_id", "table_name").distinct(), ["run_id", "table_name"], "left_semi")
         verdicts = confirm_counts(touched, self._within_minutes)
         self._verdicts.upsert(verdicts.withColumn("batch_id", F.lit(batch_id)), batch_id)
 

@@ -1,11 +1,14 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+from sheetmill.operators import ordering
 from sheetmill.session import build_session
 from sheetmill.sinks.warehouse import Warehouse
 from tests.support.odd_tables import write_odd_tables
@@ -18,7 +21,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.sql.codegen.cache.maxEntries": "2000",
+        # The tests run many tiny jobs, for which the optimizing compiler costs more than it gains.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         # No result may depend on the session's time zone, so the tests use an awkward one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
@@ -56,14 +60,35 @@ def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="module")
+def pending_results(request, spark) -> Iterator[dict[tuple, Future]]:
+    """Starts the queries of a module's selected tests side by side, since one alone leaves most cores idle."""
+
+    def evaluate(query: Callable, folder: str) -> pa.Table:
+        return query(spark, folder).toArrow()
+
+    cases = (item.callspec.params for item in request.session.items if item.module is request.module)
+    wanted = [(case["query"], request.getfixturevalue(f"{case['data_dir']}_dir")) for case in cases]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(evaluate, *case) for case in wanted}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(pending_results, query, data_dir) -> pa.Table:
+    """What the test's `query` parameter returns for its data folder."""
+    return pending_results[query, data_dir].result()
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "ware house"))
 
 
 @pytest.fixture
-def cluster_sized(spark) -> Iterator[None]:
+def cluster_sized(spark, monkeypatch) -> Iterator[None]:
     """Plan small inputs like large ones: many partitions after every shuffle, and no automatic broadcast."""
+    monkeypatch.setattr(ordering, "UNSLICED_BYTES", 0)
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     for key, value in settings.items():
         spark.conf.set(key, value)

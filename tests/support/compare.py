@@ -28,7 +28,7 @@ def rows_of(result: DataFrame | pa.Table | Iterable) -> list[tuple]:
     return [tuple(tuple(value) if isinstance(value, list) else value for value in row) for row in result]
 
 
-def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | pa.Table | Iterable) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table | Iterable, expected: DataFrame | pa.Table | Iterable) -> None:
     got, wanted = Counter(rows_of(actual)), Counter(rows_of(expected))
     surplus, missing = list((got - wanted).elements()), list((wanted - got).elements())
     assert not surplus and not missing, f"{len(surplus)} surplus: {surplus[:3]}\n{len(missing)} missing: {missing[:3]}"
@@ -42,7 +42,8 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, data_dir: str, sql: str) -> None:
     expected = run_sql(data_dir, sql)
-    assert actual.columns == expected.column_names
+    actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    assert actual.column_names == expected.column_names
     assert_same_rows(actual, expected)

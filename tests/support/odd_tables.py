@@ -128,7 +128,7 @@ def _weekly_copies(dice: random.Random) -> dict[str, list[dict]]:
         place = dice.randrange(len(_BINS))
         owners = [_BINS[place], _BINS[place - 1]] if place % 12 else [_BINS[place]]
         listed.append(
-            published(["BANKRUPT", "bankrupt", "INACTIVE", *(["PSEUDO_COMPANY"] * 3 if place in (1, 7, 25) else [])])
+            published(["BANKRUPT", "bankrupt", "", *(["PSEUDO_COMPANY"] * 3 if place in (1, 7, 25) else [])])
             | {"bin": _mostly(dice, _BINS[place], [*_BAD_BINS, "9" * 12, None, None], 3), "num": dice.choice(TEXTS)}
             | {"owner_iin": _mostly(dice, "7" * 12 if place >= 24 else dice.choice(owners), _BAD_BINS)}
             | {"taxpayer_organization": dice.choice(_NAMES + _ESCAPED_NAMES + ["ТОО Альф", "aaaac", "ТООО Альфа"])}
@@ -224,6 +224,9 @@ def _files(dice: random.Random) -> dict[str, list[dict]]:
     for url, shape in shapes.items():
         versions = [response(url, *shape) for _ in range(2)]
         downloads += dice.choices(versions, k=30 if url == own[0] else dice.randint(1, 3))
+    for url, name, body in [(own[1], "a.zip", zip_of([("a.xls", b"")])), (own[2], "a.rar", rar_of([("a.xls", b"")]))]:
+        torn = {"http_status": 200, "content_disposition": f'filename="{name}"', "body": body[:-9]}
+        downloads.append({"url": url, "fetched_at": _START + timedelta(days=3), **torn})
     return {
         "downloads": _numbered(dice, downloads, "download_id"),
         "job_files": _job_files(dice, [*own, "https://open.example/never-fetched"]),

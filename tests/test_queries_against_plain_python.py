@@ -1,6 +1,7 @@
 """Every query that opens files, against a plain loop over the same tables."""
 
 from collections import Counter, defaultdict
+from collections.abc import Callable
 from itertools import pairwise
 
 import pytest
@@ -11,6 +12,10 @@ from tests.support import plain
 from tests.support.compare import assert_same_rows
 
 
+def checks(query: Callable) -> pytest.MarkDecorator:
+    return pytest.mark.parametrize("query", [query])
+
+
 @pytest.fixture
 def downloads(data_dir) -> list[dict]:
     return plain.table(data_dir, "downloads")
@@ -86,44 +91,50 @@ def load_each_url(prefix: str, layouts: tuple[Layout, ...], responses: dict) ->
     return rows
 
 
-def test_merge_catalogs(spark, data_dir, jobs):
-    assert_same_rows(catalog.merge_catalogs(spark, data_dir), [(name, *job.values()) for name, job in jobs.items()])
+@checks(catalog.merge_catalogs)
+def test_merge_catalogs(result, jobs):
+    assert_same_rows(result, [(name, *job.values()) for name, job in jobs.items()])
 
 
-def test_validate_jobs(spark, data_dir, jobs):
+@checks(catalog.validate_jobs)
+def test_validate_jobs(result, data_dir, jobs):
     expected = [(job["job_file"], name, problem) for name, job in jobs.items() for problem in plain.job_problems(job)]
     expected += [(file, "", "unreadable_file") for file in plain.catalog(data_dir)[1]]
-    assert_same_rows(catalog.validate_jobs(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_expand_sources(spark, data_dir, jobs):
+@checks(catalog.expand_sources)
+def test_expand_sources(result, jobs):
     expected = []
     for name, job in jobs.items():
         with_options = min(len(job["sheet"] or []), len(job["skip_row"] or []))
         for place, source in enumerate(plain.sources(job)):
             expected.append((name, place, *source, place < with_options, job["structure"], job["index_col"], job["store"]))
-    assert_same_rows(catalog.expand_sources(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_discover_links(spark, data_dir):
+@checks(catalog.discover_links)
+def test_discover_links(result, data_dir):
     expected = [
         (page["page_id"], place, href, f"https://stat.example{href}")
         for page in plain.table(data_dir, "portal_pages")
         for place, href in enumerate(plain.page_links(page["html"]) or [])
     ]
-    assert_same_rows(catalog.discover_links(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_update_jobs(spark, data_dir):
+@checks(catalog.update_jobs)
+def test_update_jobs(result, data_dir):
     expected = []
     for url, page in plain.newest(plain.table(data_dir, "portal_pages"), "page_id").items():
         if (links := plain.page_links(page["html"])) is not None:
             name, urls, blanks = f"COMPANIES_{page['page_id']}", [f"https://stat.example{href}" for href in links], [None] * len(links)
             expected.append((url, name, f"data/{name}", urls, blanks, [4] * len(urls), blanks, "Full_Name_Ru", REGISTER.structure))
-    assert_same_rows(catalog.update_jobs(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_fetch_urls(spark, data_dir, jobs, responses):
+@checks(files.fetch_urls)
+def test_fetch_urls(result, jobs, responses):
     expected = []
     for url, uses in Counter(url for job in jobs.values() for url in job["urls"] or [] if url is not None).items():
         answer = responses.get(url, defaultdict(lambda: None))
@@ -131,24 +142,27 @@ def test_fetch_urls(spark, data_dir, jobs, responses):
         if answer["http_status"] == 200 and answer["body"] is not None:
             outcome, file = "ok", (plain.strict_name(answer["content_disposition"]), *plain.described(answer["body"]))
         expected.append((url, uses, outcome, answer["download_id"], answer["http_status"], *file))
-    assert_same_rows(files.fetch_urls(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_route_files(spark, data_dir, opened):
+@checks(files.route_files)
+def test_route_files(result, opened):
     expected = [(number, one.name, plain.extension(one.name), one.route) for number, one in opened.items()]
-    assert_same_rows(files.route_files(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_recover_attachment_names(spark, data_dir, downloads):
+@checks(files.recover_attachment_names)
+def test_recover_attachment_names(result, downloads):
     expected = []
     for download in downloads:
         name, origin = plain.lenient_name(download["content_disposition"], download["url"])
         differs = name != plain.strict_name(download["content_disposition"])
         expected.append((download["download_id"], name, origin, plain.extension(name, lenient=True), differs))
-    assert_same_rows(files.recover_attachment_names(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_land_and_scan_files(spark, data_dir, jobs, responses):
+@checks(files.land_and_scan_files)
+def test_land_and_scan_files(result, jobs, responses):
     expected = []
     for name, job in jobs.items():
         for place, url in enumerate(job["urls"] or []):
@@ -156,14 +170,16 @@ def test_land_and_scan_files(spark, data_dir, jobs, responses):
             landed = download.route != "failed"
             file = (download.name, *plain.described(responses[url]["body"])) if landed else (None, None, None)
             expected.append((name, place, landed, *file))
-    assert_same_rows(files.land_and_scan_files(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_download_and_extract(spark, data_dir, staged):
-    assert_same_rows(files.download_and_extract(spark, data_dir), staged)
+@checks(files.download_and_extract)
+def test_download_and_extract(result, staged):
+    assert_same_rows(result, staged)
 
 
-def test_staging_collisions(spark, data_dir, staged):
+@checks(files.staging_collisions)
+def test_staging_collisions(result, staged):
     groups = defaultdict(list)
     for name, _, _, number, path, _, _, _, digest in staged:
         groups[name, path].append((number, digest))
@@ -172,11 +188,11 @@ def test_staging_collisions(spark, data_dir, staged):
         for key, books in groups.items()
         if key[1] is not None and len(books) > 1
     ]
-    assert_same_rows(files.staging_collisions(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize(("query", "extension"), [(files.expand_zip, ".zip"), (files.expand_rar, ".rar")])
-def test_expand_archives(spark, data_dir, opened, query, extension):
+def test_expand_archives(result, opened, extension):
     expected = []
     for number, download in opened.items():
         if download.route != "archive" or plain.extension(download.name) != extension:
@@ -185,53 +201,59 @@ def test_expand_archives(spark, data_dir, opened, query, extension):
             expected.append((number, -1, False, None, None, None, None))
         for place, (name, content) in enumerate(download.members or []):
             expected.append((number, place, True, name, name.endswith("/"), *plain.described(content)))
-    assert_same_rows(query(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_extract_workbooks(spark, data_dir, opened):
+@checks(files.extract_workbooks)
+def test_extract_workbooks(result, opened):
     expected = [
         (number, book.member_idx, book.name, book.format, *plain.described(book.content))
         for number, download in opened.items()
         for book in download.workbooks
     ]
-    assert_same_rows(files.extract_workbooks(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_quarantine_files(spark, data_dir, downloads, opened):
+@checks(files.quarantine_files)
+def test_quarantine_files(result, downloads, opened):
     expected = [
         (download["download_id"], place, download["url"], reason)
         for download in downloads
         for place, reason in opened[download["download_id"]].problems
     ]
-    assert_same_rows(files.quarantine_files(spark, data_dir).where("detail <> ''").drop("detail"), expected)
+    assert_same_rows(result.drop_columns("detail"), expected)
+    assert all(result["detail"].to_pylist())
 
 
-def test_list_sheets(spark, data_dir, sheets):
+@checks(files.list_sheets)
+def test_list_sheets(result, sheets):
     grids = [(position, name, plain.grid(cells)) for position, _, name, cells in sheets]
     expected = [(*position, name, len(rows), max(map(len, rows), default=0)) for position, name, rows in grids]
-    assert_same_rows(files.list_sheets(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize(("query", "wanted"), [(files.scan_xlsx, "xlsx"), (files.scan_xls, "xls")])
-def test_scan_workbooks(spark, data_dir, sheets, query, wanted):
+def test_scan_workbooks(result, sheets, wanted):
     expected = [
         (*position, row_idx, name, row)
         for position, file_format, name, cells in sheets
         for row_idx, row in enumerate(plain.grid(cells) if file_format == wanted else [])
     ]
-    assert_same_rows(query(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_cells_as_text(spark, data_dir, sheets):
+@checks(files.cells_as_text)
+def test_cells_as_text(result, sheets):
     expected = [
         (*position, *place, kind, is_formula, text)
         for position, _, _, cells in sheets
         for place, (text, kind, is_formula) in cells.items()
     ]
-    assert_same_rows(files.cells_as_text(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_republished_row_changes(spark, data_dir, downloads, sheets):
+@checks(files.republished_row_changes)
+def test_republished_row_changes(result, downloads, sheets):
     contents = defaultdict(Counter)
     for (number, _, _), _, _, cells in sheets:
         contents[number].update(tuple(row) for row in plain.grid(cells) if row)
@@ -241,63 +263,72 @@ def test_republished_row_changes(spark, data_dir, downloads, sheets):
         if url == url_before:
             old, new = contents[before], contents[number]
             expected.append((number, url, before, (old & new).total(), (new - old).total(), (old - new).total()))
-    assert_same_rows(files.republished_row_changes(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_run_all_jobs(spark, data_dir, jobs, responses):
+@checks(loads.run_all_jobs)
+def test_run_all_jobs(result, jobs, responses):
     expected = [
         (name, status, read, *[None if read is None else len(rows)] * 2)
         for name, (status, read, rows) in load_jobs(jobs, responses).items()
     ]
     assert {row[1] for row in expected} >= {"stored", "invalid_job", "fetch_failed", "bad_layout"}
-    assert_same_rows(loads.run_all_jobs(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_load_all_tables(spark, data_dir, jobs, responses):
-    assert_same_rows(loads.load_all_tables(spark, data_dir), numbered_rows(load_jobs(jobs, responses)))
+@checks(loads.load_all_tables)
+def test_load_all_tables(result, jobs, responses):
+    assert_same_rows(result, numbered_rows(load_jobs(jobs, responses)))
 
 
-def test_load_all_tables_lossless(spark, data_dir, jobs, responses):
+@checks(loads.load_all_tables_lossless)
+def test_load_all_tables_lossless(result, jobs, responses):
     expected = [(name, *row) for name, (_, _, rows) in load_jobs(jobs, responses, lossless=True).items() for row in rows]
-    assert_same_rows(loads.load_all_tables_lossless(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_load_company_register(spark, data_dir, responses):
+@checks(loads.load_company_register)
+def test_load_company_register(result, data_dir, responses):
     expected = []
     for page in plain.table(data_dir, "portal_pages"):
         urls = [f"https://stat.example{href}" for href in plain.page_links(page["html"]) or []]
         expected += [(page["page_id"], number, *fields) for number, fields in load_urls(urls, REGISTER, responses)]
     assert expected
-    assert_same_rows(loads.load_company_register(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_load_taxpayer_lists(spark, data_dir, responses):
+@checks(loads.load_taxpayer_lists)
+def test_load_taxpayer_lists(result, responses):
     expected = load_each_url("https://tax.example/lists/{}/", TAXPAYER_LISTS, responses)
-    assert_same_rows(loads.load_taxpayer_lists(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_load_tax_arrears(spark, data_dir, responses):
+@checks(loads.load_tax_arrears)
+def test_load_tax_arrears(result, responses):
     loaded = load_each_url("https://tax.example/lists/TAX_ARREARS/", ARREARS_LISTS, responses)
-    assert_same_rows(loads.load_tax_arrears(spark, data_dir), [(*origin, *fields) for *origin, fields in loaded])
+    assert_same_rows(result, [(*origin, *fields) for *origin, fields in loaded])
 
 
-def test_load_classifiers(spark, data_dir, responses):
+@checks(loads.load_classifiers)
+def test_load_classifiers(result, responses):
     expected = []
     for name, url, number, fields in load_each_url("https://stat.example/codes/{}/", CLASSIFIERS, responses):
         names = {"KATO": fields[6:8], "KURK": fields[2:0:-1]}.get(name, fields[1:3])
         expected.append((name, url, number, fields[0], *names, fields[1:6] + fields[8:] if name == "KATO" else None))
-    assert_same_rows(loads.load_classifiers(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_refresh_on_arrival(spark, data_dir, jobs, downloads):
+@checks(streams.refresh_on_arrival)
+def test_refresh_on_arrival(result, jobs, downloads):
     current = plain.newest([download for download in downloads if plain.open_download(download).route != "failed"])
-    assert_same_rows(streams.refresh_on_arrival(spark, data_dir), numbered_rows(load_jobs(jobs, current)))
+    assert_same_rows(result, numbered_rows(load_jobs(jobs, current)))
 
 
-def test_stream_stage_rows(spark, data_dir, opened):
+@checks(streams.stream_stage_rows)
+def test_stream_stage_rows(result, opened):
     expected = []
     for number, download in opened.items():
         filled = [cells for book in download.workbooks for _, cells in book.sheets or []]
         bad = sum(book.sheets is None for book in download.workbooks)
         expected.append((number, len(download.workbooks), bad, sum(len(plain.grid(cells)) for cells in filled), sum(map(len, filled))))
-    assert_same_rows(streams.stream_stage_rows(spark, data_dir), expected)
+    assert_same_rows(result, expected)

@@ -80,6 +80,6 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_query_matches_its_sql(result, data_dir, query):
+    assert_matches_sql(result, data_dir, STATEMENTS[query])
