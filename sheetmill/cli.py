@@ -10,7 +10,8 @@ from configparser import ConfigParser
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetmill.plans.job_updates import fetch_pages, update_jobs
+from sheetmill.layouts import LAYOUTS
+from sheetmill.plans.job_updates import define_job, fetch_pages, update_jobs
 from sheetmill.plans.load import run_all_jobs
 from sheetmill.queries import catalog, files, learning, loads, quality, register, runs, sheets, streams, taxpayers, text
 from sheetmill.rules import LEGACY, LOSSLESS
@@ -71,6 +72,11 @@ def _update_jobs(spark: SparkSession, options: argparse.Namespace) -> None:
     jobs.selectExpr("page_url", "table_name", "size(urls) AS sources").show(_SHOWN_ROWS, truncate=False)
 
 
+def _define_job(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write a job file for a publication of a known layout."""
+    define_job(spark, options.jobs, options.table_name or options.layout, LAYOUTS[options.layout], options.url)
+
+
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Reload the tables of a job folder as Parquet files of downloads arrive in an inbox."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -127,9 +133,15 @@ def _parser() -> argparse.ArgumentParser:
     update.add_argument("--table-name", help="the target of a single page, instead of COMPANIES_<page id>")
     for setting in ("container_tag", "container_id", "link_pattern"):
         update.add_argument(f"--{setting.replace('_', '-')}", default=getattr(Portal, setting))
+    define = add("define-job", _define_job, "jobs")
+    define.add_argument("--layout", required=True, choices=LAYOUTS)
+    define.add_argument("--url", required=True, action="append", help="a source; may be repeated")
+    define.add_argument("--table-name", help="the target, if not named like the layout")
     watch = add("watch", _watch, "jobs", "warehouse", "rules")
     watch.add_argument("--inbox", required=True)
-    watch.add_argument("--every", help="keep running at this interval, such as '5 minutes', instead of catching up once")
+    watch.add_argument(
+        "--every", help="keep running at this interval, such as '5 minutes', instead of catching up once"
+    )
     add("table", _table, "warehouse", "output").add_argument("name")
     add("count", _count, "jobs", "warehouse", "output")
     query = add("query", _query, "output")

@@ -66,3 +66,5 @@ CLASSIFIERS = (
     Layout("KURK", _names("Code Name_Rus Name_Kaz"), "Code", 1),
     Layout("MKEIS", _names("Code Name_Kaz Name_Rus"), "Code", 4),
 )
+
+LAYOUTS = {layout.name: layout for layout in (REGISTER, *TAXPAYER_LISTS, *ARREARS_LISTS, *CLASSIFIERS)}

@@ -18,46 +18,46 @@ _UNITS = 1_000_000
 
 @dataclass(frozen=True)
 class TokenModel:
-    """Attributes:
-    priors: Each `label` with its `share` of the examples and the logarithm of that as `prior`.
-    weights: The evidence, as a `weight`, that a `token` gives for a `label` that it was seen with.
+    """A trained classifier.
+
+    Attributes:
+        priors: Each `label` with its `share` of the examples, and the logarithm of that as `prior`.
+        weights: The evidence, as a `weight`, that a `token` gives for a `label` that it was seen with.
     """
 
     priors: DataFrame
     weights: DataFrame
 
     @classmethod
-    def fit(cls, labels: DataFrame, tokens: DataFrame, smoothing: float = 1.0, least_uses: int = 1) -> "TokenModel":
+    def fit(cls, labels: DataFrame, tokens: DataFrame) -> "TokenModel":
         """Learn from one `label` row per example, and one `label`, `token` row per token of an example.
 
-        A token's label shares are smoothed towards the priors. All labels that it was never seen with then
-        lose the same amount, so they need no rows.
-
-        Args:
-            smoothing: How many examples' worth of trust the priors get.
-            least_uses: How often a token must occur with a label to count as evidence for it.
+        A token's label shares are smoothed towards the priors, which count as one example. All labels that
+        it was never seen with then lose the same amount, so they need no rows.
         """
         counts = labels.groupBy("label").count()
-        share = F.col("count") / counts.select(F.sum("count")).scalar()
-        priors = counts.select("label", share.alias("share")).withColumn("prior", F.expr(f"bigint(ln(share) * {_UNITS})"))
-        priors = stage(priors, "priors")
+        shares = counts.select("label", (counts["count"] / counts.select(F.sum("count")).scalar()).alias("share"))
+        priors = stage(shares.withColumn("prior", F.expr(f"bigint(ln(share) * {_UNITS})")), "priors")
         weights = (
             tokens.groupBy("token", "label")
             .count()
-            .where(F.col("count") >= least_uses)
             .join(priors, "label")
-            .selectExpr("token", "label", f"bigint(log1p(count / ({smoothing}D * share)) * {_UNITS}) AS weight", "prior")
+            .selectExpr("token", "label", "prior", f"bigint(log1p(count / share) * {_UNITS}) AS weight")
         )
         return cls(priors, stage(weights, "weights"))
 
-    def predict(self, examples: DataFrame, tokens: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add the `predicted` label to each example; the most common one where its tokens say nothing."""
+    def predict(self, examples: DataFrame, tokens: DataFrame, key: Sequence[str], emphasis: str = "1") -> DataFrame:
+        """Add the `predicted` label to each example; the most common one where its tokens say nothing.
+
+        Args:
+            emphasis: An expression over `tokens` for how many times each one counts.
+        """
         commonest = self.priors.selectExpr("max(struct(prior AS score, label))").scalar()
         best = (
-            tokens.select(*key, "token")
+            tokens.selectExpr(*key, "token", f"{emphasis} AS emphasis")
             .join(self.weights, "token")
             .groupBy(*key, "label")
-            .agg(F.expr("max(prior) + sum(weight) AS score"))
+            .agg(F.expr("max(prior) + sum(weight * emphasis) AS score"))
             .groupBy(*key)
             .agg(F.expr("max(struct(score, label)) AS best"))
         )

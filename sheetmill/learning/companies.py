@@ -13,7 +13,15 @@ from sheetmill.scratch import stage
 
 _HELD_OUT = "right(bin, 1) IN ('0', '1') AS held_out"
 _FEATURE_SLOTS = 4096
-_AGE_STEPS_IN_YEARS = (1, 2, 4, 6, 8, 9, 10, 12, 15, 20)
+_OUTCOME = ("bin", "held_out", "is_listed")
+_RISK_TRAITS = {
+    "size_class": "krp",
+    "division": "left(oked_1, 2)",
+    "region": "left(kato, 2)",
+    "address_crowd": "string(int(log(4, coalesce(same_legal_address, 1))))",
+    "head_crowd": "string(int(log(4, coalesce(same_head_fio, 1))))",
+    **{f"under_{years}_years": f"age_days < {years} * 365.25" for years in (1, 2, 4, 6, 8, 10, 12, 15, 20)},
+}
 
 
 def learn_activity_division(register: DataFrame) -> DataFrame:
@@ -25,7 +33,8 @@ def learn_activity_division(register: DataFrame) -> DataFrame:
         F.lower(F.concat_ws(" ", "full_name_ru", "full_name_kz")).alias("names"),
     )
     companies = stage(companies, "companies")
-    words = companies.selectExpr("*", r"explode(array_distinct(regexp_extract_all(names, r'[\p{L}\p{Nd}]+', 0))) AS token")
+    distinct_words = F.array_distinct(F.regexp_extract_all("names", F.lit(r"[\p{L}\p{Nd}]+"), 0))
+    words = companies.withColumn("token", F.explode(distinct_words))
 
     def training(frame: DataFrame) -> DataFrame:
         return frame.where("NOT held_out AND division IS NOT NULL").withColumnRenamed("division", "label")
@@ -40,34 +49,30 @@ def learn_listing_risk(register: DataFrame, listed: DataFrame) -> DataFrame:
     A logistic regression weighs size class, age, activity, region, and how many other companies share the
     company's address and head.
     """
-    columns = ["snapshot_date", "registration_date", "krp", "oked_1", "kato", "legal_address", "head_fio"]
-    companies = with_listing(current_companies(register, columns), listed).select(
+    examples = _describe_companies(register, listed)
+    listed_share = examples.where("NOT held_out").selectExpr("coalesce(avg(int(is_listed)), 0D)").first()[0]
+    if listed_share in (0, 1):
+        return examples.select(*_OUTCOME, F.lit(listed_share).alias("score"))
+    hasher = FeatureHasher(inputCols=list(_RISK_TRAITS), outputCol="features", numFeatures=_FEATURE_SLOTS)
+    features = hasher.transform(examples)
+    training = features.where("NOT held_out").selectExpr("features", "double(is_listed) AS label")
+    model = LogisticRegression(regParam=0.02, maxIter=30, tol=1e-4).fit(training)
+    return model.transform(features).select(*_OUTCOME, F.round(vector_to_array("probability")[1], 6).alias("score"))
+
+
+def _describe_companies(register: DataFrame, listed: DataFrame) -> DataFrame:
+    texts = ["krp", "oked_1", "kato", "legal_address", "head_fio"]
+    companies = with_listing(current_companies(register, ["snapshot_date", "registration_date", *texts]), listed)
+    companies = companies.select(
         "bin",
         F.expr(_HELD_OUT),
         "is_listed",
         F.date_diff("snapshot_date", read_date(F.trim("registration_date"))).alias("age_days"),
-        *(F.trim(name).alias(name) for name in ("krp", "oked_1", "kato", "legal_address", "head_fio")),
+        *(F.trim(name).alias(name) for name in texts),
     )
     companies = described = stage(companies, "companies")
     for name in ("legal_address", "head_fio"):
         sharing = companies.groupBy(name).agg(F.count("*").alias(f"same_{name}")).where(f"same_{name} > 1")
         described = described.join(stage(sharing, "shared-values"), name, "left")
-    traits = {
-        "size_class": "krp",
-        "division": "left(oked_1, 2)",
-        "region": "left(kato, 2)",
-        "address_crowd": "string(int(log(4, coalesce(same_legal_address, 1))))",
-        "head_crowd": "string(int(log(4, coalesce(same_head_fio, 1))))",
-        **{f"under_{years}_years": f"age_days < {years} * 365.25" for years in _AGE_STEPS_IN_YEARS},
-    }
-    examples = described.selectExpr("bin", "held_out", "is_listed", *(f"{value} AS {name}" for name, value in traits.items()))
-    examples = stage(examples, "examples")
-
-    outcome = ["bin", "held_out", "is_listed"]
-    listed_share = examples.where("NOT held_out").selectExpr("coalesce(avg(int(is_listed)), 0D)").first()[0]
-    if listed_share in (0, 1):
-        return examples.select(*outcome, F.lit(listed_share).alias("score"))
-    features = FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=_FEATURE_SLOTS).transform(examples)
-    training = features.where("NOT held_out").selectExpr("features", "double(is_listed) AS label")
-    model = LogisticRegression(regParam=0.02, maxIter=30, tol=1e-4).fit(training)
-    return model.transform(features).select(*outcome, F.round(vector_to_array("probability")[1], 6).alias("score"))
+    traits = (f"{value} AS {name}" for name, value in _RISK_TRAITS.items())
+    return stage(described.selectExpr(*_OUTCOME, *traits), "examples")

@@ -13,6 +13,7 @@ from sheetmill.operators.sheets import SHEET, SOURCE
 from sheetmill.scratch import stage
 
 _TRAINING = "NOT held_out AND configured IS NOT NULL"
+_BLANK, _WORDS, _MIXED, _NUMBER, _IDENTIFIER, _DATE, _FIGURE = range(7)
 
 
 def learn_skip_rows(sources: DataFrame, rows: DataFrame) -> DataFrame:
@@ -23,13 +24,12 @@ def learn_skip_rows(sources: DataFrame, rows: DataFrame) -> DataFrame:
     boundary, and the heaviest boundary of a sheet wins.
     """
     sheets = _labelled_sheets(sources, rows, F.col("skip_row"))
-    described = rows.select(*SHEET, "row_idx", F.transform(F.coalesce("cells", F.array()), _kind).alias("kinds"), "cells")
-    described = described.select(
+    described = rows.withColumn("kinds", _cell_kinds()).select(
         *SHEET,
         "row_idx",
         F.xxhash64("kinds").alias("shape"),
         F.expr("xxhash64(get(kinds, 0), sort_array(array_distinct(kinds)), least(size(kinds), 3)) AS outline"),
-        F.xxhash64(normalize_heading(F.get("cells", 0))).alias("opening"),
+        F.when(F.get("kinds", 0) == _WORDS, F.xxhash64(normalize_heading(F.get("cells", 0)))).alias("opening"),
     )
     clues = """stack(7,
         row_idx + 1, xxhash64('shape above', shape),
@@ -64,33 +64,43 @@ def learn_skip_rows(sources: DataFrame, rows: DataFrame) -> DataFrame:
 def learn_sheet_layout(sources: DataFrame, rows: DataFrame) -> DataFrame:
     """Recognise which known `structure`, joined by commas, every sheet follows.
 
-    Rows without digits are likely headings, and give their text column by column. All other rows give only
-    their shape, which is what there is to go on where a sheet has no header.
+    Rows of nothing but words are likely headers, and give their text column by column. All other rows give
+    only their shape. That counts for much less, but is all there is where a sheet has no header.
     """
     sheets = _labelled_sheets(sources, rows, F.array_join("structure", ","))
-    headings = F.transform("cells", lambda cell, place: F.xxhash64(F.size("cells"), place, normalize_heading(cell)))
-    shape = F.array(F.xxhash64(F.transform("cells", _kind)))
-    is_heading = F.expr("size(cells) > 1 AND forall(cells, cell -> cell <> '' AND NOT cell RLIKE '[0-9]')")
-    tokens = rows.select(*SHEET, F.explode_outer(F.when(is_heading, headings).otherwise(shape)).alias("token"))
+    headings = F.transform("cells", lambda cell, place: F.xxhash64(place, normalize_heading(cell)))
+    row_tokens = F.when(F.col("is_header"), headings).otherwise(F.array(F.xxhash64("kinds")))
+    tokens = (
+        rows.withColumn("kinds", _cell_kinds())
+        .withColumn("is_header", F.expr(f"size(kinds) > 1 AND array_distinct(kinds) = array({_WORDS})"))
+        .select(*SHEET, "is_header", F.explode_outer(row_tokens).alias("token"))
+    )
     tokens = stage(tokens.distinct(), "tokens")
     labels = sheets.where(_TRAINING).withColumnRenamed("configured", "label")
     model = TokenModel.fit(labels, tokens.join(labels, list(SHEET)))
-    return model.predict(sheets, tokens, SHEET)
+    return model.predict(sheets, tokens, SHEET, emphasis="IF(is_header, 10, 1)")
 
 
 def _labelled_sheets(sources: DataFrame, rows: DataFrame, label: Column) -> DataFrame:
-    sheets = rows.select(*SHEET).distinct().join(sources.select(*SOURCE, label.alias("configured")), list(SOURCE), "left")
+    labels = sources.select(*SOURCE, label.alias("configured"))
+    sheets = rows.select(*SHEET).distinct().join(labels, list(SOURCE), "left")
     return stage(sheets.selectExpr(*SHEET, "md5(table_name) < '4' AS held_out", "configured"), "labelled-sheets")
 
 
-def _kind(cell: Column) -> Column:
-    """A rough class of a cell's text."""
-    return (
-        F.when(cell.isNull() | (cell == ""), "blank")
-        .when(~cell.rlike("[0-9]"), "words")
-        .when(cell.rlike(r"^[0-9]{1,8}\z"), "number")
-        .when(cell.rlike(r"^[0-9]+\z"), "identifier")
-        .when(cell.rlike(r"^[0-9]{4}-[0-9]{2}-|^[0-9]{2}\.[0-9]{2}\.[0-9]{4}"), "date")
-        .when(cell.rlike(r"^[-0-9.,\s]+\z"), "figure")
-        .otherwise("mixed")
-    )
+def _cell_kinds() -> Column:
+    """A rough class for each of a row's `cells`, judged by the digits at its ends."""
+
+    def kind(cell: Column) -> Column:
+        return (
+            F.when(cell.isNull() | (cell == ""), _BLANK)
+            .when(~_starts_with_digit(cell), F.when(_starts_with_digit(cell.substr(-1, 1)), _MIXED).otherwise(_WORDS))
+            .when(cell.rlike(r"^\d++\z"), F.when(F.octet_length(cell) <= 8, _NUMBER).otherwise(_IDENTIFIER))
+            .when(cell.rlike(r"^\d++[-.]\d\d[-.]\d\d"), _DATE)
+            .otherwise(_FIGURE)
+        )
+
+    return F.transform(F.coalesce("cells", F.array()), kind)
+
+
+def _starts_with_digit(text: Column) -> Column:
+    return (text >= "0") & (text < chr(ord("9") + 1))

@@ -122,10 +122,14 @@ def rows_lost_to_cut(sources: DataFrame, rows: DataFrame) -> DataFrame:
     """
     sheets = stack_spans(_keyed_sheets(sources, rows, LEGACY), LEGACY)
     lost = sheets.selectExpr(
-        *SHEET, "key_pos", "blank_row", "IF(cut_off, first_row, blank_row) AS lost_from", "first_row + body_rows AS end_row"
+        *SHEET,
+        "key_pos",
+        "blank_row",
+        "first_row + body_rows AS end_row",
+        "IF(cut_off, first_row, blank_row) AS first_row",
     )
     return (
-        rows_in_spans(rows, lost.withColumnRenamed("lost_from", "first_row"))
+        rows_in_spans(rows, lost)
         .withColumn("key_text", scrub_null_tokens(F.get("cells", "key_pos")))
         .where("key_text <> ''")
         .selectExpr(*POSITION, "key_text", "IF(row_idx > blank_row, 'own_sheet', 'earlier_sheet') AS cause")

@@ -52,11 +52,12 @@ def with_earlier(
     )
     across = Window.partitionBy(*keys).orderBy("_slice")
     carry = F.struct(*(column.alias(name) for name, column in over_earlier(across).items()))
+    numbered = pieces.select(*piece, carry.alias("_carried"), F.row_number().over(across).alias("_nth"))
     # Only the first key of a slice can have begun in an earlier one, so this has at most a row per slice.
-    carried = pieces.select(*piece, carry.alias("_carried"), F.row_number().over(across).alias("_nth")).where("_nth > 1")
+    carried = F.broadcast(numbered.where("_nth > 1"))
     return (
         sliced.withColumns(over_earlier(Window.partitionBy(*piece).orderBy(*order)))
-        .join(F.broadcast(carried), piece, "left")
+        .join(carried, piece, "left")
         .selectExpr(
             *(f"`{name}`" for name in frame.columns),
             *(f"{name} + coalesce(_carried.{name}, 0) AS {name}" for name in sums),

@@ -1,6 +1,8 @@
-"""Writing job definitions for publications whose URLs change."""
+"""Writing job files, above all for publications whose URLs change."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill.folders import Folder
@@ -52,13 +54,10 @@ def update_jobs(
         chosen = pages.join(newest, "page_id", "left_semi").select("page_id", "url", "html")
         jobs = page_links(chosen, portal)
         name = edition_name(jobs.page_id) if table_name is None else table_name
-        urls, store = F.transform("hrefs", portal.url_of), source_location(F.lit("data"), name, "/")
-        text = job_file_text(name, REGISTER, urls, store)
+        has_container = jobs.hrefs.isNotNull()
+        text = F.when(has_container, job_file_text(name, REGISTER, F.transform("hrefs", portal.url_of))).otherwise("{}")
         files = jobs.select(
-            jobs.url.alias("page_url"),
-            jobs.hrefs.isNotNull().alias("has_container"),
-            F.concat(F.lit(f"{folder.location}/"), safe_name(jobs.url), F.lit(".json")).alias("path"),
-            F.when(jobs.hrefs.isNotNull(), text).otherwise("{}").cast("binary").alias("content"),
+            jobs.url.alias("page_url"), has_container.alias("has_container"), *_job_file(folder, jobs.url, text)
         )
         written = stage(write_files(files), "job-files")
         run.record(written.where("NOT has_container"), "fetch", "ERROR", F.expr("'no link container: ' || page_url"))
@@ -69,7 +68,14 @@ def update_jobs(
     )
 
 
-def job_file_text(table_name: Column, layout: Layout, urls: Column, store: Column) -> Column:
+def define_job(spark: SparkSession, job_folder: str, table_name: str, layout: Layout, urls: Sequence[str]) -> None:
+    """Write, or replace, the job file for a publication of a known layout at fixed addresses."""
+    name = F.lit(table_name)
+    text = job_file_text(name, layout, F.lit(list(urls)))
+    write_files(spark.range(1).select(*_job_file(Folder(spark, job_folder), name, text))).count()
+
+
+def job_file_text(table_name: Column, layout: Layout, urls: Column) -> Column:
     """The JSON that defines one table whose URLs all follow one layout."""
 
     def per_url(value: object, kind: str) -> Column:
@@ -79,9 +85,14 @@ def job_file_text(table_name: Column, layout: Layout, urls: Column, store: Colum
         urls.alias("urls"),
         F.lit(list(layout.structure)).alias("structure"),
         F.lit(layout.index_col).alias("index_col"),
-        store.alias("store"),
+        source_location(F.lit("data"), table_name, "/").alias("store"),
         per_url(layout.sheet, "string").alias("sheet"),
         per_url(layout.skip_row, "int").alias("skip_row"),
         per_url(None, "int").alias("last_row"),
     )
     return F.to_json(F.create_map(table_name, settings), {"pretty": "true"})
+
+
+def _job_file(folder: Folder, subject: Column, text: Column) -> list[Column]:
+    path = F.concat(F.lit(f"{folder.location}/"), safe_name(subject), F.lit(".json"))
+    return [path.alias("path"), text.cast("binary").alias("content")]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheetmill.functions.text import blank_to_null
 from sheetmill.operators.prepare import Prepared, prepare_tables
 from sheetmill.operators.sheets import SOURCE
 from sheetmill.rules import LEGACY, Rules
@@ -34,35 +35,15 @@ def run_all_jobs(
         status is `invalid_job`, `fetch_failed`, `unreadable`, `bad_layout`, `store_failed` or `stored`.
     """
     with warehouse.audit.start_run() as run:
-        definitions = stage(parse_job_files(job_files), "definitions")
-        sources = warehouse.table("manifest")
-        problems, _ = together(
-            warehouse.spark,
-            lambda: stage(validate_jobs(definitions), "problems"),
-            lambda: sources.replace(expand_sources(sound_jobs(merge_catalogs(definitions)))),
-        )
-        named = problems.withColumn("table_name", F.nullif("table_name", F.lit("")))
-        run.record(named, "start", "ERROR", F.concat_ws(": ", "problem", "job_file"))
-
-        manifest, responses = sources.read(), warehouse.table("responses")
+        manifest, problems = _read_catalog(job_files, warehouse, run)
+        responses = warehouse.table("responses")
         responses.replace(web.fetch(manifest))
         prepared = prepare_responses(manifest, responses.read(), run, rules)
-        counts = store_in_database(prepared, database, run) if database else store_tables(prepared, warehouse.targets, run)
-
-    status = """CASE
-        WHEN read_error IS NOT NULL THEN read_error
-        WHEN status <> 'ok' THEN 'bad_layout'
-        WHEN rows_stored = rows_prepared THEN 'stored'
-        ELSE 'store_failed' END"""
-    attempted = prepared.tables.join(counts.select("table_name", "rows_stored"), "table_name", "left").selectExpr(
-        "table_name",
-        f"{status} AS status",
-        "IF(status = 'ok', body_rows, NULL) AS rows_read",
-        "IF(status = 'ok', rows_prepared, NULL) AS rows_prepared",
-        "rows_stored",
-    )
-    invalid = problems.where("problem <> 'unreadable_file'").selectExpr("table_name", "'invalid_job' AS status")
-    return attempted.unionByName(invalid.distinct(), allowMissingColumns=True)
+        if database:
+            counts = store_in_database(prepared, database, run)
+        else:
+            counts = store_tables(prepared, warehouse.targets, run)
+    return _report(problems, prepared.tables, counts)
 
 
 def raw_files(warehouse: Warehouse) -> DataFrame:
@@ -106,3 +87,33 @@ def store_in_database(prepared: Prepared, database: Database, run: Run) -> DataF
     run.record_counts(outcomes.where("error IS NULL"))
     run.record(outcomes.where("error IS NOT NULL"), "store", "ERROR", F.col("error"))
     return outcomes
+
+
+def _read_catalog(job_files: DataFrame, warehouse: Warehouse, run: Run) -> tuple[DataFrame, DataFrame]:
+    """Store the manifest of the sound jobs, and record the problems of the others. Returns both."""
+    definitions, manifest = stage(parse_job_files(job_files), "definitions"), warehouse.table("manifest")
+    _, problems = together(
+        warehouse.spark,
+        lambda: manifest.replace(expand_sources(sound_jobs(merge_catalogs(definitions)))),
+        lambda: stage(validate_jobs(definitions), "problems"),
+    )
+    subjects = problems.withColumn("table_name", blank_to_null(problems.table_name))
+    run.record(subjects, "start", "ERROR", F.concat_ws(": ", "problem", "job_file"))
+    return manifest.read(), problems
+
+
+def _report(problems: DataFrame, tables: DataFrame, counts: DataFrame) -> DataFrame:
+    status = """CASE
+        WHEN read_error IS NOT NULL THEN read_error
+        WHEN status <> 'ok' THEN 'bad_layout'
+        WHEN rows_stored = rows_prepared THEN 'stored'
+        ELSE 'store_failed' END AS status"""
+    attempted = tables.join(counts.select("table_name", "rows_stored"), "table_name", "left").selectExpr(
+        "table_name",
+        status,
+        "IF(status = 'ok', body_rows, NULL) AS rows_read",
+        "IF(status = 'ok', rows_prepared, NULL) AS rows_prepared",
+        "rows_stored",
+    )
+    invalid = problems.where("problem <> 'unreadable_file'").selectExpr("table_name", "'invalid_job' AS status")
+    return attempted.unionByName(invalid.distinct(), allowMissingColumns=True)

@@ -1,17 +1,18 @@
 """Ready-made loads for the publications in `sheetmill.layouts`."""
 
 from collections.abc import Mapping
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.layouts import REGISTER, Layout
 from sheetmill.operators.counts import count_rows
-from sheetmill.operators.sheets import bind_columns, stack_sheets
+from sheetmill.operators.sheets import bind_columns
 from sheetmill.plans.load import prepare_responses
 from sheetmill.rules import LEGACY, Rules
 from sheetmill.scratch import stage
+from sheetmill.sinks.tables import Draft, StoredTable
 from sheetmill.sinks.targets import TargetStore
 from sheetmill.sinks.warehouse import Warehouse
 from sheetmill.sources.links import Portal, page_links
@@ -37,9 +38,9 @@ def load_company_register(
         prepared = prepare_responses(manifest, web.fetch(manifest), run, rules)
 
         page_id = F.substring_index("table_name", "_", -1).cast("bigint")
-        rows = bind_columns(prepared.stored_rows().withColumn("page_id", page_id), REGISTER.columns, ["page_id", "row_no"])
+        rows = prepared.stored_rows().withColumn("page_id", page_id)
         targets = prepared.loadable().select(page_id.alias("page_id"), "table_name", "rows_prepared")
-        run.record_counts(store.reload(rows, targets))
+        run.record_counts(store.reload(bind_columns(rows, REGISTER.columns, ["page_id", "row_no"]), targets))
     return store.rows()
 
 
@@ -57,15 +58,8 @@ def load_publications(
     with warehouse.audit.start_run() as run:
         manifest = stage(_manifest(prefixes, urls), "manifest")
         prepared = prepare_responses(manifest, web.fetch(manifest), run, rules)
-        rows = prepared.stored_rows().selectExpr("substring_index(table_name, ' ', 1) AS layout", "url", "row_no", "fields")
-        rows = stage(rows, "publications", partition_by="layout")
-
-        def write(layout: Layout):
-            own_rows = rows.where(rows.layout == layout.name)
-            return tables[layout].write(bind_columns(own_rows, layout.columns, ["url", "row_no"]))
-
-        drafts = dict(zip(tables, together(warehouse.spark, *(partial(write, layout) for layout in tables))))
-        written = stack_sheets(*(draft.rows.select(_unit_name(layout)) for layout, draft in drafts.items()))
+        drafts = _write_by_layout(prepared.stored_rows(), tables)
+        written = reduce(DataFrame.union, (draft.rows.select(_unit_name(layout)) for layout, draft in drafts.items()))
         counts = stage(count_rows(prepared.loadable(), written, "table_name"), "counts")
         if not counts.where("rows_stored <> rows_prepared").isEmpty():
             raise RuntimeError("stored and prepared row counts differ, so the tables keep their earlier rows")
@@ -89,7 +83,20 @@ def _manifest(prefixes: Mapping[Layout, str], urls: DataFrame) -> DataFrame:
         )
         for layout, prefix in prefixes.items()
     ]
-    return urls.select("url").distinct().select("url", F.lit(0).alias("source_idx"), F.inline(F.array_compact(F.array(*readings))))
+    matching = F.inline(F.array_compact(F.array(*readings)))
+    return urls.select("url").distinct().select("url", F.lit(0).alias("source_idx"), matching)
+
+
+def _write_by_layout(rows: DataFrame, tables: Mapping[Layout, StoredTable]) -> dict[Layout, Draft]:
+    """Sort the rows into their layouts in one pass, so that each table's writer reads only its own."""
+    labelled = rows.selectExpr("substring_index(table_name, ' ', 1) AS layout", "url", "row_no", "fields")
+    sorted_out = stage(labelled, "publications", partition_by="layout")
+
+    def write(layout: Layout) -> Draft:
+        own_rows = sorted_out.where(sorted_out.layout == layout.name)
+        return tables[layout].write(bind_columns(own_rows, layout.columns, ["url", "row_no"]))
+
+    return dict(zip(tables, together(rows.sparkSession, *(partial(write, layout) for layout in tables))))
 
 
 def _unit_name(layout: Layout) -> Column:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetmill.layouts import REGISTER
+from sheetmill.operators.latest import overall_max
 from sheetmill.operators.stored_text import blanks_to_null
-from sheetmill.reports.register import COMPANY_TEXT, snapshot_dates, weekly_states
+from sheetmill.reports.register import COMPANY_TEXT, date_array, snapshot_dates, weekly_states
 from sheetmill.sinks.tables import MergedTable
 from sheetmill.sinks.targets import TargetStore
 from sheetmill.sinks.warehouse import Warehouse
@@ -48,11 +49,11 @@ class CompanyTable:
 
     def read(self) -> DataFrame:
         """The companies with `first_seen`, `last_seen`, and `is_active` for those in the latest copy."""
-        dates = [table.read_unmerged().select("snapshot_date") for table in (self._companies, self.quarantine)]
-        newest = dates[0].union(dates[1]).select(F.max("snapshot_date")).scalar()
-        last_seen = F.col("snapshot_date")
-        return self._companies.read().select(
-            "record_id", *REGISTER.columns, "first_seen", last_seen.alias("last_seen"), (last_seen == newest).alias("is_active")
+        all_rows = self._companies.read_unmerged().drop("first_seen").union(self.quarantine.read_unmerged())
+        return (
+            self._companies.read()
+            .selectExpr("record_id", *REGISTER.columns, "first_seen", "snapshot_date AS last_seen")
+            .withColumn("is_active", F.col("last_seen") == overall_max(all_rows, "snapshot_date"))
         )
 
     @staticmethod
@@ -96,14 +97,15 @@ class CompanyHistory:
         arriving = weekly_states(register, dates).withColumnRenamed("snapshot_date", "valid_from")
         # A company has at most one row per copy here, so this window is small for all of them.
         timeline = Window.partitionBy("bin").orderBy("step")
-        goes_on = (F.lag("step").over(timeline) == F.col("step") - 1) & (F.lag("state").over(timeline) == F.col("state"))
+        is_next_step = F.lag("step").over(timeline) == F.col("step") - 1
+        goes_on = is_next_step & (F.lag("state").over(timeline) == F.col("state"))
         return (
             arriving.unionByName(stored.drop("valid_to"), allowMissingColumns=True)
             .withColumn("advance", F.coalesce("version_no", F.when(goes_on, 0).otherwise(1)))
             .withColumn("version_no", F.sum("advance").over(timeline).cast("int"))
             .groupBy("bin", "version_no")
             .agg(F.expr("min(struct(step, valid_from, record_id, state)) AS first"), F.max("step").alias("last_step"))
-            .withColumn("valid_to", F.get(F.lit(dates), "last_step"))
+            .withColumn("valid_to", F.get(date_array(dates), "last_step"))
             .where("first.step > 0 OR valid_to IS NOT NULL")
             .select("bin", "version_no", "first.valid_from", "valid_to", "first.record_id", "first.state.*")
         )

@@ -41,10 +41,14 @@ def download_and_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.download_and_extract(manifest, recorded_web(spark, data_dir), Warehouse.temporary(spark))
 
 
+def inherit_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every workbook of every sound table with the options of its URL: a dry run that stages no files."""
+    return extract.list_workbooks(job_manifest(spark, data_dir, sound_only=True), recorded_web(spark, data_dir))
+
+
 def staging_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The workbooks of one table that share a file name."""
-    manifest = job_manifest(spark, data_dir, sound_only=True)
-    return sources.staging_collisions(extract.list_workbooks(manifest, recorded_web(spark, data_dir)))
+    return sources.staging_collisions(inherit_options(spark, data_dir))
 
 
 def changed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +83,11 @@ def extract_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def filter_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file extension, how many archive members have it and whether a load keeps or silently drops them."""
+    return sources.member_types(_downloads(spark, data_dir))
+
+
 def quarantine_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside every unusable download or workbook, and return the reasons."""
     return extract.quarantine_files(_downloads(spark, data_dir), Warehouse.temporary(spark))
@@ -99,6 +108,11 @@ def scan_xls(spark: SparkSession, data_dir: str) -> DataFrame:
     return workbooks.scan_workbooks(_downloads(spark, data_dir), _DOWNLOAD, "xls")
 
 
+def stack_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of all workbooks and sheets of each download, in either format, stacked and numbered."""
+    return sources.stack_downloads(_downloads(spark, data_dir))
+
+
 def cells_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every workbook, with its stored kind and its text."""
     return workbooks.cells_as_text(_downloads(spark, data_dir), _DOWNLOAD)

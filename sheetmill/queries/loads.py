@@ -81,9 +81,10 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop a load halfway, restart it, and tell which run finished each table."""
     prepared, stopped = prepared_sheets(spark, data_dir), Warehouse.temporary(spark)
     resume.stop_halfway(prepared, stopped)
-    restarted = Warehouse(spark, stopped.root)
-    resume.resume_load(prepared, restarted)
-    return resume.load_progress(restarted)
+    # The first restart finishes the load, and the second finds nothing left to do.
+    for _ in range(2):
+        resume.resume_load(prepared, Warehouse(spark, stopped.root))
+    return resume.load_progress(stopped)
 
 
 def count_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ SIMPLIFIED = r"regexp_replace(lower({}), '[^\pL\p{{Nd}}]', '', 'g')"
 
 _WEEKLY = f"""
 weeks AS (
-    SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS week_no FROM register_rows GROUP BY snapshot_date
+    SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS week_no
+    FROM register_rows GROUP BY snapshot_date
 ),
 weekly AS (
     SELECT *, to_json([{", ".join(COMPANY_TEXT)}])::VARCHAR AS state

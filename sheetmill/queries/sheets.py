@@ -1,7 +1,9 @@
 """Shaping decoded sheets into tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sheetmill.layouts import REGISTER
 from sheetmill.operators import cuts, prepare, sheets
 from sheetmill.operators.sheets import POSITION
 from sheetmill.queries.inputs import decoded_sheets, prepared_sheets
@@ -9,6 +11,8 @@ from sheetmill.scratch import stage
 from sheetmill.sinks.warehouse import Warehouse
 from sheetmill.sources.tables import read_table
 
+_RAW_ROW = (*POSITION, "sheet_name", "cells")
+
 
 def prepare_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned, numbered rows of every table that can be loaded."""
@@ -28,11 +32,37 @@ def number_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheets.number_rows(read_table(spark, data_dir, "sheet_rows").select(*POSITION))
 
 
+def select_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the sheets that their source selects, titles included."""
+    return sheets.select_sheet(_rows_with_options(spark, data_dir)).select(*_RAW_ROW)
+
+
+def skip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows below the titles in every sheet of every source, selected or not."""
+    return sheets.skip_rows(_rows_with_options(spark, data_dir)).select(*_RAW_ROW)
+
+
 def limit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The configured window of each source: its sheet, after the titles, up to `last_row`."""
-    sources, rows = decoded_sheets(spark, data_dir)
-    selected = sheets.select_sheet(sheets.inherit_options(rows, sources))
-    return sheets.limit_rows(sheets.skip_rows(selected)).select(*POSITION, "sheet_name", "cells")
+    selected = sheets.select_sheet(_rows_with_options(spark, data_dir))
+    return sheets.limit_rows(sheets.skip_rows(selected)).select(*_RAW_ROW)
+
+
+def trim_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row cut or padded to its declared width, and how many cells it had too many or too few."""
+    cells, width = F.col("cells"), F.size("structure")
+    return _rows_with_options(spark, data_dir).select(
+        *POSITION,
+        sheets.trim_columns(cells, width).alias("fields"),
+        (F.coalesce(F.array_size(cells), F.lit(0)) - width).alias("surplus"),
+    )
+
+
+def bind_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All prepared tables that are declared with the register's columns, under those names."""
+    prepared = prepared_sheets(spark, data_dir)
+    registers = prepared.loadable().where(F.col("structure") == F.lit(list(REGISTER.structure)))
+    return sheets.bind_columns(prepared.rows(registers), REGISTER.columns, ["table_name", "row_no"])
 
 
 def cut_table_at_blank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +88,8 @@ def rows_lost_to_cut(spark: SparkSession, data_dir: str) -> DataFrame:
 def tail_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last five rows of every prepared table."""
     return prepared_sheets(spark, data_dir).tail(5)
+
+
+def _rows_with_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    sources, rows = decoded_sheets(spark, data_dir)
+    return sheets.inherit_options(rows, sources)

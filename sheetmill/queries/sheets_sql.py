@@ -1,5 +1,7 @@
 """The results of `sheetmill.queries.sheets` in DuckDB SQL, worked out row by row with windows."""
 
+from sheetmill.layouts import REGISTER
+
 POSITION = "table_name, source_idx, member_idx, sheet_idx, row_idx"
 _ROW_ORDER = "source_idx, member_idx, sheet_idx, row_idx"
 _SCRUBBED = "replace(replace(coalesce({}, ''), 'nan', ''), 'None', '')"
@@ -60,6 +62,25 @@ SELECT {POSITION},
 FROM sheet_rows
 """
 
+SELECTED_SHEETS_SQL = f"WITH {BODY} SELECT {POSITION}, sheet_name, cells FROM sourced WHERE picked"
+
+ROWS_BELOW_TITLES_SQL = f"""
+WITH {BODY} SELECT {POSITION}, sheet_name, cells FROM sourced WHERE row_idx >= coalesce(skip_row, 0)
+"""
+
+FITTED_ROWS_SQL = f"""
+WITH {BODY}
+SELECT {POSITION}, [cells[i + 1] FOR i IN range(len(structure))] AS fields,
+       (coalesce(len(cells), 0) - len(structure))::INT AS surplus
+FROM sourced
+"""
+
+NAMED_REGISTERS_SQL = f"""
+WITH {PREPARED}
+SELECT table_name, row_no, {", ".join(f"fields[{nth}] AS {name}" for nth, name in enumerate(REGISTER.columns, 1))}
+FROM prepared WHERE structure = {list(REGISTER.structure)}
+"""
+
 CONFIGURED_WINDOWS_SQL = f"""
 WITH {BODY} SELECT {POSITION}, sheet_name, cells FROM body WHERE last_row IS NULL OR row_idx < last_row
 """

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill.functions import charset
-from sheetmill.functions.text import sanitize_text
+from sheetmill.functions import text as cleaning
 from sheetmill.operators import stored_text
 from sheetmill.operators.sheets import POSITION
 from sheetmill.reports import text
@@ -16,9 +16,15 @@ def scrub_null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.compare_scrubbing(read_table(spark, data_dir, "sheet_rows").select(*POSITION, "cells"))
 
 
+def sanitize_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells that sanitizing alters for good, as published and as they come out."""
+    cells = read_table(spark, data_dir, "sheet_rows").selectExpr(*POSITION, "posexplode(cells) AS (col_idx, published)")
+    return cells.withColumn("sanitized", cleaning.sanitize_text(cells.published)).where("sanitized <> published")
+
+
 def escape_unicode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row as it would travel to a database limited to ISO-8859-5."""
-    escaped = F.transform(F.transform("cells", sanitize_text), lambda cell: charset.escape_unicode(cell))
+    escaped = F.transform(F.transform("cells", cleaning.sanitize_text), lambda cell: charset.escape_unicode(cell))
     return read_table(spark, data_dir, "sheet_rows").select(*POSITION, escaped.alias("escaped"))
 
 

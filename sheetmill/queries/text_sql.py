@@ -34,12 +34,19 @@ SELECT {POSITION},
 FROM sheet_rows
 """
 
+SANITIZED_CELLS_SQL = f"""
+SELECT *, {_sanitized("published")} AS sanitized
+FROM (SELECT {POSITION}, unnest(range(len(cells)))::INT AS col_idx, unnest(cells) AS published FROM sheet_rows)
+WHERE sanitized <> published
+"""
+
 ESCAPED_CELLS_SQL = f"SELECT {POSITION}, [{_escaped(_sanitized('cell'))} FOR cell IN cells] AS escaped FROM sheet_rows"
 
 REPAIRED_NAMES_SQL = r"""
 WITH tokenized AS (
     SELECT entry_id, regexp_extract_all(
-        taxpayer_organization, '(?is)\\d[89ab][0-9a-f]{2}\\d[c-f][0-9a-f]{2}|\\[0-9a-ce-f][0-9a-f]{3}|\\d[0-7][0-9a-f]{2}|.'
+        taxpayer_organization,
+        '(?is)\\d[89ab][0-9a-f]{2}\\d[c-f][0-9a-f]{2}|\\[0-9a-ce-f][0-9a-f]{3}|\\d[0-7][0-9a-f]{2}|.'
     ) AS tokens
     FROM listed_taxpayers
 )

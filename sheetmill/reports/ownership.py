@@ -15,7 +15,7 @@ _OWNER_OFFSET = 10**_DIGITS
 def owner_groups(listed: DataFrame) -> DataFrame:
     """Each taxpayer's group: all those connected to it by chains of shared owners, named after the least."""
     holdings = _holdings(listed)
-    owners = stage(holdings.where("owner IS NOT NULL").groupBy("owner").agg(F.min("node").alias("first_held")), "owners")
+    owners = stage(holdings.dropna().groupBy("owner").agg(F.min("node").alias("first_held")), "owners")
     # Tying an owner's taxpayers to the first of them connects them all with as many edges as there are.
     roots = connected_components(holdings.join(owners, "owner").selectExpr("node AS src", "first_held AS dst"))
     # An owner is counted at its first taxpayer, and so once per group.
@@ -37,15 +37,19 @@ def owner_groups(listed: DataFrame) -> DataFrame:
 def distance_to_list(listed: DataFrame, list_name: str = "PSEUDO_COMPANY") -> DataFrame:
     """How many shared-owner `hops` each taxpayer is from the nearest one on a list, and which that is."""
     holdings = _holdings(listed)
-    shared = holdings.where("owner IS NOT NULL").groupBy("owner").count().where("count > 1")
-    edges = holdings.join(stage(shared, "shared-owners"), "owner", "left_semi").selectExpr("node AS src", "owner AS dst")
+    shared = stage(holdings.dropna().groupBy("owner").count().where("count > 1"), "shared-owners")
+    edges = holdings.join(shared, "owner", "left_semi").selectExpr("node AS src", "owner AS dst")
     origins = listed.where(listed.list_name == list_name).select(_number("bin").alias("node")).dropna()
     # One hop is two edges: from a taxpayer to an owner, and on to the next taxpayer.
     return (
         holdings.select("node")
         .distinct()
         .join(nearest_origins(edges, origins), "node", "left")
-        .select(_spelled("node").alias("bin"), F.expr("int(distance DIV 2) AS hops"), _spelled("origin").alias("nearest_bin"))
+        .select(
+            _spelled("node").alias("bin"),
+            F.expr("int(distance DIV 2) AS hops"),
+            _spelled("origin").alias("nearest_bin"),
+        )
     )
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetmill.functions.text import simplify_name
@@ -36,7 +36,11 @@ def weekly_states(register: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Each company's last record in each copy: its text as a `state`, and the copy's `step` in `dates` from 1."""
     records = register.where("bin IS NOT NULL").withColumn("state", F.struct(*COMPANY_TEXT))
     states = latest_rows(records, ["bin", "snapshot_date"], ["record_id"], ["record_id", "state"])
-    return states.withColumn("step", F.array_position(F.lit(dates).cast("array<date>"), states.snapshot_date).cast("int"))
+    return states.withColumn("step", F.array_position(date_array(dates), states.snapshot_date).cast("int"))
+
+
+def date_array(dates: Sequence[date]) -> Column:
+    return F.lit(list(dates)).cast("array<date>")
 
 
 def register_changes(register: DataFrame) -> DataFrame:
@@ -58,13 +62,15 @@ def register_changes(register: DataFrame) -> DataFrame:
                 "before": F.lag("state").over(timeline),
                 "step_before": F.lag("step", default=0).over(timeline),
                 "step_after": F.lead("step").over(timeline),
-                "next_date": F.get(F.lit(dates).cast("array<date>"), "step"),
+                "next_date": F.get(date_array(dates), "step"),
             }
         )
         .withColumn("differing", F.expr(f"array_compact(array({differing}))"))
         .selectExpr("bin", "differing", changes)
         .where("change_kind IS NOT NULL")
-        .selectExpr("snapshot_date", "bin", "change_kind", "IF(change_kind = 'changed', differing, array()) AS changed_columns")
+        .selectExpr(
+            "snapshot_date", "bin", "change_kind", "IF(change_kind = 'changed', differing, array()) AS changed_columns"
+        )
     )
 
 
@@ -72,11 +78,10 @@ def unknown_codes(register: DataFrame, classifier_codes: DataFrame, territories:
     """The activity and territory codes in the register that the classifiers do not know."""
     known = activity_names(classifier_codes).selectExpr("explode(array('oked_1', 'oked_2')) AS column_name", "code")
     known = known.union(territories.selectExpr("'kato'", "te"))
-    codes = f"""inline(concat(
-        array(struct('oked_1' AS column_name, trim(oked_1) AS code), struct('kato' AS column_name, trim(kato) AS code)),
-        transform(coalesce(array_distinct({_OTHER_ACTIVITIES}), array()), piece -> struct('oked_2' AS column_name, piece AS code))))"""
+    by_column = f"map('oked_1', array(trim(oked_1)), 'oked_2', {_OTHER_ACTIVITIES}, 'kato', array(trim(kato)))"
     return (
-        register.selectExpr("bin", "snapshot_date", codes)
+        register.selectExpr("bin", "snapshot_date", f"explode({by_column}) AS (column_name, codes)")
+        .withColumn("code", F.explode(F.array_distinct("codes")))
         .where("code <> ''")
         .join(known, ["column_name", "code"], "left_anti")
         .groupBy("column_name", "code")

@@ -77,10 +77,19 @@ def confirm_counts(log: DataFrame, within_minutes: int = 15) -> DataFrame:
         backwards, ["run_id", "table_name"], ["ts_reversed", "is_prepare", "id_reversed"], lasts={"verify": check}
     )
     in_time = f"unix_micros(verify.ts) - unix_micros(ts) <= {within_minutes * 60_000_000}"
-    status = "CASE WHEN rows_stored IS NULL THEN 'unconfirmed' WHEN rows_stored = rows_prepared THEN 'success' ELSE 'mismatch' END"
+    status = """CASE
+        WHEN rows_stored IS NULL THEN 'unconfirmed'
+        WHEN rows_stored = rows_prepared THEN 'success'
+        ELSE 'mismatch' END"""
     return (
         paired.where("is_prepare")
-        .selectExpr("log_id", "run_id", "table_name", "row_total AS rows_prepared", f"IF({in_time}, verify.row_total, NULL) AS rows_stored")
+        .selectExpr(
+            "log_id",
+            "run_id",
+            "table_name",
+            "row_total AS rows_prepared",
+            f"IF({in_time}, verify.row_total, NULL) AS rows_stored",
+        )
         .withColumn("status", F.expr(status))
     )
 
@@ -91,14 +100,17 @@ def stage_durations(log: DataFrame) -> DataFrame:
     An event lasts from the event before it in its run. Of two middle values the median is the lower.
     """
     step = ["table_name", "stage"]
-    timed = with_earlier(_events(log, "run_id", "ts", *step), ["run_id"], ["ts", "log_id"], lasts={"began": F.col("ts")})
+    events = _events(log, "run_id", "ts", *step)
+    timed = with_earlier(events, ["run_id"], ["ts", "log_id"], lasts={"began": F.col("ts")})
     per_run = (
         timed.dropna(subset=step)
         .groupBy(*step, "run_id")
         .agg(F.expr("coalesce(sum(unix_micros(ts) - unix_micros(began)), 0) AS spent"))
     )
     per_run = stage(per_run, "durations")
-    totals = per_run.groupBy(*step).agg(F.count("*").alias("runs"), F.sum("spent").alias("total_us"), F.max("spent").alias("max_us"))
+    totals = per_run.groupBy(*step).agg(
+        F.count("*").alias("runs"), F.sum("spent").alias("total_us"), F.max("spent").alias("max_us")
+    )
     return (
         with_position(per_run, step, ["spent", "run_id"], "nth")
         .join(totals.withColumn("nth", F.expr("(runs - 1) DIV 2")), [*step, "nth"])
@@ -109,10 +121,11 @@ def stage_durations(log: DataFrame) -> DataFrame:
 def table_freshness(log: DataFrame, overdue_hours: int = 168) -> DataFrame:
     """Per table, when a run last loaded it without error and with agreeing counts, and what came after."""
     agree = F.coalesce(_last_count("prepare") == _last_count("verify"), F.lit(False))
+    without_error = F.expr("bool_and(severity NOT IN ('ERROR', 'CRITICAL'))")
     attempts = (
         log.where("table_name IS NOT NULL")
         .groupBy("table_name", "run_id")
-        .agg(F.max("ts").alias("ts"), (agree & F.expr("bool_and(severity NOT IN ('ERROR', 'CRITICAL'))")).alias("succeeded"))
+        .agg(F.max("ts").alias("ts"), (agree & without_error).alias("succeeded"))
     )
     attempts = stage(attempts.selectExpr("table_name", "struct(ts, run_id) AS moment", "succeeded"), "attempts")
     last_successes = attempts.where("succeeded").groupBy("table_name").agg(F.max("moment").alias("last_success"))
@@ -152,4 +165,6 @@ def _events(log: DataFrame, *columns: str) -> DataFrame:
 
 
 def _last_count(stage_name: str) -> Column:
-    return F.expr(f"max_by(row_total, struct(ts, log_id)) FILTER (WHERE stage = '{stage_name}' AND row_total IS NOT NULL)")
+    return F.expr(
+        f"max_by(row_total, struct(ts, log_id)) FILTER (WHERE stage = '{stage_name}' AND row_total IS NOT NULL)"
+    )

@@ -1,11 +1,15 @@
-"""Reports on how published files change and collide."""
+"""Reports on what published files hold, and how they change and collide."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheetmill.functions.file_names import file_extension
 from sheetmill.functions.text import fingerprint
 from sheetmill.operators.ordering import with_earlier
+from sheetmill.operators.sheets import number_rows
 from sheetmill.scratch import stage
+from sheetmill.sources.archives import unpack
+from sheetmill.sources.routing import WORKBOOK_EXTENSIONS, route_files
 from sheetmill.sources.web import ANSWERED
 from sheetmill.sources.workbooks import scan_workbooks
 
@@ -62,6 +66,24 @@ def republished_row_changes(downloads: DataFrame) -> DataFrame:
     )
 
 
+def member_types(downloads: DataFrame) -> DataFrame:
+    """The files inside readable archives by extension, and whether a load keeps them as workbooks."""
+    archives = route_files(downloads).where("route = 'archive'")
+    members = unpack(archives, []).where("problem IS NULL AND NOT endswith(member_name, '/')")
+    return (
+        members.groupBy(file_extension(members.member_name).alias("extension"))
+        .agg(F.count("*").alias("members"), F.sum(F.octet_length("content")).alias("size_bytes"))
+        .withColumn("kept", F.col("extension").isin(*WORKBOOK_EXTENSIONS))
+    )
+
+
+def stack_downloads(downloads: DataFrame) -> DataFrame:
+    """Read each download as one long sheet, without any job settings: its `row_no`, `sheet_no` and `cells`."""
+    rows = stage(scan_workbooks(downloads, ["download_id"]), "scanned")
+    tables = rows.selectExpr("*", "download_id AS table_name", "0L AS source_idx")
+    return number_rows(tables).select("download_id", "row_no", "sheet_no", "cells")
+
+
 def staging_collisions(workbooks: DataFrame) -> DataFrame:
     """The workbooks of one table that would overwrite each other if they were staged under their names."""
     versions = (

@@ -130,7 +130,10 @@ def infer_column_types(prepared: Prepared, percent_required: int = 95) -> DataFr
         )
         .withColumn("fit", F.expr(f"IF(filled = 0 OR has_identifiers, NULL, {first_fit})"))
         .selectExpr(
-            *_COLUMN, "filled", "coalesce(fit.name, 'text') AS suggested_type", "coalesce(filled - fit.total, 0) AS misfits"
+            *_COLUMN,
+            "filled",
+            "coalesce(fit.name, 'text') AS suggested_type",
+            "coalesce(filled - fit.total, 0) AS misfits",
         )
     )
     return _with_column_names(suggestions, prepared)

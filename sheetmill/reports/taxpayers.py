@@ -79,8 +79,8 @@ def match_listed_by_name(listed: DataFrame, register: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("candidates"), F.min("bin").alias("matched_bin"))
         .select(F.inline_outer(edit_keys("name", looking=False)), "candidates", "matched_bin")
     )
-    sought = entries.select("name_id", "name").distinct().select("name_id", F.inline_outer(edit_keys("name", looking=True)))
-    sought = stage(sought, "sought-keys")
+    names = entries.select("name_id", "name").distinct()
+    sought = stage(names.select("name_id", F.inline_outer(edit_keys("name", looking=True))), "sought-keys")
     nearest = (
         offered.join(sought, "key", "left_semi")
         .groupBy("key")

@@ -24,13 +24,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{folder.location}/{label}-{uuid4().hex}"
 
 
-def stage(frame: DataFrame, label: str, partition_by: str | None = None, session: SparkSession | None = None) -> DataFrame:
-    """Write `frame` to scratch space and read it back, in its own session unless another is given.
+def stage(frame: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
+    """Write `frame` to scratch space and read it back.
 
     This cuts the lineage, so nothing upstream runs twice. It also shows Spark the true size of the
     result: a join broadcasts it when it is small, and can split a skewed partner when it is not.
     """
-    spark = session or frame.sparkSession
+    spark = frame.sparkSession
     path = scratch_path(spark, label)
     frame.write.option(_SUCCESS_MARKER, False).parquet(path, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(path)

@@ -55,7 +55,12 @@ class Run:
             _logger.info(describe_run(written.rows))
 
     def record(
-        self, subjects: DataFrame, stage: str, severity: Column | str, message: Column | str, row_total: str | None = None
+        self,
+        subjects: DataFrame,
+        stage: str | None,
+        severity: Column | str,
+        message: Column | str,
+        row_total: str | None = None,
     ) -> None:
         """Add one event per row of `subjects`, about its `table_name` if it has one."""
         table_name = F.col("table_name") if "table_name" in subjects.columns else F.lit(None)
@@ -78,7 +83,9 @@ class Run:
     def record_failed_tables(self, tables: DataFrame) -> None:
         """An ERROR for each table whose `status` is not `ok`."""
         reasons = [name for name in ("status", "read_error") if name in tables.columns]
-        self.record(tables.where("status <> 'ok'"), "prepare", "ERROR", F.concat_ws(": ", F.lit("not loaded"), *reasons))
+        self.record(
+            tables.where("status <> 'ok'"), "prepare", "ERROR", F.concat_ws(": ", F.lit("not loaded"), *reasons)
+        )
 
     def record_counts(self, tables: DataFrame) -> None:
         """The count check of each table, from its `rows_prepared` and `rows_stored`."""

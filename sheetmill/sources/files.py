@@ -24,7 +24,9 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_files(files: DataFrame) -> DataFrame:
     """Replace each row's `path` by the file's `content`, which is null if there is no such file."""
-    return expand_rows(spread(files, "path"), ["path"], _Storage().read, "content binary", lambda row: len(row[0] or b""))
+    return expand_rows(
+        spread(files, "path"), ["path"], _Storage().read, "content binary", lambda row: len(row[0] or b"")
+    )
 
 
 def write_files(files: DataFrame, keep_existing: bool = False) -> DataFrame:

@@ -32,10 +32,11 @@ class Portal:
 
 def page_links(pages: DataFrame, portal: Portal) -> DataFrame:
     """Replace `html` by `hrefs`: the wanted links in document order, or null without the container."""
-    tag, element_id = portal.container_tag, portal.container_id
-    parsed = expand_rows(
-        spread(pages, "page_id"), ["html"], lambda html: [(container_links(html, tag, element_id),)], "hrefs array<string>"
-    )
+
+    def parse(html: str | None) -> list[tuple]:
+        return [(container_links(html, portal.container_tag, portal.container_id),)]
+
+    parsed = expand_rows(spread(pages, "page_id"), ["html"], parse, "hrefs array<string>")
     return parsed.withColumn("hrefs", F.filter("hrefs", lambda href: href.rlike(portal.link_pattern)))
 
 

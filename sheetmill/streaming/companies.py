@@ -11,6 +11,8 @@ from sheetmill.sinks.tables import MergedTable
 from sheetmill.sinks.warehouse import Warehouse
 from sheetmill.streaming.job import StreamJob
 
+_ALERT = ["bin", "list_name"]
+
 
 class RegisterUpsert(StreamJob):
     """Keeps the table of current companies up to date. A late, older row never replaces a newer one."""
@@ -39,18 +41,23 @@ class ListingAlerts(StreamJob):
             "bin string, list_name string, first_listed date, entry_id bigint, full_name_ru string, head_fio string",
         )
 
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.where("bin IS NOT NULL").selectExpr(*_ALERT, "snapshot_date AS first_listed", "entry_id")
+
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        entries = self._earliest(batch.selectExpr("bin", "list_name", "snapshot_date AS first_listed", "entry_id"))
-        already_raised = F.expr("""entry.bin = alert.bin AND entry.list_name = alert.list_name
+        # Staged, a small batch is broadcast, and the stored alerts and the companies are only scanned.
+        entries = stage(self._earliest(batch), "entries")
+        raised = self._alerts.read_unmerged().join(entries, _ALERT, "left_semi")
+        no_later = F.expr("""entry.bin = alert.bin AND entry.list_name = alert.list_name
             AND (alert.first_listed, alert.entry_id) <= (entry.first_listed, entry.entry_id)""")
-        news = entries.alias("entry").join(self._alerts.read_unmerged().alias("alert"), already_raised, "left_anti")
-        self._alerts.upsert(news.join(self._companies, "bin"), batch_id)
+        news = entries.alias("entry").join(raised.alias("alert"), no_later, "left_anti")
+        self._alerts.upsert(self._companies.join(news, "bin"), batch_id)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
 
     @staticmethod
     def _earliest(alerts: DataFrame) -> DataFrame:
-        details = [name for name in alerts.columns if name not in ("bin", "list_name")]
+        details = [name for name in alerts.columns if name not in _ALERT]
         first = F.min_by(F.struct(*details), F.struct("first_listed", "entry_id"))
-        return alerts.groupBy("bin", "list_name").agg(first.alias("first")).select("bin", "list_name", "first.*")
+        return alerts.groupBy(*_ALERT).agg(first.alias("first")).select(*_ALERT, "first.*")

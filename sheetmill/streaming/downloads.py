@@ -33,13 +33,11 @@ class RefreshOnArrival(StreamJob):
         self._manifest = stage(expand_sources(sound_jobs(catalog)), "manifest")
         self._decoded = TargetStore(warehouse.spark, warehouse.path("decoded_responses"), key="url")
 
-    def transform(self, arrivals: DataFrame) -> DataFrame:
-        return route_files(arrivals, self._rules).withColumn("detail", route_detail())
-
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         with self.warehouse.audit.start_run() as run:
-            run.record_file_problems(batch.where("route = 'failed'").withColumnRenamed("route", "problem"))
-            news = stage(self._newest_responses(batch), "news")
+            routes = stage(route_files(batch, self._rules).withColumn("detail", route_detail()).drop("body"), "routes")
+            run.record_file_problems(routes.where("route = 'failed'").withColumnRenamed("route", "problem"))
+            news = stage(self._newest_responses(routes), "news")
             if not news.isEmpty():
                 self._decode(batch, news)
                 self._reload(news, run)
@@ -49,8 +47,8 @@ class RefreshOnArrival(StreamJob):
             return self.warehouse.spark.createDataFrame([], "table_name string, row_no bigint, fields array<string>")
         return self.warehouse.targets.rows().select("table_name", "row_no", "fields")
 
-    def _newest_responses(self, batch: DataFrame) -> DataFrame:
-        wanted = batch.where("route <> 'failed'").join(self._manifest, "url", "left_semi")
+    def _newest_responses(self, routes: DataFrame) -> DataFrame:
+        wanted = routes.where("route <> 'failed'").join(self._manifest, "url", "left_semi")
         newest = wanted.groupBy("url").agg(F.expr("max(struct(fetched_at, download_id)) AS arrival"))
         if not self._decoded.loads:
             return newest
@@ -71,8 +69,8 @@ class RefreshOnArrival(StreamJob):
             .withColumn("read_error", F.expr("IF(load_no IS NULL, 'fetch_failed', NULL)"))
         )
         manifest = stage(manifest, "affected")
-        decoded = self._decoded.rows(manifest.select("url", "load_no", "folder", "rows_stored").dropna().distinct())
-        prepared = prepare_decoded(manifest, decoded, run, self._rules)
+        entries = manifest.select("url", "load_no", "folder", "rows_stored").dropna().distinct()
+        prepared = prepare_decoded(manifest, stage(self._decoded.rows(entries), "decoded"), run, self._rules)
         tables = prepared.tables.withColumn("rows_prepared", F.expr("IF(status = 'ok', rows_prepared, 0)"))
         counts = self.warehouse.targets.reload(prepared.stored_rows().drop("url"), tables.select(*TARGET_COLUMNS))
         run.record_counts(counts.join(prepared.loadable(), "table_name", "left_semi"))
@@ -94,21 +92,22 @@ class LandFiles(StreamJob):
         )
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.where(ANSWERED).withColumn("sha256", F.sha2("body", 256))
+        return arrivals.where(ANSWERED)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        seen = stage(batch.select("url", "download_id", "fetched_at", F.sha2("body", 256).alias("sha256")), "seen")
         # One download stands for each new version, so the bytes of its copies are never shuffled together.
-        new = batch.groupBy(*self._VERSION).agg(F.min("download_id").alias("download_id"))
-        new = new.join(self.versions.read().select(*self._VERSION), self._VERSION, "left_anti").select("download_id")
-        sightings = batch.selectExpr(
+        firsts = stage(seen.groupBy(*self._VERSION).agg(F.min("download_id").alias("download_id")), "versions")
+        known = self.versions.read().join(firsts, self._VERSION, "left_semi")
+        sightings = seen.selectExpr(
             *self._VERSION, "1L AS fetches", "fetched_at AS first_fetched_at", "fetched_at AS last_fetched_at"
         )
-
-        def land() -> None:
-            bodies = batch.join(stage(new, "new-versions"), "download_id", "left_semi")
-            self.versions.append(bodies.select(*self._VERSION, "body"), batch_id)
-
-        together(self.warehouse.spark, land, lambda: self._sightings.upsert(sightings, batch_id))
+        bodies = batch.select("download_id", "body").join(firsts.join(known, self._VERSION, "left_anti"), "download_id")
+        together(
+            self.warehouse.spark,
+            lambda: self.versions.append(bodies.drop("download_id"), batch_id),
+            lambda: self._sightings.upsert(sightings, batch_id),
+        )
 
     def result(self) -> DataFrame:
         stored = self.versions.read().select("url", *size_and_digest("body"))
@@ -131,7 +130,9 @@ class StageRows(StreamJob):
             "staged_rows",
             "download_id bigint, member_idx int, sheet_idx int, row_idx bigint, sheet_name string, cells array<string>",
         )
-        self.files = warehouse.table("staged_files", "download_id bigint, member_idx int, problem string, detail string")
+        self.files = warehouse.table(
+            "staged_files", "download_id bigint, member_idx int, problem string, detail string"
+        )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         decoded = stage(decode_downloads(batch, ["download_id"]), "decoded")

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from sheetmill.folders import Folder
 from sheetmill.operators.latest import overall_max
-from sheetmill.scratch import scratch_path, scratch_scope, stage
+from sheetmill.scratch import scratch_path, scratch_scope
 from sheetmill.sinks.warehouse import Warehouse
 
 
@@ -29,7 +29,7 @@ class StreamJob(ABC):
 
         def absorb(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(self.warehouse.spark):
-                self.absorb(stage(batch, "batch", session=self.warehouse.spark), batch_id)
+                self.absorb(batch, batch_id)
 
         return (
             self.transform(arrivals)
@@ -55,7 +55,8 @@ class StreamJob(ABC):
 
 def watch_folder(spark: SparkSession, folder: str, schema: StructType | str, batch_bytes: int = 2**38) -> DataFrame:
     """The Parquet files that appear anywhere below a folder, as a stream of bounded batches."""
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder, recursiveFileLookup=True)
+    files = spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, recursiveFileLookup=True)
+    return files.parquet(folder)
 
 
 def replay(recorded: DataFrame, job: StreamJob, deliveries: int = 3) -> DataFrame:
@@ -67,12 +68,14 @@ def replay(recorded: DataFrame, job: StreamJob, deliveries: int = 3) -> DataFram
     folder = Folder(spark, scratch_path(spark, "replay"))
     placed = recorded.withColumn("_place", F.col("_metadata.row_index"))
     delivery = F.floor(placed["_place"] * deliveries / (overall_max(placed, "_place") + 1))
-    placed.withColumn("delivery", delivery).drop("_place").write.parquet(f"{folder.location}/waiting", partitionBy="delivery")
+    waiting = placed.select(*recorded.columns, delivery.alias("delivery"))
+    waiting.write.parquet(f"{folder.location}/waiting", partitionBy="delivery")
 
     inbox = Folder(spark, f"{folder.location}/inbox")
     inbox.create()
+    arrivals = watch_folder(spark, inbox.location, recorded.schema)
     for name in (f"delivery={number}" for number in range(deliveries)):
         if folder.has(f"waiting/{name}"):
             folder.rename(f"waiting/{name}", f"inbox/{name}")
-            job.start(watch_folder(spark, inbox.location, recorded.schema), f"{folder.location}/checkpoint").awaitTermination()
+            job.start(arrivals, f"{folder.location}/checkpoint").awaitTermination()
     return job.result()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sheetmill.operators.latest import latest_rows
 from sheetmill.reports.runs import confirm_counts, count_events
+from sheetmill.scratch import stage
 from sheetmill.sinks.tables import MergedTable
 from sheetmill.sinks.warehouse import Warehouse
 from sheetmill.streaming.job import StreamJob
@@ -30,13 +31,14 @@ class ReconcileCounts(StreamJob):
         return count_events(arrivals).withColumn("second", F.unix_seconds("ts"))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        earliest = batch.select(F.min("second")).first()[0]
+        loads = stage(batch.groupBy("run_id", "table_name").agg(F.min("second").alias("since")), "loads")
+        earliest = loads.select(F.min("since")).first()[0]
         if earliest is None:
             return
         self._events.append(batch, batch_id)
         # A verdict depends only on the minutes after its event, so the older history need not be read.
         recent = self._events.read().where(F.col("second") >= earliest - 60 * self._within_minutes)
-        touched = recent.join(batch.select("run_id", "table_name").distinct(), ["run_id", "table_name"], "left_semi")
+        touched = recent.join(loads, ["run_id", "table_name"], "left_semi")
         verdicts = confirm_counts(touched, self._within_minutes)
         self._verdicts.upsert(verdicts.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
@@ -64,7 +66,8 @@ class ErrorWindows(StreamJob):
             warehouse.spark,
             warehouse.path("error_windows"),
             lambda counts: counts.groupBy(*self._GROUP).agg(*(F.max(name).alias(name) for name in self._COUNTS)),
-            "window_start timestamp, stage string, failing_table string, event_total bigint, errors bigint, warnings bigint",
+            "window_start timestamp, stage string, failing_table string, "
+            "event_total bigint, errors bigint, warnings bigint",
         )
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
@@ -87,8 +90,10 @@ class ErrorWindows(StreamJob):
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self._windows.upsert(batch, batch_id)
+        # A replay must run too, or Spark would not save its state. Counts only grow, so it changes nothing.
+        self._windows.upsert(batch)
 
     def result(self) -> DataFrame:
         totals = (F.sum(name).alias(name) for name in self._COUNTS)
-        return self._windows.read().groupBy("window_start", "stage").agg(*totals, F.count("failing_table").alias("failing_tables"))
+        windows = self._windows.read().groupBy("window_start", "stage")
+        return windows.agg(*totals, F.count("failing_table").alias("failing_tables"))

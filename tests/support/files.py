@@ -42,7 +42,9 @@ def rar_of(members: list[tuple[str | bytes, bytes]], method: int = 0x30) -> byte
         flags = 0x8000 | (0xE0 if field.endswith(b"/") else 0) | (0 if field.isascii() and 0 not in field else 0x200)
         if isinstance(name, str):
             field = field.removesuffix(b"/").replace(b"/", b"\\")
-        sizes = struct.pack("<IIBIIBBHI", len(content), len(content), 2, zlib.crc32(content), 0, 20, method, len(field), 0)
+        sizes = struct.pack(
+            "<IIBIIBBHI", len(content), len(content), 2, zlib.crc32(content), 0, 20, method, len(field), 0
+        )
         archive += block(0x74, flags, sizes + field) + content
     return archive + block(0x7B, 0x4000, b"")
 
@@ -74,7 +76,9 @@ def xlsx_of(sheets: Sheets, from_1904: bool = False) -> bytes:
         cells = "".join(cell(f"{letter}{number}", value) for letter, value in zip(letters, values))
         return f'<row r="{number}">{cells}</row>' if cells else ""
 
-    data = {name: "".join(row(number, values) for number, values in enumerate(rows, 1)) for name, rows in sheets.items()}
+    data = {
+        name: "".join(row(number, values) for number, values in enumerate(rows, 1)) for name, rows in sheets.items()
+    }
     return xlsx_package(data, strings, from_1904=from_1904)
 
 
@@ -87,7 +91,9 @@ def xlsx_package(
     """
 
     def links(*targets: tuple[str, str]) -> str:
-        entries = (f'<Relationship Id="r{n}" Type="{LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets))
+        entries = (
+            f'<Relationship Id="r{n}" Type="{LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets)
+        )
         return f"<Relationships>{''.join(entries)}</Relationships>"
 
     paths = [f"worksheets/sheet{len(sheets) - n}.xml" for n in range(len(sheets))]
@@ -100,9 +106,15 @@ def xlsx_package(
         [
             ("_rels/.rels", links(("officeDocument", "xl/workbook.xml"))),
             ("docProps/app.xml", "<Properties>never parsed</Properties>"),
-            ("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{options}<sheets>{tabs}</sheets></workbook>'),
+            (
+                "xl/workbook.xml",
+                f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{options}<sheets>{tabs}</sheets></workbook>',
+            ),
             ("xl/_rels/workbook.xml.rels", links(*parts)),
-            ("xl/styles.xml", f'<styleSheet xmlns="{MAIN}"><numFmts>{codes}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>'),
+            (
+                "xl/styles.xml",
+                f'<styleSheet xmlns="{MAIN}"><numFmts>{codes}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>',
+            ),
             ("xl/strings.xml", f'<sst xmlns="{MAIN}">{"".join(f"<si>{item}</si>" for item in strings)}</sst>'),
             *(
                 (f"xl/{path}", f'<worksheet xmlns="{MAIN}"><sheetData>{rows}</sheetData></worksheet>')

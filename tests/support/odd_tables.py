@@ -27,7 +27,20 @@ _TYPED = [
     ["2024-02-29 23:59:59", "01.03.1999"],
     ["2023-02-29 00:00:00", "2024-01-01 24:00:00", "31.04.2020", "2024-01-01", "1.", "12\n", "01"],
 ]
-_AMOUNTS = [None, "", "-", "0", "5", "10", "-5", "1 234,50", "1\N{NO-BREAK SPACE}234.5", "1.234", "7\n", "9" * 15 + ".99"]
+_AMOUNTS = [
+    None,
+    "",
+    "-",
+    "0",
+    "5",
+    "10",
+    "-5",
+    "1 234,50",
+    "1\N{NO-BREAK SPACE}234.5",
+    "1.234",
+    "7\n",
+    "9" * 15 + ".99",
+]
 _BINS = [f"{number:012d}" for number in range(1, 31)]
 _BAD_BINS = [None, "", "-", "12345", " 000000000001", "000000000002\n"]
 _NAMES = [
@@ -71,7 +84,9 @@ def _mostly(dice: random.Random, usual: object, others: list, odds: int = 8) ->
 def _sheets(dice: random.Random) -> dict[str, list[dict]]:
     sources, rows = [], []
     for number, table in enumerate(["HOT", "hot", "", "a/b c%", "Қ", *(f"T{number}" for number in range(25))]):
-        structure = ["Num", "Name", "typed"] if number == 0 else dice.choice([["Num", "Name", "typed"], ["a.b", "Num"], ["Num"]])
+        structure = ["Num", "Name", "typed"] if number == 0 else dice.choice(
+            [["Num", "Name", "typed"], ["a.b", "Num"], ["Num"]]
+        )
         typed = dice.choice(_TYPED)
         for source_idx in dice.sample([*range(12), 2**40], 10 if number == 0 else dice.randint(1, 3)):
             settings = {"structure": structure, "index_col": "Num", "skip_row": dice.choice([None, -1, 0, 1, 1, 1, 2])}
@@ -85,22 +100,44 @@ def _sheets(dice: random.Random) -> dict[str, list[dict]]:
                 }
             if dice.randrange(15):
                 last_row = _mostly(dice, None, [-1, 0, 1, 4], 3)
-                sources.append({"table_name": table, "source_idx": source_idx, "url": "u", "last_row": last_row, **settings})
+                sources.append(
+                    {"table_name": table, "source_idx": source_idx, "url": "u", "last_row": last_row, **settings}
+                )
             for member_idx, sheet_idx in dice.sample([(0, 0), (0, 2), (0, 10), (3, 0), (3, 2)], dice.randint(0, 3)):
-                sheet = {"table_name": table, "source_idx": source_idx, "member_idx": member_idx, "sheet_idx": sheet_idx}
-                header = dice.choice([["№", "Имя"], [" №", "ИМЯ\n", None, ""], ["Имя", "№"], ["№", "Аты"], ["№", None, "a\t b"]])
+                sheet = {
+                    "table_name": table,
+                    "source_idx": source_idx,
+                    "member_idx": member_idx,
+                    "sheet_idx": sheet_idx,
+                }
+                header = dice.choice(
+                    [["№", "Имя"], [" №", "ИМЯ\n", None, ""], ["Имя", "№"], ["№", "Аты"], ["№", None, "a\t b"]]
+                )
                 for row_idx in range(dice.randint(1, 8)):
                     key = _mostly(dice, dice.choice(_KEYS), BLANKS, 150 if number == 0 else 25)
-                    cells = [key if name == "Num" else dice.choice(typed if name == "typed" else TEXTS) for name in structure]
+                    cells = [
+                        key if name == "Num" else dice.choice(typed if name == "typed" else TEXTS) for name in structure
+                    ]
                     cells = _mostly(dice, cells, [cells[:1], [*cells, "more"], *([None, []] if number else [])])
                     name = "Лист" if sheet_idx == 0 else "0"
-                    rows.append({**sheet, "sheet_name": name, "row_idx": row_idx, "cells": cells if row_idx else header})
+                    rows.append(
+                        {**sheet, "sheet_name": name, "row_idx": row_idx, "cells": cells if row_idx else header}
+                    )
     return {"sheet_sources": sources, "sheet_rows": rows}
 
 
 def _weekly_copies(dice: random.Random) -> dict[str, list[dict]]:
     def company(number: str | None) -> dict:
-        dates = ["2020-02-29", " 01.03.1999 ", "2024-05-20 23:59:59", "2021-02-29", "0000-01-01", "2020-1-1", "41471", None]
+        dates = [
+            "2020-02-29",
+            " 01.03.1999 ",
+            "2024-05-20 23:59:59",
+            "2021-02-29",
+            "0000-01-01",
+            "2020-1-1",
+            "41471",
+            None,
+        ]
         return {name: dice.choice(TEXTS) for name in REGISTER.columns} | {
             "bin": number,
             "full_name_ru": dice.choice(_NAMES),
@@ -115,7 +152,9 @@ def _weekly_copies(dice: random.Random) -> dict[str, list[dict]]:
         state = company(number)
         for week in _WEEKS[:-1]:
             state = _mostly(dice, state, [state | {"head_fio": dice.choice(TEXTS)}, company(number)], 3)
-            register += [copy | {"snapshot_date": week} for copy in _mostly(dice, [state], [[], [company(number), state]], 3)]
+            register += [
+                copy | {"snapshot_date": week} for copy in _mostly(dice, [state], [[], [company(number), state]], 3)
+            ]
     # The last copy has no usable company at all.
     register += [company(None) | {"snapshot_date": _WEEKS[-1]} for _ in range(3)]
 
@@ -123,7 +162,9 @@ def _weekly_copies(dice: random.Random) -> dict[str, list[dict]]:
         name = dice.choice(names)
         return {"list_name": name, "snapshot_date": dice.choice(_WEEKS[: 4 : 2] if name == names[0] else _WEEKS)}
 
-    listed = [{"list_name": "a/b %", "snapshot_date": week, "bin": number} for week, number in zip(_WEEKS, ["-", None, "-"])]
+    listed = [
+        {"list_name": "a/b %", "snapshot_date": week, "bin": number} for week, number in zip(_WEEKS, ["-", None, "-"])
+    ]
     for _ in range(150):
         place = dice.randrange(len(_BINS))
         owners = [_BINS[place], _BINS[place - 1]] if place % 12 else [_BINS[place]]
@@ -138,7 +179,10 @@ def _weekly_copies(dice: random.Random) -> dict[str, list[dict]]:
         amounts = _mostly(dice, ["10", "5", "5", "0"], [[dice.choice(_AMOUNTS) for _ in range(4)]], 2)
         line = (
             published([layout.name for layout in ARREARS_LISTS])
-            | {"bin": _mostly(dice, dice.choice(_BINS), _BAD_BINS), "economic_sector": dice.choice([None, "", "А", " а"])}
+            | {
+                "bin": _mostly(dice, dice.choice(_BINS), _BAD_BINS),
+                "economic_sector": dice.choice([None, "", "А", " а"]),
+            }
             | {"region": _mostly(dice, "Север", [None, " ", " СЕВЕР ", "Юг\n"], 3)}
             | dict(zip(["total_due", "sub_total_main", "sub_total_late_fee", "sub_total_fine"], amounts))
         )
@@ -152,10 +196,20 @@ def _weekly_copies(dice: random.Random) -> dict[str, list[dict]]:
 
 def _code_lists() -> dict[str, list[dict]]:
     codes = [("05", "a"), ("05.1", None), ("05.1", "late"), ("05.12.3", "b"), ("0512.3", "c"), (None, "d"), ("", "e")]
-    lines = [("OKED", *line) for line in codes] + [("KPVED", code, "f") for code in ("05.12", "99999", "😀", "😀%", "😀%_")]
-    places = [("810000000", "region"), ("811020300", None), ("811020300", "late"), ("811000000", "district"), (None, "x")]
+    lines = [("OKED", *line) for line in codes] + [
+        ("KPVED", code, "f") for code in ("05.12", "99999", "😀", "😀%", "😀%_")
+    ]
+    places = [
+        ("810000000", "region"),
+        ("811020300", None),
+        ("811020300", "late"),
+        ("811000000", "district"),
+        (None, "x"),
+    ]
     return {
-        "classifier_codes": [dict(zip(["line_id", "classifier", "code", "name_rus"], (n, *line))) for n, line in enumerate(lines)],
+        "classifier_codes": [
+            dict(zip(["line_id", "classifier", "code", "name_rus"], (n, *line))) for n, line in enumerate(lines)
+        ],
         "territories": [{"line_id": n, "te": te, "name_rus": name} for n, (te, name) in enumerate(places)],
     }
 
@@ -167,7 +221,9 @@ def _run_log(dice: random.Random) -> list[dict]:
         events.append(
             {
                 "run_id": run_id,
-                "ts": _START + timedelta(weeks=run_id // 2, minutes=dice.choice([0, 0, 5, 15, 20, 60]), microseconds=dice.randrange(2)),
+                "ts": _START + timedelta(
+                    weeks=run_id // 2, minutes=dice.choice([0, 0, 5, 15, 20, 60]), microseconds=dice.randrange(2)
+                ),
                 "table_name": dice.choice([None, "", "HOT", "HOT", "HOT", "hot", f"T{run_id}"]),
                 "stage": _mostly(dice, dice.choice(["prepare", "verify"]), [None, "", "finish", "Prepare", "fetch"], 4),
                 "severity": _mostly(dice, "INFO", ["ERROR", "WARNING", "CRITICAL", "error"], 6),
@@ -199,7 +255,13 @@ def _files(dice: random.Random) -> dict[str, list[dict]]:
         extension, body = workbook(width, titles)
         if dice.randrange(3) == 0:
             other, second = workbook(width, titles)
-            members = [(f"қ/a{extension}", body), (f"қ/a{other}", second), ("b.XLSX", second), ("қ/", b""), (".xls", body)]
+            members = [
+                (f"қ/a{extension}", body),
+                (f"қ/a{other}", second),
+                ("b.XLSX", second),
+                ("қ/", b""),
+                (".xls", body),
+            ]
             extension, pack = dice.choice([(".zip", zip_of), (".rar", rar_of)])
             body = pack(dice.sample([*members, ("inner.zip", zip_of([("c.xls", body)]))], dice.randint(0, 5)))
             body = _mostly(dice, body, [body[:-9]], 12)
@@ -219,7 +281,9 @@ def _files(dice: random.Random) -> dict[str, list[dict]]:
     shapes = dict.fromkeys(own, (3, 1)) | {STATISTICS_OFFICE + link: (16, 4) for link in links}
     shapes |= {f"{TAX_OFFICE}/lists/TAX_ARREARS/{number}": (23, 6) for number in range(5)}
     for root, layouts in ((f"{TAX_OFFICE}/lists", TAXPAYER_LISTS), (f"{STATISTICS_OFFICE}/codes", CLASSIFIERS[:-1])):
-        shapes |= {f"{root}/{one.name}/{end}": (len(one.structure), one.skip_row) for one in layouts for end in ("1", "a b")}
+        shapes |= {
+            f"{root}/{one.name}/{end}": (len(one.structure), one.skip_row) for one in layouts for end in ("1", "a b")
+        }
     downloads = []
     for url, shape in shapes.items():
         versions = [response(url, *shape) for _ in range(2)]
@@ -251,7 +315,9 @@ def _job_files(dice: random.Random, urls: list[str]) -> list[dict]:
         return {key: value for key, value in (settings | _mostly(dice, {}, flaws)).items() if key != absent}
 
     def ini(tables: dict) -> str:
-        lines = ([f"[{name}]", *(f"{key} = {value}" for key, value in settings.items())] for name, settings in tables.items())
+        lines = (
+            [f"[{name}]", *(f"{key} = {value}" for key, value in settings.items())] for name, settings in tables.items()
+        )
         return "# weekly\n" + "\n\n".join(map("\n".join, lines))
 
     def tables() -> dict:
@@ -267,10 +333,16 @@ def _pages(dice: random.Random, links: list[str]) -> list[dict]:
     opening = f'<div id="{REGISTER_PORTAL.container_id}">'
     pages = [None, "", f'<a href="{links[0]}">outside</a>', f"{opening}</div>"]
     for _ in range(8):
-        anchors = (f'<a href="{link.replace("&", "&amp;")}">x</a>' for link in dice.choices(links, k=dice.randint(1, 3)))
+        anchors = (
+            f'<a href="{link.replace("&", "&amp;")}">x</a>' for link in dice.choices(links, k=dice.randint(1, 3))
+        )
         pages.append(f'{opening}<div><a href="/help">?</a></div>{"".join(anchors)}</div><a href="{links[1]}">after</a>')
     return [
-        {"url": f"https://stat.example/page/{number % 9}", "fetched_at": _START + timedelta(days=dice.randrange(2)), "html": html}
+        {
+            "url": f"https://stat.example/page/{number % 9}",
+            "fetched_at": _START + timedelta(days=dice.randrange(2)),
+            "html": html,
+        }
         for number, html in enumerate(pages)
     ]
 

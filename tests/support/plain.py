@@ -57,7 +57,9 @@ def lenient_name(header: str | None, url: str) -> tuple[str | None, str]:
     parameters = {}
     for name, value in (piece.split("=", 1) for piece in pieces if "=" in piece):
         value = value.strip(" ")
-        parameters.setdefault(name.strip(" ").lower(), value[1:-1] if len(value) > 1 and value[0] == value[-1] == '"' else value)
+        parameters.setdefault(
+            name.strip(" ").lower(), value[1:-1] if len(value) > 1 and value[0] == value[-1] == '"' else value
+        )
     extended = parameters.get("filename*", "")
     candidates = {
         "extended": extended[7:] if extended.lower().startswith("utf-8''") else "",
@@ -121,7 +123,9 @@ def open_download(download: dict | None, lenient: bool = False) -> Opened:
     except (ValueError, zipfile.BadZipFile):
         return Opened(name, "archive")
     books = [Workbook(place, *member) for place, member in enumerate(members)]
-    return Opened(name, "archive", members, [book for book in books if extension(book.name, lenient) in (".xls", ".xlsx")])
+    return Opened(
+        name, "archive", members, [book for book in books if extension(book.name, lenient) in (".xls", ".xlsx")]
+    )
 
 
 def grid(cells: dict) -> list[list]:
@@ -161,7 +165,9 @@ def catalog(data_dir: str) -> tuple[dict[str, dict], list[str]]:
             continue
         for name, job in defined.items():
             count = tables[name]["definitions"] + 1 if name in tables else 1
-            tables[name] = {"job_file": file["job_file"], "definitions": count} | {key: job.get(key) for key in SETTINGS}
+            tables[name] = {"job_file": file["job_file"], "definitions": count} | {
+                key: job.get(key) for key in SETTINGS
+            }
             if job.get("sheet"):
                 tables[name]["sheet"] = [None if entry is None else str(entry) for entry in job["sheet"]]
     return tables, unreadable
@@ -276,9 +282,13 @@ def _read_xlsx(content: bytes) -> list[tuple[str, list]]:
     paths = {}
     for link in elements("_rels/workbook.xml.rels", "Relationship"):
         paths[link.getAttribute("Id")] = paths[link.getAttribute("Type").split("/")[-1]] = link.getAttribute("Target")
-    strings = [text_in(item, "t") for item in elements(paths["sharedStrings"], "si")] if "sharedStrings" in paths else []
+    strings = [
+        text_in(item, "t") for item in elements(paths["sharedStrings"], "si")
+    ] if "sharedStrings" in paths else []
     dated = {"14", "22"} | {
-        entry.getAttribute("numFmtId") for entry in elements(paths["styles"], "numFmt") if "yy" in entry.getAttribute("formatCode")
+        entry.getAttribute(
+            "numFmtId"
+        ) for entry in elements(paths["styles"], "numFmt") if "yy" in entry.getAttribute("formatCode")
     }
     styles = [style.getAttribute("numFmtId") for style in elements(paths["styles"], "cellXfs")[0].childNodes]
     from_1904 = elements("workbook.xml", "workbookPr")[0].getAttribute("date1904") == "1"

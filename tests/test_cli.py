@@ -1,5 +1,6 @@
 """The command line, from a portal page to an exported table. The site is made up for the test."""
 
+import json
 import logging
 from datetime import UTC, datetime
 from pathlib import Path
@@ -23,12 +24,18 @@ def sheetmill(spark):
 
 @pytest.fixture
 def recording(tmp_path) -> Path:
-    answer = {"fetched_at": datetime(2024, 1, 1, tzinfo=UTC), "http_status": 200, "content_disposition": 'filename="r.zip"'}
+    answer = {
+        "fetched_at": datetime(2024, 1, 1, tzinfo=UTC),
+        "http_status": 200,
+        "content_disposition": 'filename="r.zip"',
+    }
     files = {
         f"{SITE}/register": b'<div id="files"><a href="/get?id=ESTAT1">north</a></div>',
         f"{SITE}/get?id=ESTAT1": zip_of([("north.xls", xls_of({"s": [["title"]] * 4 + [["Finance"] * 16]}))]),
     }
-    downloads = [answer | {"download_id": number, "url": url, "body": body} for number, (url, body) in enumerate(files.items())]
+    downloads = [
+        answer | {"download_id": number, "url": url, "body": body} for number, (url, body) in enumerate(files.items())
+    ]
     return Path(write_tables(tmp_path, downloads=downloads)) / "downloads.parquet"
 
 
@@ -52,6 +59,14 @@ def test_from_portal_page_to_exported_table(sheetmill, recording, tmp_path, capl
     assert "Fice" in capsys.readouterr().out
 
 
+def test_defining_a_job_by_layout(sheetmill, tmp_path):
+    for url in ("old", "new"):
+        sheetmill("define-job", "--jobs", tmp_path, "--layout", "TAX_ARREARS_10", "--url", url, "--table-name", "DEBTS")
+    (file,) = tmp_path.iterdir()
+    job = json.loads(file.read_text())["DEBTS"]
+    assert (job["urls"], job["sheet"], job["skip_row"], len(job["structure"])) == (["new"], ["1"], [6], 23)
+
+
 def test_bad_job_files_give_a_failing_exit_status(sheetmill, tmp_path, capsys):
     (tmp_path / "_empty.json").write_bytes(b"")
     (tmp_path / "not text.ini").write_bytes(b"\xff")

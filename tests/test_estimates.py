@@ -96,7 +96,9 @@ def test_company_models_answer_for_odd_rows_and_without_labels(spark, odd_dir):
     rows, listed = read_tables(spark, odd_dir, "register_rows", "listed_taxpayers")
     total = rows.select(F.count_distinct("bin")).first()[0]
     assert companies.learn_activity_division(rows).where("predicted IN ('05', '07', '99')").count() == total
-    assert companies.learn_activity_division(rows.withColumn("oked_1", F.lit(""))).where("predicted IS NULL").count() == total
+    assert companies.learn_activity_division(
+        rows.withColumn("oked_1", F.lit(""))
+    ).where("predicted IS NULL").count() == total
     for entries in (listed.where("list_name = 'PSEUDO_COMPANY'"), listed.where("false")):
         assert companies.learn_listing_risk(rows, entries).where("score BETWEEN 0 AND 1").count() == total
 
@@ -125,6 +127,8 @@ def test_messages_fall_into_their_causes(spark):
 
 
 def test_a_few_causes_account_for_every_problem(spark, data_dir):
-    problems = {row["log_id"] for row in plain.table(data_dir, "run_log") if row["severity"] in ("WARNING", "ERROR", "CRITICAL")}
+    problems = {
+        row["log_id"] for row in plain.table(data_dir, "run_log") if row["severity"] in ("WARNING", "ERROR", "CRITICAL")
+    }
     totals = [total for (total,) in rows_of(learning.group_error_messages(spark, data_dir).select("event_total"))]
     assert sum(totals) == len(problems) and len(totals) < 10

@@ -42,7 +42,14 @@ def texts(reader, content: bytes) -> list[str]:
 
 @pytest.mark.parametrize(
     ("value", "text"),
-    [(42.0, "42"), (-0.0, "0"), (1863.84, "1863.84"), (1.5e-7, "0.00000015"), (1e21, "1" + "0" * 21), (float("nan"), "")],
+    [
+        (42.0, "42"),
+        (-0.0, "0"),
+        (1863.84, "1863.84"),
+        (1.5e-7, "0.00000015"),
+        (1e21, "1" + "0" * 21),
+        (float("nan"), ""),
+    ],
 )
 def test_numbers_are_plain_and_short(value, text):
     assert render_number(value, False, False) == (text, "number")
@@ -126,7 +133,9 @@ def test_damage_in_an_unused_xlsx_part_is_noticed():
 @pytest.mark.parametrize("record_bytes", [16, 17, 50, 8224])
 def test_xls_strings_run_across_records(record_bytes):
     strings = ["plain " * 9 + "Қазақ😀😀😀" + " plain" * 9, "é", "x" * 9000, "last"]
-    assert texts(xls, xls_of({"s": [[*strings, Formula(strings[0])]]}, record_bytes=record_bytes)) == [*strings, strings[0]]
+    assert texts(
+        xls, xls_of({"s": [[*strings, Formula(strings[0])]]}, record_bytes=record_bytes)
+    ) == [*strings, strings[0]]
 
 
 def test_xls_as_other_programs_write_it():
@@ -207,8 +216,10 @@ def test_compressed_rar_members_go_to_the_optional_package(monkeypatch):
 
 
 def test_json_and_ini_define_the_same_table():
-    ini = "# note\n[T]\nurls = ['u%20v',\n  'w']\nsheet = [None, 0, 'Лист1']\nskip_row = [3]\nindex_col = Num\npath = []"
-    as_json = '{"T": {"urls": ["u%20v", "w"], "sheet": [null, 0, "Лист1"], "skip_row": [3], "index_col": "Num", "x": 1}}'
+    ini = "# note\n[T]\nurls = ['u%20v',\n  'w']\nsheet = [None, 0, 'Лист1']\nindex_col = Num\n"
+    ini += "skip_row = [3]\npath = []"
+    as_json = '{"T": {"urls": ["u%20v", "w"], "sheet": [null, 0, "Лист1"], "index_col": "Num", '
+    as_json += '"skip_row": [3], "unknown": 1}}'
     given_settings = {"urls": ["u%20v", "w"], "sheet": [None, "0", "Лист1"], "skip_row": [3], "index_col": "Num"}
     expected = {"T": given_settings | dict.fromkeys(["structure", "store", "last_row"])}
     assert read_definitions("a.ini", ini) == read_definitions("a.json", as_json) == expected

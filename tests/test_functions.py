@@ -63,7 +63,13 @@ def test_escaping_agrees_with_the_codec_and_can_be_undone(apply):
 
 
 def test_broken_escapes_stay_as_written(apply):
-    cases = {None: None, r"\049A": "Қ", r"\005c0041": r"\0041", r"\d83d\d83d\DE00\de00": r"\d83d😀\de00", "\\04\\": "\\04\\"}
+    cases = {
+        None: None,
+        r"\049A": "Қ",
+        r"\005c0041": r"\0041",
+        r"\d83d\d83d\DE00\de00": r"\d83d😀\de00",
+        "\\04\\": "\\04\\",
+    }
     assert_maps(apply, charset.unescape_unicode, cases)
     assert apply(charset.count_escapes, cases) == [0, 1, 1, 1, 0]
 

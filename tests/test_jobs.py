@@ -28,7 +28,9 @@ PORTAL = Portal("https://site.example/", "ul", "files", r"\.xlsx$")
 
 
 def web_of(spark, files: dict[str, bytes]) -> RecordedWeb:
-    downloads = [(number, url, NOON, 200, f'filename="{url}"', body) for number, (url, body) in enumerate(files.items())]
+    downloads = [
+        (number, url, NOON, 200, f'filename="{url}"', body) for number, (url, body) in enumerate(files.items())
+    ]
     return RecordedWeb(frame(spark, "downloads", downloads))
 
 
@@ -106,7 +108,9 @@ def test_live_requests(spark, tmp_path):
 
 def test_staging_holds_workbooks_but_no_archives(spark, warehouse):
     sources = [("T", place, url, None, 0, "data") for place, url in enumerate(["a.zip", "b.zip", "missing"])]
-    manifest = frame(spark, "table_name string, source_idx bigint, url string, sheet string, skip_row int, store string", sources)
+    manifest = frame(
+        spark, "table_name string, source_idx bigint, url string, sheet string, skip_row int, store string", sources
+    )
     web = web_of(spark, {"a.zip": zip_of([("x.xls", b"1"), ("x.xls", b"2"), ("x.txt", b"3")]), "b.zip": b"torn"})
     staged = extract.download_and_extract(manifest, web, warehouse)
     assert_same_rows(staged.select("workbook_no", "staged_path"), [(0, "data/x.xls"), (1, "data/x.xls")])
@@ -157,7 +161,9 @@ def test_each_list_is_a_table_of_its_own(spark, warehouse):
     for files in ({"first/old.xlsx": sheet, "last/a.xlsx": sheet}, {"first/new.xlsx": sheet, "last/a.xlsx": b""}):
         web = web_of(spark, files)
         publications.load_publications({first: "first/", last: "last/"}, web.downloads, web, warehouse)
-    assert rows_of(warehouse.table("pseudo_company").read().select("url", "court_decision")) == [("first/new.xlsx", "8")]
+    assert rows_of(
+        warehouse.table("pseudo_company").read().select("url", "court_decision")
+    ) == [("first/new.xlsx", "8")]
     emptied = warehouse.table("violation_tax_code").read()
     assert emptied.columns == ["url", "row_no", *last.columns] and emptied.isEmpty()
     assert ("VIOLATION_TAX_CODE last/a.xlsx", "ERROR", "not loaded") in troubles(warehouse)

@@ -63,6 +63,12 @@ def test_where_each_set_of_rules_cuts(spark, cluster_sized, monkeypatch, rules,
     assert_same_rows(prepared.rows().select("row_no", "fields"), [(n, [key, "x"]) for n, key in enumerate(kept)])
 
 
+def test_scans_stack_by_position_and_keep_repeats(spark):
+    later, earlier = (frame(spark, "sheet_rows", [("T", source, 0, 0, "s", 0, ["same"])]) for source in (10, 9))
+    stacked = sheets.number_rows(sheets.stack_sheets(later, earlier.select(*reversed(earlier.columns))))
+    assert_same_rows(stacked.select("source_idx", "row_no", "cells"), [(9, 0, ["same"]), (10, 1, ["same"])])
+
+
 def test_a_prepared_table_has_its_named_columns(spark):
     prepared = prepare(spark, [["1"]], LEGACY)
     assert prepared.table("T").dtypes == [("Num", "string"), ("a`b", "string")]
@@ -127,7 +133,9 @@ def test_names_one_edit_apart_share_exactly_one_key(spark):
         return any(long[:place] + long[place + 1 :] == short for place in range(len(long)))
 
     near = [(a, b, 1) for a, b in product(words, words) if one_edit_apart(a, b)]
-    assert_same_rows([row for row in met if row[0] != row[1] or row[2] == 0], near + [(word, word, 0) for word in words])
+    assert_same_rows(
+        [row for row in met if row[0] != row[1] or row[2] == 0], near + [(word, word, 0) for word in words]
+    )
 
 
 @pytest.mark.parametrize(("threshold", "crowd"), [(Fraction(4, 5), 1000), (Fraction(4, 5), 2), (Fraction(1, 2), 20)])
@@ -140,7 +148,9 @@ def test_no_similar_pair_is_lost_when_crowds_are_split(spark, monkeypatch, thres
     scored = ((a, b, len(grams[a] & grams[b]), len(grams[a] | grams[b])) for a, b in combinations(grams, 2))
     expected = [(a, b, common / either) for a, b, common, either in scored if Fraction(common, either) >= threshold]
     assert len(expected) > 100
-    assert_same_rows(similarity.similar_pairs(frame(spark, "name string", zip([*words, None, "ab"])), threshold), expected)
+    assert_same_rows(
+        similarity.similar_pairs(frame(spark, "name string", zip([*words, None, "ab"])), threshold), expected
+    )
 
 
 def test_frequent_values_stay_within_their_error(spark):

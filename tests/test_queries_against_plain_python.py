@@ -12,8 +12,8 @@ from tests.support import plain
 from tests.support.compare import assert_same_rows
 
 
-def checks(query: Callable) -> pytest.MarkDecorator:
-    return pytest.mark.parametrize("query", [query])
+def checks(*queries: Callable) -> pytest.MarkDecorator:
+    return pytest.mark.parametrize("query", queries)
 
 
 @pytest.fixture
@@ -52,12 +52,16 @@ def staged(jobs, responses) -> list[tuple]:
     for name, job in jobs.items():
         books = [
             (source_idx, sheet, skip_row, book)
-            for source_idx, (url, sheet, skip_row, _) in enumerate([] if plain.job_problems(job) else plain.sources(job))
+            for source_idx, (url, sheet, skip_row, _) in enumerate(
+                [] if plain.job_problems(job) else plain.sources(job)
+            )
             for book in plain.open_download(responses.get(url)).workbooks
         ]
         for number, (source_idx, sheet, skip_row, book) in enumerate(books):
             path = job["store"] and f"{job['store']}/{book.name}"
-            rows.append((name, source_idx, book.member_idx, number, path, sheet, skip_row, *plain.described(book.content)))
+            rows.append(
+                (name, source_idx, book.member_idx, number, path, sheet, skip_row, *plain.described(book.content))
+            )
     return rows
 
 
@@ -109,7 +113,9 @@ def test_expand_sources(result, jobs):
     for name, job in jobs.items():
         with_options = min(len(job["sheet"] or []), len(job["skip_row"] or []))
         for place, source in enumerate(plain.sources(job)):
-            expected.append((name, place, *source, place < with_options, job["structure"], job["index_col"], job["store"]))
+            expected.append(
+                (name, place, *source, place < with_options, job["structure"], job["index_col"], job["store"])
+            )
     assert_same_rows(result, expected)
 
 
@@ -128,8 +134,12 @@ def test_update_jobs(result, data_dir):
     expected = []
     for url, page in plain.newest(plain.table(data_dir, "portal_pages"), "page_id").items():
         if (links := plain.page_links(page["html"])) is not None:
-            name, urls, blanks = f"COMPANIES_{page['page_id']}", [f"https://stat.example{href}" for href in links], [None] * len(links)
-            expected.append((url, name, f"data/{name}", urls, blanks, [4] * len(urls), blanks, "Full_Name_Ru", REGISTER.structure))
+            name, urls, blanks = f"COMPANIES_{page['page_id']}", [
+                f"https://stat.example{href}" for href in links
+            ], [None] * len(links)
+            expected.append(
+                (url, name, f"data/{name}", urls, blanks, [4] * len(urls), blanks, "Full_Name_Ru", REGISTER.structure)
+            )
     assert_same_rows(result, expected)
 
 
@@ -173,7 +183,7 @@ def test_land_and_scan_files(result, jobs, responses):
     assert_same_rows(result, expected)
 
 
-@checks(files.download_and_extract)
+@checks(files.download_and_extract, files.inherit_options)
 def test_download_and_extract(result, staged):
     assert_same_rows(result, staged)
 
@@ -214,6 +224,16 @@ def test_extract_workbooks(result, opened):
     assert_same_rows(result, expected)
 
 
+@checks(files.filter_members)
+def test_filter_members(result, opened):
+    sizes = defaultdict(list)
+    for download in opened.values():
+        for name, content in download.members or []:
+            if not name.endswith("/"):
+                sizes[plain.extension(name)].append(len(content))
+    assert_same_rows(result, [(end, len(found), sum(found), end in (".xls", ".xlsx")) for end, found in sizes.items()])
+
+
 @checks(files.quarantine_files)
 def test_quarantine_files(result, downloads, opened):
     expected = [
@@ -242,6 +262,16 @@ def test_scan_workbooks(result, sheets, wanted):
     assert_same_rows(result, expected)
 
 
+@checks(files.stack_sheets)
+def test_stack_sheets(result, opened):
+    expected = []
+    for number, download in opened.items():
+        grids = [plain.grid(cells) for book in download.workbooks for _, cells in book.sheets or [] if cells]
+        stacked = [(sheet_no, row) for sheet_no, rows in enumerate(grids) for row in rows]
+        expected += [(number, row_no, *row) for row_no, row in enumerate(stacked)]
+    assert_same_rows(result, expected)
+
+
 @checks(files.cells_as_text)
 def test_cells_as_text(result, sheets):
     expected = [
@@ -257,7 +287,9 @@ def test_republished_row_changes(result, downloads, sheets):
     contents = defaultdict(Counter)
     for (number, _, _), _, _, cells in sheets:
         contents[number].update(tuple(row) for row in plain.grid(cells) if row)
-    in_order = sorted((one["url"], one["fetched_at"], one["download_id"]) for one in downloads if contents[one["download_id"]])
+    in_order = sorted(
+        (one["url"], one["fetched_at"], one["download_id"]) for one in downloads if contents[one["download_id"]]
+    )
     expected = []
     for (url_before, _, before), (url, _, number) in pairwise(in_order):
         if url == url_before:
@@ -283,7 +315,9 @@ def test_load_all_tables(result, jobs, responses):
 
 @checks(loads.load_all_tables_lossless)
 def test_load_all_tables_lossless(result, jobs, responses):
-    expected = [(name, *row) for name, (_, _, rows) in load_jobs(jobs, responses, lossless=True).items() for row in rows]
+    expected = [
+        (name, *row) for name, (_, _, rows) in load_jobs(jobs, responses, lossless=True).items() for row in rows
+    ]
     assert_same_rows(result, expected)
 
 
@@ -330,5 +364,13 @@ def test_stream_stage_rows(result, opened):
     for number, download in opened.items():
         filled = [cells for book in download.workbooks for _, cells in book.sheets or []]
         bad = sum(book.sheets is None for book in download.workbooks)
-        expected.append((number, len(download.workbooks), bad, sum(len(plain.grid(cells)) for cells in filled), sum(map(len, filled))))
+        expected.append(
+            (
+                number,
+                len(download.workbooks),
+                bad,
+                sum(len(plain.grid(cells)) for cells in filled),
+                sum(map(len, filled)),
+            )
+        )
     assert_same_rows(result, expected)

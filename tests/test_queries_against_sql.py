@@ -32,13 +32,18 @@ STATEMENTS = {
     sheets.prepare_tables: sheets_sql.PREPARED_ROWS_SQL,
     sheets.isolate_failures: sheets_sql.TABLE_VERDICTS_SQL,
     sheets.number_rows: sheets_sql.ROW_NUMBERS_SQL,
+    sheets.select_sheet: sheets_sql.SELECTED_SHEETS_SQL,
+    sheets.skip_rows: sheets_sql.ROWS_BELOW_TITLES_SQL,
     sheets.limit_rows: sheets_sql.CONFIGURED_WINDOWS_SQL,
+    sheets.trim_columns: sheets_sql.FITTED_ROWS_SQL,
+    sheets.bind_columns: sheets_sql.NAMED_REGISTERS_SQL,
     sheets.cut_table_at_blank: sheets_sql.ROWS_BEFORE_TABLE_CUT_SQL,
     sheets.cut_sheet_at_blank: sheets_sql.ROWS_BEFORE_SHEET_CUT_SQL,
     sheets.trim_stats: sheets_sql.CUT_STATISTICS_SQL,
     sheets.rows_lost_to_cut: sheets_sql.LOST_ROWS_SQL,
     sheets.tail_rows: sheets_sql.LAST_ROWS_SQL,
     text.scrub_null_tokens: text_sql.SCRUBBED_CELLS_SQL,
+    text.sanitize_text: text_sql.SANITIZED_CELLS_SQL,
     text.escape_unicode: text_sql.ESCAPED_CELLS_SQL,
     text.unescape_unicode: text_sql.REPAIRED_NAMES_SQL,
     text.decode_keyword_columns: text_sql.STORED_REGISTER_SQL,

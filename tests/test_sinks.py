@@ -115,7 +115,11 @@ def test_targets_are_reloaded_apart_and_only_with_the_right_count(spark, tmp_pat
 
 def test_landed_files_come_back_whatever_their_names(spark, tmp_path):
     names = ["_a.xls", ".hidden", "100% қ.zip", "../../escape.xls", "/etc/escape", "x" * 999, "same.xls", "same.xls"]
-    files = [(table, place, name, name.encode() * (place % 3)) for table in ("..", "t", "T") for place, name in enumerate(names)]
+    files = [
+        (table, place, name, name.encode() * (place % 3))
+        for table in ("..", "t", "T")
+        for place, name in enumerate(names)
+    ]
     landing, folder = LandingFolder(spark, tmp_path / "land ing%"), tmp_path / "land ing%" / "files"
     for _ in range(2):
         landing.land_files(frame(spark, "table_name string, n int, file_name string, content binary", files), ["n"])

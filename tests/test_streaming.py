@@ -98,7 +98,10 @@ def test_a_horizon_lets_only_older_events_go(spark, deliver, warehouse):
 
 def test_arrivals_reload_only_the_tables_that_they_feed(spark, deliver, warehouse):
     def arrive(*arrivals: tuple[str, int, bytes | None]) -> None:
-        rows = [(10 * day + ord(url), url, NOON + timedelta(days=day), 200, 'filename="x.xls"', body) for url, day, body in arrivals]
+        rows = [
+            (10 * day + ord(url), url, NOON + timedelta(days=day), 200, 'filename="x.xls"', body)
+            for url, day, body in arrivals
+        ]
         deliver(job, "downloads", frame(spark, "downloads", rows))
 
     def saying(text: str) -> bytes:
@@ -108,7 +111,9 @@ def test_arrivals_reload_only_the_tables_that_they_feed(spark, deliver, warehous
     catalog = frame(spark, columns, [(url.upper(), [url], ["Num"], "Num", None, [None], [0]) for url in "abc"])
     job = RefreshOnArrival(warehouse, catalog)
     arrive(("a", 5, saying("first")), ("b", 5, saying("first")), ("c", 5, saying("first")))
-    arrive(("a", 1, saying("late and old")), ("a", 9, None), ("b", 6, saying("second")), ("c", 6, b"torn"), ("d", 6, b""))
+    arrive(
+        ("a", 1, saying("late and old")), ("a", 9, None), ("b", 6, saying("second")), ("c", 6, b"torn"), ("d", 6, b"")
+    )
 
     assert_same_rows(job.result(), [("A", 0, ["first"]), ("B", 0, ["second"])])
     assert_same_rows(warehouse.targets.ledger().select("table_name", "load_no"), [("A", 1), ("B", 2), ("C", 2)])
