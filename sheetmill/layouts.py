@@ -19,52 +19,176 @@ class Layout:
         return [name.lower() for name in self.structure]
 
 
-def _names(text: str) -> tuple[str, ...]:
-    return tuple(text.split())
-
-
 # The company register.
 REGISTER = Layout(
     "COMPANIES",
-    _names(
-        "BIN Full_Name_Kz Full_Name_Ru Registration_Date OKED_1 Activity_Kz Activity_Ru OKED_2 "
-        "KRP KRP_Name_Kz KRP_Name_Ru KATO Settlement_Kz Settlement_Ru Legal_address Head_FIO"
+    (
+        "BIN",
+        "Full_Name_Kz",
+        "Full_Name_Ru",
+        "Registration_Date",
+        "OKED_1",
+        "Activity_Kz",
+        "Activity_Ru",
+        "OKED_2",
+        "KRP",
+        "KRP_Name_Kz",
+        "KRP_Name_Ru",
+        "KATO",
+        "Settlement_Kz",
+        "Settlement_Ru",
+        "Legal_address",
+        "Head_FIO",
     ),
     index_col="Full_Name_Ru",
     skip_row=4,
 )
 
-# The six lists of unreliable taxpayers. All but the last begin with the same eight columns.
-_TAXPAYER = "Num BIN RNN taxpayer_organization taxpayer_name owner_name owner_IIN owner_RNN"
-_VIOLATOR = "Num BIN RNN taxpayer_organization owner_name owner_IIN owner_RNN"
+# The six lists of unreliable taxpayers.
 TAXPAYER_LISTS = (
-    Layout("PSEUDO_COMPANY", _names(f"{_TAXPAYER} court_decision illegal_activity_start_date"), "Num", 3),
-    Layout("WRONG_ADDRESS", _names(f"{_TAXPAYER} inspection_act_no inspection_date"), "Num", 3),
-    Layout("BANKRUPT", _names(f"{_TAXPAYER} court_decision court_decision_date"), "Num", 3),
-    Layout("INACTIVE", _names(f"{_TAXPAYER} order_no order_date"), "Num", 3),
-    Layout("INVALID_REGISTRATION", _names(f"{_TAXPAYER} court_decision_no court_decision_date"), "Num", 3),
-    Layout("VIOLATION_TAX_CODE", _names(f"{_VIOLATOR} order_no order_date violation_type"), "Num", 3),
+    Layout(
+        "PSEUDO_COMPANY",
+        (
+            "Num",
+            "BIN",
+            "RNN",
+            "taxpayer_organization",
+            "taxpayer_name",
+            "owner_name",
+            "owner_IIN",
+            "owner_RNN",
+            "court_decision",
+            "illegal_activity_start_date",
+        ),
+        index_col="Num",
+        skip_row=3,
+    ),
+    Layout(
+        "WRONG_ADDRESS",
+        (
+            "Num",
+            "BIN",
+            "RNN",
+            "taxpayer_organization",
+            "taxpayer_name",
+            "owner_name",
+            "owner_IIN",
+            "owner_RNN",
+            "inspection_act_no",
+            "inspection_date",
+        ),
+        index_col="Num",
+        skip_row=3,
+    ),
+    Layout(
+        "BANKRUPT",
+        (
+            "Num",
+            "BIN",
+            "RNN",
+            "taxpayer_organization",
+            "taxpayer_name",
+            "owner_name",
+            "owner_IIN",
+            "owner_RNN",
+            "court_decision",
+            "court_decision_date",
+        ),
+        index_col="Num",
+        skip_row=3,
+    ),
+    Layout(
+        "INACTIVE",
+        (
+            "Num",
+            "BIN",
+            "RNN",
+            "taxpayer_organization",
+            "taxpayer_name",
+            "owner_name",
+            "owner_IIN",
+            "owner_RNN",
+            "order_no",
+            "order_date",
+        ),
+        index_col="Num",
+        skip_row=3,
+    ),
+    Layout(
+        "INVALID_REGISTRATION",
+        (
+            "Num",
+            "BIN",
+            "RNN",
+            "taxpayer_organization",
+            "taxpayer_name",
+            "owner_name",
+            "owner_IIN",
+            "owner_RNN",
+            "court_decision_no",
+            "court_decision_date",
+        ),
+        index_col="Num",
+        skip_row=3,
+    ),
+    Layout(
+        "VIOLATION_TAX_CODE",
+        (
+            "Num",
+            "BIN",
+            "RNN",
+            "taxpayer_organization",
+            "owner_name",
+            "owner_IIN",
+            "owner_RNN",
+            "order_no",
+            "order_date",
+            "violation_type",
+        ),
+        index_col="Num",
+        skip_row=3,
+    ),
 )
 
 # The two debtor lists, firms and persons: the first and second sheet of one workbook.
-_DEBTOR = _names(
-    "Num region office_of_tax_enforcement OTE_ID BIN RNN taxpayer_organization_ru taxpayer_organization_kz "
-    "last_name_kz first_name_kz middle_name_kz last_name_ru first_name_ru middle_name_ru owner_IIN owner_RNN "
-    "owner_name_kz owner_name_ru economic_sector total_due sub_total_main sub_total_late_fee sub_total_fine"
+_DEBTOR_COLUMNS = (
+    "Num",
+    "region",
+    "office_of_tax_enforcement",
+    "OTE_ID",
+    "BIN",
+    "RNN",
+    "taxpayer_organization_ru",
+    "taxpayer_organization_kz",
+    "last_name_kz",
+    "first_name_kz",
+    "middle_name_kz",
+    "last_name_ru",
+    "first_name_ru",
+    "middle_name_ru",
+    "owner_IIN",
+    "owner_RNN",
+    "owner_name_kz",
+    "owner_name_ru",
+    "economic_sector",
+    "total_due",
+    "sub_total_main",
+    "sub_total_late_fee",
+    "sub_total_fine",
 )
 ARREARS_LISTS = (
-    Layout("TAX_ARREARS_150", _DEBTOR, "Num", 6, sheet="0"),
-    Layout("TAX_ARREARS_10", _DEBTOR, "Num", 6, sheet="1"),
+    Layout("TAX_ARREARS_150", _DEBTOR_COLUMNS, index_col="Num", skip_row=6, sheet="0"),
+    Layout("TAX_ARREARS_10", _DEBTOR_COLUMNS, index_col="Num", skip_row=6, sheet="1"),
 )
 
 # The code lists: activities, products, territories, the activity nomenclature, streets and units.
 CLASSIFIERS = (
-    Layout("OKED", _names("Code Name_Kaz Name_Rus"), "Code", 3),
-    Layout("KPVED", _names("Code Name_Kaz Name_Rus"), "Code", 3),
-    Layout("KATO", _names("te ab cd ef hij k name_kaz name_rus nn"), "te", 1),
-    Layout("NVED", _names("Code Name_Kaz Name_Rus"), "Code", 3),
-    Layout("KURK", _names("Code Name_Rus Name_Kaz"), "Code", 1),
-    Layout("MKEIS", _names("Code Name_Kaz Name_Rus"), "Code", 4),
+    Layout("OKED", ("Code", "Name_Kaz", "Name_Rus"), index_col="Code", skip_row=3),
+    Layout("KPVED", ("Code", "Name_Kaz", "Name_Rus"), index_col="Code", skip_row=3),
+    Layout("KATO", ("te", "ab", "cd", "ef", "hij", "k", "name_kaz", "name_rus", "nn"), index_col="te", skip_row=1),
+    Layout("NVED", ("Code", "Name_Kaz", "Name_Rus"), index_col="Code", skip_row=3),
+    Layout("KURK", ("Code", "Name_Rus", "Name_Kaz"), index_col="Code", skip_row=1),
+    Layout("MKEIS", ("Code", "Name_Kaz", "Name_Rus"), index_col="Code", skip_row=4),
 )
 
 LAYOUTS = {layout.name: layout for layout in (REGISTER, *TAXPAYER_LISTS, *ARREARS_LISTS, *CLASSIFIERS)}

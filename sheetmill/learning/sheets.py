@@ -88,7 +88,7 @@ def _labelled_sheets(sources: DataFrame, rows: DataFrame, label: Column) -> Data
 
 
 def _cell_kinds() -> Column:
-    """A rough class for each of a row's `cells`, judged by the digits at its ends."""
+    """A rough class for each of a row's `cells`, going by the digits at its ends."""
 
     def kind(cell: Column) -> Column:
         return (

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.functions.text import blank_to_null, scrub_null_tokens
@@ -35,27 +35,26 @@ class Prepared:
 
     def rows(self, tables: DataFrame | None = None) -> DataFrame:
         """Each row's position, `row_no` and `fields`, for some rows of `loadable()` or all of them."""
-        return self._read(self._spans_of(tables))
+        return self._read(self._spans_of(tables)).drop("cells")
 
     def keyed_rows(self, tables: DataFrame | None = None) -> DataFrame:
         """Like `rows`, with the field under `index_col` once more as `key_text`."""
         key_text = scrub_null_tokens(F.get("cells", "key_pos"), self._rules.whole_cell_tokens)
-        return self._read(self._spans_of(tables), key_text.alias("key_text"), carry="key_pos")
+        return self._read(self._spans_of(tables), "key_pos").withColumn("key_text", key_text).drop("cells", "key_pos")
 
-    def stored_rows(self, tables: DataFrame | None = None) -> DataFrame:
+    def stored_rows(self) -> DataFrame:
         """Like `rows`, with the fields as a target holds them."""
         if not self._rules.escape_text:
-            return self.rows(tables).withColumn("fields", F.transform("fields", blank_to_null))
+            return self.rows().withColumn("fields", F.transform("fields", blank_to_null))
         flags = unicode_flags(F.col("structure"), self._rules.unicode_keywords)
-        flagged = (self.loadable() if tables is None else tables).withColumn("is_unicode", flags)
-        rows = self._read(self._spans_of(flagged), "is_unicode", carry="is_unicode")
-        return rows.withColumn("fields", database_fields(rows.fields, rows.is_unicode)).drop("is_unicode")
+        rows = self._read(self._spans_of(self.loadable().withColumn("is_unicode", flags)), "is_unicode")
+        return rows.withColumn("fields", database_fields(rows.fields, rows.is_unicode)).drop("cells", "is_unicode")
 
     def tail(self, count: int = 5) -> DataFrame:
         """The last rows of each table, where `from_end` is 1 for the very last."""
         surplus = F.expr(f"greatest(rows_prepared - {count:d} - rows_above, 0)")
         spans = self._spans_of(None).withColumns({name: F.col(name) + surplus for name in ("first_row", "rows_above")})
-        return self._read(spans, "rows_prepared", carry="rows_prepared").selectExpr(
+        return self._read(spans, "rows_prepared").selectExpr(
             "table_name", "CAST(rows_prepared - row_no AS int) AS from_end", "row_no", "fields"
         )
 
@@ -71,16 +70,17 @@ class Prepared:
         tables = self.loadable() if tables is None else tables
         return self._spans.where("NOT cut_off").drop("body_rows").join(tables, "table_name")
 
-    def _read(self, spans: DataFrame, *extra: Column | str, carry: str | None = None) -> DataFrame:
-        """The rows in some spans. `carry` names a column of the spans that the `extra` columns need."""
+    def _read(self, spans: DataFrame, *carried: str) -> DataFrame:
+        """The rows in some spans, still with their raw `cells` and with the `carried` columns of their span."""
         origin = [name for name in self._on if name not in SOURCE]
-        spans = spans.select(*SHEET, *origin, "first_row", "end_row", "rows_above", "width", *filter(None, [carry]))
+        spans = spans.select(*SHEET, *origin, "first_row", "end_row", "rows_above", "width", *carried)
         return rows_in_spans(self._sheet_rows, spans, self._on).select(
             *POSITION,
             *origin,
             F.expr("rows_above + row_idx - first_row AS row_no"),
             clean_fields(self._rules).alias("fields"),
-            *extra,
+            "cells",
+            *carried,
         )
 
 
@@ -94,7 +94,7 @@ def prepare_tables(
         on: The columns that tie rows to sources. With `["url"]`, one decoded file can feed many tables.
     """
     spans = stage(stack_spans(measure_sheets(sources, rows, rules, on), rules), "sheets")
-    return Prepared(stage(_judge_tables(sources, spans), "tables"), spans, rows, on, rules)
+    return Prepared(stage(_assess_tables(sources, spans), "tables"), spans, rows, on, rules)
 
 
 def isolate_failures(sources: DataFrame, rows: DataFrame) -> DataFrame:
@@ -109,10 +109,10 @@ def isolate_failures(sources: DataFrame, rows: DataFrame) -> DataFrame:
         ok: None of these.
     """
     sheets = measure_sheets(sources, rows, LEGACY).withColumn("cut_off", F.lit(False))
-    return _judge_tables(sources, sheets).select("table_name", "status", "sources", "body_rows")
+    return _assess_tables(sources, sheets).select("table_name", "status", "sources", "body_rows")
 
 
-def _judge_tables(sources: DataFrame, spans: DataFrame) -> DataFrame:
+def _assess_tables(sources: DataFrame, spans: DataFrame) -> DataFrame:
     declared = sources.groupBy("table_name").agg(
         F.count("*").alias("sources"),
         F.expr("min(struct(structure, index_col)) AS layout"),

@@ -22,6 +22,7 @@ class Portal:
     """
 
     root_url: str
+    # The element that lists the register's files on its portal, and what their links have in common.
     container_tag: str = "div"
     container_id: str = "pt1:r1:0:j_id__ctru0pc3:pgl4"
     link_pattern: str = "ESTAT"

@@ -1,8 +1,9 @@
 """Fetching URLs, from the web itself or from a recording of it."""
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from http.client import HTTPException
 from typing import Protocol
 from urllib.error import HTTPError
@@ -44,7 +45,7 @@ class RecordedWeb:
 
 @dataclass(frozen=True)
 class LiveWeb:
-    """Sends HTTP requests from the executors, each time the result is evaluated: store it before use.
+    """Sends HTTP requests from the executors. The answers are staged, so no later retry asks again.
 
     Attributes:
         timeout: Seconds to wait for the server at any point of a request.
@@ -63,36 +64,39 @@ class LiveWeb:
 
     def fetch(self, sources: DataFrame) -> DataFrame:
         tasks = self.connections or sources.sparkSession.sparkContext.defaultParallelism
+        pauses = [self.pause * 2**retry for retry in range(self.attempts - 1)]
         answers = expand_rows(
             _distinct_urls(sources).repartition(tasks, F.xxhash64("url")),
             ["url"],
-            lambda url: [(url, *self._get(url))],
-            "url string, http_status int, content_disposition string, body binary",
+            partial(_get, self.opener, self.timeout, pauses),
+            "url string, download_id bigint, http_status int, content_disposition string, body binary",
             weigh=lambda answer: len(answer[-1] or b""),
         )
-        return answers.withColumn("download_id", F.lit(None).cast("bigint")).select(*RESPONSE_COLUMNS)
-
-    def _get(self, url: str) -> tuple[int | None, str | None, bytes | None]:
-        answer = self._request(url)
-        for retry in range(self.attempts - 1):
-            if answer[0] not in _PASSING_TROUBLE:
-                break
-            time.sleep(self.pause * 2**retry)
-            answer = self._request(url)
-        return answer
-
-    def _request(self, url: str) -> tuple[int | None, str | None, bytes | None]:
-        try:
-            # URLs come from data, so they must not reach the executor's own files.
-            if urlsplit(url).scheme not in ("http", "https"):
-                return None, None, None
-            request = Request(quote(url, safe=_URL_PUNCTUATION), headers={"User-Agent": "sheetmill"})
-            with self.opener(request, timeout=self.timeout) as response:
-                return response.status, response.headers.get("Content-Disposition"), response.read()
-        except HTTPError as refusal:
-            return refusal.code, None, None
-        except (OSError, HTTPException, ValueError):
+        return stage(answers, "answers")
+
+
+def _get(opener: Callable, timeout: float, pauses: list[float], url: str) -> Iterator[tuple]:
+    answer = _request(opener, timeout, url)
+    for pause in pauses:
+        if answer[0] not in _PASSING_TROUBLE:
+            break
+        time.sleep(pause)
+        answer = _request(opener, timeout, url)
+    yield url, None, *answer
+
+
+def _request(opener: Callable, timeout: float, url: str) -> tuple[int | None, str | None, bytes | None]:
+    try:
+        # URLs come from data, so they must not reach the executor's own files.
+        if urlsplit(url).scheme not in ("http", "https"):
             return None, None, None
+        request = Request(quote(url, safe=_URL_PUNCTUATION), headers={"User-Agent": "sheetmill"})
+        with opener(request, timeout=timeout) as response:
+            return response.status, response.headers.get("Content-Disposition"), response.read()
+    except HTTPError as refusal:
+        return refusal.code, None, None
+    except (OSError, HTTPException, ValueError):
+        return None, None, None
 
 
 def _distinct_urls(sources: DataFrame) -> DataFrame:

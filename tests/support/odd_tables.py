@@ -1,351 +1,224 @@
 """Small input tables with nulls, ties, hot keys and damaged values. All of it is made up for the tests."""
 
-import json
-import random
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from sheetmill.layouts import ARREARS_LISTS, CLASSIFIERS, REGISTER, TAXPAYER_LISTS
-from sheetmill.queries.inputs import REGISTER_PORTAL, STATISTICS_OFFICE, TAX_OFFICE
+from sheetmill.layouts import ARREARS_LISTS, REGISTER
 from sheetmill.sources.tables import SCHEMAS
-from tests.support.files import ERROR, Formula, rar_of, xls_of, xlsx_of, zip_of
+from tests.support import odd_files
+from tests.support.dice import BLANKS, START, TEXTS, Dice
 
-BLANKS = [None, "", "nan", "None", "Nonanne"]
-TEXTS = [
-    *BLANKS,
-    *[" ", "x", "X", " x\n", "x\N{NO-BREAK SPACE} y", "Finance", "nnanan", "NAN", "a\\b", "why?", "null", '"', "é"],
-    *["Қазақ", "«Әлем» №5", "e\N{COMBINING ACUTE ACCENT}", "😀", "￮", "қ😀 nan" * 400],
-]
-_KEYS = ["1", "2", "3", "5", "8", "007", "0", "1\n", " ", "٣", "999999999999999999", "9" * 19, "Finance", "Қ"]
-_TYPED = [
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "date": pa.date32(),
+    "timestamp": pa.timestamp("us", "UTC"),
+    "binary": pa.binary(),
+    "array<string>": pa.list_(pa.string()),
+}
+
+_STRUCTURES = [["Num", "Name", "typed"], ["a.b", "Num"], ["Num"]]
+_HEADERS = [["№", "Имя"], [" №", "ИМЯ\n", None, ""], ["Имя", "№"], ["№", "Аты"], ["№", None, "a\t b"], ["№"]]
+_KEYS = ["1", "2", "3", "5", "8", "007", "0", "1\n", " ", "٣", "9" * 18, "9" * 19, "Finance", "Қ"]
+_TYPED_COLUMNS = [
     ["True", "False"],
     ["0", "-0", "-12", "123456789012345678"],
     ["1.5", "-0.25", "3"],
     ["2024-02-29 23:59:59", "01.03.1999"],
     ["2023-02-29 00:00:00", "2024-01-01 24:00:00", "31.04.2020", "2024-01-01", "1.", "12\n", "01"],
 ]
-_AMOUNTS = [
-    None,
-    "",
-    "-",
-    "0",
-    "5",
-    "10",
-    "-5",
-    "1 234,50",
-    "1\N{NO-BREAK SPACE}234.5",
-    "1.234",
-    "7\n",
-    "9" * 15 + ".99",
+_SOURCE_FLAWS = [
+    {"structure": ["Num", "b", "c", "d", "e", "f", "g"]},
+    {"index_col": "num"},
+    {"read_error": ""},
+    {"skip_row": 2**31 - 1},
+    *({"sheet": sheet} for sheet in ("0", "02", "Лист", "лист", "1\n", "9" * 30)),
 ]
+
+_WEEKS = [date(2024, 5, 6) + timedelta(weeks=number) for number in (0, 1, 2, 4, 5)]
 _BINS = [f"{number:012d}" for number in range(1, 31)]
 _BAD_BINS = [None, "", "-", "12345", " 000000000001", "000000000002\n"]
-_NAMES = [
-    *[None, "", "ТОО", "ТОО «Альфа»", 'тоо "альфа"', "ТОО Альфаа", "ТОО Алфа", "ТОО Альфы", "ОО Альфа", "ТОО Қазақ"],
-    *["aaaaa", "aaaaaa", "aaaab", "𝒜𝒜𝒜𝒜𝒜", "𝒜𝒜𝒜𝒜b", "Северная звезда 1", "Северная звезда 2", "Северная звезда"],
-]
-_ESCAPED_NAMES = [r"ТОО \049aаза\049B", r"\d83d\de00 \d83d \de00\d83d", r"\005c0041 \\0041 \12 A", "ТОО Лаьфа\\"]
-_WEEKS = [date(2024, 5, 6) + timedelta(weeks=number) for number in (0, 1, 2, 4, 5)]
-_START = datetime(2024, 3, 1, tzinfo=UTC)
-_TYPES = {
-    "string": pa.string(),
-    "int": pa.int32(),
-    "bigint": pa.int64(),
-    "date": pa.date32(),
-    "timestamp": pa.timestamp("us", "UTC"),
-    "binary": pa.binary(),
-    "array<string>": pa.list_(pa.string()),
-}
+_DATES = ["2020-02-29", " 01.03.1999 ", "2024-05-20 23:59:59", "1582-10-10"]
+_BAD_DATES = [None, "2021-02-29", "0000-01-01", "2020-1-1", "41471", "2020-01-01 24:00:00", "2020-01-01\n"]
+_AMOUNTS = ["0", "5", "10", "-5", "1 234,50", "1\N{NO-BREAK SPACE}234.5", "9" * 15 + ".99"]
+_BAD_AMOUNTS = [None, "", "-", "1.234", "7\n"]
+_MISSPELT_NAMES = ["ТОО «Альфа»", 'тоо "альфа"', "ТОО Альфаа", "ТОО Алфа", "ТОО Альфы", "ОО Альфа", "ТОО Қазақ"]
+_REPETITIVE_NAMES = ["aaaaa", "aaaaaa", "aaaab", "𝒜𝒜𝒜𝒜𝒜", "𝒜𝒜𝒜𝒜b", "Северная звезда 1", "Северная звезда 2"]
+_NAMES = [None, "", "ТОО", *_MISSPELT_NAMES, *_REPETITIVE_NAMES]
+_UNREGISTERED_NAMES = ["ТОО Альф", "aaaac", "ТООО Альфа", "ТОО Лаьфа\\"]
+_ESCAPED_NAMES = [r"ТОО \049aаза\049B", r"\d83d\de00 \d83d \de00\d83d", r"\005c0041 \\0041 \12 A"]
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write a data folder. Tables that are not given are empty."""
     for name, ddl in SCHEMAS.items():
-        schema = pa.schema((column, _TYPES[kind]) for column, kind in map(str.split, ddl.split(", ")))
+        schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in map(str.split, ddl.split(", ")))
         pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
 
 
 def write_odd_tables(folder: Path, seed: int = 1) -> str:
-    dice = random.Random(seed)
-    tables = {**_files(dice), **_sheets(dice), **_weekly_copies(dice), **_code_lists(), "run_log": _run_log(dice)}
+    dice = Dice(seed)
+    sources = _sheet_sources(dice)
+    tables = {
+        "downloads": odd_files.downloads(dice),
+        "job_files": odd_files.job_files(dice),
+        "portal_pages": odd_files.portal_pages(dice),
+        # The rows of the first source have no entry in the manifest.
+        "sheet_sources": sources[1:],
+        "sheet_rows": [row for source in sources for row in _sheet_rows(dice, source)],
+        "register_rows": _register_rows(dice),
+        "listed_taxpayers": _listed_taxpayers(dice),
+        "tax_arrears": _tax_arrears(dice),
+        "classifier_codes": _classifier_codes(),
+        "territories": _territories(),
+        "run_log": _run_log(dice),
+    }
     for rows in tables.values():
         dice.shuffle(rows)
     return write_tables(folder, **tables)
 
 
-def _mostly(dice: random.Random, usual: object, others: list, odds: int = 8) -> object:
-    return dice.choice(others) if dice.randrange(odds) == 0 else usual
-
-
-def _sheets(dice: random.Random) -> dict[str, list[dict]]:
-    sources, rows = [], []
-    for number, table in enumerate(["HOT", "hot", "", "a/b c%", "Қ", *(f"T{number}" for number in range(25))]):
-        structure = ["Num", "Name", "typed"] if number == 0 else dice.choice(
-            [["Num", "Name", "typed"], ["a.b", "Num"], ["Num"]]
-        )
-        typed = dice.choice(_TYPED)
-        for source_idx in dice.sample([*range(12), 2**40], 10 if number == 0 else dice.randint(1, 3)):
-            settings = {"structure": structure, "index_col": "Num", "skip_row": dice.choice([None, -1, 0, 1, 1, 1, 2])}
-            if number >= 5:
-                settings = {
-                    "structure": _mostly(dice, structure, [["Num", "b", "c", "d", "e", "f", "g"]], 15),
-                    "index_col": _mostly(dice, "Num", ["num"], 20),
-                    "sheet": _mostly(dice, None, ["0", "02", "Лист", "лист", "1\n", "9" * 30], 4),
-                    "skip_row": _mostly(dice, settings["skip_row"], [50, 2**31 - 1]),
-                    "read_error": _mostly(dice, None, ["", "cut short"], 25),
-                }
-            if dice.randrange(15):
-                last_row = _mostly(dice, None, [-1, 0, 1, 4], 3)
-                sources.append(
-                    {"table_name": table, "source_idx": source_idx, "url": "u", "last_row": last_row, **settings}
-                )
-            for member_idx, sheet_idx in dice.sample([(0, 0), (0, 2), (0, 10), (3, 0), (3, 2)], dice.randint(0, 3)):
-                sheet = {
-                    "table_name": table,
-                    "source_idx": source_idx,
-                    "member_idx": member_idx,
-                    "sheet_idx": sheet_idx,
-                }
-                header = dice.choice(
-                    [["№", "Имя"], [" №", "ИМЯ\n", None, ""], ["Имя", "№"], ["№", "Аты"], ["№", None, "a\t b"]]
-                )
-                for row_idx in range(dice.randint(1, 8)):
-                    key = _mostly(dice, dice.choice(_KEYS), BLANKS, 150 if number == 0 else 25)
-                    cells = [
-                        key if name == "Num" else dice.choice(typed if name == "typed" else TEXTS) for name in structure
-                    ]
-                    cells = _mostly(dice, cells, [cells[:1], [*cells, "more"], *([None, []] if number else [])])
-                    name = "Лист" if sheet_idx == 0 else "0"
-                    rows.append(
-                        {**sheet, "sheet_name": name, "row_idx": row_idx, "cells": cells if row_idx else header}
-                    )
-    return {"sheet_sources": sources, "sheet_rows": rows}
-
-
-def _weekly_copies(dice: random.Random) -> dict[str, list[dict]]:
-    def company(number: str | None) -> dict:
-        dates = [
-            "2020-02-29",
-            " 01.03.1999 ",
-            "2024-05-20 23:59:59",
-            "2021-02-29",
-            "0000-01-01",
-            "2020-1-1",
-            "41471",
-            None,
+def _sheet_sources(dice: Dice) -> list[dict]:
+    def table(name: str, structure: list[str], count: int) -> list[dict]:
+        layout = {"structure": structure, "index_col": "Num" if "Num" in structure else REGISTER.index_col}
+        return [
+            {"table_name": name, "source_idx": source_idx, "url": "u", **layout}
+            | {"skip_row": dice.mostly(1, [None, -1, 0, 2], 3), "last_row": dice.mostly(None, [-1, 0, 1, 4], 3)}
+            for source_idx in dice.sample([*range(12), 2**40], count)
         ]
-        return {name: dice.choice(TEXTS) for name in REGISTER.columns} | {
-            "bin": number,
-            "full_name_ru": dice.choice(_NAMES),
-            "registration_date": dice.choice([*dates, "2020-01-01 24:00:00", "2020-01-01\n", "1582-10-10"]),
-            "oked_1": _mostly(dice, "05123", [None, "", "5123", " 05123", "99999", "05.12.3", "07000"], 2),
-            "oked_2": dice.choice([None, "", "05123", " 051, 99 ,,051,99", ","]),
-            "kato": _mostly(dice, "811020300", [None, "", "8", "810000000", "990000001", " 811020300"], 2),
-        }
 
-    register = []
+    sources = table("HOT", _STRUCTURES[0], 13) + table("REGISTER", list(REGISTER.structure), 3)
+    for name in ("hot", "", "a/b c%", "Қ", *(f"T{number}" for number in range(12))):
+        sources += table(name, dice.choice(_STRUCTURES), dice.randint(1, 3))
+    for number, flaw in enumerate(_SOURCE_FLAWS):
+        for count in (1, 2):
+            flawed, *sound = table(f"FLAW_{number}_{count}", _STRUCTURES[0], count)
+            sources += [flawed | flaw, *sound]
+    return sources
+
+
+def _sheet_rows(dice: Dice, source: dict) -> list[dict]:
+    origin, rows = {"table_name": source["table_name"], "source_idx": source["source_idx"]}, []
+    for member_idx, sheet_idx in dice.sample([(0, 0), (0, 2), (0, 10), (3, 0), (3, 2)], dice.randint(0, 3)):
+        sheet = origin | {"member_idx": member_idx, "sheet_idx": sheet_idx, "sheet_name": "0" if sheet_idx else "Лист"}
+        grid = [dice.choice(_HEADERS), *(_cells(dice, source) for _ in range(dice.randrange(8)))]
+        rows += [sheet | {"row_idx": row_idx, "cells": cells} for row_idx, cells in enumerate(grid)]
+    return rows
+
+
+def _cells(dice: Dice, source: dict) -> list[str | None] | None:
+    """A data row. The hot table has few blank keys, so that its cut falls late."""
+    is_hot = source["table_name"] == "HOT"
+    key = dice.mostly(dice.choice(_KEYS), BLANKS, 150 if is_hot else 25)
+    typed = _TYPED_COLUMNS[sum(map(ord, source["table_name"])) % len(_TYPED_COLUMNS)]
+    values = {"typed": typed, source["index_col"]: [key]}
+    # No row has the column `g`, which makes the table that declares it too narrow.
+    cells = [dice.choice(values.get(name, TEXTS)) for name in source["structure"] if name != "g"]
+    return dice.mostly(cells, [cells[:1], [*cells[:3], "more"], *([] if is_hot else [None, []])])
+
+
+def _register_rows(dice: Dice) -> list[dict]:
+    rows = []
     for number in _BINS + _BAD_BINS + ["-"] * 15:
-        state = company(number)
+        state = _company(dice, number)
         for week in _WEEKS[:-1]:
-            state = _mostly(dice, state, [state | {"head_fio": dice.choice(TEXTS)}, company(number)], 3)
-            register += [
-                copy | {"snapshot_date": week} for copy in _mostly(dice, [state], [[], [company(number), state]], 3)
-            ]
+            state = dice.mostly(state, [state | {"head_fio": dice.choice(TEXTS)}, _company(dice, number)], 3)
+            records = dice.mostly([state], [[], [_company(dice, number), state]], 3)
+            rows += [record | {"snapshot_date": week} for record in records]
     # The last copy has no usable company at all.
-    register += [company(None) | {"snapshot_date": _WEEKS[-1]} for _ in range(3)]
+    rows += [_company(dice, None) | {"snapshot_date": _WEEKS[-1]} for _ in range(3)]
+    return dice.numbered(rows, "record_id")
+
+
+def _company(dice: Dice, number: str | None) -> dict:
+    return {name: dice.choice(TEXTS) for name in REGISTER.columns} | {
+        "bin": number,
+        "full_name_ru": dice.choice(_NAMES),
+        "registration_date": dice.choice(_DATES + _BAD_DATES),
+        "oked_1": dice.mostly("05123", [None, "", "5123", " 05123", "99999", "05.12.3", "07000"], 2),
+        "oked_2": dice.choice([None, "", "05123", " 051, 99 ,,051,99", ","]),
+        "kato": dice.mostly("811020300", [None, "", "8", "810000000", "990000001", " 811020300"], 2),
+    }
 
-    def published(names: list[str]) -> dict:
-        name = dice.choice(names)
-        return {"list_name": name, "snapshot_date": dice.choice(_WEEKS[: 4 : 2] if name == names[0] else _WEEKS)}
 
-    listed = [
-        {"list_name": "a/b %", "snapshot_date": week, "bin": number} for week, number in zip(_WEEKS, ["-", None, "-"])
-    ]
-    for _ in range(150):
+def _publication(dice: Dice, list_names: list[str]) -> dict:
+    """A list and a week. The first list skips weeks and stops early."""
+    name = dice.choice(list_names)
+    return {"list_name": name, "snapshot_date": dice.choice(_WEEKS[:4:2] if name == list_names[0] else _WEEKS)}
+
+
+def _listed_taxpayers(dice: Dice) -> list[dict]:
+    """Two chains of twelve taxpayers, each sharing an owner with the one before, and six with one owner."""
+    rows = []
+    for week, number in zip(_WEEKS, ["-", None, "-"]):
+        rows.append({"list_name": "a/b %", "snapshot_date": week, "bin": number})
+    for _ in range(250):
         place = dice.randrange(len(_BINS))
-        owners = [_BINS[place], _BINS[place - 1]] if place % 12 else [_BINS[place]]
-        listed.append(
-            published(["BANKRUPT", "bankrupt", "", *(["PSEUDO_COMPANY"] * 3 if place in (1, 7, 25) else [])])
-            | {"bin": _mostly(dice, _BINS[place], [*_BAD_BINS, "9" * 12, None, None], 3), "num": dice.choice(TEXTS)}
-            | {"owner_iin": _mostly(dice, "7" * 12 if place >= 24 else dice.choice(owners), _BAD_BINS)}
-            | {"taxpayer_organization": dice.choice(_NAMES + _ESCAPED_NAMES + ["ТОО Альф", "aaaac", "ТООО Альфа"])}
-        )
-    arrears = []
+        owners = ["7" * 12] if place >= 24 else [_BINS[place], _BINS[place - bool(place % 12)]]
+        sham = ["PSEUDO_COMPANY"] * 3 if place in (1, 7, 25) else []
+        entry = {
+            "num": dice.choice(TEXTS),
+            "bin": dice.mostly(_BINS[place], [*_BAD_BINS, "9" * 12, None, None], 3),
+            "owner_iin": dice.mostly(dice.choice(owners), _BAD_BINS),
+            "taxpayer_organization": dice.choice(_NAMES + _UNREGISTERED_NAMES + _ESCAPED_NAMES),
+        }
+        rows.append(_publication(dice, ["BANKRUPT", "bankrupt", "", *sham]) | entry)
+    return dice.numbered(rows, "entry_id")
+
+
+def _tax_arrears(dice: Dice) -> list[dict]:
+    rows = []
     for _ in range(200):
-        amounts = _mostly(dice, ["10", "5", "5", "0"], [[dice.choice(_AMOUNTS) for _ in range(4)]], 2)
-        line = (
-            published([layout.name for layout in ARREARS_LISTS])
-            | {
-                "bin": _mostly(dice, dice.choice(_BINS), _BAD_BINS),
-                "economic_sector": dice.choice([None, "", "А", " а"]),
-            }
-            | {"region": _mostly(dice, "Север", [None, " ", " СЕВЕР ", "Юг\n"], 3)}
-            | dict(zip(["total_due", "sub_total_main", "sub_total_late_fee", "sub_total_fine"], amounts))
-        )
-        arrears += [line] * _mostly(dice, 1, [2, 3])
-    return {
-        "register_rows": _numbered(dice, register, "record_id"),
-        "listed_taxpayers": _numbered(dice, listed, "entry_id"),
-        "tax_arrears": _numbered(dice, arrears, "arrear_id"),
-    }
+        amounts = dice.mostly(["10", "5", "5", "0"], [dice.choices(_AMOUNTS + _BAD_AMOUNTS, k=4)], 2)
+        line = {
+            "bin": dice.mostly(dice.choice(_BINS), _BAD_BINS),
+            "economic_sector": dice.choice([None, "", "А", " а"]),
+            "region": dice.mostly("Север", [None, " ", " СЕВЕР ", "Юг\n"], 3),
+            **dict(zip(["total_due", "sub_total_main", "sub_total_late_fee", "sub_total_fine"], amounts)),
+        }
+        rows += [_publication(dice, [layout.name for layout in ARREARS_LISTS]) | line] * dice.mostly(1, [2, 3])
+    return dice.numbered(rows, "arrear_id")
 
 
-def _code_lists() -> dict[str, list[dict]]:
-    codes = [("05", "a"), ("05.1", None), ("05.1", "late"), ("05.12.3", "b"), ("0512.3", "c"), (None, "d"), ("", "e")]
-    lines = [("OKED", *line) for line in codes] + [
-        ("KPVED", code, "f") for code in ("05.12", "99999", "😀", "😀%", "😀%_")
-    ]
-    places = [
-        ("810000000", "region"),
-        ("811020300", None),
-        ("811020300", "late"),
-        ("811000000", "district"),
-        (None, "x"),
+def _classifier_codes() -> list[dict]:
+    activities = ["05", "05.1", "05.1", "05.12.3", "0512.3", None, ""]
+    products = ["05.12", "99999", "😀", "😀%", "😀%_"]
+    lines = [("OKED", code) for code in activities] + [("KPVED", code) for code in products]
+    return [
+        {"line_id": line_id, "classifier": classifier, "code": code, "name_rus": _line_name(line_id)}
+        for line_id, (classifier, code) in enumerate(lines)
     ]
-    return {
-        "classifier_codes": [
-            dict(zip(["line_id", "classifier", "code", "name_rus"], (n, *line))) for n, line in enumerate(lines)
-        ],
-        "territories": [{"line_id": n, "te": te, "name_rus": name} for n, (te, name) in enumerate(places)],
-    }
 
 
-def _run_log(dice: random.Random) -> list[dict]:
-    events = []
-    for _ in range(450):
-        run_id = _mostly(dice, dice.randrange(14), [0], 3)
-        events.append(
-            {
-                "run_id": run_id,
-                "ts": _START + timedelta(
-                    weeks=run_id // 2, minutes=dice.choice([0, 0, 5, 15, 20, 60]), microseconds=dice.randrange(2)
-                ),
-                "table_name": dice.choice([None, "", "HOT", "HOT", "HOT", "hot", f"T{run_id}"]),
-                "stage": _mostly(dice, dice.choice(["prepare", "verify"]), [None, "", "finish", "Prepare", "fetch"], 4),
-                "severity": _mostly(dice, "INFO", ["ERROR", "WARNING", "CRITICAL", "error"], 6),
-                "message": dice.choice(["", "\n", "sheet 4 not found", "sheet 17 not found\n  in step a", "😀"]),
-                "row_total": dice.choice([None, 0, 49, 50, 100, 100, 100, 2**63 - 1]),
-            }
-        )
-    events = _numbered(dice, events, "log_id")
-    return events + dice.choices(events, k=80)
+def _territories() -> list[dict]:
+    codes = ["810000000", "811020300", "811020300", "811000000", None]
+    return [{"line_id": line_id, "te": te, "name_rus": _line_name(line_id)} for line_id, te in enumerate(codes)]
 
 
-def _files(dice: random.Random) -> dict[str, list[dict]]:
-    values = [*TEXTS[:-1], 42, -0.125, 1e-7, True, datetime(2018, 6, 1, 12, 30), ERROR, Formula("sum"), Formula(3.5)]
-
-    def workbook(width: int, titles: int) -> tuple[str, bytes]:
-        def sheet() -> list[list]:
-            row_width = _mostly(dice, width, [width - 1, width + 2])
-            rows = [[dice.choice(values) for _ in range(row_width - 1)] + ["end"] for _ in range(dice.randint(1, 4))]
-            for number, row in enumerate(rows, 1):
-                row[0] = row[min(2, row_width - 1)] = _mostly(dice, number, [*BLANKS, " "], 12)
-            return _mostly(dice, [["title"]] * titles + rows + _mostly(dice, [], [[[], ["total"]]], 4), [[]])
-
-        names = _mostly(dice, ["Лист1", "7"], [["Лист1"], []])
-        extension, write = dice.choice([(".xlsx", xlsx_of), (".xls", xls_of), (".xls", xlsx_of)])
-        content = write({name: sheet() for name in names}, from_1904=dice.random() < 0.5)
-        return extension, _mostly(dice, content, [content[: len(content) // 2], b"", b"<html>"], 30)
-
-    def response(url: str, width: int, titles: int) -> dict:
-        extension, body = workbook(width, titles)
-        if dice.randrange(3) == 0:
-            other, second = workbook(width, titles)
-            members = [
-                (f"қ/a{extension}", body),
-                (f"қ/a{other}", second),
-                ("b.XLSX", second),
-                ("қ/", b""),
-                (".xls", body),
-            ]
-            extension, pack = dice.choice([(".zip", zip_of), (".rar", rar_of)])
-            body = pack(dice.sample([*members, ("inner.zip", zip_of([("c.xls", body)]))], dice.randint(0, 5)))
-            body = _mostly(dice, body, [body[:-9]], 12)
-        usual = dice.choice(['filename="a+b 100%{}"', "filename*=UTF-8''%D2%9A%ff{};", 'filename="../_a;b{}"'])
-        odd = [None, "filename=a{}", 'filename="a.pdf"', 'filename="A.XLSX"', "filename*=UTF-8''a{}; size=1;"]
-        header = _mostly(dice, usual, odd, 10)
-        return {
-            "url": url,
-            "fetched_at": _START + timedelta(days=dice.randrange(3)),
-            "http_status": _mostly(dice, 200, [None, 404], 15),
-            "content_disposition": header and f"attachment; {header.format(extension)}",
-            "body": _mostly(dice, body, [None], 40),
-        }
-
-    own = [f"https://open.example/files/{number}.xlsx?v=1" for number in range(16)]
-    links = [f"/get?id=ESTAT{number}&lang=ru" for number in range(8)]
-    shapes = dict.fromkeys(own, (3, 1)) | {STATISTICS_OFFICE + link: (16, 4) for link in links}
-    shapes |= {f"{TAX_OFFICE}/lists/TAX_ARREARS/{number}": (23, 6) for number in range(5)}
-    for root, layouts in ((f"{TAX_OFFICE}/lists", TAXPAYER_LISTS), (f"{STATISTICS_OFFICE}/codes", CLASSIFIERS[:-1])):
-        shapes |= {
-            f"{root}/{one.name}/{end}": (len(one.structure), one.skip_row) for one in layouts for end in ("1", "a b")
-        }
-    downloads = []
-    for url, shape in shapes.items():
-        versions = [response(url, *shape) for _ in range(2)]
-        downloads += dice.choices(versions, k=30 if url == own[0] else dice.randint(1, 3))
-    for url, name, body in [(own[1], "a.zip", zip_of([("a.xls", b"")])), (own[2], "a.rar", rar_of([("a.xls", b"")]))]:
-        torn = {"http_status": 200, "content_disposition": f'filename="{name}"', "body": body[:-9]}
-        downloads.append({"url": url, "fetched_at": _START + timedelta(days=3), **torn})
-    return {
-        "downloads": _numbered(dice, downloads, "download_id"),
-        "job_files": _job_files(dice, [*own, "https://open.example/never-fetched"]),
-        "portal_pages": _numbered(dice, _pages(dice, links), "page_id"),
-    }
+def _line_name(line_id: int) -> str | None:
+    """Line 1 is the first of two for its code, and its missing name must win."""
+    return None if line_id == 1 else f"line {line_id}"
 
 
-def _job_files(dice: random.Random, urls: list[str]) -> list[dict]:
-    def definition() -> dict:
-        count = dice.randint(1, 3)
-        settings = {
-            "urls": dice.choices(urls, k=count),
-            "structure": ["Num", "Name", "note"],
-            "index_col": "Num",
-            "store": "data/100%",
-            "sheet": [_mostly(dice, None, [0, 1, "1", "Лист1", 7], 4) for _ in range(count)],
-            "skip_row": [_mostly(dice, 1, [None, 2, 99]) for _ in range(count + 1)],
-            "last_row": [_mostly(dice, None, [0, 2], 3)],
-        }
-        flaws = [{"urls": []}, {"urls": [None]}, {"structure": ["Num", "NUM"]}, {"index_col": "num"}, {"sheet": []}]
-        absent = _mostly(dice, None, list(settings))
-        return {key: value for key, value in (settings | _mostly(dice, {}, flaws)).items() if key != absent}
-
-    def ini(tables: dict) -> str:
-        lines = (
-            [f"[{name}]", *(f"{key} = {value}" for key, value in settings.items())] for name, settings in tables.items()
-        )
-        return "# weekly\n" + "\n\n".join(map("\n".join, lines))
-
-    def tables() -> dict:
-        return {name: definition() for name in dice.sample([*(f"T{n}" for n in range(30)), "t1", "../up", "Қ x"], 16)}
-
-    contents = {"a.json": json.dumps(tables()), "B.json": json.dumps(tables()), "_c.ini": ini(tables())}
-    contents |= {"z.JSON": json.dumps(tables()), "z1.json": None, "z2.json": "", "z3.json": "[]", "z4.ini": "urls = []"}
-    contents |= {"z5.json": '{"T1": {"skip_row": ["3"]}}', "z6.ini": "[T2]\nurls = [oops]", "z7.ini": ""}
-    return [{"job_file": name, "content": content} for name, content in contents.items()]
-
-
-def _pages(dice: random.Random, links: list[str]) -> list[dict]:
-    opening = f'<div id="{REGISTER_PORTAL.container_id}">'
-    pages = [None, "", f'<a href="{links[0]}">outside</a>', f"{opening}</div>"]
-    for _ in range(8):
-        anchors = (
-            f'<a href="{link.replace("&", "&amp;")}">x</a>' for link in dice.choices(links, k=dice.randint(1, 3))
-        )
-        pages.append(f'{opening}<div><a href="/help">?</a></div>{"".join(anchors)}</div><a href="{links[1]}">after</a>')
-    return [
-        {
-            "url": f"https://stat.example/page/{number % 9}",
-            "fetched_at": _START + timedelta(days=dice.randrange(2)),
-            "html": html,
-        }
-        for number, html in enumerate(pages)
-    ]
+def _run_log(dice: Dice) -> list[dict]:
+    events = dice.numbered([_event(dice) for _ in range(450)], "log_id")
+    return events + dice.choices(events, k=80)
 
 
-def _numbered(dice: random.Random, rows: list[dict], key: str) -> list[dict]:
-    return [row | {key: number} for row, number in zip(rows, dice.sample(range(-5, 2 * len(rows)), len(rows)))]
+def _event(dice: Dice) -> dict:
+    run_id = dice.mostly(dice.randrange(14), [0], 3)
+    offset = timedelta(minutes=dice.choice([0, 0, 5, 15, 20, 60]), microseconds=dice.randrange(2))
+    return {
+        "run_id": run_id,
+        "ts": START + timedelta(weeks=run_id // 2) + offset,
+        "table_name": dice.choice([None, "", "HOT", "HOT", "HOT", "hot", f"T{run_id}"]),
+        "stage": dice.mostly(dice.choice(["prepare", "verify"]), [None, "", "finish", "Prepare", "fetch"], 4),
+        "severity": dice.mostly("INFO", ["ERROR", "WARNING", "CRITICAL", "error"], 6),
+        "message": dice.choice(["", "\n", "sheet 4 not found", "sheet 17 not found\n  in step a", "😀"]),
+        "row_total": dice.choice([None, 0, 49, 50, 100, 100, 100, 2**63 - 1]),
+    }

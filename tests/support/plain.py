@@ -165,9 +165,8 @@ def catalog(data_dir: str) -> tuple[dict[str, dict], list[str]]:
             continue
         for name, job in defined.items():
             count = tables[name]["definitions"] + 1 if name in tables else 1
-            tables[name] = {"job_file": file["job_file"], "definitions": count} | {
-                key: job.get(key) for key in SETTINGS
-            }
+            settings = {key: job.get(key) for key in SETTINGS}
+            tables[name] = {"job_file": file["job_file"], "definitions": count, **settings}
             if job.get("sheet"):
                 tables[name]["sheet"] = [None if entry is None else str(entry) for entry in job["sheet"]]
     return tables, unreadable
@@ -282,14 +281,10 @@ def _read_xlsx(content: bytes) -> list[tuple[str, list]]:
     paths = {}
     for link in elements("_rels/workbook.xml.rels", "Relationship"):
         paths[link.getAttribute("Id")] = paths[link.getAttribute("Type").split("/")[-1]] = link.getAttribute("Target")
-    strings = [
-        text_in(item, "t") for item in elements(paths["sharedStrings"], "si")
-    ] if "sharedStrings" in paths else []
-    dated = {"14", "22"} | {
-        entry.getAttribute(
-            "numFmtId"
-        ) for entry in elements(paths["styles"], "numFmt") if "yy" in entry.getAttribute("formatCode")
-    }
+    shared = elements(paths["sharedStrings"], "si") if "sharedStrings" in paths else []
+    strings = [text_in(item, "t") for item in shared]
+    custom_dates = (entry for entry in elements(paths["styles"], "numFmt") if "yy" in entry.getAttribute("formatCode"))
+    dated = {"14", "22", *(entry.getAttribute("numFmtId") for entry in custom_dates)}
     styles = [style.getAttribute("numFmtId") for style in elements(paths["styles"], "cellXfs")[0].childNodes]
     from_1904 = elements("workbook.xml", "workbookPr")[0].getAttribute("date1904") == "1"
 

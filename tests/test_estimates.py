@@ -96,9 +96,8 @@ def test_company_models_answer_for_odd_rows_and_without_labels(spark, odd_dir):
     rows, listed = read_tables(spark, odd_dir, "register_rows", "listed_taxpayers")
     total = rows.select(F.count_distinct("bin")).first()[0]
     assert companies.learn_activity_division(rows).where("predicted IN ('05', '07', '99')").count() == total
-    assert companies.learn_activity_division(
-        rows.withColumn("oked_1", F.lit(""))
-    ).where("predicted IS NULL").count() == total
+    unlabelled = rows.withColumn("oked_1", F.lit(""))
+    assert companies.learn_activity_division(unlabelled).where("predicted IS NULL").count() == total
     for entries in (listed.where("list_name = 'PSEUDO_COMPANY'"), listed.where("false")):
         assert companies.learn_listing_risk(rows, entries).where("score BETWEEN 0 AND 1").count() == total
 

@@ -133,9 +133,8 @@ def test_damage_in_an_unused_xlsx_part_is_noticed():
 @pytest.mark.parametrize("record_bytes", [16, 17, 50, 8224])
 def test_xls_strings_run_across_records(record_bytes):
     strings = ["plain " * 9 + "Қазақ😀😀😀" + " plain" * 9, "é", "x" * 9000, "last"]
-    assert texts(
-        xls, xls_of({"s": [[*strings, Formula(strings[0])]]}, record_bytes=record_bytes)
-    ) == [*strings, strings[0]]
+    content = xls_of({"s": [[*strings, Formula(strings[0])]]}, record_bytes=record_bytes)
+    assert texts(xls, content) == [*strings, strings[0]]
 
 
 def test_xls_as_other_programs_write_it():

@@ -161,9 +161,8 @@ def test_each_list_is_a_table_of_its_own(spark, warehouse):
     for files in ({"first/old.xlsx": sheet, "last/a.xlsx": sheet}, {"first/new.xlsx": sheet, "last/a.xlsx": b""}):
         web = web_of(spark, files)
         publications.load_publications({first: "first/", last: "last/"}, web.downloads, web, warehouse)
-    assert rows_of(
-        warehouse.table("pseudo_company").read().select("url", "court_decision")
-    ) == [("first/new.xlsx", "8")]
+    replaced = warehouse.table("pseudo_company").read()
+    assert rows_of(replaced.select("url", "court_decision")) == [("first/new.xlsx", "8")]
     emptied = warehouse.table("violation_tax_code").read()
     assert emptied.columns == ["url", "row_no", *last.columns] and emptied.isEmpty()
     assert ("VIOLATION_TAX_CODE last/a.xlsx", "ERROR", "not loaded") in troubles(warehouse)

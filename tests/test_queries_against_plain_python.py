@@ -134,12 +134,9 @@ def test_update_jobs(result, data_dir):
     expected = []
     for url, page in plain.newest(plain.table(data_dir, "portal_pages"), "page_id").items():
         if (links := plain.page_links(page["html"])) is not None:
-            name, urls, blanks = f"COMPANIES_{page['page_id']}", [
-                f"https://stat.example{href}" for href in links
-            ], [None] * len(links)
-            expected.append(
-                (url, name, f"data/{name}", urls, blanks, [4] * len(urls), blanks, "Full_Name_Ru", REGISTER.structure)
-            )
+            name, urls = f"COMPANIES_{page['page_id']}", [f"https://stat.example{href}" for href in links]
+            options = ([value] * len(urls) for value in (None, 4, None))
+            expected.append((url, name, f"data/{name}", urls, *options, "Full_Name_Ru", REGISTER.structure))
     assert_same_rows(result, expected)
 
 
