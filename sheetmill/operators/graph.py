@@ -5,12 +5,17 @@ broadcasts when it is small and splits by hot key when it is not. Neighbours are
 other, so a hub costs no more than its edges.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.scratch import stage
 from sheetmill.threads import together
 
+# On a ring, shortcuts would double for ever.
+_LONGEST_SHORTCUT = 2**40
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The `root`, that is the least node, of each `node`'s component. Roots themselves get no row.
@@ -45,17 +50,14 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
         edges: Undirected edges, each listed once.
         origins: A `node` column.
     """
-    arcs = stage(edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "1L AS length"), "arcs")
-    links = arcs.groupBy("src").count().where("count = 2").select("src")
-    reached = origins.distinct().selectExpr("node", "0L AS distance", "node AS origin", "true AS improved")
     spark = edges.sparkSession
-    links, reached = together(spark, lambda: stage(links, "links"), lambda: stage(reached, "reached"))
+    both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "1L AS length")
+    starts = origins.distinct().selectExpr("node", "0L AS distance", "node AS origin", "true AS improved")
+    arcs, reached = together(spark, partial(stage, both_ways, "arcs"), partial(stage, starts, "reached"))
+    links = stage(arcs.groupBy("src").count().where("count = 2"), "links")
     shortcuts = arcs.join(links, "src", "left_semi").selectExpr("*", "dst AS second", "src AS last_but_one")
     while not reached.where("improved").isEmpty():
-        if shortcuts is None:
-            reached = _spread(reached, arcs)
-            continue
-        reached, shortcuts = together(spark, lambda: _spread(reached, arcs), lambda: _doubled(shortcuts))
+        reached, shortcuts = together(spark, partial(_spread, reached, arcs), partial(_doubled, shortcuts))
         if shortcuts is not None:
             arcs = arcs.unionByName(shortcuts.select(*arcs.columns))
     return reached.drop("improved")
@@ -70,17 +72,19 @@ def _spread(reached: DataFrame, arcs: DataFrame) -> DataFrame:
     return stage(labels.groupBy("node").agg(F.min("label").alias("label")).select("node", "label.*"), "reached")
 
 
-def _doubled(shortcuts: DataFrame) -> DataFrame | None:
-    """Join each shortcut to the one that goes on from its end without turning back.
+def _doubled(shortcuts: DataFrame | None) -> DataFrame | None:
+    """Join each shortcut to the one that goes on from its end without turning back; None once none does.
 
     Shortcuts start only at nodes with two neighbours, so there is at most one way to go on.
     """
+    if shortcuts is None:
+        return None
     onward = F.expr("near.dst = far.src AND near.last_but_one <> far.second")
     doubled = (
         shortcuts.alias("near")
         .join(shortcuts.alias("far"), onward)
         .selectExpr("near.src", "far.dst", "near.length + far.length AS length", "near.second", "far.last_but_one")
-        .where(f"length < {2**40}")
+        .where(f"length < {_LONGEST_SHORTCUT}")
     )
     doubled = stage(doubled, "shortcuts")
     return None if doubled.isEmpty() else doubled

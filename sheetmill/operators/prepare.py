@@ -93,7 +93,7 @@ def prepare_tables(
         sources: A manifest, with a `read_error` for each source whose files could not be decoded.
         on: The columns that tie rows to sources. With `["url"]`, one decoded file can feed many tables.
     """
-    spans = stage(stack_spans(measure_sheets(sources, rows, rules, on), rules), "sheets")
+    spans = stack_spans(measure_sheets(sources, rows, rules, on), rules)
     return Prepared(stage(_assess_tables(sources, spans), "tables"), spans, rows, on, rules)
 
 

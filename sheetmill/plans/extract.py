@@ -9,7 +9,7 @@ from sheetmill.operators.sheets import SOURCE, inherit_options
 from sheetmill.scratch import stage
 from sheetmill.sinks.landing import LandingFolder
 from sheetmill.sinks.warehouse import Warehouse
-from sheetmill.sources.archives import WHOLE, extract_workbooks, size_and_digest
+from sheetmill.sources.archives import extract_workbooks, size_and_digest
 from sheetmill.sources.routing import route_detail, route_files
 from sheetmill.sources.web import ANSWERED, Web
 from sheetmill.sources.workbooks import decode_workbooks
@@ -68,28 +68,14 @@ def list_workbooks(manifest: DataFrame, web: Web) -> DataFrame:
     return _number_workbooks(_with_sources(digests, manifest))
 
 
-def unusable_files(downloads: DataFrame, decoded: DataFrame) -> DataFrame:
-    """The problems among decoded downloads, and `no_workbook` for each archive that gave nothing at all."""
-    files = decoded.where(F.col("sheet_idx") == WHOLE)
-    barren = (
-        route_files(downloads)
-        .where("route = 'archive'")
-        .join(files, "download_id", "left_anti")
-        .selectExpr("download_id", "url", f"{WHOLE} AS member_idx", "'no_workbook' AS problem", "body AS content")
-        .withColumn("detail", F.lit("the archive holds no workbook"))
-    )
-    columns = [name for name in barren.columns if name in decoded.columns]
-    unusable = files.where("problem IS NOT NULL").select(*columns).union(barren.select(*columns))
-    return unusable.withColumnRenamed("problem", "reason")
-
-
 def quarantine_files(downloads: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store every download or workbook that cannot be used in `quarantined_files`, with its bytes."""
-    decoded = decode_workbooks(extract_workbooks(downloads, ["download_id", "url"]))
-    verdicts = stage(decoded.where(F.col("sheet_idx") == WHOLE), "verdicts")
+    unusable = decode_workbooks(extract_workbooks(downloads, ["download_id", "url"])).where("problem IS NOT NULL")
     quarantine = warehouse.table("quarantined_files")
-    quarantine.replace(unusable_files(downloads, verdicts))
-    return quarantine.read().select("download_id", "member_idx", "url", "reason", "detail")
+    quarantine.replace(
+        unusable.selectExpr("download_id", "member_idx", "url", "problem AS reason", "detail", "content")
+    )
+    return quarantine.read().drop("content")
 
 
 def _with_sources(workbooks: DataFrame, manifest: DataFrame) -> DataFrame:

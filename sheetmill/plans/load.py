@@ -60,10 +60,11 @@ def prepare_responses(manifest: DataFrame, responses: DataFrame, run: Run, rules
 def prepare_decoded(manifest: DataFrame, decoded: DataFrame, run: Run, rules: Rules = LEGACY) -> Prepared:
     """Prepare the manifest's tables from rows decoded by URL, recording each bad file and failed table.
 
-    A rejected file is skipped. Any other problem, or a `read_error` in the manifest, fails the table.
+    Rejected files and archives without workbooks are skipped. Any other problem, or a `read_error` in the
+    manifest, fails the table.
     """
     problems = decoded.where("problem IS NOT NULL").select("url", "problem", "detail")
-    faults = problems.where("problem <> 'rejected'").groupBy("url")
+    faults = problems.where("problem NOT IN ('rejected', 'no_workbook')").groupBy("url")
     faults = stage(faults.agg(F.expr("min(IF(problem = 'failed', 'fetch_failed', 'unreadable')) AS fault")), "faults")
     known = ["read_error"] if "read_error" in manifest.columns else []
     sources = manifest.join(faults, "url", "left").withColumn("read_error", F.coalesce(*known, "fault"))

@@ -10,14 +10,18 @@ from sheetmill.scratch import stage
 from sheetmill.sinks.warehouse import Warehouse
 
 
-def resume_load(prepared: Prepared, warehouse: Warehouse) -> None:
+def resume_load(prepared: Prepared, warehouse: Warehouse, since_load: int = 1) -> None:
     """Store the prepared tables that the warehouse's ledger does not yet list as finished.
 
     Whatever a stopped run wrote for them is disregarded, and finished tables are not written again.
+
+    Args:
+        since_load: The `load_no` at which the stopped run began. Tables last loaded before that are due too.
     """
     store, pending = warehouse.targets, prepared.loadable()
     if store.loads:
-        pending = stage(pending.join(store.ledger(), "table_name", "left_anti"), "pending")
+        finished = store.ledger().where(F.col("load_no") >= since_load)
+        pending = stage(pending.join(finished, "table_name", "left_anti"), "pending")
         if pending.isEmpty():
             return
     with warehouse.audit.start_run() as run:

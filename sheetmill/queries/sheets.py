@@ -50,7 +50,7 @@ def limit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trim_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row cut or padded to its declared width, and how many cells it had too many or too few."""
-    cells, width = F.col("cells"), F.size("structure")
+    cells, width = F.col("cells"), F.col("width")
     return _rows_with_options(spark, data_dir).select(
         *POSITION,
         sheets.trim_columns(cells, width).alias("fields"),
@@ -92,4 +92,4 @@ def tail_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _rows_with_options(spark: SparkSession, data_dir: str) -> DataFrame:
     sources, rows = decoded_sheets(spark, data_dir)
-    return sheets.inherit_options(rows, sources)
+    return sheets.inherit_options(rows, sources.withColumn("width", F.size("structure")))

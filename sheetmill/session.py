@@ -11,8 +11,8 @@ WORKLOAD_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    # Wide rows often meet a narrow table: hash the narrow side when it fits, instead of sorting both.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Spark broadcasts by size on disk, and manifests and per-sheet summaries compress extremely well.
+    "spark.sql.sources.fileCompressionFactor": "4.0",
     # Compressed workbooks and cell text take much CPU per byte, so modest inputs are worth splitting too.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",

@@ -16,6 +16,8 @@ _logger = logging.getLogger(__name__)
 
 
 class AuditLog(StoredTable):
+    """The events of all runs against one warehouse."""
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, SCHEMAS["run_log"])
 
@@ -76,16 +78,16 @@ class Run:
         )
 
     def record_file_problems(self, files: DataFrame) -> None:
-        """An ERROR for each row with a `problem`, naming its `url` and `detail`."""
+        """An ERROR for each row with a `problem`, but only a WARNING for an archive without workbooks."""
+        severity = F.expr("IF(problem = 'no_workbook', 'WARNING', 'ERROR')")
         message = F.concat_ws(": ", "problem", "url", "detail")
-        self.record(files.where("problem IS NOT NULL"), "fetch", "ERROR", message)
+        self.record(files.where("problem IS NOT NULL"), "fetch", severity, message)
 
     def record_failed_tables(self, tables: DataFrame) -> None:
         """An ERROR for each table whose `status` is not `ok`."""
         reasons = [name for name in ("status", "read_error") if name in tables.columns]
-        self.record(
-            tables.where("status <> 'ok'"), "prepare", "ERROR", F.concat_ws(": ", F.lit("not loaded"), *reasons)
-        )
+        message = F.concat_ws(": ", F.lit("not loaded"), *reasons)
+        self.record(tables.where("status <> 'ok'"), "prepare", "ERROR", message)
 
     def record_counts(self, tables: DataFrame) -> None:
         """The count check of each table, from its `rows_prepared` and `rows_stored`."""

@@ -5,7 +5,7 @@ folders. A job that stops halfway publishes nothing, readers are never disturbed
 """
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -88,10 +88,11 @@ class StoredTable:
     def publish(self, draft: Draft, replace: bool, **notes: object) -> None:
         self._commit([] if replace else self._current()["folders"], draft, notes)
 
-    def unused_folders(self) -> list[str]:
+    def unused_folders(self, used: Iterable[str] | None = None) -> list[str]:
         """The folders of replaced rows and abandoned drafts, for a retention job to expire between runs."""
         data = Folder(self.spark, f"{self.path}/data")
-        return [f"{data.location}/{name}" for name in sorted(set(data.names()) - set(self._current()["folders"]))]
+        unused = set(data.names()).difference(self._current()["folders"] if used is None else used)
+        return [f"{data.location}/{name}" for name in sorted(unused)]
 
     def _commit(self, kept_folders: list[str], draft: Draft, notes: dict) -> None:
         current = self._current()

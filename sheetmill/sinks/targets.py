@@ -8,10 +8,10 @@ rows of each target.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetmill.folders import Folder
 from sheetmill.operators.counts import count_rows
 from sheetmill.operators.latest import latest_rows
 from sheetmill.operators.sheets import bind_columns
+from sheetmill.scratch import stage
 from sheetmill.sinks.tables import Draft, MergedTable, StoredTable
 
 _VERIFIED = "rows_stored = rows_prepared"
@@ -44,18 +44,17 @@ class TargetStore:
         """Count what was written, and switch each target whose count is right over to its new rows.
 
         Args:
-            targets: The key, `rows_prepared` if it is known beforehand, and anything else that the ledger
-                should remember.
+            targets: The key, `rows_prepared`, and anything else that the ledger should remember.
 
         Returns:
             The targets with `rows_stored`. Where that differs, the target keeps its earlier rows.
         """
         load_no = self.loads + 1
         counted = count_rows(targets, written.rows, self.key)
-        if "rows_prepared" not in targets.columns:
-            counted = counted.withColumn("rows_prepared", F.col("rows_stored"))
         entries = self._ledger.write(counted.withColumns({"load_no": F.lit(load_no), "folder": F.lit(written.folder)}))
-        self._data.publish(written, replace=True)
+        if self._data.schema is None:
+            # Only the ledger says which folders are current. This merely fixes the columns for later loads.
+            self._data.publish(written, replace=True)
         self._ledger.publish(entries, replace=False, loads=load_no)
         self._ledger.compact_if_due()
         return entries.rows.drop("load_no", "folder")
@@ -64,14 +63,13 @@ class TargetStore:
         """One row per finished target: what `finish` was told, `rows_stored` and the `load_no`, from 1."""
         return self._ledger.read().where(_VERIFIED)
 
-    def rows(self, entries: DataFrame | None = None) -> DataFrame:
-        """The current rows of the targets in some rows of the ledger, by default of all."""
-        entries = self.ledger() if entries is None else entries
-        # One row per load that still holds a target.
-        loads = entries.groupBy("folder").agg(F.sum("rows_stored").alias("wanted")).collect()
-        rows = self._data.read_folders([load.folder for load in loads])
-        if sum(load.wanted for load in loads) != rows.count():
-            rows = rows.join(entries, [self.key, "load_no"], "left_semi").select(*rows.columns)
+    def rows(self) -> DataFrame:
+        """The current rows of all targets."""
+        loads = self._current_loads()
+        rows = self._data.read_folders(list(loads))
+        # When those loads hold nothing but current rows, as after a complete reload, no join is needed.
+        if rows.count() != sum(loads.values()):
+            rows = rows.join(stage(self.ledger(), "ledger"), [self.key, "load_no"], "left_semi").select(*rows.columns)
         return rows.drop("load_no")
 
     def table(self, name: object) -> DataFrame:
@@ -91,6 +89,10 @@ class TargetStore:
 
     def unused_folders(self) -> list[str]:
         """The folders that hold no current rows, for a retention job to expire between runs."""
-        used = {load.folder for load in self.ledger().select("folder").distinct().collect()} if self.loads else set()
-        data = Folder(self._data.spark, f"{self._data.path}/data")
-        return [f"{data.location}/{name}" for name in sorted(set(data.names()) - used)] + self._ledger.unused_folders()
+        return self._data.unused_folders(self._current_loads()) + self._ledger.unused_folders()
+
+    def _current_loads(self) -> dict[str, int]:
+        """The folder of each load that still holds a target, and how many current rows it has."""
+        if not self.loads:
+            return {}
+        return dict(self.ledger().groupBy("folder").agg(F.sum("rows_stored")).collect())

@@ -1,6 +1,8 @@
 """Unpacking downloads into the files that they hold."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from functools import partial
+from posixpath import splitext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,18 +16,21 @@ from sheetmill.sources.routing import WORKBOOK_EXTENSIONS, extension_of, route_d
 WHOLE = -1
 
 
-def unpack(routed: DataFrame, keys: Sequence[str]) -> DataFrame:
+def unpack(routed: DataFrame, keys: Sequence[str], rules: Rules | None = None) -> DataFrame:
     """One row per file in each routed download, in a single pass over the bodies.
 
     Besides `keys`, the columns are `member_idx`, `member_name`, `content`, `problem` and `detail`. A bare
     workbook is its own member 0. An unusable download gives one row at position `WHOLE`, with its body
     and the problem `failed`, `rejected` or `bad_archive`. Nested archives stay closed.
+
+    Args:
+        rules: If given, an archive in which they find no workbook is unusable too, as `no_workbook`.
     """
     inputs = ["route", "route_detail", "extension", "file_name", "body"]
     return expand_rows(
         routed.withColumn("route_detail", route_detail()).select(*keys, *inputs),
         inputs,
-        _members,
+        partial(_members, rules),
         "member_idx int, member_name string, content binary, problem string, detail string",
         weigh=lambda member: len(member[2] or b""),
     )
@@ -45,7 +50,7 @@ def filter_members(members: DataFrame, rules: Rules = LEGACY) -> DataFrame:
 
 def extract_workbooks(responses: DataFrame, keys: Sequence[str], rules: Rules = LEGACY) -> DataFrame:
     """The rows of `unpack` for every workbook, bare or archived, and every unusable response."""
-    return filter_members(unpack(route_files(responses, rules), keys), rules)
+    return filter_members(unpack(route_files(responses, rules), keys, rules), rules)
 
 
 def size_and_digest(content: Column | str) -> list[Column]:
@@ -53,7 +58,7 @@ def size_and_digest(content: Column | str) -> list[Column]:
     return [F.octet_length(content).cast("bigint").alias("size_bytes"), F.sha2(content, 256).alias("sha256")]
 
 
-def _members(route: str, detail: str | None, extension: str, file_name: str, body: bytes) -> Iterable[tuple]:
+def _members(rules: Rules | None, route: str, detail: str, extension: str, file_name: str, body: bytes) -> list[tuple]:
     if route == "workbook":
         return [(0, file_name, body, None, None)]
     if route != "archive":
@@ -61,4 +66,10 @@ def _members(route: str, detail: str | None, extension: str, file_name: str, bod
     members, error = attempt(zip_members if extension == ".zip" else rar_members, body)
     if error:
         return [(WHOLE, file_name, body, "bad_archive", error)]
+    if rules and not any(_is_workbook(name, rules) for name, _ in members):
+        return [(WHOLE, file_name, body, "no_workbook", "the archive holds no workbook")]
     return [(position, name, content, None, None) for position, (name, content) in enumerate(members)]
+
+
+def _is_workbook(name: str, rules: Rules) -> bool:
+    return splitext(name.lower() if rules.recover_names else name)[1] in WORKBOOK_EXTENSIONS

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheetmill.operators.latest import latest_rows
 from sheetmill.plans.load import TARGET_COLUMNS, prepare_decoded
 from sheetmill.rules import LEGACY, Rules
 from sheetmill.scratch import stage
 from sheetmill.sinks.audit import Run
 from sheetmill.sinks.tables import MergedTable
-from sheetmill.sinks.targets import TargetStore
 from sheetmill.sinks.warehouse import Warehouse
 from sheetmill.sources.archives import WHOLE, size_and_digest
 from sheetmill.sources.catalog import expand_sources, sound_jobs
@@ -22,7 +22,7 @@ from sheetmill.threads import together
 class RefreshOnArrival(StreamJob):
     """Reloads the catalog's tables whenever one of their URLs gets a newer good response.
 
-    Each response is decoded once and kept by URL, so reloading a table does not open its other files again.
+    Each response is decoded once and kept, so reloading a table does not open its other files again.
     A table that cannot be loaded from its current responses is emptied, so that the targets never depend on
     the order of arrival.
     """
@@ -31,50 +31,58 @@ class RefreshOnArrival(StreamJob):
         super().__init__(warehouse)
         self._rules = rules
         self._manifest = stage(expand_sources(sound_jobs(catalog)), "manifest")
-        self._decoded = TargetStore(warehouse.spark, warehouse.path("decoded_responses"), key="url")
+        self._decoded = warehouse.table("decoded_responses")
+        self._current = MergedTable(
+            warehouse.spark,
+            warehouse.path("current_responses"),
+            self._newest,
+            "url string, fetched_at timestamp, download_id bigint",
+        )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         with self.warehouse.audit.start_run() as run:
             routes = stage(route_files(batch, self._rules).withColumn("detail", route_detail()).drop("body"), "routes")
             run.record_file_problems(routes.where("route = 'failed'").withColumnRenamed("route", "problem"))
-            news = stage(self._newest_responses(routes), "news")
-            if not news.isEmpty():
-                self._decode(batch, news)
-                self._reload(news, run)
+            sources = stage(self._affected_sources(routes.where("route <> 'failed'")), "affected")
+            if sources.isEmpty():
+                return
+            news = sources.where("is_new").select("url", "fetched_at", "download_id")
+            responses = batch.join(news, "download_id", "left_semi")
+            together(
+                self.warehouse.spark,
+                lambda: self._decoded.append(
+                    decode_downloads(responses, ["url", "download_id"], self._rules), batch_id
+                ),
+                lambda: self._current.upsert(news, batch_id),
+            )
+            self._reload(sources, run)
 
     def result(self) -> DataFrame:
         if not self.warehouse.targets.loads:
             return self.warehouse.spark.createDataFrame([], "table_name string, row_no bigint, fields array<string>")
         return self.warehouse.targets.rows().select("table_name", "row_no", "fields")
 
-    def _newest_responses(self, routes: DataFrame) -> DataFrame:
-        wanted = routes.where("route <> 'failed'").join(self._manifest, "url", "left_semi")
-        newest = wanted.groupBy("url").agg(F.expr("max(struct(fetched_at, download_id)) AS arrival"))
-        if not self._decoded.loads:
-            return newest
-        # An equal arrival counts too: it is a replay, and its tables may not have been reloaded yet.
-        current = self._decoded.ledger().selectExpr("url", "arrival AS current")
-        return newest.join(current, "url", "left").where("current IS NULL OR arrival >= current").drop("current")
-
-    def _decode(self, batch: DataFrame, news: DataFrame) -> None:
-        responses = batch.join(news.select("arrival.download_id"), "download_id", "left_semi")
-        written = self._decoded.write(decode_downloads(responses, ["url"], self._rules))
-        self._decoded.finish(written, news)
-
-    def _reload(self, news: DataFrame, run: Run) -> None:
-        affected = self._manifest.join(news, "url", "left_semi").select("table_name").distinct()
-        manifest = (
-            self._manifest.join(affected, "table_name", "left_semi")
-            .join(self._decoded.ledger().select("url", "load_no", "folder", "rows_stored"), "url", "left")
-            .withColumn("read_error", F.expr("IF(load_no IS NULL, 'fetch_failed', NULL)"))
-        )
-        manifest = stage(manifest, "affected")
-        entries = manifest.select("url", "load_no", "folder", "rows_stored").dropna().distinct()
-        prepared = prepare_decoded(manifest, stage(self._decoded.rows(entries), "decoded"), run, self._rules)
+    def _affected_sources(self, arrivals: DataFrame) -> DataFrame:
+        """All sources of the tables that the arrivals change, each with the id of its current response."""
+        known = self._current.read_unmerged()
+        arrivals = arrivals.selectExpr(*known.columns, "true AS is_new")
+        # An arrival also wins against itself: it is then a replay, and its tables may not be reloaded yet.
+        current = self._newest(known.selectExpr("*", "false AS is_new").union(arrivals))
+        sources = self._manifest.join(stage(current, "current"), "url", "left")
+        return sources.join(sources.where("is_new").select("table_name"), "table_name", "left_semi")
+
+    def _reload(self, sources: DataFrame, run: Run) -> None:
+        manifest = sources.withColumn("read_error", F.expr("IF(download_id IS NULL, 'fetch_failed', NULL)"))
+        decoded = stage(self._decoded.read().join(sources, "download_id", "left_semi"), "decoded")
+        prepared = prepare_decoded(manifest, decoded, run, self._rules)
         tables = prepared.tables.withColumn("rows_prepared", F.expr("IF(status = 'ok', rows_prepared, 0)"))
         counts = self.warehouse.targets.reload(prepared.stored_rows().drop("url"), tables.select(*TARGET_COLUMNS))
         run.record_counts(counts.join(prepared.loadable(), "table_name", "left_semi"))
 
+    @staticmethod
+    def _newest(responses: DataFrame) -> DataFrame:
+        return latest_rows(responses, ["url"], responses.columns[1:])
+
 
 class LandFiles(StreamJob):
     """Archives the bytes of each distinct version of every URL once, and counts how often it was seen."""
@@ -136,17 +144,7 @@ class StageRows(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         decoded = stage(decode_downloads(batch, ["download_id"]), "decoded")
-        # Only a readable archive without workbooks leaves no trace in the decoded rows.
-        files = (
-            batch.select("download_id")
-            .join(decoded.where(decoded.sheet_idx == WHOLE), "download_id", "left")
-            .selectExpr(
-                "download_id",
-                f"coalesce(member_idx, {WHOLE}) AS member_idx",
-                "IF(sheet_idx IS NULL, 'no_workbook', problem) AS problem",
-                "detail",
-            )
-        )
+        files = decoded.where(decoded.sheet_idx == WHOLE).select("download_id", "member_idx", "problem", "detail")
         together(
             self.warehouse.spark,
             lambda: self.rows.append(data_rows(decoded, ["download_id"]), batch_id),

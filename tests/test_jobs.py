@@ -177,6 +177,9 @@ def test_a_resumed_load_ends_like_an_undisturbed_one(spark, warehouse, odd_dir):
     resume.resume_load(prepared, Warehouse(spark, warehouse.root))
     assert stored_files(warehouse) == before
 
+    resume.resume_load(prepared, warehouse, since_load=2)
+    assert set(rows_of(resume.load_progress(warehouse).select("finished_by"))) == {(2,), (3,)}
+
 
 def test_every_register_row_is_typed_or_quarantined_unchanged(spark, warehouse, usual_dir):
     register = read_table(spark, usual_dir, "register_rows")
