@@ -9,7 +9,7 @@ from sheetmill.layouts import REGISTER
 from sheetmill.operators.latest import overall_max
 from sheetmill.operators.stored_text import blanks_to_null
 from sheetmill.reports.register import COMPANY_TEXT, date_array, snapshot_dates, weekly_states
-from sheetmill.sinks.tables import MergedTable
+from sheetmill.sinks.tables import BatchId, MergedTable
 from sheetmill.sinks.targets import TargetStore
 from sheetmill.sinks.warehouse import Warehouse
 from sheetmill.sources.tables import SCHEMAS
@@ -38,7 +38,7 @@ class CompanyTable:
             spark, warehouse.path("companies_quarantine"), DataFrame.distinct, SCHEMAS["register_rows"]
         )
 
-    def upsert(self, register: DataFrame, batch: int | None = None) -> None:
+    def upsert(self, register: DataFrame, batch: BatchId | None = None) -> None:
         """Merge register rows in. Their order does not matter, and merging them again changes nothing."""
         numbered = register.where("bin IS NOT NULL").withColumn("first_seen", F.col("snapshot_date"))
         together(

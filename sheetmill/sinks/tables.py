@@ -17,6 +17,14 @@ from sheetmill.folders import Folder, TemporaryFolder
 from sheetmill.operators.stored_text import blanks_to_null
 
 
+@dataclass(frozen=True)
+class BatchId:
+    """Names a micro-batch. Numbers start again from 0 with each new checkpoint, which is a new `stream`."""
+
+    stream: str
+    number: int
+
+
 @dataclass(frozen=True)
 class Draft:
     """Rows that are written, and can be checked, but are not yet part of their table."""
@@ -39,6 +47,11 @@ class StoredTable:
         stored = self._current()["schema"]
         return StructType.fromJson(stored) if stored else self._declared
 
+    @property
+    def version(self) -> int:
+        """How often the table has changed."""
+        return self._current()["number"]
+
     @property
     def notes(self) -> dict:
         """What writers chose to remember along with their rows."""
@@ -55,12 +68,12 @@ class StoredTable:
             return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{name}" for name in folders))
 
-    def append(self, frame: DataFrame, batch: int | None = None, **notes: object) -> None:
-        """Add rows. A stream passes its `batch` id, so that a replayed batch adds nothing."""
-        if batch is not None:
-            if batch <= self.notes.get("batch", -1):
+    def append(self, frame: DataFrame, batch: BatchId | None = None, **notes: object) -> None:
+        """Add rows. A stream says which `batch` they are, so that a replayed batch adds nothing."""
+        if batch:
+            if batch.number <= self.notes.get(batch.stream, -1):
                 return
-            notes["batch"] = batch
+            notes[batch.stream] = batch.number
         self.publish(self.write(frame), replace=False, **notes)
 
     def replace(self, frame: DataFrame, **notes: object) -> None:
@@ -145,7 +158,7 @@ class MergedTable(StoredTable):
         """The rows as upserted, where a key can occur several times. It takes no shuffle."""
         return super().read()
 
-    def upsert(self, frame: DataFrame, batch: int | None = None, **notes: object) -> None:
+    def upsert(self, frame: DataFrame, batch: BatchId | None = None, **notes: object) -> None:
         self.append(self._merge(frame), batch, **notes)
         self.compact_if_due()
 

@@ -7,7 +7,7 @@ from sheetmill.layouts import REGISTER
 from sheetmill.plans.snapshots import CompanyTable
 from sheetmill.reports.register import current_companies
 from sheetmill.scratch import stage
-from sheetmill.sinks.tables import MergedTable
+from sheetmill.sinks.tables import BatchId, MergedTable
 from sheetmill.sinks.warehouse import Warehouse
 from sheetmill.streaming.job import StreamJob
 
@@ -21,7 +21,7 @@ class RegisterUpsert(StreamJob):
         super().__init__(warehouse)
         self.companies = CompanyTable(warehouse)
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+    def absorb(self, batch: DataFrame, batch_id: BatchId) -> None:
         self.companies.upsert(batch, batch_id)
 
     def result(self) -> DataFrame:
@@ -44,7 +44,7 @@ class ListingAlerts(StreamJob):
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return arrivals.where("bin IS NOT NULL").selectExpr(*_ALERT, "snapshot_date AS first_listed", "entry_id")
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+    def absorb(self, batch: DataFrame, batch_id: BatchId) -> None:
         # Staged, a small batch is broadcast, and the stored alerts and the companies are only scanned.
         entries = stage(self._earliest(batch), "entries")
         raised = self._alerts.read_unmerged().join(entries, _ALERT, "left_semi")

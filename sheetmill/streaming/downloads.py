@@ -8,7 +8,7 @@ from sheetmill.plans.load import TARGET_COLUMNS, prepare_decoded
 from sheetmill.rules import LEGACY, Rules
 from sheetmill.scratch import stage
 from sheetmill.sinks.audit import Run
-from sheetmill.sinks.tables import MergedTable
+from sheetmill.sinks.tables import BatchId, MergedTable
 from sheetmill.sinks.warehouse import Warehouse
 from sheetmill.sources.archives import WHOLE, size_and_digest
 from sheetmill.sources.catalog import expand_sources, sound_jobs
@@ -39,7 +39,7 @@ class RefreshOnArrival(StreamJob):
             "url string, fetched_at timestamp, download_id bigint",
         )
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+    def absorb(self, batch: DataFrame, batch_id: BatchId) -> None:
         with self.warehouse.audit.start_run() as run:
             routes = stage(route_files(batch, self._rules).withColumn("detail", route_detail()).drop("body"), "routes")
             run.record_file_problems(routes.where("route = 'failed'").withColumnRenamed("route", "problem"))
@@ -102,7 +102,7 @@ class LandFiles(StreamJob):
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return arrivals.where(ANSWERED)
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+    def absorb(self, batch: DataFrame, batch_id: BatchId) -> None:
         seen = stage(batch.select("url", "download_id", "fetched_at", F.sha2("body", 256).alias("sha256")), "seen")
         # One download stands for each new version, so the bytes of its copies are never shuffled together.
         firsts = stage(seen.groupBy(*self._VERSION).agg(F.min("download_id").alias("download_id")), "versions")
@@ -142,7 +142,7 @@ class StageRows(StreamJob):
             "staged_files", "download_id bigint, member_idx int, problem string, detail string"
         )
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+    def absorb(self, batch: DataFrame, batch_id: BatchId) -> None:
         decoded = stage(decode_downloads(batch, ["download_id"]), "decoded")
         files = decoded.where(decoded.sheet_idx == WHOLE).select("download_id", "member_idx", "problem", "detail")
         together(

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from sheetmill.folders import Folder
 from sheetmill.operators.latest import overall_max
 from sheetmill.scratch import scratch_path, scratch_scope
+from sheetmill.sinks.tables import BatchId
 from sheetmill.sinks.warehouse import Warehouse
 
 
@@ -22,14 +23,12 @@ class StreamJob(ABC):
         self.warehouse = warehouse
 
     def start(self, arrivals: DataFrame, checkpoint: str, **trigger: object) -> StreamingQuery:
-        """Start the job, or resume it from its checkpoint. By default it stops once it has caught up.
+        """Start the job, or resume it from its checkpoint. By default it stops once it has caught up."""
 
-        A checkpoint belongs to one warehouse for good, because the tables there remember its batch ids.
-        """
-
-        def absorb(batch: DataFrame, batch_id: int) -> None:
+        def absorb(batch: DataFrame, number: int) -> None:
+            stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or checkpoint
             with scratch_scope(self.warehouse.spark):
-                self.absorb(batch, batch_id)
+                self.absorb(batch, BatchId(stream, number))
 
         return (
             self.transform(arrivals)
@@ -45,7 +44,7 @@ class StreamJob(ABC):
         return arrivals
 
     @abstractmethod
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+    def absorb(self, batch: DataFrame, batch_id: BatchId) -> None:
         """Store one micro-batch. After a failure at any point, it is called again with the same batch."""
 
     @abstractmethod

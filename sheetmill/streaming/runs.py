@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sheetmill.operators.latest import latest_rows
 from sheetmill.reports.runs import confirm_counts, count_events
 from sheetmill.scratch import stage
-from sheetmill.sinks.tables import MergedTable
+from sheetmill.sinks.tables import BatchId, MergedTable
 from sheetmill.sinks.warehouse import Warehouse
 from sheetmill.streaming.job import StreamJob
 
@@ -21,16 +21,16 @@ class ReconcileCounts(StreamJob):
         self._verdicts = MergedTable(
             warehouse.spark,
             warehouse.path("count_verdicts"),
-            lambda verdicts: latest_rows(verdicts, ["log_id"], ["batch_id"]),
+            lambda verdicts: latest_rows(verdicts, ["log_id"], ["revision"]),
             "log_id bigint, run_id bigint, table_name string, rows_prepared bigint, rows_stored bigint, "
-            "status string, batch_id bigint",
+            "status string, revision bigint",
         )
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         # Parquet can skip files by a plain number, but not by Spark's default kind of timestamp.
         return count_events(arrivals).withColumn("second", F.unix_seconds("ts"))
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+    def absorb(self, batch: DataFrame, batch_id: BatchId) -> None:
         loads = stage(batch.groupBy("run_id", "table_name").agg(F.min("second").alias("since")), "loads")
         earliest = loads.select(F.min("since")).first()[0]
         if earliest is None:
@@ -40,10 +40,10 @@ class ReconcileCounts(StreamJob):
         recent = self._events.read().where(F.col("second") >= earliest - 60 * self._within_minutes)
         touched = recent.join(loads, ["run_id", "table_name"], "left_semi")
         verdicts = confirm_counts(touched, self._within_minutes)
-        self._verdicts.upsert(verdicts.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        self._verdicts.upsert(verdicts.withColumn("revision", F.lit(self._verdicts.version)), batch_id)
 
     def result(self) -> DataFrame:
-        return self._verdicts.read().drop("batch_id")
+        return self._verdicts.read().drop("revision")
 
 
 class ErrorWindows(StreamJob):
@@ -89,7 +89,7 @@ class ErrorWindows(StreamJob):
             .selectExpr("window.start AS window_start", "stage", "failing_table", *self._COUNTS)
         )
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+    def absorb(self, batch: DataFrame, batch_id: BatchId) -> None:
         # A replay must run too, or Spark would not save its state. Counts only grow, so it changes nothing.
         self._windows.upsert(batch)
 

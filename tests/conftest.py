@@ -2,6 +2,7 @@ import os
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
+from uuid import uuid4
 
 import pyarrow as pa
 import pytest
@@ -85,6 +86,13 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "ware house"))
 
 
+@pytest.fixture
+def derby_url(spark, tmp_path) -> str:
+    """A new database in the Derby that Spark bundles. It lives inside the JVM and opens no port."""
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return f"jdbc:derby:memory:{uuid4().hex};create=true"
+
+
 @pytest.fixture
 def cluster_sized(spark, monkeypatch) -> Iterator[None]:
     """Plan small inputs like large ones: many partitions after every shuffle, and no automatic broadcast."""

@@ -10,6 +10,8 @@ import pytest
 
 from sheetmill.cli import main
 from sheetmill.layouts import REGISTER
+from sheetmill.sinks.database import Database
+from tests.support.compare import rows_of
 from tests.support.files import xls_of, zip_of
 from tests.support.odd_tables import write_tables
 
@@ -59,6 +61,16 @@ def test_from_portal_page_to_exported_table(sheetmill, recording, tmp_path, capl
     assert "Fice" in capsys.readouterr().out
 
 
+def test_loading_a_database(sheetmill, spark, recording, tmp_path, derby_url):
+    database = Database(spark, derby_url)
+    database.execute(f"CREATE TABLE firms ({', '.join(f'{name} VARCHAR(9)' for name in REGISTER.columns)})")
+    (tmp_path / "database.ini").write_text(f"[database]\nurl = {derby_url}\nconnections = 2\nuser = APP")
+    jobs, target = ("--jobs", tmp_path / "jobs"), ("--database", tmp_path / "database.ini")
+    sheetmill("define-job", *jobs, "--layout", "COMPANIES", "--url", f"{SITE}/get?id=ESTAT1", "--table-name", "firms")
+    assert sheetmill("run", *jobs, *target, "--warehouse", tmp_path / "warehouse", "--recorded", recording) == 0
+    assert rows_of(database.read("firms")) == [("Fice",) * 16]
+
+
 def test_defining_a_job_by_layout(sheetmill, tmp_path):
     for url in ("old", "new"):
         sheetmill("define-job", "--jobs", tmp_path, "--layout", "TAX_ARREARS_10", "--url", url, "--table-name", "DEBTS")

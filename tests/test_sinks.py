@@ -11,7 +11,7 @@ from sheetmill import scratch
 from sheetmill.folders import Folder
 from sheetmill.sinks.audit import describe_run
 from sheetmill.sinks.landing import LandingFolder
-from sheetmill.sinks.tables import MergedTable, StoredTable, append_table, refresh_table, split_rows
+from sheetmill.sinks.tables import BatchId, MergedTable, StoredTable, append_table, refresh_table, split_rows
 from sheetmill.sinks.targets import TargetStore
 from tests.support.compare import assert_same_rows, frame, rows_of
 
@@ -57,9 +57,10 @@ def test_a_refresh_keeps_the_definition_and_earlier_readers(spark, people):
 
 def test_upserts_survive_replays_and_compaction(spark, tmp_path):
     totals = MergedTable(spark, tmp_path, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), compact_after=2)
-    for batch in (0, 0, 1, 2, 2, 3):
-        totals.upsert(frame(spark, "key string, n bigint", [("all", 1), ("all", 1), (f"only {batch}", 5)]), batch)
-    assert_same_rows(totals.read(), [("all", 8), *((f"only {batch}", 5) for batch in range(4))])
+    batches = [BatchId("first", 0), BatchId("first", 1), BatchId("first", 2), BatchId("new checkpoint", 0)]
+    for batch in batches * 2:
+        totals.upsert(frame(spark, "key string, n bigint", [("all", 1), ("all", 1), (str(batch), 5)]), batch)
+    assert_same_rows(totals.read(), [("all", 8), *((str(batch), 5) for batch in batches)])
     assert len(totals.unused_folders()) == 3
 
 

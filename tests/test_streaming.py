@@ -11,7 +11,7 @@ from sheetmill.sources.tables import SCHEMAS, read_table
 from sheetmill.sources.workbooks import scan_workbooks
 from sheetmill.streaming.companies import ListingAlerts, RegisterUpsert
 from sheetmill.streaming.downloads import LandFiles, RefreshOnArrival, StageRows
-from sheetmill.streaming.job import StreamJob, watch_folder
+from sheetmill.streaming.job import StreamJob, replay, watch_folder
 from sheetmill.streaming.runs import ErrorWindows, ReconcileCounts
 from tests.support.compare import assert_matches_sql, assert_same_rows, frame, rows_of
 from tests.support.files import xlsx_of
@@ -73,6 +73,13 @@ def test_upserting_the_register(spark, run_with_a_crash, warehouse, odd_dir):
     assert_same_rows(job.companies.quarantine.read_unmerged(), unnumbered)
 
 
+def test_a_live_stream_can_take_over_from_a_backfill(spark, deliver, warehouse, odd_dir):
+    job = RegisterUpsert(warehouse)
+    known = replay(read_table(spark, odd_dir, "register_rows"), job, deliveries=1).count()
+    deliver(job, "register_rows", frame(spark, "register_rows", [(10**6, NOON.date(), "newcomer")]))
+    assert job.result().count() == known + 1
+
+
 def test_raising_alerts(spark, run_with_a_crash, warehouse, odd_dir):
     job = run_with_a_crash(ListingAlerts(warehouse, read_table(spark, odd_dir, "register_rows")), "listed_taxpayers")
     assert_matches_sql(job.result(), odd_dir, streams_sql.LISTING_ALERTS_SQL)
