@@ -54,13 +54,22 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "1L AS length")
     starts = origins.distinct().selectExpr("node", "0L AS distance", "node AS origin", "true AS improved")
     arcs, reached = together(spark, partial(stage, both_ways, "arcs"), partial(stage, starts, "reached"))
+    # No shortest path passes through a leaf, so leaves take part only in the first step and the last.
+    inner = stage(arcs.groupBy("src").count().where("count > 1").select("src"), "inner-nodes")
+    core = arcs.join(inner, "src", "left_semi").join(inner.toDF("dst"), "dst", "left_semi")
+    core, reached = together(spark, partial(stage, core, "core"), partial(_spread, reached, arcs))
+    settled = _spread_until_settled(reached, core)
+    return _spread(settled.withColumn("improved", F.lit(True)), arcs).drop("improved")
+
+
+def _spread_until_settled(reached: DataFrame, arcs: DataFrame) -> DataFrame:
     links = stage(arcs.groupBy("src").count().where("count = 2"), "links")
     shortcuts = arcs.join(links, "src", "left_semi").selectExpr("*", "dst AS second", "src AS last_but_one")
     while not reached.where("improved").isEmpty():
-        reached, shortcuts = together(spark, partial(_spread, reached, arcs), partial(_doubled, shortcuts))
+        reached, shortcuts = together(arcs.sparkSession, partial(_spread, reached, arcs), partial(_doubled, shortcuts))
         if shortcuts is not None:
             arcs = arcs.unionByName(shortcuts.select(*arcs.columns))
-    return reached.drop("improved")
+    return reached
 
 
 def _spread(reached: DataFrame, arcs: DataFrame) -> DataFrame:

@@ -79,11 +79,12 @@ def test_a_prepared_table_has_its_named_columns(spark):
 
 @pytest.fixture
 def tangle() -> tuple[list[tuple[int, int]], list[int]]:
-    """Edges and origins: a long chain, a ring, a hub and a random part, under shuffled numbers."""
+    """Edges and origins: a long chain with twigs, a ring, a hub and a random part, under shuffled numbers."""
     dice = random.Random(5)
     nodes = dice.sample(range(10_000), 1500)
     chain, ring, star, rest = nodes[:700], nodes[700:731], nodes[731:1300], nodes[1300:]
     edges = [*pairwise(chain), *pairwise([*ring, ring[0]]), *((star[0], leaf) for leaf in star[1:])]
+    edges += [(node, -node - 1) for node in chain[::2]]
     edges += {tuple(sorted(dice.sample(rest, 2))) for _ in range(220)}
     return edges, [chain[0], chain[100], ring[3], ring[9], star[7], star[8], *rest[:3]]
 
