@@ -14,6 +14,16 @@ from sheetmill.scratch import stage
 
 _TRAINING = "NOT held_out AND configured IS NOT NULL"
 _BLANK, _WORDS, _MIXED, _NUMBER, _IDENTIFIER, _DATE, _FIGURE = range(7)
+# What a row tells about the boundary below it, and about the one above it.
+_BOUNDARY_CLUES = """stack(7,
+    row_idx + 1, xxhash64('shape above', shape),
+    row_idx + 1, xxhash64('outline above', outline),
+    row_idx + 1, xxhash64('opening above', opening),
+    row_idx, xxhash64('shape below', shape),
+    row_idx, xxhash64('outline below', outline),
+    row_idx, xxhash64('depth', int(log2(row_idx + 1))),
+    row_idx, IF(row_idx = 0, xxhash64('outline on top', outline), NULL)
+) AS (boundary, clue)"""
 
 
 def learn_skip_rows(sources: DataFrame, rows: DataFrame) -> DataFrame:
@@ -31,28 +41,20 @@ def learn_skip_rows(sources: DataFrame, rows: DataFrame) -> DataFrame:
         F.expr("xxhash64(get(kinds, 0), sort_array(array_distinct(kinds)), least(size(kinds), 3)) AS outline"),
         F.when(F.get("kinds", 0) == _WORDS, F.xxhash64(normalize_heading(F.get("cells", 0)))).alias("opening"),
     )
-    clues = """stack(7,
-        row_idx + 1, xxhash64('shape above', shape),
-        row_idx + 1, xxhash64('outline above', outline),
-        row_idx + 1, xxhash64('opening above', opening),
-        row_idx, xxhash64('shape below', shape),
-        row_idx, xxhash64('outline below', outline),
-        row_idx, xxhash64('depth', int(log2(row_idx + 1))),
-        row_idx, IF(row_idx = 0, xxhash64('outline on top', outline), NULL)
-    ) AS (boundary, clue)"""
-    clues = stage(described, "row-shapes").selectExpr(*SHEET, clues).where("clue IS NOT NULL")
-
+    described = stage(described, "row-shapes")
     counts = (
-        clues.join(sheets.where(_TRAINING), list(SHEET))
+        described.join(sheets.where(_TRAINING), list(SHEET))
+        .selectExpr("configured", _BOUNDARY_CLUES)
         .groupBy("clue")
         .agg(F.count("*").alias("seen"), F.expr("count_if(boundary = configured) AS hits"))
     )
+    counts = stage(counts.where("clue IS NOT NULL AND seen > 1"), "clues")
     base_rate = counts.selectExpr("try_divide(sum(hits) + 1, sum(seen))").scalar()
     # Whole millionths add up alike in any order, so the same input always gives the same winner.
-    weight = F.expr("bigint(ln((hits + base_rate) / ((seen + 1) * base_rate)) * 1e6) AS weight")
-    weights = stage(counts.where("seen > 1").withColumn("base_rate", base_rate).select("clue", weight), "clues")
+    weight = "bigint(ln((hits + base_rate) / ((seen + 1) * base_rate)) * 1e6) AS weight"
     best = (
-        clues.join(weights, "clue")
+        described.selectExpr(*SHEET, _BOUNDARY_CLUES)
+        .join(counts.withColumn("base_rate", base_rate).selectExpr("clue", weight), "clue")
         .groupBy(*SHEET, "boundary")
         .agg(F.sum("weight").alias("score"))
         .groupBy(*SHEET)

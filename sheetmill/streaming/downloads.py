@@ -44,18 +44,9 @@ class RefreshOnArrival(StreamJob):
             routes = stage(route_files(batch, self._rules).withColumn("detail", route_detail()).drop("body"), "routes")
             run.record_file_problems(routes.where("route = 'failed'").withColumnRenamed("route", "problem"))
             sources = stage(self._affected_sources(routes.where("route <> 'failed'")), "affected")
-            if sources.isEmpty():
-                return
-            news = sources.where("is_new").select("url", "fetched_at", "download_id")
-            responses = batch.join(news, "download_id", "left_semi")
-            together(
-                self.warehouse.spark,
-                lambda: self._decoded.append(
-                    decode_downloads(responses, ["url", "download_id"], self._rules), batch_id
-                ),
-                lambda: self._current.upsert(news, batch_id),
-            )
-            self._reload(sources, run)
+            if not sources.isEmpty():
+                self._keep(batch, sources.where("is_new"), batch_id)
+                self._reload(sources, run)
 
     def result(self) -> DataFrame:
         if not self.warehouse.targets.loads:
@@ -69,11 +60,23 @@ class RefreshOnArrival(StreamJob):
         # An arrival also wins against itself: it is then a replay, and its tables may not be reloaded yet.
         current = self._newest(known.selectExpr("*", "false AS is_new").union(arrivals))
         sources = self._manifest.join(stage(current, "current"), "url", "left")
-        return sources.join(sources.where("is_new").select("table_name"), "table_name", "left_semi")
+        tables = sources.where("is_new").select("table_name").distinct()
+        return sources.join(stage(tables, "tables"), "table_name", "left_semi")
+
+    def _keep(self, batch: DataFrame, changed_sources: DataFrame, batch_id: BatchId) -> None:
+        """Decode the responses that have just become current, and note that they are."""
+        news = changed_sources.select("url", "fetched_at", "download_id").distinct()
+        decoded = decode_downloads(batch.join(news, "download_id", "left_semi"), ["url", "download_id"], self._rules)
+        together(
+            self.warehouse.spark,
+            lambda: self._decoded.append(decoded, batch_id),
+            lambda: self._current.upsert(news, batch_id),
+        )
 
     def _reload(self, sources: DataFrame, run: Run) -> None:
         manifest = sources.withColumn("read_error", F.expr("IF(download_id IS NULL, 'fetch_failed', NULL)"))
-        decoded = stage(self._decoded.read().join(sources, "download_id", "left_semi"), "decoded")
+        needed = sources.select("download_id").distinct()
+        decoded = stage(self._decoded.read().join(needed, "download_id", "left_semi"), "decoded")
         prepared = prepare_decoded(manifest, decoded, run, self._rules)
         tables = prepared.tables.withColumn("rows_prepared", F.expr("IF(status = 'ok', rows_prepared, 0)"))
         counts = self.warehouse.targets.reload(prepared.stored_rows().drop("url"), tables.select(*TARGET_COLUMNS))
