@@ -64,7 +64,8 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
 
 def _spread_until_settled(reached: DataFrame, arcs: DataFrame) -> DataFrame:
     links = stage(arcs.groupBy("src").count().where("count = 2"), "links")
-    shortcuts = arcs.join(links, "src", "left_semi").selectExpr("*", "dst AS second", "src AS last_but_one")
+    from_links = stage(arcs.join(links, "src", "left_semi"), "shortcuts")
+    shortcuts = from_links.selectExpr("*", "dst AS second", "src AS last_but_one")
     while not reached.where("improved").isEmpty():
         reached, shortcuts = together(arcs.sparkSession, partial(_spread, reached, arcs), partial(_doubled, shortcuts))
         if shortcuts is not None:

@@ -64,13 +64,17 @@ def prepare_decoded(manifest: DataFrame, decoded: DataFrame, run: Run, rules: Ru
     manifest, fails the table.
     """
     problems = decoded.where("problem IS NOT NULL").select("url", "problem", "detail")
-    faults = problems.where("problem NOT IN ('rejected', 'no_workbook')").groupBy("url")
-    faults = stage(faults.agg(F.expr("min(IF(problem = 'failed', 'fetch_failed', 'unreadable')) AS fault")), "faults")
+    problems = stage(problems.join(manifest.select(*SOURCE, "url"), "url"), "file-problems")
+    run.record_file_problems(problems)
+    faults = (
+        problems.where("problem NOT IN ('rejected', 'no_workbook')")
+        .groupBy(*SOURCE)
+        .agg(F.expr("min(IF(problem = 'failed', 'fetch_failed', 'unreadable')) AS fault"))
+    )
     known = ["read_error"] if "read_error" in manifest.columns else []
-    sources = manifest.join(faults, "url", "left").withColumn("read_error", F.coalesce(*known, "fault"))
+    sources = manifest.join(faults, list(SOURCE), "left").withColumn("read_error", F.coalesce(*known, "fault"))
     rows = decoded.where(F.col("member_idx") > WHOLE).drop("problem", "detail")
     prepared = prepare_tables(sources, rows, rules, on=["url"])
-    run.record_file_problems(problems.join(manifest.select("table_name", "url"), "url"))
     run.record_failed_tables(prepared.tables)
     return prepared
 

@@ -95,7 +95,8 @@ def unknown_codes(register: DataFrame, classifier_codes: DataFrame, territories:
 
 def enrich_register(register: DataFrame, classifier_codes: DataFrame, territories: DataFrame) -> DataFrame:
     """Give each company the official names of its activities, settlement and region."""
-    activities, places = activity_names(classifier_codes), place_names(territories)
+    activities = stage(activity_names(classifier_codes), "activities")
+    places = stage(place_names(territories), "places")
     company = ["bin", "record_id", "oked_1", "kato"]
     in_order = "sort_array(collect_list(struct(nth, name)) FILTER (WHERE nth IS NOT NULL)).name AS other_activities"
     return (
