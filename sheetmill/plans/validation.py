@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.functions.values import has_digits, read_amount, read_date
+from sheetmill.scratch import stage
 from sheetmill.sinks.tables import split_rows
 from sheetmill.sinks.warehouse import Warehouse
 
@@ -21,22 +22,20 @@ def check_register(register: DataFrame) -> DataFrame:
     typed = register.withColumns(
         {"clean_bin": F.when(has_digits(number, 12), number), "registered_on": read_date(F.trim("registration_date"))}
     )
-    # Joining on the record id keeps the many rows of one company number apart.
-    standing = (
-        typed.groupBy("snapshot_date", "clean_bin")
-        .agg(F.max("record_id").alias("record_id"))
-        .selectExpr("record_id", "true AS stands")
-    )
+    # Few numbers occur twice in a week, so joining only those usually spares the wide rows a shuffle.
+    entry = ["snapshot_date", "clean_bin"]
+    last_records = typed.groupBy(*entry).agg(F.max("record_id").alias("last_id"), F.count("*").alias("records"))
+    repeated = stage(last_records.where("records > 1").drop("records"), "repeated-numbers")
     requirements = {
         "bin": F.expr("clean_bin IS NOT NULL"),
         "date": F.expr("registered_on <= snapshot_date"),
         "name": F.expr("trim(full_name_ru) <> ''"),
         "oked": has_digits(F.trim("oked_1"), 5),
         "kato": has_digits(F.trim("kato"), 9),
-        "superseded": F.expr("stands OR clean_bin IS NULL"),
+        "superseded": F.expr("last_id IS NULL OR record_id = last_id"),
     }
     failed = F.array(*(F.when(holds, None).otherwise(problem) for problem, holds in requirements.items()))
-    return typed.join(standing, "record_id", "left").withColumn("problems", F.array_compact(failed)).drop("stands")
+    return typed.join(repeated, entry, "left").select(*typed.columns, F.array_compact(failed).alias("problems"))
 
 
 def check_arrears(arrears: DataFrame) -> DataFrame:
