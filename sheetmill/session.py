@@ -16,6 +16,8 @@ WORKLOAD_SETTINGS = {
     # Compressed workbooks and cell text take much CPU per byte, so modest inputs are worth splitting too.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
+    # Rows may hold whole files or long texts, so batches for Python are bounded by size and not only by count.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 _APPLICATION_SETTINGS = {
