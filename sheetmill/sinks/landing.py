@@ -11,10 +11,11 @@ from sheetmill.sources.files import read_files, write_files
 
 
 class LandingFolder:
-    """Files lie at `files/<table>/<position>-<content digest><extension>`.
+    """Files lie at `files/<table>/<position>`, so landing a position again replaces its file.
 
-    The name that a publisher gave a file is kept in the index and never becomes a path. So no name can lead
-    outside the folder or overwrite another file, and landing the same bytes again writes nothing.
+    The name that a publisher gave a file, extension included, is kept in the index and never becomes a path. So
+    no name can lead outside the folder or overwrite another file. Nothing is deleted: the file of a position that
+    is no longer landed only leaves the index.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -28,11 +29,10 @@ class LandingFolder:
             files: `table_name`, `file_name`, `content`, and anything else that the index should keep.
             position: The integer columns that tell the files of one table apart.
         """
-        name = F.concat_ws("-", *position, F.substring(F.sha2("content", 256), 1, 32))
-        extension = F.regexp_extract("file_name", r"\.[A-Za-z0-9]{1,8}\z", 0)
-        path = F.concat_ws("", F.lit(self._root), safe_name(F.col("table_name")), F.lit("/"), name, extension)
+        folder = F.concat(F.lit(self._root), safe_name(F.col("table_name")))
+        path = F.concat_ws("/", folder, F.concat_ws("-", *position))
         spread = files.hint("rebalance", "table_name", *position)
-        written = write_files(spread.withColumn("path", path), keep_existing=True)
+        written = write_files(spread.withColumn("path", path))
         self.index.replace(written.withColumn("path", F.substring_index("path", "/", -2)))
 
     def scan_files(self) -> DataFrame:

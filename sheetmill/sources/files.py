@@ -19,55 +19,53 @@ from sheetmill.sources.expand import expand_rows, spread
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The `file_name` and `path` of each file directly in a folder."""
     start = spark.range(1, numPartitions=1).select(F.lit(Folder(spark, folder).location).alias("folder"))
-    return expand_rows(start, ["folder"], _Storage().list, "file_name string, path string")
+    return expand_rows(start, ["folder"], Storage().list, "file_name string, path string")
 
 
 def read_files(files: DataFrame) -> DataFrame:
     """Replace each row's `path` by the file's `content`, which is null if there is no such file."""
-    return expand_rows(
-        spread(files, "path"), ["path"], _Storage().read, "content binary", lambda row: len(row[0] or b"")
-    )
+    storage = Storage()
 
+    def read(path: str | None) -> Iterator[tuple[bytes | None]]:
+        yield (None if path is None else storage.read(path),)
 
-def write_files(files: DataFrame, keep_existing: bool = False) -> DataFrame:
-    """Write each row's `content` to its `path` when the result is evaluated, and drop the content.
+    return expand_rows(spread(files, "path"), ["path"], read, "content binary", lambda row: len(row[0] or b""))
 
-    A file appears whole or not at all, so a task may be lost or run twice.
-    """
-    storage = _Storage()
+
+def write_files(files: DataFrame) -> DataFrame:
+    """Write each row's `content` to its `path` when the result is evaluated, and drop the content."""
+    storage = Storage()
 
     def write(path: str, content: bytes) -> Iterator[tuple[str]]:
-        storage.write(path, content, keep_existing)
+        storage.write(path, content)
         yield (path,)
 
     return expand_rows(files, ["path", "content"], write, "path string")
 
 
-class _Storage:
-    """Resolves fully qualified Hadoop paths, with one connection per file system and task."""
+class Storage:
+    """Files by their fully qualified Hadoop paths, with one connection per file system."""
 
     def __init__(self):
         self._connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
     def list(self, folder: str) -> Iterator[tuple[str, str]]:
-        system, inner = self._resolve(folder)
+        system, inner = self.resolve(folder)
         for entry in system.get_file_info(fs.FileSelector(inner)):
             if entry.is_file:
                 yield entry.base_name, f"{folder}/{entry.base_name}"
 
-    def read(self, path: str | None) -> Iterator[tuple[bytes | None]]:
-        content = None
-        if path is not None:
-            system, inner = self._resolve(path)
-            if system.get_file_info(inner).is_file:
-                with system.open_input_file(inner) as stream:
-                    content = stream.read()
-        yield (content,)
-
-    def write(self, path: str, content: bytes, keep_existing: bool) -> None:
-        system, inner = self._resolve(path)
-        if keep_existing and system.get_file_info(inner).size == len(content):
-            return
+    def read(self, path: str) -> bytes | None:
+        """The content of a file, or None if there is none."""
+        system, inner = self.resolve(path)
+        if not system.get_file_info(inner).is_file:
+            return None
+        with system.open_input_file(inner) as stream:
+            return stream.read()
+
+    def write(self, path: str, content: bytes) -> None:
+        """The file appears or changes whole or not at all, so a task may be lost or run twice."""
+        system, inner = self.resolve(path)
         folder = posixpath.dirname(inner)
         system.create_dir(folder)
         draft = f"{folder}/.draft-{uuid4().hex}"
@@ -75,7 +73,7 @@ class _Storage:
             stream.write(content)
         system.move(draft, inner)
 
-    def _resolve(self, path: str) -> tuple[fs.FileSystem, str]:
+    def resolve(self, path: str) -> tuple[fs.FileSystem, str]:
         scheme, _, inner = path.partition(":")
         authority = ""
         if inner.startswith("//"):
