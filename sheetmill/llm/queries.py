@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sheetmill.llm.decontamination import contamination
 from sheetmill.llm.frames import text_bytes
+from sheetmill.llm.language_model import score_texts, train_language_model
 from sheetmill.llm.phrase_index import build_index
 from sheetmill.llm.quality_classifier import score_quality
 from sheetmill.llm.quality_rules import apply_quality_rules
@@ -12,7 +13,17 @@ from sheetmill.llm.secret_scan import RANDOM, SHAPES, corpus_samples, find_secre
 from sheetmill.llm.sharding import interleave_shards
 from sheetmill.llm.simhash import near_duplicate_groups
 from sheetmill.llm.suffix_dedup import remove_repeated_strings
-from sheetmill.llm.tables import QUALITY_FOLD, QUALITY_THRESHOLD, quality_model, read_corpus_table
+from sheetmill.llm.tables import (
+    LANGUAGE_MODEL_FOLD,
+    QUALITY_FOLD,
+    QUALITY_THRESHOLD,
+    checked_pieces,
+    quality_model,
+    read_corpus_table,
+    tokenizer_file,
+)
+from sheetmill.llm.token_files import read_token_files, write_token_files
+from sheetmill.scratch import scratch_path
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +101,11 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(_texts(spark, data_dir)).select("doc_id", fingerprint, "component_id")
 
 
+def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives the text back."""
+    return checked_pieces(_texts(spark, data_dir))
+
+
 def compression_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word statistics, whether the rules keep it, and how it compresses."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -98,5 +114,21 @@ def compression_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "rejection", *measures)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of all documents outside the held-out fold."""
+    docs = _texts(spark, data_dir).withColumn("held_out", LANGUAGE_MODEL_FOLD.holds())
+    model = train_language_model(docs.where("NOT held_out"))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    scored = score_texts(docs, model)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity")
+
+
+def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document lies in range-coded token files of the corpus, and a checksum of the ids read back."""
+    path = scratch_path(spark, "tokens")
+    write_token_files(_texts(spark, data_dir), path, tokenizer_file("byte_bpe_50k.json"), end_id=2)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -1,11 +1,14 @@
-"""The corpus tables of a data folder, and the folds by which their rows are held out of training."""
+"""What the queries and the pipeline share: the tables of a data folder, their folds, and the models used on them."""
 
+import os
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetmill.llm.piece_model import load_piece_model
 from sheetmill.llm.quality_classifier import QualityModel, fit_quality_model
+from sheetmill.llm.sentence_pieces import decode_pieces, encode_pieces
 from sheetmill.session import tune
 
 
@@ -32,3 +35,16 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Learn from the documents outside the held-out fold, trusting those that are labelled good."""
     return fit_quality_model(docs.where(~QUALITY_FOLD.holds()), labels.where("quality = 1"))
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """A tokenizer in `folder`, by default the one that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def checked_pieces(docs: DataFrame) -> DataFrame:
+    """`doc_id`, `n_pieces`, `piece_ids`, and `round_trip`: whether the ids decode to the text."""
+    model = load_piece_model(tokenizer_file("piece_bpe_32k.model"))
+    return decode_pieces(encode_pieces(docs, model), model).selectExpr(
+        "doc_id", "bigint(size(piece_ids)) AS n_pieces", "piece_ids", "decoded_text = coalesce(text, '') AS round_trip"
+    )
