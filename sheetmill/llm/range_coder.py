@@ -16,16 +16,19 @@ import zstandard
 
 from sheetmill.llm.arrays import bounds_of
 
-MAX_BLOCK_IDS = 2**13
+MAX_BLOCK_IDS = 2**12
 # A block: how many ids it has, their CRC-32 and the size of its alphabet; then that alphabet; then 32-bit code words.
 _HEADER, _HEADER_BYTES = "<III", 12
 _WORD_BITS = 32
 _LEAST_RANGE = 2**31
-_ORDER2_SLOTS = 2**12
-_FIRST_REFRESH = 16
-# Whether orders 1 and 2 agree, and whether order 2 has seen its context, select the mixing weights.
-_SITUATIONS = 4
-_MAX_ODDS = 256
+_MAX_TOTAL = 2**16 - 1
+# The order-2 contexts of a lane are hashed into this many bits.
+_SLOT_BITS, _HASH_FACTOR = 12, 1_597
+_FIRST_REFRESH = 32
+# Order 0 is an urn with a run of balls for each symbol. An entry also holds what last followed its symbol.
+_ENTRY = np.dtype([(name, np.uint16) for name in ("first_ball", "last_ball", "count", "follower")])
+# How many lanes or rows are handled together where all at once would not fit the cache.
+_STRIP = 32
 
 
 def encode_blocks(ids: np.ndarray, block_ids: int = MAX_BLOCK_IDS) -> list[bytes]:
@@ -38,7 +41,7 @@ def encode_blocks(ids: np.ndarray, block_ids: int = MAX_BLOCK_IDS) -> list[bytes
     symbols, alphabets = _number_symbols(blocks, int(ids.max()) + 1)
     words = _encode_lanes(symbols, [len(alphabet) for alphabet in alphabets])
     compress = zstandard.ZstdCompressor(level=1).compress
-    packed = (compress(np.diff(each, prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()) for each in alphabets)
+    packed = (compress(_as_gaps(alphabet)) for alphabet in alphabets)
     return [
         struct.pack(_HEADER, len(block), zlib.crc32(block), len(alphabet)) + alphabet + code
         for block, alphabet, code in zip(blocks, packed, words)
@@ -51,119 +54,149 @@ def decode_blocks(blocks: Sequence[bytes]) -> np.ndarray:
         return np.zeros(0, "<u4")
     sizes, checksums, alphabet_bytes = zip(*(struct.unpack_from(_HEADER, block) for block in blocks))
     decompress = zstandard.ZstdDecompressor().decompress
-    planes = (decompress(block[_HEADER_BYTES :][:size]) for block, size in zip(blocks, alphabet_bytes))
-    alphabets = [np.frombuffer(each, np.uint8).reshape(4, -1).T.ravel().view("<u4").cumsum(dtype="<u4") for each in planes]
-    words = [np.frombuffer(block, "<u4", offset=_HEADER_BYTES + size) for block, size in zip(blocks, alphabet_bytes)]
+    code_starts = [_HEADER_BYTES + size for size in alphabet_bytes]
+    alphabets = [_from_gaps(decompress(block[_HEADER_BYTES:start])) for block, start in zip(blocks, code_starts)]
+    words = [np.frombuffer(block, "<u4", offset=start) for block, start in zip(blocks, code_starts)]
     symbols = _decode_lanes(words, [len(alphabet) for alphabet in alphabets], max(sizes))
 
     ids = np.empty(sum(sizes), "<u4")
     for lane, block in enumerate(np.split(ids, np.cumsum(sizes)[:-1])):
-        alphabets[lane].take(symbols[lane, : len(block)], out=block, mode="clip")
+        alphabets[lane].take(symbols[lane, : len(block)] - 1, out=block, mode="clip")
         if zlib.crc32(block) != checksums[lane]:
             raise ValueError(f"block {lane} fails its checksum")
     return ids
 
 
+def _as_gaps(alphabet: np.ndarray) -> bytes:
+    """The gaps between sorted ids, with all their lowest bytes first, since the others are mostly zero."""
+    gaps = alphabet.astype("<u4")
+    gaps[1:] = gaps[1:] - gaps[:-1]
+    return gaps.view(np.uint8).reshape(-1, 4).T.copy().tobytes()
+
+
+def _from_gaps(planes: bytes) -> np.ndarray:
+    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.ravel().view("<u4").cumsum(dtype="<u4")
+
+
 def _number_symbols(blocks: list[np.ndarray], id_limit: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """A row per block with its ids numbered within its own alphabet, padded with 0, and those alphabets."""
+    """A row per block with its ids numbered from 1 within its own alphabet, padded with 0, and those alphabets."""
     symbols, alphabets = np.zeros((len(blocks), len(blocks[0])), np.uint16), []
     numbers = np.zeros(id_limit, np.uint16)
     for row, block in zip(symbols, blocks):
         present, block = np.zeros(id_limit, bool), block.astype(np.intp)
         present[block] = True
         alphabets.append(np.flatnonzero(present))
-        numbers[alphabets[-1]] = np.arange(len(alphabets[-1]))
+        numbers[alphabets[-1]] = np.arange(1, len(alphabets[-1]) + 1)
         row[: len(block)] = numbers[block]
     return symbols, alphabets
 
 
 class _Mixture:
-    """The adaptive models of all lanes. Symbols are numbered across lanes, those of a lane from its `base` on.
+    """The adaptive models of all lanes, each over its own 16-bit symbols.
 
-    A symbol's share of the `total` is its order-0 count, followed by the weight of each order that predicts it.
+    A symbol's share of a lane's total is its order-0 count, followed by the weight of each order that predicts it.
     Counts and weights are refreshed whenever the number of coded symbols has doubled; the contexts learn at every step.
+    All shares fit 16 bits, which keeps the tables of a thousand lanes near the processor.
     """
 
     def __init__(self, alphabet_sizes: list[int], steps: int):
-        self._bounds = bounds_of(alphabet_sizes)
-        self.base = self._bounds[:-1].astype(np.int32)
-        lanes = np.arange(len(self.base))
-        self._first_slot, self._first_situation = lanes * _ORDER2_SLOTS, lanes * _SITUATIONS
-        self._after_one, self._after_two = np.repeat(self.base, alphabet_sizes), np.repeat(self.base, _ORDER2_SLOTS)
-        self._last, self._slot = self._bounds[:-1], self._first_slot
-        self._counts = np.ones(self._bounds[-1], np.int32)
-        # How often in each situation no order was right, only order 1, only order 2, or both.
-        self._outcomes = np.zeros((len(lanes) * _SITUATIONS, 4), np.int64)
-        self._seen, self._judged = [], []
+        self._bounds, lanes = bounds_of(np.add(alphabet_sizes, 1)), len(alphabet_sizes)
+        self._base, self._first_slot = self._bounds[:-1], np.arange(lanes) << _SLOT_BITS
+        self._entries = np.zeros(self._bounds[-1], _ENTRY)
+        self._entries["count"] = 1
+        self._after_one, self._after_two = self._entries["follower"], np.zeros(lanes << _SLOT_BITS, np.uint16)
+        self._last, self._slot = self._base, self._first_slot
+        self._one = self._two = self._last_hash = np.zeros(lanes, np.uint16)
+        # How often order 2 had a prediction, how often it was right, and how often order 1 was right instead.
+        self._record, self._history = np.zeros((3, lanes), np.int64), []
         self._step, self._steps, self._next_refresh = 0, steps, _FIRST_REFRESH
         self._reweigh()
 
     def predict(self) -> np.ndarray:
-        """Look up the contexts, and return each lane's total."""
-        self._one, self._two = self._after_one.take(self._last), self._after_two.take(self._slot)
-        self._situation = self._first_situation + (self._one == self._two) + 2 * (self._two == self.base)
-        self._weight_one, self._weight_two, total = self._weights.take(self._situation, axis=1)
-        return total
+        """Weigh the predictions, and return each lane's total. Symbol 0 marks a new context, which has no say."""
+        self._two = self._after_two.take(self._slot, mode="clip")
+        self._weight_two = self._trust_in_two * np.minimum(self._two, 1)
+        return (self._total_without_two + self._weight_two).astype(np.uint64)
 
     def locate(self, target: np.ndarray) -> np.ndarray:
-        """The symbols whose shares hold `target`."""
+        """The symbols whose shares hold `target`, found by taking out what the predictions add below it."""
+        if self._urn is None:
+            symbols = np.arange(len(self._entries)) - np.repeat(self._base, np.diff(self._bounds))
+            self._urn = np.repeat(symbols.astype(np.uint16), self._entries["count"])
         one_first = self._one <= self._two
-        into_one = target - self._ends.take(self._one) - self._weight_two * ~one_first
-        into_two = target - self._ends.take(self._two) - self._weight_one * one_first
-        for into, weight in ((into_one, self._weight_one), (into_two, self._weight_two)):
-            target = target - np.minimum(np.maximum(into + 1, 0), weight)
-        return self.base + self._urn.take(self._first_ball + target, mode="clip")
+        past_one = self._entries_at(self._base + self._one)["last_ball"] + self._weight_two * ~one_first
+        past_two = self._entries_at(self._base + self._two)["last_ball"] + self._weight_one * one_first
+        added = np.minimum(np.maximum(target, past_one) - past_one, self._weight_one)
+        added += np.minimum(np.maximum(target, past_two) - past_two, self._weight_two)
+        return self._urn.take(self._first_ball + (target - added), mode="clip")
 
     def advance(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Learn from the next symbols, and return the start and the size of the shares that they had."""
-        index = symbols.astype(np.intp)
-        counts, by_one, by_two = self._counts.take(index), symbols == self._one, symbols == self._two
+        self._after_one[self._last] = self._after_two[self._slot] = symbols
+        self._slot = self._first_slot + ((self._last_hash + symbols) & (2**_SLOT_BITS - 1))
+        self._last, self._last_hash = self._base + symbols, symbols * _HASH_FACTOR
+
+        entries, by_one, by_two = self._entries_at(self._last), symbols == self._one, symbols == self._two
         skipped = self._weight_one * (symbols > self._one) + self._weight_two * (symbols > self._two)
-        share = self._ends.take(index) - counts + skipped, counts + self._weight_one * by_one + self._weight_two * by_two
+        added = self._weight_one * by_one + self._weight_two * by_two
 
-        self._after_one[self._last] = self._after_two[self._slot] = symbols
-        self._last, self._slot = index, self._first_slot + ((self._last * 1_597 + index) & (_ORDER2_SLOTS - 1))
-        self._step += 1
+        self._one, self._step = entries["follower"].copy(), self._step + 1
         if self._next_refresh < self._steps:
-            self._seen.append(symbols)
-            self._judged.append(4 * self._situation + by_one + 2 * by_two)
+            self._history.append((symbols, self._two, by_two, by_one))
             if self._step == self._next_refresh:
                 self._refresh()
-        return share
+        return entries["first_ball"] + skipped, entries["count"] + added
+
+    def _entries_at(self, index: np.ndarray) -> np.ndarray:
+        return self._entries.take(index, mode="clip")
 
     def _refresh(self) -> None:
-        self._counts += np.bincount(np.concatenate(self._seen), minlength=self._counts.size).astype(np.int32)
-        self._outcomes += np.bincount(np.concatenate(self._judged), minlength=self._outcomes.size).reshape(-1, 4)
-        self._seen, self._judged, self._next_refresh = [], [], 2 * self._next_refresh
+        symbols, predicted, by_two, by_one = map(np.array, zip(*self._history))
+        by_two &= predicted > 0
+        self._record += [each.sum(0, dtype=np.uint16) for each in (predicted > 0, by_two, by_one > by_two)]
+        for first in range(0, len(self._base), _STRIP):
+            bases = self._base[first : first + _STRIP]
+            counts = np.bincount((symbols[:, first : first + _STRIP] + (bases - bases[0])).ravel())
+            self._entries["count"][bases[0] : bases[0] + len(counts)] += counts.astype(np.uint16)
+        self._history, self._next_refresh = [], 2 * self._next_refresh
         self._reweigh()
 
     def _reweigh(self) -> None:
-        sizes, balls = np.diff(self._bounds), bounds_of(self._counts)
-        self._first_ball = balls[self.base]
-        self._ends = (balls[1:] - np.repeat(self._first_ball, sizes)).astype(np.int32)
-        in_lane = np.arange(len(self._counts), dtype=np.int32) - np.repeat(self.base, sizes)
-        self._urn = np.repeat(in_lane.astype(np.uint16), self._counts)
+        balls = bounds_of(self._entries["count"].astype(np.int64))
+        self._first_ball, self._urn = balls[self._base], None
+        self._entries["first_ball"] = balls[:-1] - np.repeat(self._first_ball, np.diff(self._bounds))
+        self._entries["last_ball"] = self._entries["first_ball"] + self._entries["count"] - 1
+
+        # Each order gets the weight that gives its prediction the odds that it has earned.
+        order_zero, (tries_two, hits_two, hits_one) = np.diff(balls[self._bounds]), self._record
+        one = order_zero * (4 * hits_one + 1) // (4 * (self._step - hits_two - hits_one) + 4)
+        two = (order_zero + one) * (4 * hits_two + 1) // (4 * (tries_two - hits_two) + 4)
+        room = _MAX_TOTAL - order_zero
+        self._weight_one, self._trust_in_two = ([one, two] * room // np.maximum(one + two, room)).astype(np.uint16)
+        self._total_without_two = order_zero.astype(np.uint16) + self._weight_one
+
 
-        order_zero = np.repeat(np.diff(balls[self._bounds]), _SITUATIONS)
-        neither, one, two, both = self._outcomes.T
-        weights = [order_zero * (4 * hits + 1) // (4 * neither + 4) for hits in (one, two + both)]
-        weights = np.minimum(weights, _MAX_ODDS * order_zero)
-        self._weights = np.vstack([weights, order_zero + weights.sum(0)]).astype(np.int32)
+def _transposed(matrix: np.ndarray) -> np.ndarray:
+    """In strips, which is several times faster than striding through the whole matrix for every row."""
+    result = np.empty(matrix.shape[::-1], matrix.dtype)
+    for first in range(0, len(matrix), _STRIP):
+        result[:, first : first + _STRIP] = matrix[first : first + _STRIP].T
+    return result
 
 
 def _encode_lanes(symbols: np.ndarray, alphabet_sizes: list[int]) -> list[bytes]:
     lanes, steps = symbols.shape
     model = _Mixture(alphabet_sizes, steps)
-    low, span = np.zeros(lanes, np.int64), np.full(lanes, _LEAST_RANGE)
+    low, span = np.zeros(lanes, np.uint64), np.full(lanes, _LEAST_RANGE, np.uint64)
     digits, cursor = np.zeros((steps + 1) * lanes, np.uint64), np.arange(lanes)
-    for row in symbols.T.copy():
+    for row in _transposed(symbols):
         unit = span // model.predict()
-        start, size = model.advance(model.base + row)
+        start, size = model.advance(row)
         low += unit * start
         span = unit * size
         narrow = (span < _LEAST_RANGE).nonzero()[0]
-        digits[cursor[narrow]], low[narrow] = low[narrow], 0
-        cursor[narrow] += lanes
+        places = cursor[narrow]
+        digits[places], low[narrow], cursor[narrow] = low[narrow], 0, places + lanes
         span[narrow] <<= _WORD_BITS
     digits[cursor] = low
 
@@ -172,25 +205,24 @@ def _encode_lanes(symbols: np.ndarray, alphabet_sizes: list[int]) -> list[bytes]
     digits = digits.reshape(-1, lanes)[: lengths.max()]
     for place in range(len(digits) - 1, 0, -1):
         digits[place - 1] += digits[place] >> _WORD_BITS
-    return [words[:length].tobytes() for words, length in zip(digits.astype("<u4").T, lengths)]
+    return [words[:length].tobytes() for words, length in zip(_transposed(digits.astype("<u4")), lengths)]
 
 
 def _decode_lanes(words: list[np.ndarray], alphabet_sizes: list[int], steps: int) -> np.ndarray:
     model = _Mixture(alphabet_sizes, steps)
     stream, cursor = np.concatenate(words), bounds_of([len(lane) for lane in words])[:-1]
-    code, span = stream[cursor].astype(np.int64), np.full(len(words), _LEAST_RANGE)
+    code, span = stream[cursor].astype(np.uint64), np.full(len(words), _LEAST_RANGE, np.uint64)
     symbols = np.empty((steps, len(words)), np.uint16)
     for row in symbols:
         total = model.predict()
         unit = span // total
-        # The remainder changes nothing in a sound block. It keeps a damaged one in bounds until its checksum fails.
-        found = model.locate((code // unit % total).astype(np.int32))
-        row[:] = found - model.base
-        start, size = model.advance(found)
+        # The minimum changes nothing in a sound block. It keeps a damaged one in bounds until its checksum fails.
+        row[:] = model.locate(np.minimum(code // unit, total - 1).astype(np.uint16))
+        start, size = model.advance(row)
         code -= unit * start
         span = unit * size
         narrow = (span < _LEAST_RANGE).nonzero()[0]
-        cursor[narrow] += 1
-        code[narrow] = code[narrow] << _WORD_BITS | stream.take(cursor[narrow], mode="clip")
+        cursor[narrow] = places = cursor[narrow] + 1
+        code[narrow] = code[narrow] << _WORD_BITS | stream.take(places, mode="clip")
         span[narrow] <<= _WORD_BITS
-    return symbols.T.copy()
+    return _transposed(symbols)

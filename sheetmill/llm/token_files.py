@@ -12,7 +12,7 @@ import json
 import string
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
 from pathlib import Path
@@ -24,10 +24,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from sheetmill.folders import Folder
 from sheetmill.llm.arrays import binary_array, bounds_of, cut_words, flatten
-from sheetmill.llm.frames import map_batches, store, text_bytes, text_slices, total_bytes
+from sheetmill.llm.frames import map_batches, settle, store, text_bytes, text_slices, total_bytes
 from sheetmill.llm.range_coder import decode_blocks, encode_blocks
 from sheetmill.llm.word_cache import Encoded, WordCache
 from sheetmill.operators.ordering import with_earlier
@@ -38,6 +39,7 @@ _FRAME_HEADER, _FRAME_HEADER_BYTES = "<II", 8
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<i8")])
 _SLICE_BYTES = 2**23
 _FILES_PER_READER = 8
+_WORDS_PER_CALL = 256
 
 
 def write_token_files(
@@ -56,12 +58,13 @@ def write_token_files(
     spark = docs.sparkSession
     cores = spark.sparkContext.defaultParallelism
     tasks = cores * (total_bytes(docs) // (cores * task_bytes) + 1)
-    rows = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
+    rows = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_bytes().cast("string")).cast("binary").alias("text"))
     order = (F.asc_nulls_last("doc_id"), F.xxhash64("text"))
     write = partial(_write, Folder(spark, f"{path}/ids").location, Path(tokenizer_file).read_text(), end_id, file_ids)
     ordered = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     files = map_batches(ordered, "task int, number int, file string, n_documents long, n_tokens long", write)
-    store(with_earlier(files, [], ["task", "number"], sums={"start": F.col("n_tokens")}), f"{path}/manifest")
+    manifest = with_earlier(settle(files, "token-files"), [], ["task", "number"], sums={"start": F.col("n_tokens")})
+    store(manifest, f"{path}/manifest")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -103,28 +106,53 @@ def _tokenize(definition: str, end_id: int, batches: Iterator[pa.RecordBatch]) -
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    by_word = _splits_like_byte_level(json.loads(definition))
-
-    def encode(words: pa.Array) -> Encoded:
-        texts = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
-        ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-        return np.fromiter(chain.from_iterable(ids), np.int32), bounds_of([len(each) for each in ids])
-
-    cache = WordCache(encode)
+    settings = json.loads(definition)
+    encode = _by_word(tokenizer, settings) if _splits_like_byte_level(settings) else partial(_encode, tokenizer)
     for rows in (batch[part] for batch in batches for part in text_slices(batch["text"], _SLICE_BYTES)):
-        data, bounds = flatten(rows["text"])
-        ids, bounds = cache.encode(cut_words(data, bounds, _safe_cuts(data))) if by_word else encode(rows["text"])
+        ids, bounds = encode(rows["text"])
         documents = np.empty(len(rows), _DOCUMENT)
         documents["doc_id"], documents["has_id"] = rows["doc_id"].fill_null(0), rows["doc_id"].is_valid()
         documents["n_tokens"] = np.diff(bounds) + 1
         yield documents, np.insert(ids.view("<u4"), bounds[1:], end_id)
 
 
+def _encode(tokenizer: Tokenizer, texts: pa.Array) -> Encoded:
+    decoded = (text.decode() for text in texts.to_numpy(zero_copy_only=False))
+    # The batch call spares the offsets, and one text at a time keeps it on the task's own core.
+    ids = [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in decoded]
+    return np.fromiter(chain.from_iterable(ids), np.int32), bounds_of([len(each) for each in ids])
+
+
+def _by_word(tokenizer: Tokenizer, settings: dict) -> Callable[[pa.Array], Encoded]:
+    """For a byte-level tokenizer, the same as `_encode`, but the library sees each distinct word only once."""
+    vocabulary = settings["model"]["vocab"]
+    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+
+    def encode_words(words: pa.Array) -> Encoded:
+        # Words that the library would split apart again go to it as one text, and their sizes tell their ids apart.
+        data, bounds = flatten(words)
+        apart = np.append(~_safe_cuts(data), True)[bounds]
+        apart[::_WORDS_PER_CALL] = True
+        ids, _ = _encode(tokenizer, binary_array(data, bounds[apart]))
+        return ids, np.searchsorted(bounds_of(token_bytes[ids]), bounds)
+
+    def encode(texts: pa.Array) -> Encoded:
+        data, bounds = flatten(texts)
+        return cache.encode(cut_words(data, bounds, _safe_cuts(data)))
+
+    cache = WordCache(encode_words)
+    return encode
+
+
 def _splits_like_byte_level(settings: dict) -> bool:
     splitter = settings["pre_tokenizer"] or {}
     plain = not settings["normalizer"] and all(token["special"] for token in settings["added_tokens"])
     byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    return plain and byte_level and not splitter["add_prefix_space"]
+    model = settings["model"]
+    marked = model.get("continuing_subword_prefix") or model.get("end_of_word_suffix") or model.get("dropout")
+    lossless = "merges" in model and not marked and set(ByteLevel.alphabet()) <= model["vocab"].keys()
+    return plain and byte_level and lossless and not splitter["add_prefix_space"]
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:

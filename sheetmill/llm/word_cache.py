@@ -20,7 +20,9 @@ class WordCache:
         self._words = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, words: Words) -> Encoded:
-        slots = pc.index_in(words.terms, self._words).fill_null(-1).to_numpy().copy()
+        # Arrow builds its hash table over the second argument, so that should be the smaller one.
+        recurring, slots = pc.index_in(self._words, words.terms), np.full(len(words.terms), -1)
+        slots[recurring.drop_null().to_numpy()] = pc.indices_nonzero(recurring.is_valid()).to_numpy()
         unseen = np.flatnonzero(slots < 0)
         slots[unseen] = len(self._words) + np.arange(len(unseen))
         new_words = words.terms.take(unseen)
