@@ -37,7 +37,7 @@ from sheetmill.sources.files import Storage
 _SIGNATURE = b"TOKENS\x00\x01"
 _FRAME_HEADER, _FRAME_HEADER_BYTES = "<II", 8
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<i8")])
-_SLICE_BYTES = 2**23
+_SLICE_BYTES = 10 * 2**20
 _FILES_PER_READER = 8
 _WORDS_PER_CALL = 256
 
