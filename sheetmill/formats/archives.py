@@ -1,14 +1,15 @@
 """The members of ZIP and RAR archives, in stored order. A folder's name ends in a slash."""
 
+from collections.abc import Callable
+from functools import partial
 from io import BytesIO
 from struct import unpack_from
+from typing import BinaryIO
 from zipfile import BadZipFile, ZipFile
 from zlib import crc32
 
-Member = tuple[str, bytes]
-
-# Spark cannot hold a larger binary value, and an archive that unpacks to more may well be a bomb.
-MAX_UNPACKED_BYTES = 2**31 - 2**20
+# A name, and a way to open the member as a stream. Nothing is unpacked until it is read; damage raises by its end.
+Member = tuple[str, Callable[[], BinaryIO]]
 
 # Block types, header flags and the "no compression" method of the RAR 4 format.
 _RAR4_SIGNATURE, _RAR5_SIGNATURE = b"Rar!\x1a\x07\x00", b"Rar!\x1a\x07\x01\x00"
@@ -30,8 +31,7 @@ def open_zip(content: bytes) -> ZipFile:
 
 def zip_members(content: bytes) -> list[Member]:
     archive = open_zip(content)
-    _check_size(archive.infolist())
-    return [(entry.orig_filename, archive.read(entry)) for entry in archive.infolist()]
+    return [(entry.orig_filename, partial(archive.open, entry)) for entry in archive.infolist()]
 
 
 def rar_members(content: bytes) -> list[Member]:
@@ -56,13 +56,13 @@ def rar_members(content: bytes) -> list[Member]:
         name = _rar_name(header[40 if flags & _LARGE else 32 :][:name_size], flags).replace("\\", "/")
         data = content[at - data_size : at]
         if flags & _FOLDER == _FOLDER:
-            members.append((name.removesuffix("/") + "/", b""))
+            members.append((name.removesuffix("/") + "/", BytesIO))
         elif method != _STORED or flags & _SPLIT_OR_ENCRYPTED:
             return _compressed_rar_members(content)
         elif crc32(data) != data_checksum:
             raise ValueError(f"{name} fails its checksum")
         else:
-            members.append((name, data))
+            members.append((name, partial(BytesIO, data)))
     raise ValueError("the archive is cut short")
 
 
@@ -94,11 +94,5 @@ def _compressed_rar_members(content: bytes) -> list[Member]:
         import rarfile
     except ImportError:
         raise ValueError("compressed RAR members need the rarfile package on the executors") from None
-    with rarfile.RarFile(BytesIO(content), errors="strict") as archive:
-        _check_size(archive.infolist())
-        return [(entry.filename, b"" if entry.is_dir() else archive.read(entry)) for entry in archive.infolist()]
-
-
-def _check_size(entries: list) -> None:
-    if sum(entry.file_size for entry in entries) > MAX_UNPACKED_BYTES:
-        raise ValueError("the archive unpacks to 2 GiB or more")
+    archive = rarfile.RarFile(BytesIO(content), errors="strict")
+    return [(each.filename, BytesIO if each.is_dir() else partial(archive.open, each)) for each in archive.infolist()]

@@ -10,7 +10,6 @@ from sheetmill.formats.archives import open_zip
 from sheetmill.formats.cells import Cell, date_styles, render_date, render_number
 
 _MAX_ROWS, _MAX_COLUMNS = 1_048_576, 16_384
-_LARGEST_TREE_BYTES = 2**20
 _ESCAPED_UNITS = re.compile("(?:_x[0-9A-Fa-f]{4}_)+")
 
 
@@ -107,11 +106,8 @@ class _Workbook:
         return fromstring(self.package.read(self.unread.pop(path.lower())))
 
     def _elements(self, path: str, name: str) -> Iterator[Element]:
-        """The elements of one name. A large part is streamed, which is slower but never holds it as a tree."""
+        """The elements of one name, streamed so that the part is never held as a tree."""
         tag = self.ns + name
-        if self.unread[path.lower()].file_size <= _LARGEST_TREE_BYTES:
-            yield from self._tree(path).iter(tag)
-            return
         with self.package.open(self.unread.pop(path.lower())) as part:
             for _, element in iterparse(part):
                 if element.tag == tag:

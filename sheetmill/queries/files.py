@@ -1,7 +1,6 @@
 """Downloads, archives and workbooks."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sheetmill.plans import extract
 from sheetmill.queries.inputs import job_manifest, recorded_web
@@ -63,12 +62,12 @@ def republished_row_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expand_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of every ZIP download."""
-    return _describe_members(archives.expand_archives(_downloads(spark, data_dir), _DOWNLOAD, ".zip"))
+    return archives.expand_archives(_downloads(spark, data_dir), _DOWNLOAD, ".zip")
 
 
 def expand_rar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of every RAR download."""
-    return _describe_members(archives.expand_archives(_downloads(spark, data_dir), _DOWNLOAD, ".rar"))
+    return archives.expand_archives(_downloads(spark, data_dir), _DOWNLOAD, ".rar")
 
 
 def extract_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,16 +119,3 @@ def cells_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "downloads")
-
-
-def _describe_members(members: DataFrame) -> DataFrame:
-    readable = members.problem.isNull()
-    name = F.when(readable, members.member_name)
-    return members.select(
-        "download_id",
-        "member_idx",
-        readable.alias("readable"),
-        name.alias("member_name"),
-        name.endswith("/").alias("is_folder"),
-        *archives.size_and_digest(F.when(readable, members.content)),
-    )

@@ -8,8 +8,8 @@ from sheetmill.functions.text import fingerprint
 from sheetmill.operators.ordering import with_earlier
 from sheetmill.operators.sheets import number_rows
 from sheetmill.scratch import stage
-from sheetmill.sources.archives import unpack
-from sheetmill.sources.routing import WORKBOOK_EXTENSIONS, route_files
+from sheetmill.sources.archives import expand_archives
+from sheetmill.sources.routing import WORKBOOK_EXTENSIONS
 from sheetmill.sources.web import ANSWERED
 from sheetmill.sources.workbooks import scan_workbooks
 
@@ -19,7 +19,7 @@ _ARRIVAL = ["fetched_at", "download_id"]
 def changed_sources(downloads: DataFrame) -> DataFrame:
     """Per URL, how often its bytes changed, and whether the last good fetch did so that it `needs_reload`."""
     digests = downloads.selectExpr("url", *_ARRIVAL, f"IF({ANSWERED}, unhex(sha2(body, 256)), NULL) AS digest")
-    fetches = with_earlier(digests, ["url"], _ARRIVAL, lasts={"previous": F.col("digest")})
+    fetches = with_earlier(stage(digests, "digests"), ["url"], _ARRIVAL, lasts={"previous": F.col("digest")})
     last_good = "max_by(is_change, struct(fetched_at, download_id)) FILTER (WHERE digest IS NOT NULL)"
     return (
         fetches.withColumn("is_change", F.expr("digest IS NOT NULL AND NOT digest <=> previous"))
@@ -68,11 +68,10 @@ def republished_row_changes(downloads: DataFrame) -> DataFrame:
 
 def member_types(downloads: DataFrame) -> DataFrame:
     """The files inside readable archives by extension, and whether a load keeps them as workbooks."""
-    archives = route_files(downloads).where("route = 'archive'")
-    members = unpack(archives, []).where("problem IS NULL AND NOT endswith(member_name, '/')")
+    members = expand_archives(downloads, []).where("NOT is_folder")
     return (
         members.groupBy(file_extension(members.member_name).alias("extension"))
-        .agg(F.count("*").alias("members"), F.sum(F.octet_length("content")).alias("size_bytes"))
+        .agg(F.count("*").alias("members"), F.sum("size_bytes").alias("size_bytes"))
         .withColumn("kept", F.col("extension").isin(*WORKBOOK_EXTENSIONS))
     )
 

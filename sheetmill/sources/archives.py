@@ -1,75 +1,101 @@
-"""Unpacking downloads into the files that they hold."""
+"""Unpacking downloads into the files that they hold.
 
-from collections.abc import Sequence
+An archive is first read through as a stream, since damage anywhere voids all of it. Only then are its workbooks
+unpacked, one at a time, so a task's memory does not depend on how far the whole archive unpacks.
+"""
+
+import hashlib
+from collections.abc import Iterator, Sequence
 from functools import partial
 from posixpath import splitext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetmill.formats.archives import rar_members, zip_members
+from sheetmill.formats.archives import Member, rar_members, zip_members
 from sheetmill.rules import LEGACY, Rules
 from sheetmill.sources.expand import attempt, expand_rows
-from sheetmill.sources.routing import WORKBOOK_EXTENSIONS, extension_of, route_detail, route_files
+from sheetmill.sources.routing import ARCHIVE_EXTENSIONS, WORKBOOK_EXTENSIONS, route_detail, route_files
 
 # The position of a row that speaks about a whole download, workbook or sheet rather than a part of it.
 WHOLE = -1
 
+_CHUNK_BYTES = 2**20
+# Spark has no larger binary value, so a workbook beyond this could not be downloaded bare either.
+_LARGEST_VALUE_BYTES = 2**31 - 2**25
 
-def unpack(routed: DataFrame, keys: Sequence[str], rules: Rules | None = None) -> DataFrame:
-    """One row per file in each routed download, in a single pass over the bodies.
 
-    Besides `keys`, the columns are `member_idx`, `member_name`, `content`, `problem` and `detail`. A bare
-    workbook is its own member 0. An unusable download gives one row at position `WHOLE`, with its body
-    and the problem `failed`, `rejected` or `bad_archive`. Nested archives stay closed.
+def expand_archives(downloads: DataFrame, keys: Sequence[str], *extensions: str) -> DataFrame:
+    """One row per member of each archive, or of those with one of the `extensions`. Nested archives stay closed.
+
+    Besides `keys`, the columns are `member_idx`, `readable`, `member_name`, `is_folder`, `size_bytes` and `sha256`.
+    An unreadable archive gives one row at position `WHOLE`.
+    """
+    routed = route_files(downloads)
+    archives = routed.where((routed.route == "archive") & routed.extension.isin(*(extensions or ARCHIVE_EXTENSIONS)))
+    outputs = "member_idx int, readable boolean, member_name string, is_folder boolean, size_bytes long, sha256 string"
+    return expand_rows(archives.select(*keys, "extension", "body"), ["extension", "body"], _describe_members, outputs)
 
-    Args:
-        rules: If given, an archive in which they find no workbook is unusable too, as `no_workbook`.
+
+def extract_workbooks(responses: DataFrame, keys: Sequence[str], rules: Rules = LEGACY) -> DataFrame:
+    """One row per workbook, bare or at any folder depth of an archive. Other members never leave the task.
+
+    Besides `keys`, the columns are `member_idx`, `member_name`, `content`, `problem` and `detail`. A bare
+    workbook is its own member 0. An unusable response gives one row at position `WHOLE`, with its body
+    and the problem `failed`, `rejected`, `bad_archive` or `no_workbook`.
     """
     inputs = ["route", "route_detail", "extension", "file_name", "body"]
     return expand_rows(
-        routed.withColumn("route_detail", route_detail()).select(*keys, *inputs),
+        route_files(responses, rules).withColumn("route_detail", route_detail()).select(*keys, *inputs),
         inputs,
-        partial(_members, rules),
+        partial(_workbooks, rules),
         "member_idx int, member_name string, content binary, problem string, detail string",
         weigh=lambda member: len(member[2] or b""),
     )
 
 
-def expand_archives(downloads: DataFrame, keys: Sequence[str], extension: str) -> DataFrame:
-    """The rows of `unpack` for the archives of one kind, `.zip` or `.rar`."""
-    routed = route_files(downloads)
-    return unpack(routed.where((routed.route == "archive") & (routed.extension == extension)), keys)
-
-
-def filter_members(members: DataFrame, rules: Rules = LEGACY) -> DataFrame:
-    """Keep the workbooks, at any folder depth, and the rows that report a problem."""
-    is_workbook = extension_of(F.col("member_name"), rules).isin(*WORKBOOK_EXTENSIONS)
-    return members.where(F.col("problem").isNotNull() | is_workbook)
-
-
-def extract_workbooks(responses: DataFrame, keys: Sequence[str], rules: Rules = LEGACY) -> DataFrame:
-    """The rows of `unpack` for every workbook, bare or archived, and every unusable response."""
-    return filter_members(unpack(route_files(responses, rules), keys, rules), rules)
-
-
 def size_and_digest(content: Column | str) -> list[Column]:
     """The columns `size_bytes` and `sha256` of some bytes."""
     return [F.octet_length(content).cast("bigint").alias("size_bytes"), F.sha2(content, 256).alias("sha256")]
 
 
-def _members(rules: Rules | None, route: str, detail: str, extension: str, file_name: str, body: bytes) -> list[tuple]:
-    if route == "workbook":
-        return [(0, file_name, body, None, None)]
-    if route != "archive":
-        return [(WHOLE, file_name, body, route, detail)]
-    members, error = attempt(zip_members if extension == ".zip" else rar_members, body)
+def _describe_members(extension: str, body: bytes) -> list[tuple]:
+    members, error = attempt(_verified_members, extension, body)
     if error:
-        return [(WHOLE, file_name, body, "bad_archive", error)]
-    if rules and not any(_is_workbook(name, rules) for name, _ in members):
-        return [(WHOLE, file_name, body, "no_workbook", "the archive holds no workbook")]
-    return [(position, name, content, None, None) for position, (name, content) in enumerate(members)]
+        return [(WHOLE, False, None, None, None, None)]
+    return [(place, True, name, name.endswith("/"), *found) for place, ((name, _), *found) in enumerate(members)]
 
 
-def _is_workbook(name: str, rules: Rules) -> bool:
+def _workbooks(rules: Rules, route: str, detail: str, extension: str, file_name: str, body: bytes) -> Iterator[tuple]:
+    if route != "archive":
+        yield (0, file_name, body, None, None) if route == "workbook" else (WHOLE, file_name, body, route, detail)
+        return
+    members, error = attempt(_verified_members, extension, body)
+    wanted = [(place, *member, size) for place, (member, size, _) in enumerate(members or []) if _wanted(member, rules)]
+    if not wanted:
+        problem = "bad_archive" if error else "no_workbook"
+        yield WHOLE, file_name, body, problem, error or "the archive holds no workbook"
+    for place, name, open_member, size in wanted:
+        if size > _LARGEST_VALUE_BYTES:
+            yield place, name, None, "bad_workbook", "the workbook is larger than a Spark value can be"
+            continue
+        with open_member() as stream:
+            yield place, name, stream.read(), None, None
+
+
+def _verified_members(extension: str, body: bytes) -> list[tuple[Member, int, str]]:
+    """Each member with its size and SHA-256."""
+    verified = []
+    for name, open_member in (zip_members if extension == ".zip" else rar_members)(body):
+        size, digest = 0, hashlib.sha256()
+        with open_member() as stream:
+            while chunk := stream.read(_CHUNK_BYTES):
+                size += len(chunk)
+                digest.update(chunk)
+        verified.append(((name, open_member), size, digest.hexdigest()))
+    return verified
+
+
+def _wanted(member: Member, rules: Rules) -> bool:
+    name, _ = member
     return splitext(name.lower() if rules.recover_names else name)[1] in WORKBOOK_EXTENSIONS

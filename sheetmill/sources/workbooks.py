@@ -1,11 +1,15 @@
 """Scanning many workbooks into rows of text."""
 
-from collections.abc import Iterator, Sequence
+import pickle
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from tempfile import SpooledTemporaryFile
+from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sheetmill.formats.cells import Cell
 from sheetmill.formats.xls import read_sheets as read_xls
 from sheetmill.formats.xlsx import read_sheets as read_xlsx
 from sheetmill.rules import LEGACY, Rules
@@ -17,8 +21,13 @@ _XLSX_SIGNATURE, _XLS_SIGNATURE = b"PK", b"\xd0\xcf\x11\xe0"
 
 _DECODED = (
     "sheet_idx int, sheet_name string, row_idx bigint, cells array<string>, "
-    "kinds array<struct<cell_kind: string, is_formula: boolean>>, content binary, problem string, detail string"
+    "kinds array<struct<cell_kind: string, is_formula: boolean>>, problem string, detail string"
 )
+_SURVEYED = (
+    "sheets array<struct<sheet_idx: int, sheet_name: string, row_total: bigint, column_total: int>>, "
+    "content binary, problem string, detail string"
+)
+_SPOOL_BYTES = 2**25
 
 
 def content_format(content: Column) -> Column:
@@ -36,21 +45,25 @@ def decode_workbooks(workbooks: DataFrame, with_kinds: bool = False) -> DataFram
     Each sheet gives its rows from the top to the last one with a value, omitted rows included, with
     `cells` from column A to the row's last value. So that one pass tells everything, there is also a row
     with `row_idx` `WHOLE` for each sheet, even an empty one, and one with `sheet_idx` `WHOLE` for each
-    file. Only the latter can have a `problem`, and then keeps the unusable `content`. A damaged workbook
-    has the problem `bad_workbook` and no sheets.
+    file. Only the latter can have a `problem`. A damaged workbook has the problem `bad_workbook` and no sheets.
 
     Args:
         with_kinds: Fill `kinds`, which tells for each cell how the file stores it.
     """
-    inputs = ["content", "problem", "detail"]
-    files = workbooks.drop("member_name")
-    spread = files.hint("rebalance", *(name for name in files.columns if name not in inputs))
-    return expand_rows(spread, inputs, partial(_decode, with_kinds), _DECODED, _weigh)
+    return _open_each(workbooks, partial(_decode, with_kinds), _DECODED, _weigh)
+
+
+def survey_workbooks(workbooks: DataFrame) -> DataFrame:
+    """Like `decode_workbooks`, but no cell leaves the task: a row per file, with the sizes of its `sheets`.
+
+    A file with a `problem` keeps its unusable `content` instead.
+    """
+    return _open_each(workbooks, _survey, _SURVEYED, lambda file: len(file[1] or b""))
 
 
 def decode_downloads(responses: DataFrame, keys: Sequence[str], rules: Rules = LEGACY) -> DataFrame:
-    """Route, unpack and decode responses, as `decode_workbooks` describes, without keeping any bytes."""
-    return decode_workbooks(extract_workbooks(responses, keys, rules)).drop("kinds", "content")
+    """Route, unpack and decode responses, as `decode_workbooks` describes."""
+    return decode_workbooks(extract_workbooks(responses, keys, rules)).drop("kinds")
 
 
 def data_rows(decoded: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -69,12 +82,8 @@ def scan_workbooks(downloads: DataFrame, keys: Sequence[str], only_format: str |
 
 def list_sheets(downloads: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per worksheet, with the `row_total` and `column_total` that its values really span."""
-    return (
-        decode_downloads(downloads, keys)
-        .where(F.col("sheet_idx") > WHOLE)
-        .groupBy(*keys, "member_idx", "sheet_idx", "sheet_name")
-        .agg(F.expr("max(row_idx) + 1 AS row_total"), F.expr("coalesce(max(array_size(cells)), 0) AS column_total"))
-    )
+    workbooks = extract_workbooks(downloads, keys).where("problem IS NULL")
+    return survey_workbooks(workbooks).select(*keys, "member_idx", F.inline("sheets"))
 
 
 def cells_as_text(downloads: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -88,35 +97,63 @@ def cells_as_text(downloads: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _open_each(workbooks: DataFrame, read: Callable, outputs: str, weigh: Callable[[tuple], int]) -> DataFrame:
+    inputs = ["content", "problem", "detail"]
+    files = workbooks.drop("member_name")
+    spread = files.hint("rebalance", *(name for name in files.columns if name not in inputs))
+    return expand_rows(spread, inputs, read, outputs, weigh)
+
+
 def _decode(with_kinds: bool, content: bytes | None, problem: str | None, detail: str | None) -> Iterator[tuple]:
-    if problem:
-        yield WHOLE, None, WHOLE, None, None, content, problem, detail
-        return
-    # A workbook is read to its end first, because damage anywhere in it voids all of its rows.
-    sheets, error = attempt(_read_grids, content, with_kinds)
-    if error:
-        yield WHOLE, None, WHOLE, None, None, content, "bad_workbook", error
-        return
-    yield WHOLE, None, WHOLE, None, None, None, None, None
-    for sheet_idx, (name, texts, kinds) in enumerate(sheets):
-        yield sheet_idx, name, WHOLE, None, None, None, None, None
-        for row_idx in range(max(texts, default=-1) + 1):
-            yield sheet_idx, name, row_idx, texts.pop(row_idx, []), kinds.pop(row_idx, None), None, None, None
-
-
-def _read_grids(content: bytes, with_kinds: bool) -> list[tuple[str, dict[int, list], dict[int, list]]]:
-    if not content.startswith((_XLSX_SIGNATURE, _XLS_SIGNATURE)):
-        raise ValueError("neither an XLSX nor an XLS file" if content else "the file is empty")
-    grids = []
-    for name, cells in (read_xlsx if content.startswith(_XLSX_SIGNATURE) else read_xls)(content):
+    # Damage anywhere in a workbook voids all of its rows, so finished sheets wait in a spool that spills to disk.
+    with SpooledTemporaryFile(_SPOOL_BYTES) as spool:
+        names, error = ([], None) if problem else attempt(_spool_sheets, content, with_kinds, spool)
+        yield WHOLE, None, WHOLE, None, None, "bad_workbook" if error else problem, error or detail
+        spool.seek(0)
+        for sheet_idx, name in enumerate(names or []):
+            texts, kinds = pickle.load(spool)
+            yield sheet_idx, name, WHOLE, None, None, None, None
+            for row_idx in range(max(texts, default=-1) + 1):
+                yield sheet_idx, name, row_idx, texts.pop(row_idx, []), kinds.pop(row_idx, None), None, None
+
+
+def _spool_sheets(content: bytes, with_kinds: bool, spool: BinaryIO) -> list[str]:
+    names = []
+    for name, cells in _read_sheets(content):
         texts, kinds = {}, {}
         for row_idx, col_idx, text, kind, is_formula in cells:
             if text:
                 _place(texts.setdefault(row_idx, []), col_idx, text)
                 if with_kinds:
                     _place(kinds.setdefault(row_idx, []), col_idx, (kind, is_formula))
-        grids.append((name, texts, kinds))
-    return grids
+        try:
+            pickle.dump((texts, kinds), spool)
+        except OSError as error:
+            raise MemoryError("no room to spool a sheet") from error
+        names.append(name)
+    return names
+
+
+def _survey(content: bytes | None, problem: str | None, detail: str | None) -> Iterator[tuple]:
+    sheets, error = (None, detail) if problem else attempt(_measure_sheets, content)
+    yield (None, content, problem or "bad_workbook", error) if sheets is None else (sheets, None, None, None)
+
+
+def _measure_sheets(content: bytes) -> list[tuple[int, str, int, int]]:
+    sheets = []
+    for sheet_idx, (name, cells) in enumerate(_read_sheets(content)):
+        rows = columns = 0
+        for row_idx, col_idx, text, _, _ in cells:
+            if text:
+                rows, columns = max(rows, row_idx + 1), max(columns, col_idx + 1)
+        sheets.append((sheet_idx, name, rows, columns))
+    return sheets
+
+
+def _read_sheets(content: bytes) -> Iterator[tuple[str, Iterator[Cell]]]:
+    if not content.startswith((_XLSX_SIGNATURE, _XLS_SIGNATURE)):
+        raise ValueError("neither an XLSX nor an XLS file" if content else "the file is empty")
+    return (read_xlsx if content.startswith(_XLSX_SIGNATURE) else read_xls)(content)
 
 
 def _place(row: list, col_idx: int, value: object) -> None:
@@ -128,5 +165,5 @@ def _place(row: list, col_idx: int, value: object) -> None:
 
 
 def _weigh(decoded: tuple) -> int:
-    _, _, _, cells, _, content, _, _ = decoded
-    return sum(map(len, filter(None, cells or [content])))
+    _, _, _, cells, *_ = decoded
+    return sum(map(len, filter(None, cells or [])))
