@@ -143,17 +143,25 @@ def _keyed_sheets(sources: DataFrame, rows: DataFrame, rules: Rules) -> DataFram
 def _measure_bands(settings: DataFrame, rows: DataFrame, rules: Rules, on: Sequence[str]) -> DataFrame:
     """Summarize rows before they meet their settings.
 
-    Each row that some source could call a title is a band of its own, and the rest of a sheet is one band.
+    A band of a sheet runs from one value of `skip_row` in use to the next, and is named by its first row.
     Blanks are looked for at every key position in use, of which there are no more than a table has columns.
     """
-    deepest, key_positions = settings.selectExpr("coalesce(max(first_row), 0)", "collect_set(key_pos)").first()
+    first_rows, key_positions = settings.selectExpr("collect_set(first_row)", "collect_set(key_pos)").first()
     blank_rows = [F.lit(-1), F.lit(None).cast("bigint")]
     for place in sorted(set(key_positions) - {-1}):
         key = scrub_null_tokens(F.get("cells", place), rules.whole_cell_tokens)
         blank_rows += [F.lit(place), F.min(F.when(key == "", F.col("row_idx")))]
-    band = F.expr(f"least(row_idx, {deepest}) AS band")
+    band = F.expr(_band_of_row([-1, *sorted(first_rows)])).alias("band")
     return rows.groupBy(*on, "member_idx", "sheet_idx", "sheet_name", band).agg(
         F.count("*").alias("band_rows"),
         F.expr("max(array_size(cells)) AS widest"),
         F.create_map(*blank_rows).alias("blank_rows"),
     )
+
+
+def _band_of_row(starts: list[int]) -> str:
+    """SQL for the greatest of the sorted `starts` that `row_idx` has reached, by bisection."""
+    if len(starts) == 1:
+        return f"{starts[0]}L"
+    lower, upper = starts[: len(starts) // 2], starts[len(starts) // 2 :]
+    return f"IF(row_idx < {upper[0]}, {_band_of_row(lower)}, {_band_of_row(upper)})"

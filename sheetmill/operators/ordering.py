@@ -10,10 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sheetmill.scratch import stage, staged_bytes
+from sheetmill.scratch import stage
 
-# Up to this size, even a key with all of the rows is sorted in a moment, and slicing would only add steps.
-UNSLICED_BYTES = 2**19
 _BLOCK_ROWS = 65_536
 
 
@@ -27,6 +25,7 @@ def with_earlier(
     """Add columns that summarize the earlier rows of each row's key.
 
     Args:
+        frame: Its last step runs twice, once for Spark to choose the slices. Stage it if that is costly.
         keys: Columns without nulls.
         order: Columns that order the rows of a key, ascending and without ties.
         sums: For each new column, what to add up over the earlier rows; 0 without any.
@@ -34,35 +33,31 @@ def with_earlier(
     """
     sums, lasts = sums or {}, lasts or {}
 
-    def over_earlier(window: WindowSpec) -> dict[str, Column]:
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        totals = {name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in sums}
-        return totals | {name: F.last(name, ignorenulls=True).over(earlier) for name in lasts}
+    def summaries(rows: WindowSpec) -> Column:
+        totals = (F.coalesce(F.sum(name).over(rows), F.lit(0)).alias(name) for name in sums)
+        return F.struct(*totals, *(F.last(name, ignorenulls=True).over(rows).alias(name) for name in lasts))
 
-    rows = stage(frame, "unordered")
-    if staged_bytes(rows) <= UNSLICED_BYTES:
-        return rows.withColumns({**sums, **lasts}).withColumns(over_earlier(Window.partitionBy(*keys).orderBy(*order)))
-
-    sliced = stage(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()), "slices")
-    sliced = sliced.withColumns({**sums, **lasts})
-    piece = [*keys, "_slice"]
-    pieces = sliced.groupBy(*piece).agg(
-        *(F.sum(name).alias(name) for name in sums),
-        *(F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*order))).alias(name) for name in lasts),
+    within = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    sliced = frame.repartitionByRange(*keys, *order).withColumns({"_slice": F.spark_partition_id(), **sums, **lasts})
+    is_last = F.lead("_slice").over(within).isNull()
+    sliced = sliced.select(
+        *frame.columns,
+        "_slice",
+        summaries(within.rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"),
+        F.when(is_last, summaries(within.rowsBetween(Window.unboundedPreceding, 0))).alias("_whole"),
     )
-    across = Window.partitionBy(*keys).orderBy("_slice")
-    carry = F.struct(*(column.alias(name) for name, column in over_earlier(across).items()))
-    numbered = pieces.select(*piece, carry.alias("_carried"), F.row_number().over(across).alias("_nth"))
-    # Only the first key of a slice can have begun in an earlier one, so this has at most a row per slice.
-    carried = F.broadcast(numbered.where("_nth > 1"))
-    return (
-        sliced.withColumns(over_earlier(Window.partitionBy(*piece).orderBy(*order)))
-        .join(carried, piece, "left")
-        .selectExpr(
-            *(f"`{name}`" for name in frame.columns),
-            *(f"{name} + coalesce(_carried.{name}, 0) AS {name}" for name in sums),
-            *(f"coalesce({name}, _carried.{name}) AS {name}" for name in lasts),
-        )
+    sliced = stage(sliced, "slices")
+
+    # Only the last key of a slice can go on in the next one, so from here on there is at most a row per slice.
+    last_key = F.max_by(F.struct(*keys, "_whole.*"), F.struct(*keys, *order)).alias("last")
+    ends = sliced.where("_whole IS NOT NULL").groupBy("_slice").agg(last_key).select("_slice", "last.*").coalesce(1)
+    across = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, 0)
+    following = F.lead("_slice").over(Window.partitionBy(F.col("_slice") < 0).orderBy("_slice"))
+    carried = ends.select(*keys, summaries(across).alias("_carried"), following.alias("_next"))
+    return sliced.join(F.broadcast(carried.withColumnRenamed("_next", "_slice")), [*keys, "_slice"], "left").selectExpr(
+        *(f"`{name}`" for name in frame.columns),
+        *(f"_earlier.{name} + coalesce(_carried.{name}, 0) AS {name}" for name in sums),
+        *(f"coalesce(_earlier.{name}, _carried.{name}) AS {name}" for name in lasts),
     )
 
 

@@ -9,7 +9,6 @@ import pytest
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-from sheetmill.operators import ordering
 from sheetmill.session import build_session
 from sheetmill.sinks.warehouse import Warehouse
 from tests.support.odd_tables import write_odd_tables
@@ -62,11 +61,14 @@ def data_dir(request) -> str:
 
 
 @pytest.fixture(scope="module")
-def pending_results(request, spark) -> Iterator[dict[tuple, Future]]:
+def pending_results(request, spark, usual_dir) -> Iterator[dict[tuple, Future]]:
     """Starts the queries of a module's selected tests side by side, since one alone leaves most cores idle."""
+    # The usual tables are planned as Spark sees fit, and all others without automatic broadcasts.
+    shuffling = spark.newSession()
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
     def evaluate(query: Callable, folder: str) -> pa.Table:
-        return query(spark, folder).toArrow()
+        return query(spark if folder == usual_dir else shuffling, folder).toArrow()
 
     cases = (item.callspec.params for item in request.session.items if item.module is request.module)
     wanted = [(case["query"], request.getfixturevalue(f"{case['data_dir']}_dir")) for case in cases]
@@ -94,9 +96,8 @@ def derby_url(spark, tmp_path) -> str:
 
 
 @pytest.fixture
-def cluster_sized(spark, monkeypatch) -> Iterator[None]:
+def cluster_sized(spark) -> Iterator[None]:
     """Plan small inputs like large ones: many partitions after every shuffle, and no automatic broadcast."""
-    monkeypatch.setattr(ordering, "UNSLICED_BYTES", 0)
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     for key, value in settings.items():
         spark.conf.set(key, value)
