@@ -15,6 +15,7 @@ from sheetmill.threads import together
 
 # On a ring, shortcuts would double for ever.
 _LONGEST_SHORTCUT = 2**40
+_STEPS_PER_COMPACTION = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -52,34 +53,48 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """
     spark = edges.sparkSession
     both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "1L AS length")
-    starts = origins.distinct().selectExpr("node", "0L AS distance", "node AS origin", "true AS improved")
-    arcs, reached = together(spark, partial(stage, both_ways, "arcs"), partial(stage, starts, "reached"))
-    # No shortest path passes through a leaf, so leaves take part only in the first step and the last.
-    inner = stage(arcs.groupBy("src").count().where("count > 1").select("src"), "inner-nodes")
+    starts = origins.distinct().selectExpr("node", "0L AS distance", "node AS origin")
+    arcs, starts = together(spark, partial(stage, both_ways, "arcs"), partial(stage, starts, "origins"))
+    # Nodes that no shortest path needs to pass through take part only in the first step and the last.
+    inner = stage(_inner_nodes(arcs), "inner-nodes")
     core = arcs.join(inner, "src", "left_semi").join(inner.toDF("dst"), "dst", "left_semi")
-    core, reached = together(spark, partial(stage, core, "core"), partial(_spread, reached, arcs))
-    settled = _spread_until_settled(reached, core)
-    return _spread(settled.withColumn("improved", F.lit(True)), arcs).drop("improved")
+    core, improved = together(spark, partial(stage, core, "core"), partial(_spread, starts, starts, arcs))
+    settled = stage(_best(_spread_until_settled(starts.union(improved), improved, core)), "settled")
+    return _best(settled.union(_spread(settled, settled, arcs)))
 
 
-def _spread_until_settled(reached: DataFrame, arcs: DataFrame) -> DataFrame:
+def _inner_nodes(arcs: DataFrame) -> DataFrame:
+    """All but the leaves and, of parallel nodes that link the same two neighbours, all but one."""
+    nodes = arcs.groupBy("src").agg(F.count("*").alias("degree"), F.expr("array(min(dst), max(dst)) AS ends"))
+    role = F.expr("IF(degree = 2, ends, array(src))")
+    return nodes.where("degree > 1").groupBy(role).agg(F.min("src").alias("src")).select("src")
+
+
+def _spread_until_settled(labels: DataFrame, improved: DataFrame, arcs: DataFrame) -> DataFrame:
     links = stage(arcs.groupBy("src").count().where("count = 2"), "links")
     from_links = stage(arcs.join(links, "src", "left_semi"), "shortcuts")
-    shortcuts = from_links.selectExpr("*", "dst AS second", "src AS last_but_one")
-    while not reached.where("improved").isEmpty():
-        reached, shortcuts = together(arcs.sparkSession, partial(_spread, reached, arcs), partial(_doubled, shortcuts))
+    shortcuts, steps = from_links.selectExpr("*", "dst AS second", "src AS last_but_one"), 0
+    while not improved.isEmpty():
+        spread = partial(_spread, labels, improved, arcs)
+        improved, shortcuts = together(arcs.sparkSession, spread, partial(_doubled, shortcuts))
+        labels, steps = labels.union(improved), steps + 1
+        if steps % _STEPS_PER_COMPACTION == 0:
+            labels = stage(_best(labels), "labels")
         if shortcuts is not None:
             arcs = arcs.unionByName(shortcuts.select(*arcs.columns))
-    return reached
+    return labels
 
 
-def _spread(reached: DataFrame, arcs: DataFrame) -> DataFrame:
-    offers = arcs.join(reached.where("improved"), F.expr("src = node"))
+def _spread(labels: DataFrame, improved: DataFrame, arcs: DataFrame) -> DataFrame:
+    """Write only those labels that the `improved` nodes offer their neighbours and that beat all known ones."""
+    offers = arcs.join(improved, F.expr("src = node")).selectExpr("dst", "distance + length", "origin", "true")
     # Of two equal labels the known one sorts first, so only a real improvement spreads further.
-    labels = reached.selectExpr("node", "struct(distance, origin, false AS improved) AS label").union(
-        offers.selectExpr("dst", "struct(distance + length AS distance, origin, true AS improved)")
-    )
-    return stage(labels.groupBy("node").agg(F.min("label").alias("label")).select("node", "label.*"), "reached")
+    best = _best(labels.withColumn("offered", F.lit(False)).union(offers))
+    return stage(best.where("offered").drop("offered"), "improved")
+
+
+def _best(labels: DataFrame) -> DataFrame:
+    return labels.groupBy("node").agg(F.min(F.struct(*labels.columns[1:])).alias("best")).select("node", "best.*")
 
 
 def _doubled(shortcuts: DataFrame | None) -> DataFrame | None:

@@ -2,16 +2,17 @@
 
 from fractions import Fraction
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.scratch import stage
 
-# A bucket is split further while a name would meet more than this many others in it, down to a depth at
-# which names that still share a bucket have a long stretch in common.
+# A bucket is crowded if a name would meet more than this many others in it.
 _CROWD = 32
-_MAX_DEPTH = 12
+# A crowded bucket that is not worth splitting is paired in tiles with sides of about this many names.
+_TILE = 256
 
 
 def edit_keys(name: str, looking: bool) -> Column:
@@ -45,7 +46,9 @@ def similar_pairs(names: DataFrame, threshold: Fraction = Fraction(4, 5)) -> Dat
     This is prefix filtering (Bayardo et al., 2007; Xiao et al., 2008), applied repeatedly. With each set
     sorted rarest first, two similar sets have their first common trigram near the front, so names are
     bucketed by each of their first few trigrams. Where a bucket is crowded, the same holds for the next
-    common trigram, which splits it, and so on. No pair is lost on the way.
+    common trigram, which splits it, and so on. True look-alikes stay together in every part, though, and only
+    multiply. So once splitting a bucket would cost more than comparing its names directly, they are compared
+    directly. No pair is lost either way.
     """
     sets = _rarest_first(names)
     top, bottom = threshold.numerator, threshold.denominator
@@ -53,24 +56,34 @@ def similar_pairs(names: DataFrame, threshold: Fraction = Fraction(4, 5)) -> Dat
     slack = f"size * {bottom - top} DIV {bottom}"
     slack_if_smaller = f"size * {bottom - top} DIV {bottom + top}"
 
-    candidates = []
-    unresolved = sets.selectExpr("id", "size", "grams", "0L AS bucket", "0 AS skipped")
-    for depth in range(_MAX_DEPTH):
+    def split(members: DataFrame, depth: int) -> DataFrame:
         choices = f"posexplode(slice(grams, {depth} + skipped + 1, int({slack}) - skipped + 1)) AS (gap, gram)"
-        entries = unresolved.selectExpr("*", choices).selectExpr(
-            "id", "size", "xxhash64(bucket, gram) AS bucket", "skipped + gap AS skipped"
+        finer = {"bucket": F.xxhash64("bucket", "gram"), "skipped": F.expr("skipped + gap")}
+        entries = members.selectExpr("*", choices).withColumns(finer).selectExpr(
+            "id", "size", "bucket", "skipped", "coalesce(root, bucket) AS root"
         )
-        entries = stage(entries.withColumn("may_be_smaller", F.expr(f"skipped <= {slack_if_smaller}")), "entries")
+        return stage(entries.withColumn("may_be_smaller", F.expr(f"skipped <= {slack_if_smaller}")), "entries")
+
+    entries = roots = split(sets.selectExpr("*", "0L AS bucket", "0 AS skipped", "bigint(NULL) AS root"), 0)
+    sizes = roots.groupBy("root").agg(F.count_if("may_be_smaller").alias("smaller"), F.count("*").alias("larger"))
+    sizes, candidates, given_up = sizes.where(F.col("smaller") > _CROWD), [], []
+    for depth in count(1):
+        parts = F.expr(f"sum(int({slack}) - skipped + 1) AS parts")
+        crowded = entries.groupBy("root", "bucket").agg(F.count_if("may_be_smaller").alias("crowd"), parts)
+        crowded = stage(crowded.where(F.col("crowd") > _CROWD), "crowded")
         # A set that needs no further common trigram cannot be found in a finer bucket.
-        exhausted = f"size - {slack_if_smaller} <= {depth + 1}"
-        crowded = entries.where("may_be_smaller").groupBy("bucket").count().where(f"count > {_CROWD}")
-        crowded = stage(crowded, "crowded")
-        if depth == _MAX_DEPTH - 1 or crowded.isEmpty():
-            candidates.append(_pair_up(entries.where("may_be_smaller"), entries, threshold))
-            break
-        ready = entries.join(crowded, "bucket", "left").where(f"may_be_smaller AND (count IS NULL OR {exhausted})")
+        ready = entries.join(crowded.select("bucket", "crowd"), "bucket", "left")
+        ready = ready.where(f"may_be_smaller AND (crowd IS NULL OR size - {slack_if_smaller} <= {depth})")
         candidates.append(_pair_up(ready, entries, threshold))
-        unresolved = entries.join(crowded, "bucket", "left_semi").join(sets.select("id", "grams"), "id")
+        if crowded.isEmpty():
+            break
+        costs = crowded.groupBy("root").agg(F.sum("parts").alias("parts")).join(sizes, "root")
+        costs = stage(costs.withColumn("pays", F.expr(f"parts * {depth * _CROWD} < smaller * larger")), "costs")
+        given_up.append(costs.where("NOT pays"))
+        worthwhile = crowded.join(costs.where("pays"), "root", "left_semi")
+        entries = split(entries.join(worthwhile, "bucket", "left_semi").join(sets.select("id", "grams"), "id"), depth)
+    if given_up:
+        candidates.append(_pair_up_in_tiles(roots.join(reduce(DataFrame.union, given_up), "root"), threshold))
 
     return (
         reduce(DataFrame.union, candidates)
@@ -109,3 +122,16 @@ def _pair_up(smaller: DataFrame, larger: DataFrame, threshold: Fraction) -> Data
     possible = F.expr(f"""a.bucket = b.bucket AND (a.size < b.size OR a.size = b.size AND a.id < b.id)
         AND least(a.size - a.skipped, b.size - b.skipped) * {top + bottom} >= (a.size + b.size) * {top}""")
     return smaller.alias("a").join(larger.alias("b"), possible).selectExpr("a.id AS smaller", "b.id AS larger")
+
+
+def _pair_up_in_tiles(entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """`_pair_up` for buckets of known size, `smaller` by `larger`, each cut into tiles that any task can take."""
+    rows, columns = (f"({side} DIV {_TILE} + 1)" for side in ("smaller", "larger"))
+    smaller = entries.where("may_be_smaller").selectExpr(
+        "*", f"pmod(hash(id), {rows}) AS tile_row", f"explode(sequence(0, {columns} - 1)) AS tile_column"
+    )
+    larger = entries.selectExpr(
+        "*", f"pmod(hash(id), {columns}) AS tile_column", f"explode(sequence(0, {rows} - 1)) AS tile_row"
+    )
+    tile = F.xxhash64("bucket", "tile_row", "tile_column")
+    return _pair_up(smaller.withColumn("bucket", tile), larger.withColumn("bucket", tile), threshold)

@@ -8,7 +8,7 @@ from itertools import combinations, pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
-from sheetmill.operators import graph, ordering, sheets, similarity
+from sheetmill.operators import cuts, graph, ordering, sheets, similarity
 from sheetmill.operators.frequent import frequent_values
 from sheetmill.operators.prepare import prepare_tables
 from sheetmill.rules import LEGACY, LOSSLESS
@@ -63,6 +63,13 @@ def test_where_each_set_of_rules_cuts(spark, cluster_sized, monkeypatch, rules,
     assert_same_rows(prepared.rows().select("row_no", "fields"), [(n, [key, "x"]) for n, key in enumerate(kept)])
 
 
+def test_one_huge_skip_row_leaves_the_other_sheets_summarized(spark):
+    settings = frame(spark, "first_row bigint, key_pos int", [(2, 0), (10**6, 0)])
+    rows = frame(spark, "sheet_rows", [("T", 0, 0, 0, "s", row_idx, ["x"]) for row_idx in range(500)])
+    bands = cuts._measure_bands(settings, rows, LEGACY, sheets.SOURCE)
+    assert_same_rows(bands.select("band", "band_rows"), [(-1, 2), (2, 498)])
+
+
 def test_scans_stack_by_position_and_keep_repeats(spark):
     later, earlier = (frame(spark, "sheet_rows", [("T", source, 0, 0, "s", 0, ["same"])]) for source in (10, 9))
     stacked = sheets.number_rows(sheets.stack_sheets(later, earlier.select(*reversed(earlier.columns))))
@@ -121,6 +128,16 @@ def test_nearest_origins_take_few_steps_along_a_chain(spark, tangle, monkeypatch
     assert len(steps) < 25
 
 
+def test_a_chain_with_doubled_links_takes_few_steps_too(spark, monkeypatch):
+    links = [(firm, 1000 + 2 * firm + twin) for firm in range(200) for twin in range(2)]
+    edges, origins = [*links, *((firm + 1, owner) for firm, owner in links)], [0, 1041]
+    steps, spread = [], graph._spread
+    monkeypatch.setattr(graph, "_spread", lambda *frames: steps.append(1) or spread(*frames))
+    result = graph.nearest_origins(frame(spark, "src long, dst long", edges), frame(spark, "node long", zip(origins)))
+    assert_same_rows(result, [(node, *label) for node, label in nearest_by_search(edges, origins).items()])
+    assert len(steps) < 16
+
+
 def test_names_one_edit_apart_share_exactly_one_key(spark):
     words = ["".join(letters) for size in (1, 2, 3, 4) for letters in product("a1😀", repeat=size)]
     names = frame(spark, "name string", zip(words))
@@ -154,6 +171,16 @@ def test_no_similar_pair_is_lost_when_crowds_are_split(spark, monkeypatch, thres
     )
 
 
+@pytest.mark.parametrize("schools", [60, 1000])
+def test_a_crowd_of_true_look_alikes_does_not_multiply(spark, monkeypatch, schools):
+    staged, stage = [], similarity.stage
+    monkeypatch.setattr(similarity, "stage", lambda *given: staged.append(stage(*given)) or staged[-1])
+    form = "коммунальноегосударственноеучреждениеобщеобразовательнаясредняяшкола{}отделаобразованияакиматагорода"
+    names = frame(spark, "name string", [(form.format(number),) for number in range(1, schools + 1)])
+    assert similarity.similar_pairs(names).count() == schools * (schools - 1) // 2
+    assert sum(rows.count() for rows in staged) < 300 * schools
+
+
 def test_frequent_values_stay_within_their_error(spark):
     dice = random.Random(2)
     values = [None if number % 3 == 0 else str(int(dice.paretovariate(0.25))) for number in range(90_000)]
