@@ -18,8 +18,8 @@ def read_definitions(file_name: str, content: str) -> dict[str, dict]:
 
 
 def _read_ini(content: str) -> dict[str, dict]:
-    # URLs are full of percent signs, so they must not start an interpolation.
-    sections = ConfigParser(interpolation=None)
+    """`[DEFAULT]` supplies missing settings. `%(name)s` is another setting's text, and `%%` a percent sign."""
+    sections = ConfigParser()
     sections.read_string(content)
     tables = {name: dict(sections[name]) for name in sections.sections()}
     for settings in tables.values():

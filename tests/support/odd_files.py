@@ -148,4 +148,4 @@ def _as_ini(tables: dict[str, dict]) -> str:
     lines = ["# weekly"]
     for name, settings in tables.items():
         lines += [f"[{name}]", *(f"{key} = {value}" for key, value in settings.items()), ""]
-    return "\n".join(lines)
+    return "\n".join(lines).replace("%", "%%")

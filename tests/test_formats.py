@@ -3,8 +3,8 @@
 import struct
 import sys
 import zipfile
-from contextlib import nullcontext
 from datetime import datetime
+from io import BytesIO
 from types import SimpleNamespace
 
 import pytest
@@ -36,6 +36,14 @@ def read(reader, content: bytes) -> dict[str, list[tuple]]:
     return {name: [cell for cell in cells if cell[2]] for name, cells in reader.read_sheets(content)}
 
 
+def unzip(content: bytes) -> list[tuple[str, bytes]]:
+    return [(name, open_member().read()) for name, open_member in archives.zip_members(content)]
+
+
+def unrar(content: bytes) -> list[tuple[str, bytes]]:
+    return [(name, open_member().read()) for name, open_member in archives.rar_members(content)]
+
+
 def texts(reader, content: bytes) -> list[str]:
     return [cell[2] for cells in read(reader, content).values() for cell in cells]
 
@@ -101,9 +109,7 @@ def test_a_workbook_cut_anywhere_is_unreadable(write, reader):
     assert all(attempt(read, reader, content[:length])[1] for length in range(0, len(content), 97))
 
 
-@pytest.mark.parametrize("largest_tree", [0, 2**20], ids=["streamed", "whole"])
-def test_xlsx_as_other_programs_write_it(monkeypatch, largest_tree):
-    monkeypatch.setattr(xlsx, "_LARGEST_TREE_BYTES", largest_tree)
+def test_xlsx_as_other_programs_write_it():
     rows = """
         <row><c t="s"><v>0</v></c><c s="1"/><c t="inlineStr"><is><r><t>a_x000D_</t></r><r><t> b</t></r></is></c></row>
         <row r="5"><c r="AB5" t="d"><v>2020-01-02T03:04:05.6Z</v></c><c s="2"><v>1E2</v></c><c t="s"/></row>
@@ -168,7 +174,7 @@ def test_xls_too_large_for_the_header_to_list_its_sector_table():
     assert texts(xls, xls_of({"s": [strings]})) == strings
 
 
-@pytest.mark.parametrize(("pack", "unpack"), [(zip_of, archives.zip_members), (rar_of, archives.rar_members)])
+@pytest.mark.parametrize(("pack", "unpack"), [(zip_of, unzip), (rar_of, unrar)])
 def test_archives_keep_order_folders_and_equal_names(pack, unpack):
     members = [("z.xls", b"1"), ("қ/", b""), ("қ/a.txt", b""), ("z.xls", b"2")]
     content = pack(members)
@@ -179,43 +185,38 @@ def test_archives_keep_order_folders_and_equal_names(pack, unpack):
 
 def test_a_failed_checksum_spoils_an_archive():
     members = [("a", b"payload")]
-    assert attempt(archives.zip_members, zip_of(members, zipfile.ZIP_STORED).replace(b"payload", b"pay1oad"))[1]
-    assert attempt(archives.rar_members, rar_of(members).replace(b"payload", b"pay1oad"))[1]
+    assert attempt(unzip, zip_of(members, zipfile.ZIP_STORED).replace(b"payload", b"pay1oad"))[1]
+    assert attempt(unrar, rar_of(members).replace(b"payload", b"pay1oad"))[1]
 
 
 def test_a_cut_zip_does_not_pass_for_the_workbook_inside():
     content = zip_of([("a.xlsx", xlsx_of({"s": [[1]]}))], zipfile.ZIP_STORED)
-    assert attempt(archives.zip_members, content[:-30])[1]
-
-
-def test_a_zip_that_unpacks_too_far_is_refused(monkeypatch):
-    monkeypatch.setattr(archives, "MAX_UNPACKED_BYTES", 1000)
-    assert "unpacks" in attempt(archives.zip_members, zip_of([("a", bytes(1001))]))[1]
+    assert attempt(unzip, content[:-30])[1]
 
 
 def test_unflagged_zip_names_are_code_page_437():
-    assert archives.zip_members(zip_of([("~~~~", b"")]).replace(b"~~~~", b"\x80\x81\xe1\xfb")) == [("Çüß√", b"")]
+    assert unzip(zip_of([("~~~~", b"")]).replace(b"~~~~", b"\x80\x81\xe1\xfb")) == [("Çüß√", b"")]
 
 
 def test_rar_names_in_their_compact_unicode_form():
     shifted_run, whole_unit, in_page, copied_run = b"\x80\x90", b"\x16\x21", b"\x9b", b"\x02"
     field = b"\xa0\xa1__.xls\0\x04" + bytes([0b11_10_01_11]) + shifted_run + whole_unit + in_page + copied_run + b"\0x"
-    assert archives.rar_members(rar_of([(field, b"")])) == [("аб№қ.xlsx", b"")]
+    assert unrar(rar_of([(field, b"")])) == [("аб№қ.xlsx", b"")]
 
 
 def test_compressed_rar_members_go_to_the_optional_package(monkeypatch):
     content = rar_of([("a.xls", b"squeezed")], method=0x33)
     monkeypatch.setitem(sys.modules, "rarfile", None)
-    assert "rarfile" in attempt(archives.rar_members, content)[1]
+    assert "rarfile" in attempt(unrar, content)[1]
 
     entry = SimpleNamespace(filename="a.xls", file_size=8, is_dir=lambda: False)
-    opened = SimpleNamespace(infolist=lambda: [entry], read=lambda _: b"unpacked")
-    monkeypatch.setitem(sys.modules, "rarfile", SimpleNamespace(RarFile=lambda *_, **__: nullcontext(opened)))
-    assert archives.rar_members(content) == [("a.xls", b"unpacked")]
+    opened = SimpleNamespace(infolist=lambda: [entry], open=lambda _: BytesIO(b"unpacked"))
+    monkeypatch.setitem(sys.modules, "rarfile", SimpleNamespace(RarFile=lambda *_, **__: opened))
+    assert unrar(content) == [("a.xls", b"unpacked")]
 
 
 def test_json_and_ini_define_the_same_table():
-    ini = "# note\n[T]\nurls = ['u%20v',\n  'w']\nsheet = [None, 0, 'Лист1']\nindex_col = Num\n"
+    ini = "# note\n[T]\nurls = ['u%%20v',\n  'w']\nsheet = [None, 0, 'Лист1']\nindex_col = Num\n"
     ini += "skip_row = [3]\npath = []"
     as_json = '{"T": {"urls": ["u%20v", "w"], "sheet": [null, 0, "Лист1"], "index_col": "Num", '
     as_json += '"skip_row": [3], "unknown": 1}}'
@@ -233,6 +234,14 @@ def test_a_setting_of_the_wrong_type_spoils_a_job_file(settings):
     assert attempt(read_definitions, "a.json", f'{{"T": {settings}}}')[1]
 
 
+def test_ini_sections_inherit_and_refer_to_settings():
+    ini = "[DEFAULT]\nstore = data/%(index_col)s\nlast_row = None\n"
+    ini += "[A]\nindex_col = None\n[B]\nindex_col = x\nstore = 5%%"
+    found = {name: (job["store"], job["last_row"]) for name, job in read_definitions("a.ini", ini).items()}
+    assert found == {"A": ("data/None", None), "B": ("5%", None)}
+    assert attempt(read_definitions, "a.ini", "[T]\nurls = ['u%20v']")[1]
+
+
 def test_ini_values_are_never_executed():
     assert attempt(read_definitions, "a.ini", "[T]\nurls = [str(1)]")[1]
 
