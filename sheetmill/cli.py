@@ -10,7 +10,7 @@ from configparser import ConfigParser
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetmill.layouts import LAYOUTS
+from sheetmill.layouts import LAYOUTS, REGISTER
 from sheetmill.plans.job_updates import define_job, fetch_pages, update_jobs
 from sheetmill.plans.load import run_all_jobs
 from sheetmill.queries import catalog, files, learning, loads, quality, register, runs, sheets, streams, taxpayers, text
@@ -49,9 +49,8 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     """Fetch, prepare and reload every table of a job folder."""
-    database = _database(spark, options.database) if options.database else None
     job_files, warehouse = read_job_folder(spark, options.jobs), Warehouse(spark, options.warehouse)
-    report = run_all_jobs(job_files, _web(spark, options), warehouse, _RULES[options.rules], database)
+    report = run_all_jobs(job_files, _web(spark, options), warehouse, _RULES[options.rules], _database(spark, options))
     return _show_problems(report.where("status <> 'stored'").select("table_name", "status"))
 
 
@@ -61,14 +60,15 @@ def _check_jobs(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _update_jobs(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Scrape pages of the register portal and write a job file for each."""
+    """Scrape pages of a portal and write a job file for each."""
     portal = Portal(options.root_url, options.container_tag, options.container_id, options.link_pattern)
     if options.pages:
         pages = spark.read.schema(SCHEMAS["portal_pages"]).parquet(options.pages)
     else:
         pages = fetch_pages(spark.createDataFrame(zip(options.page_url), "url string"), _web(spark, options))
     table_name = F.lit(options.table_name) if options.table_name else None
-    jobs = update_jobs(pages, portal, options.jobs, Warehouse(spark, options.warehouse).audit, table_name)
+    audit = Warehouse(spark, options.warehouse).audit
+    jobs = update_jobs(pages, portal, options.jobs, audit, table_name, LAYOUTS[options.layout])
     jobs.selectExpr("page_url", "table_name", "size(urls) AS sources").show(_SHOWN_ROWS, truncate=False)
 
 
@@ -81,7 +81,7 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Reload the tables of a job folder as Parquet files of downloads arrive in an inbox."""
     warehouse = Warehouse(spark, options.warehouse)
     definitions = merge_catalogs(parse_job_files(read_job_folder(spark, options.jobs)))
-    job = RefreshOnArrival(warehouse, definitions, _RULES[options.rules])
+    job = RefreshOnArrival(warehouse, definitions, _RULES[options.rules], _database(spark, options))
     trigger = {"processingTime": options.every} if options.every else {}
     arrivals = watch_folder(spark, options.inbox, SCHEMAS["downloads"])
     job.start(arrivals, warehouse.path("checkpoints/watch"), **trigger).awaitTermination()
@@ -95,7 +95,9 @@ def _table(spark: SparkSession, options: argparse.Namespace) -> None:
 def _count(spark: SparkSession, options: argparse.Namespace) -> None:
     """Count the stored rows of every table in a job folder."""
     tables = merge_catalogs(parse_job_files(read_job_folder(spark, options.jobs))).select("table_name")
-    _deliver(Warehouse(spark, options.warehouse).targets.count(tables), options)
+    database = _database(spark, options)
+    count = database.count_tables if database else Warehouse(spark, options.warehouse).targets.count
+    _deliver(count(tables), options)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -110,6 +112,7 @@ def _parser() -> argparse.ArgumentParser:
         "rules": {"choices": _RULES, "default": "legacy", "help": "how to clean the data (default: legacy)"},
         "recorded": {"help": "Parquet table of downloads that answers requests instead of the web"},
         "timeout": {"type": float, "default": LiveWeb.timeout, "help": "seconds to wait for a server"},
+        "database": {"help": "INI file with a [database] section: use its tables instead of the warehouse's"},
         "output": {"help": "write the whole result here as Parquet, instead of showing its first rows"},
     }
     parser = argparse.ArgumentParser(prog="sheetmill")
@@ -122,28 +125,28 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(f"--{option}", **shared[option])
         return subparser
 
-    run = add("run", _run, "jobs", "warehouse", "rules", "recorded", "timeout")
-    run.add_argument("--database", help="INI file with a [database] section: fill its tables instead")
+    add("run", _run, "jobs", "warehouse", "rules", "recorded", "timeout", "database")
     add("check-jobs", _check_jobs, "jobs")
     update = add("update-jobs", _update_jobs, "jobs", "warehouse", "recorded", "timeout")
     pages = update.add_mutually_exclusive_group(required=True)
     pages.add_argument("--page-url", action="append", help="a page to fetch; may be repeated")
     pages.add_argument("--pages", help="Parquet table of pages that were fetched earlier")
     update.add_argument("--root-url", required=True, help="what to put in front of each link")
-    update.add_argument("--table-name", help="the target of a single page, instead of COMPANIES_<page id>")
+    update.add_argument("--table-name", help="the target of a single page, instead of <layout>_<page id>")
+    update.add_argument("--layout", default=REGISTER.name, choices=LAYOUTS)
     for setting in ("container_tag", "container_id", "link_pattern"):
         update.add_argument(f"--{setting.replace('_', '-')}", default=getattr(Portal, setting))
     define = add("define-job", _define_job, "jobs")
     define.add_argument("--layout", required=True, choices=LAYOUTS)
     define.add_argument("--url", required=True, action="append", help="a source; may be repeated")
     define.add_argument("--table-name", help="the target, if not named like the layout")
-    watch = add("watch", _watch, "jobs", "warehouse", "rules")
+    watch = add("watch", _watch, "jobs", "warehouse", "rules", "database")
     watch.add_argument("--inbox", required=True)
     watch.add_argument(
         "--every", help="keep running at this interval, such as '5 minutes', instead of catching up once"
     )
     add("table", _table, "warehouse", "output").add_argument("name")
-    add("count", _count, "jobs", "warehouse", "output")
+    add("count", _count, "jobs", "warehouse", "database", "output")
     query = add("query", _query, "output")
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
     query.add_argument("--data", required=True, help="folder of input tables")
@@ -156,16 +159,19 @@ def _web(spark: SparkSession, options: argparse.Namespace) -> Web:
     return LiveWeb(timeout=options.timeout)
 
 
-def _database(spark: SparkSession, settings_file: str) -> Database:
+def _database(spark: SparkSession, options: argparse.Namespace) -> Database | None:
     """Settings that `Database` does not know, such as `user` and `password`, go to the JDBC connection."""
+    if not options.database:
+        return None
     sections = ConfigParser(interpolation=None)
     sections.optionxform = str
-    with open(settings_file, encoding="utf-8") as lines:
+    with open(options.database, encoding="utf-8") as lines:
         sections.read_file(lines)
     settings = dict(sections["database"])
-    own = {name: settings.pop(name) for name in ("url", "text_type", "unicode_function") if name in settings}
-    connections = int(settings.pop("connections", Database.connections))
-    return Database(spark, properties=settings, connections=connections, **own)
+    kinds = dict.fromkeys(["url", "text_type", "large_text_type", "unicode_function"], str)
+    kinds |= dict.fromkeys(["max_text_size", "connections"], int)
+    own = {name: kind(settings.pop(name)) for name, kind in kinds.items() if name in settings}
+    return Database(spark, properties=settings, **own)
 
 
 def _show_problems(problems: DataFrame) -> int:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,16 +86,21 @@ class Prepared:
 
 
 def prepare_tables(
-    sources: DataFrame, rows: DataFrame, rules: Rules = LEGACY, on: Sequence[str] = SOURCE
+    sources: DataFrame,
+    rows: DataFrame,
+    rules: Rules = LEGACY,
+    on: Sequence[str] = SOURCE,
+    faults: DataFrame | None = None,
 ) -> Prepared:
     """Select sheets, skip titles, stack, fit to the declared columns, scrub, and cut at the first blank key.
 
     Args:
         sources: A manifest, with a `read_error` for each source whose files could not be decoded.
         on: The columns that tie rows to sources. With `["url"]`, one decoded file can feed many tables.
+        faults: Further pairs of `table_name` and `read_error`.
     """
     spans = stack_spans(measure_sheets(sources, rows, rules, on), rules)
-    return Prepared(stage(_assess_tables(sources, spans), "tables"), spans, rows, on, rules)
+    return Prepared(stage(_assess_tables(sources, spans, faults), "tables"), spans, rows, on, rules)
 
 
 def isolate_failures(sources: DataFrame, rows: DataFrame) -> DataFrame:
@@ -112,20 +118,21 @@ def isolate_failures(sources: DataFrame, rows: DataFrame) -> DataFrame:
     return _assess_tables(sources, sheets).select("table_name", "status", "sources", "body_rows")
 
 
-def _assess_tables(sources: DataFrame, spans: DataFrame) -> DataFrame:
-    declared = sources.groupBy("table_name").agg(
-        F.count("*").alias("sources"),
-        F.expr("min(struct(structure, index_col)) AS layout"),
-        F.expr("max(struct(structure, index_col)) AS other_layout"),
-        F.min("read_error").alias("read_error"),
-    )
+def _assess_tables(sources: DataFrame, spans: DataFrame, faults: DataFrame | None = None) -> DataFrame:
     workbooks = spans.groupBy(*SOURCE, "member_idx").agg(
         F.expr("bool_or(selected) AS has_sheet"),
         F.expr("sum(body_rows) AS body_rows"),
         F.expr("sum(IF(cut_off, 0, end_row - first_row)) AS rows_prepared"),
         F.expr("max(widest) AS widest"),
     )
-    found = workbooks.groupBy("table_name").agg(
+    # What is declared, found and reported about a table meets in one aggregation, which needs no join.
+    facts = [sources.withColumn("layout", F.struct("structure", "index_col")), workbooks.drop("source_idx"), faults]
+    facts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), filter(None, facts))
+    tables = facts.groupBy("table_name").agg(
+        F.count("layout").alias("sources"),
+        F.min("layout").alias("layout"),
+        F.max("layout").alias("other_layout"),
+        F.min("read_error").alias("read_error"),
         F.expr("bool_and(has_sheet) AS has_sheets"),
         F.expr("sum(body_rows) AS body_rows"),
         F.expr("sum(rows_prepared) AS rows_prepared"),
@@ -138,8 +145,6 @@ def _assess_tables(sources: DataFrame, spans: DataFrame) -> DataFrame:
         WHEN body_rows = 0 THEN 'no_rows'
         WHEN widest < array_size(layout.structure) THEN 'too_narrow'
         ELSE 'ok' END AS status"""
-    return (
-        declared.join(found, "table_name", "left")
-        .fillna(0, ["body_rows", "rows_prepared", "widest"])
-        .selectExpr("table_name", status, "sources", "body_rows", "rows_prepared", "layout.*", "read_error")
+    return tables.fillna(0, ["body_rows", "rows_prepared", "widest"]).selectExpr(
+        "table_name", status, "sources", "body_rows", "rows_prepared", "layout.*", "read_error"
     )

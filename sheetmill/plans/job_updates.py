@@ -37,25 +37,29 @@ def fetch_pages(urls: DataFrame, web: Web) -> DataFrame:
 
 
 def update_jobs(
-    pages: DataFrame, portal: Portal, job_folder: str, audit: AuditLog, table_name: Column | None = None
+    pages: DataFrame,
+    portal: Portal,
+    job_folder: str,
+    audit: AuditLog,
+    table_name: Column | None = None,
+    layout: Layout = REGISTER,
 ) -> DataFrame:
-    """Write a JSON job file for the newest copy of each register page, and return the jobs as read back.
+    """Write a JSON job file for the newest copy of each portal page, and return the jobs as read back.
 
     A page's URL decides its file name, so a newer copy replaces the earlier definition. A page that has
     lost its link container is reported, and its file then defines no table.
 
     Args:
         table_name: The target of a page's job, from its `page_id` and `url`. By default, `edition_name`.
+        layout: How to read the files that the pages link to.
     """
     folder = Folder(pages.sparkSession, job_folder)
     folder.create()
     with audit.start_run() as run:
-        newest = latest_rows(pages, ["url"], ["fetched_at", "page_id"], ["page_id"])
-        chosen = pages.join(newest, "page_id", "left_semi").select("page_id", "url", "html")
-        jobs = page_links(chosen, portal)
-        name = edition_name(jobs.page_id) if table_name is None else table_name
+        jobs = newest_page_links(pages, portal)
+        name = edition_name(jobs.page_id, layout) if table_name is None else table_name
         has_container = jobs.hrefs.isNotNull()
-        text = F.when(has_container, job_file_text(name, REGISTER, F.transform("hrefs", portal.url_of))).otherwise("{}")
+        text = F.when(has_container, job_file_text(name, layout, F.transform("hrefs", portal.url_of))).otherwise("{}")
         files = jobs.select(
             jobs.url.alias("page_url"), has_container.alias("has_container"), *_job_file(folder, jobs.url, text)
         )
@@ -68,6 +72,12 @@ def update_jobs(
     )
 
 
+def newest_page_links(pages: DataFrame, portal: Portal) -> DataFrame:
+    """`page_id`, `url` and `hrefs` of the newest copy of each page."""
+    newest = latest_rows(pages, ["url"], ["fetched_at", "page_id"], ["page_id"])
+    return page_links(pages.join(newest, "page_id", "left_semi").select("page_id", "url", "html"), portal)
+
+
 def define_job(spark: SparkSession, job_folder: str, table_name: str, layout: Layout, urls: Sequence[str]) -> None:
     """Write, or replace, the job file for a publication of a known layout at fixed addresses."""
     name = F.lit(table_name)

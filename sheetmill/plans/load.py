@@ -1,5 +1,7 @@
 """The main job: fetch, prepare and reload every table of the job catalog."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,15 @@ from sheetmill.sinks.database import Database
 from sheetmill.sinks.targets import TargetStore
 from sheetmill.sinks.warehouse import Warehouse
 from sheetmill.sources.archives import WHOLE
-from sheetmill.sources.catalog import expand_sources, merge_catalogs, parse_job_files, sound_jobs, validate_jobs
+from sheetmill.sources.catalog import (
+    expand_sources,
+    job_problems,
+    list_problems,
+    parse_job_files,
+    sound_jobs,
+    winning_definitions,
+)
+from sheetmill.sources.routing import route_detail, route_files
 from sheetmill.sources.web import Web
 from sheetmill.sources.workbooks import decode_downloads
 from sheetmill.threads import together
@@ -28,86 +38,109 @@ def run_all_jobs(
 
     The number of Spark jobs does not depend on the number of tables. Each URL is fetched and decoded once,
     however many tables use it. A table is checked before its target is touched, and one that fails keeps
-    its earlier rows and affects no other.
+    its earlier rows and affects no other. The events of each stage are in the audit log as soon as it ends.
 
     Returns:
         Per table its `status`, and for a stored one `rows_read`, `rows_prepared` and `rows_stored`. The
         status is `invalid_job`, `fetch_failed`, `unreadable`, `bad_layout`, `store_failed` or `stored`.
     """
     with warehouse.audit.start_run() as run:
-        manifest, problems = _read_catalog(job_files, warehouse, run)
-        responses = warehouse.table("responses")
-        responses.replace(web.fetch(manifest))
-        prepared = prepare_responses(manifest, responses.read(), run, rules)
+        catalog, manifest = read_catalog(job_files, warehouse, run)
+        prepared = prepare_responses(manifest, keep_responses(manifest, web, warehouse), run, rules)
         if database:
             counts = store_in_database(prepared, database, run)
         else:
             counts = store_tables(prepared, warehouse.targets, run)
-    return _report(problems, prepared.tables, counts)
+    return _report(catalog, prepared.tables, counts)
+
+
+def read_catalog(job_files: DataFrame, warehouse: Warehouse, run: Run) -> tuple[DataFrame, DataFrame]:
+    """The start stage, which records what is wrong with the job files. Returns the catalog and its sound sources."""
+    jobs = warehouse.table("jobs")
+    jobs.replace(winning_definitions(parse_job_files(job_files)))
+    problems = list_problems(jobs.read()).withColumn("table_name", blank_to_null(F.col("table_name")))
+    run.record(problems, "start", "ERROR", F.concat_ws(": ", "problem", "job_file"))
+    run.flush()
+    return jobs.read().where("error IS NULL"), expand_sources(sound_jobs(jobs.read()))
+
+
+def keep_responses(manifest: DataFrame, web: Web, warehouse: Warehouse) -> DataFrame:
+    """Fetch each URL of the manifest once, and store the answers for `raw_files`."""
+    responses = warehouse.table("responses")
+    responses.replace(web.fetch(manifest))
+    return responses.read()
 
 
 def raw_files(warehouse: Warehouse) -> DataFrame:
     """The response behind each source of each table, as the latest `run_all_jobs` fetched it."""
-    sources = warehouse.table("manifest").read().select(*SOURCE, "url")
+    sources = expand_sources(sound_jobs(warehouse.table("jobs").read())).select(*SOURCE, "url")
     return sources.join(warehouse.table("responses").read(), "url")
 
 
 def prepare_responses(manifest: DataFrame, responses: DataFrame, run: Run, rules: Rules = LEGACY) -> Prepared:
-    """Decode one response per URL and prepare the manifest's tables from them."""
-    return prepare_decoded(manifest, stage(decode_downloads(responses, ["url"], rules), "decoded"), run, rules)
+    """Record how each source was fetched, decode one response per URL and prepare the manifest's tables."""
+    run.record_fetches(manifest.join(fetch_outcomes(responses, rules), "url"))
+    decode = partial(stage, decode_downloads(responses, ["url"], rules), "decoded")
+    _, decoded = together(manifest.sparkSession, run.flush, decode)
+    return prepare_decoded(manifest, decoded, run, rules)
+
+
+def fetch_outcomes(responses: DataFrame, rules: Rules, *keep: str) -> DataFrame:
+    """Each response's `url`, `route`, and the `detail` of why it failed or was rejected."""
+    return route_files(responses, rules).select("url", *keep, "route", route_detail().alias("detail"))
 
 
 def prepare_decoded(manifest: DataFrame, decoded: DataFrame, run: Run, rules: Rules = LEGACY) -> Prepared:
-    """Prepare the manifest's tables from rows decoded by URL, recording each bad file and failed table.
+    """The prepare stage, from rows decoded by URL. It records each bad file and what became of each table.
 
     Rejected files and archives without workbooks are skipped. Any other problem, or a `read_error` in the
     manifest, fails the table.
     """
     problems = decoded.where("problem IS NOT NULL").select("url", "problem", "detail")
     problems = stage(problems.join(manifest.select(*SOURCE, "url"), "url"), "file-problems")
-    run.record_file_problems(problems)
-    faults = (
-        problems.where("problem NOT IN ('rejected', 'no_workbook')")
-        .groupBy(*SOURCE)
-        .agg(F.expr("min(IF(problem = 'failed', 'fetch_failed', 'unreadable')) AS fault"))
+    faults = problems.where("problem NOT IN ('rejected', 'no_workbook')").selectExpr(
+        "table_name", "IF(problem = 'failed', 'fetch_failed', 'unreadable') AS read_error"
     )
-    known = ["read_error"] if "read_error" in manifest.columns else []
-    sources = manifest.join(faults, list(SOURCE), "left").withColumn("read_error", F.coalesce(*known, "fault"))
     rows = decoded.where(F.col("member_idx") > WHOLE).drop("problem", "detail")
-    prepared = prepare_tables(sources, rows, rules, on=["url"])
+    prepared = prepare_tables(manifest, rows, rules, on=["url"], faults=faults)
+
+    # A table whose fetch failed never reached this stage, whatever else is wrong with its files.
+    opened = problems.where("problem NOT IN ('failed', 'rejected')").join(prepared.tables, "table_name")
+    run.record_file_problems(opened, F.expr("IF(read_error <=> 'fetch_failed', 'fetch', 'prepare')"))
     run.record_failed_tables(prepared.tables)
+    run.record_prepared(prepared.loadable())
+    run.flush()
     return prepared
 
 
+def store_rows(rows: DataFrame, tables: DataFrame, targets: TargetStore, run: Run) -> DataFrame:
+    """The store and verify stages: `TargetStore.reload`, with their events."""
+    written = targets.write(rows)
+    run.record(tables, "store", "INFO", "rows written")
+    _, counts = together(rows.sparkSession, run.flush, partial(targets.finish, written, tables))
+    run.record_verified(counts)
+    return counts
+
+
 def store_tables(prepared: Prepared, targets: TargetStore, run: Run) -> DataFrame:
     """Replace the rows of every loadable table, and record its count check."""
-    counts = targets.reload(prepared.stored_rows().drop("url"), prepared.loadable().select(*TARGET_COLUMNS))
-    run.record_counts(counts)
-    return counts
+    return store_rows(prepared.stored_rows().drop("url"), prepared.loadable().select(*TARGET_COLUMNS), targets, run)
 
 
 def store_in_database(prepared: Prepared, database: Database, run: Run) -> DataFrame:
     """Like `store_tables`, into the existing tables of a database."""
-    outcomes = database.load(prepared.stored_rows(), prepared.loadable())
-    run.record_counts(outcomes.where("error IS NULL"))
-    run.record(outcomes.where("error IS NOT NULL"), "store", "ERROR", F.col("error"))
-    return outcomes
+    return record_outcomes(database.load(prepared.stored_rows(), prepared.loadable()), run)
 
 
-def _read_catalog(job_files: DataFrame, warehouse: Warehouse, run: Run) -> tuple[DataFrame, DataFrame]:
-    """Store the manifest of the sound jobs, and record the problems of the others. Returns both."""
-    definitions, manifest = stage(parse_job_files(job_files), "definitions"), warehouse.table("manifest")
-    _, problems = together(
-        warehouse.spark,
-        lambda: manifest.replace(expand_sources(sound_jobs(merge_catalogs(definitions)))),
-        lambda: stage(validate_jobs(definitions), "problems"),
-    )
-    subjects = problems.withColumn("table_name", blank_to_null(problems.table_name))
-    run.record(subjects, "start", "ERROR", F.concat_ws(": ", "problem", "job_file"))
-    return manifest.read(), problems
+def record_outcomes(outcomes: DataFrame, run: Run) -> DataFrame:
+    """Record the store and verify events for what `Database.load` returned, and pass it on."""
+    severity = F.expr("IF(error IS NULL, 'INFO', 'ERROR')")
+    run.record(outcomes, "store", severity, F.expr("coalesce(error, 'rows written')"))
+    run.record_verified(outcomes.where("error IS NULL"))
+    return outcomes
 
 
-def _report(problems: DataFrame, tables: DataFrame, counts: DataFrame) -> DataFrame:
+def _report(catalog: DataFrame, tables: DataFrame, counts: DataFrame) -> DataFrame:
     status = """CASE
         WHEN read_error IS NOT NULL THEN read_error
         WHEN status <> 'ok' THEN 'bad_layout'
@@ -120,5 +153,5 @@ def _report(problems: DataFrame, tables: DataFrame, counts: DataFrame) -> DataFr
         "IF(status = 'ok', rows_prepared, NULL) AS rows_prepared",
         "rows_stored",
     )
-    invalid = problems.where("problem <> 'unreadable_file'").selectExpr("table_name", "'invalid_job' AS status")
-    return attempted.unionByName(invalid.distinct(), allowMissingColumns=True)
+    invalid = catalog.where(F.size(job_problems()) > 0).selectExpr("table_name", "'invalid_job' AS status")
+    return attempted.unionByName(invalid, allowMissingColumns=True)

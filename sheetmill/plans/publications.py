@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from sheetmill.layouts import REGISTER, Layout
 from sheetmill.operators.counts import count_rows
+from sheetmill.operators.ordering import with_earlier
+from sheetmill.operators.prepare import Prepared
 from sheetmill.operators.sheets import bind_columns
-from sheetmill.plans.load import prepare_responses
+from sheetmill.plans.load import prepare_responses, record_outcomes, store_in_database, store_rows
 from sheetmill.rules import LEGACY, Rules
 from sheetmill.scratch import stage
+from sheetmill.sinks.database import Database
 from sheetmill.sinks.tables import Draft, StoredTable
 from sheetmill.sinks.targets import TargetStore
 from sheetmill.sinks.warehouse import Warehouse
@@ -19,14 +22,23 @@ from sheetmill.sources.links import Portal, page_links
 from sheetmill.sources.web import Web
 from sheetmill.threads import together
 
+# Each URL is prepared as a table of its own, named by its layout and itself.
+_LAYOUT_OF_UNIT = "substring_index(table_name, ' ', 1)"
+
 
 def load_company_register(
-    pages: DataFrame, portal: Portal, web: Web, warehouse: Warehouse, rules: Rules = LEGACY
+    pages: DataFrame,
+    portal: Portal,
+    web: Web,
+    warehouse: Warehouse,
+    rules: Rules = LEGACY,
+    database: Database | None = None,
 ) -> DataFrame:
     """Load the edition of the register that each portal page links to, and return all stored editions.
 
     The table `company_register` has `page_id`, `row_no` and the register's columns. An edition that fails
-    keeps its earlier rows.
+    keeps its earlier rows. With a `database`, each edition refills its table `edition_name` there instead, and
+    the result is that of `Database.load`.
     """
     store = TargetStore(warehouse.spark, warehouse.path("company_register"), key="page_id")
     with warehouse.audit.start_run() as run:
@@ -36,42 +48,64 @@ def load_company_register(
         links = editions.select("table_name", F.posexplode("hrefs").alias("source_idx", "href"))
         manifest = links.withColumns({"url": portal.url_of(F.col("href")), **_settings(REGISTER)})
         prepared = prepare_responses(manifest, web.fetch(manifest), run, rules)
+        if database:
+            return store_in_database(prepared, database, run)
 
         page_id = F.substring_index("table_name", "_", -1).cast("bigint")
         rows = prepared.stored_rows().withColumn("page_id", page_id)
         targets = prepared.loadable().select(page_id.alias("page_id"), "table_name", "rows_prepared")
-        run.record_counts(store.reload(bind_columns(rows, REGISTER.columns, ["page_id", "row_no"]), targets))
+        store_rows(bind_columns(rows, REGISTER.columns, ["page_id", "row_no"]), targets, store, run)
     return store.rows()
 
 
 def load_publications(
-    prefixes: Mapping[Layout, str], urls: DataFrame, web: Web, warehouse: Warehouse, rules: Rules = LEGACY
+    prefixes: Mapping[Layout, str],
+    urls: DataFrame,
+    web: Web,
+    warehouse: Warehouse,
+    rules: Rules = LEGACY,
+    keep_failed: bool = True,
+    database: Database | None = None,
 ) -> dict[Layout, DataFrame]:
     """Replace one table per layout by the rows of all URLs that start with the layout's prefix.
 
-    Each URL is cut and numbered on its own, and one that fails is reported while the others load.
+    Each URL is cut and numbered on its own. One that cannot be read, or whose stored rows are not as many as
+    were prepared, is reported while the others load.
+
+    Args:
+        keep_failed: Whether a URL that fails keeps its earlier rows, so that an outage loses nothing.
+        database: Refill its tables, named like the layouts, instead of the warehouse's. They have no `url` column, so
+            there `keep_failed` leaves a whole table as it is if one of its URLs fails.
 
     Returns:
-        The stored tables, each with `url`, `row_no` and its layout's columns.
+        The stored tables. Those of the warehouse have `url`, `row_no` and their layout's columns.
     """
     tables = {layout: warehouse.table(layout.name.lower()) for layout in prefixes}
     with warehouse.audit.start_run() as run:
         manifest = stage(_manifest(prefixes, urls), "manifest")
         prepared = prepare_responses(manifest, web.fetch(manifest), run, rules)
+        if database:
+            record_outcomes(_load_layouts(prepared, list(prefixes), database, keep_failed), run)
+            return {layout: database.read(layout.name) for layout in prefixes}
         drafts = _write_by_layout(prepared.stored_rows(), tables)
         written = reduce(DataFrame.union, (draft.rows.select(_unit_name(layout)) for layout, draft in drafts.items()))
-        counts = stage(count_rows(prepared.loadable(), written, "table_name"), "counts")
-        if not counts.where("rows_stored <> rows_prepared").isEmpty():
-            raise RuntimeError("stored and prepared row counts differ, so the tables keep their earlier rows")
-        for layout, draft in drafts.items():
-            tables[layout].publish(draft, replace=True)
-        run.record_counts(counts)
+        counts = stage(count_rows(prepared.tables, written, "table_name"), "counts")
+        failed = counts.where("status <> 'ok' OR rows_stored <> rows_prepared")
+        miscounted = dict(failed.groupBy(F.expr(_LAYOUT_OF_UNIT)).agg(F.expr("bool_or(status = 'ok')")).collect())
+        for layout, table in tables.items():
+            draft, keep = drafts[layout], keep_failed and table.version > 0 and layout.name in miscounted
+            if keep or miscounted.get(layout.name):
+                has_failed = _unit_name(layout) == failed.table_name
+                rows = draft.rows.join(failed, has_failed, "left_anti")
+                draft = table.write(rows.union(table.read().join(failed, has_failed, "left_semi")) if keep else rows)
+            table.publish(draft, replace=True)
+        run.record_verified(counts.where("status = 'ok'"))
     return {layout: table.read() for layout, table in tables.items()}
 
 
-def edition_name(page_id: Column) -> Column:
-    """The name of the table for the register edition on a page."""
-    return F.concat_ws("_", F.lit(REGISTER.name), page_id)
+def edition_name(page_id: Column, layout: Layout = REGISTER) -> Column:
+    """The name of the table for the edition on a page."""
+    return F.concat_ws("_", F.lit(layout.name), page_id)
 
 
 def _manifest(prefixes: Mapping[Layout, str], urls: DataFrame) -> DataFrame:
@@ -89,7 +123,7 @@ def _manifest(prefixes: Mapping[Layout, str], urls: DataFrame) -> DataFrame:
 
 def _write_by_layout(rows: DataFrame, tables: Mapping[Layout, StoredTable]) -> dict[Layout, Draft]:
     """Sort the rows into their layouts in one pass, so that each table's writer reads only its own."""
-    labelled = rows.selectExpr("substring_index(table_name, ' ', 1) AS layout", "url", "row_no", "fields")
+    labelled = rows.selectExpr(f"{_LAYOUT_OF_UNIT} AS layout", "url", "row_no", "fields")
     sorted_out = stage(labelled, "publications", partition_by="layout")
 
     def write(layout: Layout) -> Draft:
@@ -99,6 +133,22 @@ def _write_by_layout(rows: DataFrame, tables: Mapping[Layout, StoredTable]) -> d
     return dict(zip(tables, together(rows.sparkSession, *(partial(write, layout) for layout in tables))))
 
 
+def _load_layouts(prepared: Prepared, layouts: list[Layout], database: Database, keep_failed: bool) -> DataFrame:
+    """Refill one database table per layout with the rows of all its URLs, numbered through."""
+    units = prepared.tables.withColumn("ok", F.col("status") == "ok")
+    units = units.selectExpr("table_name", f"{_LAYOUT_OF_UNIT} AS layout", "ok", "IF(ok, rows_prepared, 0) AS rows")
+    units = with_earlier(units, ["layout"], ["table_name"], sums={"rows_before": F.col("rows")})
+    rows = prepared.stored_rows().join(units, "table_name")
+    declared = [(layout.name, list(layout.structure)) for layout in layouts]
+    totals = units.groupBy("layout").agg(F.sum("rows").alias("rows_prepared"), F.bool_and("ok").alias("ok"))
+    targets = database.spark.createDataFrame(declared, "layout string, structure array<string>")
+    targets = targets.join(totals, "layout", "left").fillna({"rows_prepared": 0, "ok": True})
+    return database.load(
+        rows.selectExpr("layout AS table_name", "rows_before + row_no AS row_no", "fields"),
+        targets.where("ok" if keep_failed else "true").withColumnRenamed("layout", "table_name"),
+    )
+
+
 def _unit_name(layout: Layout) -> Column:
     return F.concat(F.lit(f"{layout.name} "), "url").alias("table_name")
 

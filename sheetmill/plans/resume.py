@@ -1,13 +1,18 @@
 """Finishing a load that was stopped."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.operators.ordering import with_position
 from sheetmill.operators.prepare import Prepared
-from sheetmill.plans.load import TARGET_COLUMNS
+from sheetmill.plans.load import TARGET_COLUMNS, run_all_jobs
 from sheetmill.scratch import stage
+from sheetmill.sinks.tables import Draft
+from sheetmill.sinks.targets import TargetStore
 from sheetmill.sinks.warehouse import Warehouse
+from sheetmill.sources.web import Web
 
 
 def resume_load(prepared: Prepared, warehouse: Warehouse, since_load: int = 1) -> None:
@@ -36,7 +41,24 @@ def stop_halfway(prepared: Prepared, warehouse: Warehouse) -> None:
     warehouse.targets.finish(warehouse.targets.write(prepared.rows()), first_half.select(*TARGET_COLUMNS))
 
 
+def die_before_storing(job_files: DataFrame, web: Web, warehouse: Warehouse) -> None:
+    """For a recovery drill: start `run_all_jobs`, and end it like a killed process once all tables are prepared."""
+    doomed = Warehouse(warehouse.spark, warehouse.root)
+    doomed.targets = _DeadlyStore(warehouse.spark, warehouse.path("targets"))
+    with suppress(_Killed):
+        run_all_jobs(job_files, web, doomed)
+
+
 def load_progress(warehouse: Warehouse) -> DataFrame:
     """Per finished table, the load that it was `finished_by` and its `rows_stored`, counted anew."""
     store = warehouse.targets
     return store.count(store.ledger().selectExpr("table_name", "load_no AS finished_by"))
+
+
+class _Killed(BaseException):
+    """Passes every handler of errors, as the end of a process does."""
+
+
+class _DeadlyStore(TargetStore):
+    def write(self, rows: DataFrame) -> Draft:
+        raise _Killed

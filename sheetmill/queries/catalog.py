@@ -2,8 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sheetmill.layouts import REGISTER, Layout
 from sheetmill.plans import job_updates
-from sheetmill.queries.inputs import REGISTER_PORTAL, job_catalog
+from sheetmill.plans.job_specs import TableSpec, linked_urls, regenerate_jobs
+from sheetmill.queries.inputs import (
+    ARREARS_PREFIXES,
+    CLASSIFIER_PREFIXES,
+    REGISTER_PORTAL,
+    TAXPAYER_PREFIXES,
+    job_catalog,
+)
 from sheetmill.scratch import stage
 from sheetmill.sinks.warehouse import Warehouse
 from sheetmill.sources import catalog, links
@@ -17,8 +25,7 @@ def merge_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job files and definitions that cannot be loaded."""
-    definitions = catalog.parse_job_files(read_table(spark, data_dir, "job_files"))
-    return catalog.validate_jobs(stage(definitions, "definitions"))
+    return catalog.validate_jobs(catalog.parse_job_files(read_table(spark, data_dir, "job_files")))
 
 
 def expand_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,3 +42,27 @@ def update_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a job file for each page of the register portal, and return the jobs."""
     pages, warehouse = read_table(spark, data_dir, "portal_pages"), Warehouse.temporary(spark)
     return job_updates.update_jobs(pages, REGISTER_PORTAL, warehouse.path("jobs"), warehouse.audit)
+
+
+def regenerate_job_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the job files of all 15 publications in one call, and return their sources as read back."""
+    pages, folder = read_table(spark, data_dir, "portal_pages"), Warehouse.temporary(spark).path("jobs")
+    known = stage(read_table(spark, data_dir, "downloads").select("url").distinct(), "known-urls")
+
+    def tables(prefixes: dict[Layout, str]) -> list[TableSpec]:
+        return [TableSpec(layout, known.where(known.url.startswith(prefix))) for layout, prefix in prefixes.items()]
+
+    specs = {
+        "register": [TableSpec(REGISTER, linked_urls(pages, REGISTER_PORTAL))],
+        "taxpayers": tables(TAXPAYER_PREFIXES | ARREARS_PREFIXES),
+        "classifiers": tables(CLASSIFIER_PREFIXES),
+    }
+    if failures := {name: reason for name, reason in regenerate_jobs(spark, specs, folder).items() if reason}:
+        raise RuntimeError(f"job files could not be written: {failures}")
+    jobs = catalog.merge_catalogs(catalog.parse_job_files(catalog.read_job_folder(spark, folder)))
+    return catalog.expand_sources(jobs, "job_file").selectExpr(
+        *("table_name", "source_idx", "job_file", "url", "sheet", "skip_row", "last_row"),
+        "transform(structure, name -> lower(name)) AS structure",
+        "lower(index_col) AS index_col",
+        "store",
+    )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sheetmill.layouts import ARREARS_LISTS, CLASSIFIERS, TAXPAYER_LISTS
 from sheetmill.operators.prepare import Prepared, prepare_tables
 from sheetmill.scratch import stage
 from sheetmill.sources.catalog import expand_sources, merge_catalogs, parse_job_files, sound_jobs
@@ -13,6 +14,10 @@ from sheetmill.sources.web import RecordedWeb
 STATISTICS_OFFICE = "https://stat.example"
 TAX_OFFICE = "https://tax.example"
 REGISTER_PORTAL = Portal(STATISTICS_OFFICE)
+# What the URLs of each fixed publication start with.
+TAXPAYER_PREFIXES = {layout: f"{TAX_OFFICE}/lists/{layout.name}/" for layout in TAXPAYER_LISTS}
+ARREARS_PREFIXES = dict.fromkeys(ARREARS_LISTS, f"{TAX_OFFICE}/lists/TAX_ARREARS/")
+CLASSIFIER_PREFIXES = {layout: f"{STATISTICS_OFFICE}/codes/{layout.name}/" for layout in CLASSIFIERS}
 
 
 def job_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill.functions.text import blank_to_null
-from sheetmill.layouts import ARREARS_LISTS, CLASSIFIERS, TAXPAYER_LISTS, Layout
+from sheetmill.layouts import Layout
 from sheetmill.operators.sheets import POSITION
 from sheetmill.plans import load, publications, resume, snapshots
-from sheetmill.queries.inputs import REGISTER_PORTAL, STATISTICS_OFFICE, TAX_OFFICE, prepared_sheets, recorded_web
+from sheetmill.queries.inputs import (
+    ARREARS_PREFIXES,
+    CLASSIFIER_PREFIXES,
+    REGISTER_PORTAL,
+    TAXPAYER_PREFIXES,
+    prepared_sheets,
+    recorded_web,
+)
 from sheetmill.reports.register import snapshot_dates
+from sheetmill.reports.runs import run_progress
 from sheetmill.rules import LEGACY, LOSSLESS, Rules
 from sheetmill.sinks.targets import TargetStore
 from sheetmill.sinks.warehouse import Warehouse
@@ -41,7 +49,7 @@ def load_company_register(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_taxpayer_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows stored in the six tables of unreliable taxpayers."""
-    tables = _load(spark, data_dir, {layout: f"{TAX_OFFICE}/lists/{layout.name}/" for layout in TAXPAYER_LISTS})
+    tables = _load(spark, data_dir, TAXPAYER_PREFIXES)
     lists = (
         table.select(F.lit(layout.name).alias("list_name"), "url", "row_no", F.array(*layout.columns).alias("fields"))
         for layout, table in tables.items()
@@ -51,14 +59,14 @@ def load_taxpayer_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_tax_arrears(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows stored in the two debtor tables, which come from two sheets of the same workbooks."""
-    tables = _load(spark, data_dir, dict.fromkeys(ARREARS_LISTS, f"{TAX_OFFICE}/lists/TAX_ARREARS/"))
+    tables = _load(spark, data_dir, ARREARS_PREFIXES)
     lists = (table.select(F.lit(layout.name).alias("list_name"), "*") for layout, table in tables.items())
     return reduce(DataFrame.union, lists)
 
 
 def load_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows stored in the six code lists. Only the territories have `territory_parts`."""
-    tables = _load(spark, data_dir, {layout: f"{STATISTICS_OFFICE}/codes/{layout.name}/" for layout in CLASSIFIERS})
+    tables = _load(spark, data_dir, CLASSIFIER_PREFIXES)
     lists = []
     for layout, table in tables.items():
         code, *others = layout.columns
@@ -87,6 +95,15 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return resume.load_progress(stopped)
 
 
+def log_running_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A drill: kill a load before it stores anything, run it again, and tell from the log how far each table came."""
+    job_files, web = read_table(spark, data_dir, "job_files"), recorded_web(spark, data_dir)
+    warehouse = Warehouse.temporary(spark)
+    resume.die_before_storing(job_files, web, warehouse)
+    load.run_all_jobs(job_files, web, warehouse)
+    return run_progress(warehouse.audit.read())
+
+
 def count_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the prepared tables, then count the rows of every table in the store, failed ones as 0."""
     prepared, store = prepared_sheets(spark, data_dir), Warehouse.temporary(spark).targets

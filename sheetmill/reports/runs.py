@@ -46,6 +46,15 @@ def count_events(log: DataFrame) -> DataFrame:
     return counts.select("log_id", "run_id", "table_name", "stage", "ts", "row_total")
 
 
+def run_progress(log: DataFrame) -> DataFrame:
+    """The stages that each table reached in each run, counted from 1. Events of a whole run have the table ''."""
+    stages = log.groupBy("run_id", F.expr("coalesce(table_name, '') AS table_name"), "stage").agg(
+        F.expr("bool_or(severity = 'ERROR') AS has_error"), F.max("row_total").alias("row_total")
+    )
+    runs = with_position(log.select("run_id").distinct(), [], ["run_id"], "earlier_runs")
+    return stages.join(runs, "run_id").selectExpr("int(earlier_runs + 1) AS run_no", *stages.columns[1:])
+
+
 def reconcile_counts(log: DataFrame) -> DataFrame:
     """Compare the last prepared and the last stored count of each run and table. A missing one is 0."""
     return (

@@ -26,14 +26,16 @@ class AuditLog(StoredTable):
 
 
 class Run:
-    """Gathers the events of one run as DataFrames, and writes them together when it ends.
+    """The events of one run. They are gathered as DataFrames, and `flush` makes those of a stage readable.
 
-    Use it as a context manager. A run that raises is recorded with a CRITICAL event and no `finish`.
+    Use it as a context manager. A run that raises is recorded with a CRITICAL event and no `finish`, and one that is
+    killed simply ends with its last flush. Earlier events stay either way.
     """
 
     def __init__(self, log: AuditLog):
         self._log = log
         self._events: list[DataFrame] = []
+        self._folders: list[str] = []
         self.run_id = _now()
         self._say("start", "INFO", "run begins")
 
@@ -43,23 +45,39 @@ class Run:
     def __exit__(self, _kind, error: BaseException | None, _trace) -> None:
         if error is None:
             self._say("finish", "INFO", "run ends")
-        else:
-            # The events gathered so far may rest on the very step that failed.
-            del self._events[1:]
+        elif isinstance(error, Exception):
+            self._salvage()
             self._say(None, "CRITICAL", f"{type(error).__name__}: {error}")
-        run_id = F.lit(self.run_id)
-        events = reduce(DataFrame.union, self._events)
-        written = self._log.write(
-            events.withColumns({"run_id": run_id, "log_id": F.xxhash64(run_id, F.monotonically_increasing_id())})
-        )
-        self._log.publish(written, replace=False)
+        else:
+            return
+        self.flush()
         if _logger.isEnabledFor(logging.INFO):
-            _logger.info(describe_run(written.rows))
+            _logger.info(describe_run(self._log.read_folders(self._folders)))
+
+    def flush(self) -> None:
+        """Append the events gathered so far to the log, all at once."""
+        if not self._events:
+            return
+        log_id = F.xxhash64(F.lit(self.run_id), F.lit(len(self._folders)), F.monotonically_increasing_id())
+        events = reduce(DataFrame.union, self._events).withColumns({"run_id": F.lit(self.run_id), "log_id": log_id})
+        written = self._log.write(events)
+        self._log.publish(written, replace=False)
+        self._events, self._folders = [], [*self._folders, written.folder]
+
+    def _salvage(self) -> None:
+        """Flush the pending events one kind at a time, since some may rest on the very step that failed."""
+        for events in self._events:
+            self._events = [events]
+            try:
+                self.flush()
+            except Exception as error:
+                _logger.warning("some events of run %s could not be written: %s", self.run_id, error)
+        self._events = []
 
     def record(
         self,
         subjects: DataFrame,
-        stage: str | None,
+        stage: Column | str | None,
         severity: Column | str,
         message: Column | str,
         row_total: str | None = None,
@@ -77,35 +95,40 @@ class Run:
             )
         )
 
-    def record_file_problems(self, files: DataFrame) -> None:
+    def record_file_problems(self, files: DataFrame, stage: Column | str = "fetch") -> None:
         """An ERROR for each row with a `problem`, but only a WARNING for an archive without workbooks."""
         severity = F.expr("IF(problem = 'no_workbook', 'WARNING', 'ERROR')")
         message = F.concat_ws(": ", "problem", "url", "detail")
-        self.record(files.where("problem IS NOT NULL"), "fetch", severity, message)
+        self.record(files.where("problem IS NOT NULL"), stage, severity, message)
+
+    def record_fetches(self, sources: DataFrame) -> None:
+        """An event for each source's `url`: an ERROR with its `route` and `detail` if it has a detail."""
+        severity = F.expr("IF(detail IS NULL, 'INFO', 'ERROR')")
+        message = F.expr("concat_ws(': ', IF(detail IS NULL, 'fetched', route), url, detail)")
+        self.record(sources, "fetch", severity, message)
 
     def record_failed_tables(self, tables: DataFrame) -> None:
-        """An ERROR for each table whose `status` is not `ok`."""
+        """An ERROR for each table whose `status` is not `ok`, in the stage that it did not get past."""
         reasons = [name for name in ("status", "read_error") if name in tables.columns]
-        message = F.concat_ws(": ", F.lit("not loaded"), *reasons)
-        self.record(tables.where("status <> 'ok'"), "prepare", "ERROR", message)
+        stage = F.when(F.col(reasons[-1]) == "fetch_failed", "fetch").otherwise("prepare")
+        self.record(tables.where("status <> 'ok'"), stage, "ERROR", F.concat_ws(": ", F.lit("not loaded"), *reasons))
+
+    def record_prepared(self, tables: DataFrame) -> None:
+        """The `rows_prepared` of each table, with a WARNING if there are none."""
+        severity = F.expr("IF(rows_prepared = 0, 'WARNING', 'INFO')")
+        message = F.expr("IF(rows_prepared = 0, 'the table came out empty', 'rows prepared')")
+        self.record(tables, "prepare", severity, message, "rows_prepared")
+
+    def record_verified(self, tables: DataFrame) -> None:
+        """The `rows_stored` of each table, with an ERROR if they are not its `rows_prepared`."""
+        agree = "rows_stored = rows_prepared"
+        message = F.expr(f"IF({agree}, 'row counts agree', 'row counts differ, so the new rows are not used')")
+        self.record(tables, "verify", F.expr(f"IF({agree}, 'INFO', 'ERROR')"), message, "rows_stored")
 
     def record_counts(self, tables: DataFrame) -> None:
-        """The count check of each table, from its `rows_prepared` and `rows_stored`."""
-        empty, agree = "rows_prepared = 0", "rows_stored = rows_prepared"
-        self.record(
-            tables,
-            "prepare",
-            F.expr(f"IF({empty}, 'WARNING', 'INFO')"),
-            F.expr(f"IF({empty}, 'the table came out empty', 'rows prepared')"),
-            "rows_prepared",
-        )
-        self.record(
-            tables,
-            "verify",
-            F.expr(f"IF({agree}, 'INFO', 'ERROR')"),
-            F.expr(f"IF({agree}, 'row counts agree', 'row counts differ, so the earlier rows are kept')"),
-            "rows_stored",
-        )
+        """Both sides of each table's count check."""
+        self.record_prepared(tables)
+        self.record_verified(tables)
 
     def _say(self, stage: str | None, severity: str, message: str) -> None:
         self.record(self._log.spark.range(1, numPartitions=1), stage, severity, message)

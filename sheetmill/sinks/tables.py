@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 from sheetmill.folders import Folder, TemporaryFolder
 from sheetmill.operators.stored_text import blanks_to_null
 
+_BUCKETS = 16
+
 
 @dataclass(frozen=True)
 class BatchId:
@@ -34,10 +36,16 @@ class Draft:
 
 
 class StoredTable:
-    """A table at a path, for one writer at a time. Its first rows, or `schema`, fix its columns."""
+    """A table at a path, for one writer at a time. Its first rows, or `schema`, fix its columns.
+
+    With `bucket_by`, each folder is partitioned by a hash of that column and sorted by it, so that `read_keys` opens
+    few files and skips most of their rows. Writing needs no shuffle for it: a hot key stays spread over its tasks.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
-        self.spark, self.path = spark, str(path)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str | None = None, bucket_by: str | None = None
+    ):
+        self.spark, self.path, self._bucket_by = spark, str(path), bucket_by
         self._declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._versions = Folder(spark, f"{path}/versions")
         self._version = {"number": 0, "schema": None, "folders": [], "notes": {}}
@@ -66,15 +74,29 @@ class StoredTable:
             raise FileNotFoundError(f"there is no table at {self.path}")
         if not folders:
             return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{name}" for name in folders))
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.path}/data/{name}" for name in folders))
+
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The rows of the buckets that hold some keys, given with the `folder` to read each from. Others come along."""
+        bucket = F.format_string("%s/bucket=%d", "folder", bucket_of(F.col(self._bucket_by)))
+        data = Folder(self.spark, f"{self.path}/data")
+        return self.read_folders([name for (name,) in wanted.select(bucket).distinct().collect() if data.has(name)])
+
+    def read_key(self, folder: str, key: object) -> DataFrame:
+        """The rows of one key in one folder."""
+        key = F.lit(key).cast(self.schema[self._bucket_by].dataType)
+        reader = self.spark.read.schema(StructType([*self.schema]).add("bucket", "integer"))
+        rows = reader.parquet(f"{self.path}/data/{folder}").where(F.col("bucket") == bucket_of(key))
+        return rows.where(F.col(self._bucket_by) == key).drop("bucket")
+
+    def has_batch(self, batch: BatchId | None) -> bool:
+        return batch is not None and batch.number <= self.notes.get(batch.stream, -1)
 
     def append(self, frame: DataFrame, batch: BatchId | None = None, **notes: object) -> None:
         """Add rows. A stream says which `batch` they are, so that a replayed batch adds nothing."""
-        if batch:
-            if batch.number <= self.notes.get(batch.stream, -1):
-                return
-            notes[batch.stream] = batch.number
-        self.publish(self.write(frame), replace=False, **notes)
+        if not self.has_batch(batch):
+            self.publish(self.write(frame), replace=False, batch=batch, **notes)
 
     def replace(self, frame: DataFrame, **notes: object) -> None:
         """Exchange all rows. The columns stay as they are."""
@@ -87,8 +109,11 @@ class StoredTable:
             if unknown := [name for name in frame.columns if name.lower() not in known]:
                 raise ValueError(f"the table at {self.path} has no column {', '.join(unknown)}")
             frame = frame.to(schema)
-        folder = uuid4().hex
-        frame.write.parquet(f"{self.path}/data/{folder}")
+        folder, writer = uuid4().hex, frame.write
+        if key := self._bucket_by:
+            bucketed = frame.withColumn("bucket", bucket_of(F.col(key))).sortWithinPartitions("bucket", key)
+            writer = bucketed.write.partitionBy("bucket")
+        writer.parquet(f"{self.path}/data/{folder}")
         return self._draft(folder, frame.schema)
 
     def adopt(self, location: str, schema: StructType) -> Draft:
@@ -98,7 +123,9 @@ class StoredTable:
         data.rename(location, folder)
         return self._draft(folder, schema)
 
-    def publish(self, draft: Draft, replace: bool, **notes: object) -> None:
+    def publish(self, draft: Draft, replace: bool, batch: BatchId | None = None, **notes: object) -> None:
+        if batch:
+            notes[batch.stream] = batch.number
         self._commit([] if replace else self._current()["folders"], draft, notes)
 
     def unused_folders(self, used: Iterable[str] | None = None) -> list[str]:
@@ -119,7 +146,8 @@ class StoredTable:
         self._version = version
 
     def _draft(self, folder: str, schema: StructType) -> Draft:
-        return Draft(folder, self.spark.read.schema(schema).parquet(f"{self.path}/data/{folder}"))
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return Draft(folder, reader.parquet(f"{self.path}/data/{folder}"))
 
     def _current(self) -> dict:
         if self._versions.has(f"{self._version['number'] + 1}.json"):
@@ -171,15 +199,25 @@ class MergedTable(StoredTable):
             self._commit(kept, self.write(self._merge(self.read_folders(folders[len(kept) :]))), {})
 
 
-def split_rows(frame: DataFrame, condition: Column, matching: StoredTable, others: StoredTable) -> None:
-    """Replace the rows of two tables in one pass over a frame, so that each row lands in exactly one."""
+def bucket_of(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(_BUCKETS)).cast("int")
+
+
+def split_rows(
+    frame: DataFrame, condition: Column, matching: StoredTable, others: StoredTable, batch: BatchId | None = None
+) -> None:
+    """Replace the rows of two tables in one pass over a frame, so that each row lands in exactly one.
+
+    The rows of a stream's `batch` are appended instead, once. A table that has columns takes only those.
+    """
     parts = TemporaryFolder(frame.sparkSession, matching.path)
     side = F.coalesce(condition, F.lit(False))
     frame.withColumn("matches", side).write.parquet(f"{parts.location}/rows", partitionBy="matches")
     for value, table in (("false", others), ("true", matching)):
         part = Folder(frame.sparkSession, f"{parts.location}/rows/matches={value}")
         part.create()
-        table.publish(table.adopt(part.location, frame.schema), replace=True)
+        if not table.has_batch(batch):
+            table.publish(table.adopt(part.location, table.schema or frame.schema), replace=not batch, batch=batch)
     parts.remove()
 
 

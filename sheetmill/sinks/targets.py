@@ -2,7 +2,7 @@
 
 A catalog can hold millions of small tables beside a few huge ones, so a job or a folder per table would not
 do. A load writes the rows of all its targets in one job, and a ledger tells which load holds the current
-rows of each target.
+rows of each target. Within a load they lie in hash buckets, so that reading one target opens few files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ class TargetStore:
 
     def __init__(self, spark: SparkSession, path: str, key: str = "table_name"):
         self.key = key
-        self._data = StoredTable(spark, f"{path}/rows")
+        self._data = StoredTable(spark, f"{path}/rows", bucket_by=key)
         self._ledger = MergedTable(
             spark, f"{path}/ledger", lambda entries: latest_rows(entries.where(_VERIFIED), [key], ["load_no"])
         )
@@ -74,11 +74,10 @@ class TargetStore:
 
     def table(self, name: object) -> DataFrame:
         """One target. If it was stored as `fields` with a `structure`, it has the columns so named."""
-        is_wanted = F.col(self.key) == name
-        entry = self.ledger().where(is_wanted).first() if self.loads else None
+        entry = self.ledger().where(F.col(self.key) == name).first() if self.loads else None
         if entry is None:
             raise KeyError(f"no target {name} has been stored")
-        rows = self._data.read_folders([entry.folder]).where(is_wanted).drop("load_no")
+        rows = self._data.read_key(entry.folder, name).drop("load_no")
         return bind_columns(rows, entry.structure) if "structure" in entry else rows
 
     def count(self, targets: DataFrame) -> DataFrame:

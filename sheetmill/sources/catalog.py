@@ -62,13 +62,16 @@ def parse_job_files(job_files: DataFrame, keep: Sequence[str] = ()) -> DataFrame
 
 def merge_catalogs(*definitions: DataFrame) -> DataFrame:
     """One row per table. Of several definitions, the one in the greatest `job_file` wins whole."""
-    columns = ["job_file", *SETTINGS]
+    return winning_definitions(reduce(DataFrame.unionByName, definitions)).where("error IS NULL").drop("error")
+
+
+def winning_definitions(definitions: DataFrame) -> DataFrame:
+    """The rows of `merge_catalogs`, and those of the unreadable files with their `error`."""
+    winner = F.max_by(F.struct("job_file", *SETTINGS, "error"), "job_file")
     return (
-        reduce(DataFrame.unionByName, (frame.select("table_name", *columns) for frame in definitions))
-        .where("table_name IS NOT NULL")
-        .groupBy("table_name")
-        .agg(F.max_by(F.struct(*columns), "job_file").alias("winner"), F.count("*").alias("definitions"))
-        .select("table_name", "winner.job_file", "definitions", *(f"winner.{name}" for name in SETTINGS))
+        definitions.groupBy("table_name", F.when(F.isnull("table_name"), F.col("job_file")))
+        .agg(winner.alias("winner"), F.count("*").alias("definitions"))
+        .select("table_name", "winner.job_file", "definitions", *(f"winner.{name}" for name in (*SETTINGS, "error")))
     )
 
 
@@ -84,12 +87,16 @@ def sound_jobs(catalog: DataFrame) -> DataFrame:
 
 def validate_jobs(definitions: DataFrame) -> DataFrame:
     """One row per problem of a winning definition, and per unreadable file with '' as its table."""
-    problems = merge_catalogs(definitions).select("job_file", "table_name", F.explode(job_problems()).alias("problem"))
-    unreadable = definitions.where("error IS NOT NULL")
-    return problems.unionByName(unreadable.selectExpr("job_file", "'' AS table_name", "'unreadable_file' AS problem"))
+    return list_problems(winning_definitions(definitions))
+
+
+def list_problems(winners: DataFrame) -> DataFrame:
+    """`validate_jobs` for the result of `winning_definitions`."""
+    problems = F.when(F.isnull("error"), job_problems()).otherwise(F.lit(["unreadable_file"]))
+    return winners.fillna("", ["table_name"]).select("job_file", "table_name", F.explode(problems).alias("problem"))
 
 
-def expand_sources(catalog: DataFrame) -> DataFrame:
+def expand_sources(catalog: DataFrame, *keep: str) -> DataFrame:
     """The manifest: one row per table and position in `urls`, with the options at the same position."""
     # Pairing the lists before exploding them keeps a table's whole lists off each of its rows.
     sources = """inline(transform(urls, (url, i) -> named_struct(
@@ -99,7 +106,7 @@ def expand_sources(catalog: DataFrame) -> DataFrame:
         'skip_row', get(skip_row, i),
         'last_row', get(last_row, i),
         'has_options', coalesce(i < array_size(sheet) AND i < array_size(skip_row), false))))"""
-    return catalog.selectExpr("table_name", sources, "structure", "index_col", "store")
+    return catalog.selectExpr("table_name", sources, "structure", "index_col", "store", *keep)
 
 
 def _is_job_file(name: str) -> Column:

@@ -14,6 +14,7 @@ def _text_columns(names: Iterable[str]) -> str:
 
 SCHEMAS = {
     "job_files": "job_file string, content string",
+    "job_edits": "edit_id bigint, job_file string, content string",
     "portal_pages": "page_id bigint, url string, fetched_at timestamp, html string",
     "downloads": (
         "download_id bigint, url string, fetched_at timestamp, http_status int, "

@@ -13,7 +13,6 @@ from urllib.request import Request, urlopen
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetmill.operators.latest import latest_rows
 from sheetmill.scratch import stage
 from sheetmill.sources.expand import expand_rows
 
@@ -37,8 +36,11 @@ class RecordedWeb:
 
     def fetch(self, sources: DataFrame) -> DataFrame:
         # The choice is made on ids and times, so the many bodies of a much-polled URL never meet.
-        newest = latest_rows(self.downloads, ["url"], ["fetched_at", "download_id"], ["download_id"])
-        chosen = stage(_distinct_urls(sources).join(newest, "url", "left"), "chosen-downloads")
+        requests = sources.where("url IS NOT NULL").select("url", F.lit(True).alias("wanted"))
+        fetches = self.downloads.select("url", "download_id", F.struct("fetched_at", "download_id").alias("arrival"))
+        by_url = requests.unionByName(fetches, allowMissingColumns=True).groupBy("url")
+        chosen = by_url.agg(F.expr("max_by(download_id, arrival) AS download_id"), F.expr("any(wanted) AS wanted"))
+        chosen = stage(chosen.where("wanted").drop("wanted"), "chosen-downloads")
         answers = self.downloads.join(chosen, "download_id", "left_semi").select(*RESPONSE_COLUMNS)
         return answers.unionByName(chosen.where("download_id IS NULL"), allowMissingColumns=True)
 

@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.operators.latest import latest_rows
-from sheetmill.plans.load import TARGET_COLUMNS, prepare_decoded
+from sheetmill.plans.load import TARGET_COLUMNS, fetch_outcomes, prepare_decoded, record_outcomes
 from sheetmill.rules import LEGACY, Rules
 from sheetmill.scratch import stage
 from sheetmill.sinks.audit import Run
-from sheetmill.sinks.tables import BatchId, MergedTable
+from sheetmill.sinks.database import Database
+from sheetmill.sinks.tables import BatchId, MergedTable, StoredTable, split_rows
 from sheetmill.sinks.warehouse import Warehouse
 from sheetmill.sources.archives import WHOLE, size_and_digest
 from sheetmill.sources.catalog import expand_sources, sound_jobs
-from sheetmill.sources.routing import route_detail, route_files
 from sheetmill.sources.web import ANSWERED
-from sheetmill.sources.workbooks import data_rows, decode_downloads
+from sheetmill.sources.workbooks import decode_downloads
 from sheetmill.streaming.job import StreamJob
 from sheetmill.threads import together
 
@@ -22,65 +22,79 @@ from sheetmill.threads import together
 class RefreshOnArrival(StreamJob):
     """Reloads the catalog's tables whenever one of their URLs gets a newer good response.
 
-    Each response is decoded once and kept, so reloading a table does not open its other files again.
+    Each response is decoded once and kept, and `current_responses` tells where. A batch reads only the parts that
+    hold the responses of the tables that it affects. A response becomes current only after those tables are
+    reloaded, so a batch that was cut short is simply done again, and a download seen before changes nothing.
+
     A table that cannot be loaded from its current responses is emptied, so that the targets never depend on
-    the order of arrival.
+    the order of arrival. With a `database`, its tables are refilled instead of the warehouse's.
     """
 
-    def __init__(self, warehouse: Warehouse, catalog: DataFrame, rules: Rules = LEGACY):
+    def __init__(
+        self, warehouse: Warehouse, catalog: DataFrame, rules: Rules = LEGACY, database: Database | None = None
+    ):
         super().__init__(warehouse)
-        self._rules = rules
+        self._rules, self._database = rules, database
         self._manifest = stage(expand_sources(sound_jobs(catalog)), "manifest")
-        self._decoded = warehouse.table("decoded_responses")
+        self._decoded = StoredTable(
+            warehouse.spark,
+            warehouse.path("decoded_responses"),
+            "url string, download_id bigint, member_idx int, sheet_idx int, sheet_name string, row_idx bigint, "
+            "cells array<string>, problem string, detail string",
+            bucket_by="url",
+        )
         self._current = MergedTable(
             warehouse.spark,
             warehouse.path("current_responses"),
             self._newest,
-            "url string, fetched_at timestamp, download_id bigint",
+            "url string, fetched_at timestamp, download_id bigint, folder string",
         )
 
     def absorb(self, batch: DataFrame, batch_id: BatchId) -> None:
         with self.warehouse.audit.start_run() as run:
-            routes = stage(route_files(batch, self._rules).withColumn("detail", route_detail()).drop("body"), "routes")
-            run.record_file_problems(routes.where("route = 'failed'").withColumnRenamed("route", "problem"))
-            sources = stage(self._affected_sources(routes.where("route <> 'failed'")), "affected")
-            if not sources.isEmpty():
-                self._keep(batch, sources.where("is_new"), batch_id)
-                self._reload(sources, run)
+            arrivals = stage(fetch_outcomes(batch, self._rules, "fetched_at", "download_id"), "arrivals")
+            run.record_fetches(arrivals.where("route = 'failed'"))
+            sources = stage(self._affected_sources(arrivals.where("route <> 'failed'")), "affected")
+            if sources.isEmpty():
+                return
+            changed = sources.where("is_new")
+            run.record_fetches(changed.join(arrivals, ["url", "download_id"]))
+            bodies = batch.join(changed, "download_id", "left_semi").dropDuplicates(["download_id"])
+            folder = F.lit(self._decoded.write(decode_downloads(bodies, ["url", "download_id"], self._rules)).folder)
+            self._reload(sources.withColumn("folder", F.coalesce("folder", folder)), run)
+            self._current.upsert(changed.select("url", "fetched_at", "download_id", folder.alias("folder")))
 
     def result(self) -> DataFrame:
         if not self.warehouse.targets.loads:
             return self.warehouse.spark.createDataFrame([], "table_name string, row_no bigint, fields array<string>")
         return self.warehouse.targets.rows().select("table_name", "row_no", "fields")
 
+    def unused_folders(self) -> list[str]:
+        """The folders that hold only superseded responses, for a retention job to expire between runs."""
+        used = self._current.read().select("folder").distinct().collect()
+        return self._decoded.unused_folders(folder for (folder,) in used) + self._current.unused_folders()
+
     def _affected_sources(self, arrivals: DataFrame) -> DataFrame:
-        """All sources of the tables that the arrivals change, each with the id of its current response."""
+        """All sources of the tables that the arrivals change, each with its current response."""
         known = self._current.read_unmerged()
-        arrivals = arrivals.selectExpr(*known.columns, "true AS is_new")
-        # An arrival also wins against itself: it is then a replay, and its tables may not be reloaded yet.
-        current = self._newest(known.selectExpr("*", "false AS is_new").union(arrivals))
-        sources = self._manifest.join(stage(current, "current"), "url", "left")
-        tables = sources.where("is_new").select("table_name").distinct()
-        return sources.join(stage(tables, "tables"), "table_name", "left_semi")
-
-    def _keep(self, batch: DataFrame, changed_sources: DataFrame, batch_id: BatchId) -> None:
-        """Decode the responses that have just become current, and note that they are."""
-        news = changed_sources.select("url", "fetched_at", "download_id").distinct()
-        decoded = decode_downloads(batch.join(news, "download_id", "left_semi"), ["url", "download_id"], self._rules)
-        together(
-            self.warehouse.spark,
-            lambda: self._decoded.append(decoded, batch_id),
-            lambda: self._current.upsert(news, batch_id),
-        )
+        # An arrival has no folder yet, so it loses against its own earlier delivery.
+        current = self._newest(known.union(arrivals.selectExpr("url", "fetched_at", "download_id", "NULL")))
+        current = stage(current.withColumn("is_new", F.isnull("folder")), "current")
+        sources = self._manifest.join(current, "url", "left")
+        return sources.join(sources.where("is_new").select("table_name").distinct(), "table_name", "left_semi")
 
     def _reload(self, sources: DataFrame, run: Run) -> None:
         manifest = sources.withColumn("read_error", F.expr("IF(download_id IS NULL, 'fetch_failed', NULL)"))
         needed = sources.select("download_id").distinct()
-        decoded = stage(self._decoded.read().join(needed, "download_id", "left_semi"), "decoded")
+        decoded = stage(self._decoded.read_keys(sources).join(needed, "download_id", "left_semi"), "decoded")
         prepared = prepare_decoded(manifest, decoded, run, self._rules)
         tables = prepared.tables.withColumn("rows_prepared", F.expr("IF(status = 'ok', rows_prepared, 0)"))
-        counts = self.warehouse.targets.reload(prepared.stored_rows().drop("url"), tables.select(*TARGET_COLUMNS))
-        run.record_counts(counts.join(prepared.loadable(), "table_name", "left_semi"))
+        rows, tables = prepared.stored_rows().drop("url"), tables.select(*TARGET_COLUMNS)
+        if self._database:
+            record_outcomes(self._database.load(rows, tables), run)
+        else:
+            counts = self.warehouse.targets.reload(rows, tables)
+            run.record_verified(counts.join(prepared.loadable(), "table_name", "left_semi"))
 
     @staticmethod
     def _newest(responses: DataFrame) -> DataFrame:
@@ -146,13 +160,9 @@ class StageRows(StreamJob):
         )
 
     def absorb(self, batch: DataFrame, batch_id: BatchId) -> None:
-        decoded = stage(decode_downloads(batch, ["download_id"]), "decoded")
-        files = decoded.where(decoded.sheet_idx == WHOLE).select("download_id", "member_idx", "problem", "detail")
-        together(
-            self.warehouse.spark,
-            lambda: self.rows.append(data_rows(decoded, ["download_id"]), batch_id),
-            lambda: self.files.append(files, batch_id),
-        )
+        is_row, is_file = F.col("row_idx") > WHOLE, F.col("sheet_idx") == WHOLE
+        decoded = decode_downloads(batch, ["download_id"]).where(is_row | is_file)
+        split_rows(decoded, is_row, self.rows, self.files, batch_id)
 
     def result(self) -> DataFrame:
         files = self.files.read().groupBy("download_id")

@@ -10,9 +10,12 @@ from pyspark.sql.types import StructType
 from sheetmill.folders import Folder
 from sheetmill.operators.latest import overall_max
 from sheetmill.scratch import scratch_path, scratch_scope
+from sheetmill.session import default_setting
 from sheetmill.sinks.tables import BatchId
 from sheetmill.sinks.warehouse import Warehouse
 
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class StreamJob(ABC):
     """A job that folds each micro-batch into tables of a warehouse."""
@@ -30,14 +33,11 @@ class StreamJob(ABC):
             with scratch_scope(self.warehouse.spark):
                 self.absorb(batch, BatchId(stream, number))
 
-        return (
-            self.transform(arrivals)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(absorb)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True}))
-            .start()
-        )
+        writer = self.transform(arrivals).writeStream.outputMode(self.output_mode).foreachBatch(absorb)
+        writer = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
+        # State grows with the history, so it belongs on disk and not on the executors' heap.
+        with default_setting(arrivals.sparkSession, "spark.sql.streaming.stateStore.providerClass", _ROCKS_DB):
+            return writer.start()
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         """The streaming query whose micro-batches `absorb` receives."""

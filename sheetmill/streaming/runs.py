@@ -47,7 +47,7 @@ class ReconcileCounts(StreamJob):
 
 
 class ErrorWindows(StreamJob):
-    """Counts events, errors, warnings and failing tables per UTC hour and stage, in Spark's state store.
+    """Counts events, errors, warnings and failing tables per UTC hour and stage, in Spark's RocksDB state store.
 
     Args:
         horizon: How late an event can be, such as `"30 days"`; older state is then let go. Without it,

@@ -1,7 +1,6 @@
 """The file-based jobs in plain Python: one file and one row at a time, with nothing clever.
 
-XLSX, ZIP, headers, pages and job files are read here in a different way than in the library. XLS and RAR
-bytes go through the library's readers, which `test_formats` checks on their own.
+Workbooks, archives, headers, pages and job files are all read here without the library.
 """
 
 import ast
@@ -13,16 +12,14 @@ import posixpath
 import re
 import zipfile
 from dataclasses import dataclass, field
-from datetime import datetime, timedelta
 from functools import cache
 from urllib.parse import unquote, urlsplit
 from xml.dom import minidom
 
-import numpy as np
 import pyarrow.parquet as pq
 
-from sheetmill.formats import archives, xls
 from sheetmill.queries.inputs import REGISTER_PORTAL
+from tests.support.plain_binary import read_xls, shown, unrar
 
 SETTINGS = ["urls", "structure", "index_col", "store", "sheet", "skip_row", "last_row"]
 
@@ -119,7 +116,7 @@ def open_download(download: dict | None, lenient: bool = False) -> Opened:
     if suffix not in (".zip", ".rar"):
         return Opened(name, "rejected")
     try:
-        members = _unzip(body) if suffix == ".zip" else archives.rar_members(body)
+        members = _unzip(body) if suffix == ".zip" else unrar(body)
     except (ValueError, zipfile.BadZipFile):
         return Opened(name, "archive")
     books = [Workbook(place, *member) for place, member in enumerate(members)]
@@ -150,17 +147,18 @@ def page_links(page: str | None) -> list[str] | None:
     return links
 
 
-def catalog(data_dir: str) -> tuple[dict[str, dict], list[str]]:
+def catalog(data_dir: str, edited: bool = False) -> tuple[dict[str, dict], list[str]]:
     """The winning definition of each table, and the unreadable job files."""
     tables, unreadable = {}, []
-    for file in sorted(table(data_dir, "job_files"), key=lambda file: file["job_file"]):
+    edits = sorted(table(data_dir, "job_edits"), key=lambda edit: edit["edit_id"]) if edited else []
+    for _, file in sorted({file["job_file"]: file for file in table(data_dir, "job_files") + edits}.items()):
         if not file["job_file"].endswith((".json", ".ini")):
             continue
         try:
             defined = json.loads(file["content"]) if file["job_file"].endswith(".json") else _read_ini(file["content"])
             if any(isinstance(entry, str) for job in defined.values() for entry in job.get("skip_row") or []):
                 raise ValueError("skip_row holds text")
-        except (TypeError, ValueError, AttributeError):
+        except (TypeError, ValueError, AttributeError, LookupError, SyntaxError):
             unreadable.append(file["job_file"])
             continue
         for name, job in defined.items():
@@ -248,8 +246,14 @@ def _read_ini(content: str) -> dict[str, dict]:
             section = tables[line[1:-1]] = {}
         elif line and not line.startswith("#"):
             key, value = map(str.strip, line.split("=", 1))
-            section[key] = value if key in ("index_col", "store") else ast.literal_eval(value)
-    return tables
+            section[key] = value
+
+    def read(key: str, settings: dict) -> object:
+        text = re.sub(r"%%|%\((\w+)\)s|%", lambda mark: "%" if mark[0] == "%%" else settings[mark[1]], settings[key])
+        return text if key in ("index_col", "store") else ast.literal_eval(text)
+
+    defaults = tables.pop("DEFAULT", {})
+    return {name: {key: read(key, defaults | own) for key in defaults | own} for name, own in tables.items()}
 
 
 def _unzip(content: bytes) -> list[tuple[str, bytes]]:
@@ -262,7 +266,7 @@ def _unzip(content: bytes) -> list[tuple[str, bytes]]:
 @cache
 def _read_workbook(file_format: str, content: bytes) -> list[tuple[str, dict]] | None:
     try:
-        sheets = _read_xlsx(content) if file_format == "xlsx" else xls.read_sheets(content)
+        sheets = _read_xlsx(content) if file_format == "xlsx" else read_xls(content)
         return [(name, {cell[:2]: cell[2:] for cell in cells if cell[2]}) for name, cells in sheets]
     except Exception:
         return None
@@ -296,11 +300,8 @@ def _read_xlsx(content: bytes) -> list[tuple[str, list]]:
             text = strings[int(text)] if stored_as == "s" else text_in(cell, "t")
         elif stored_as == "b":
             text, kind = "True" if text == "1" else "False", "boolean"
-        elif text and not stored_as and styles[int(cell.getAttribute("s") or 0)] in dated:
-            epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
-            text, kind = str(epoch + timedelta(seconds=round(float(text) * 86400))), "date"
         elif text and not stored_as:
-            text, kind = np.format_float_positional(float(text) + 0.0, trim="-"), "number"
+            text, kind = shown(float(text), styles[int(cell.getAttribute("s") or 0)] in dated, from_1904)
         return int(number) - 1, col, text, kind, bool(cell.getElementsByTagName("f"))
 
     return [

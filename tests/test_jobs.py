@@ -1,6 +1,9 @@
 """What the batch jobs leave in storage, over one run and over several. All input is made up for the tests."""
 
+import io
 import json
+import tracemalloc
+import zipfile
 from contextlib import nullcontext
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -9,13 +12,17 @@ from urllib.error import HTTPError
 
 import pytest
 
-from sheetmill.layouts import TAXPAYER_LISTS
-from sheetmill.plans import extract, job_updates, load, publications, resume, snapshots, validation
+from sheetmill.layouts import TAXPAYER_LISTS, Layout
+from sheetmill.plans import changes, extract, job_updates, load, publications, resume, snapshots, validation
+from sheetmill.plans.job_specs import TableSpec, linked_urls, regenerate_jobs
 from sheetmill.queries import register_sql, sheets_sql
 from sheetmill.queries.inputs import prepared_sheets
 from sheetmill.reports.register import snapshot_dates
 from sheetmill.reports.runs import reconcile_counts
+from sheetmill.rules import LEGACY
+from sheetmill.sinks.database import Database
 from sheetmill.sinks.warehouse import Warehouse
+from sheetmill.sources import archives
 from sheetmill.sources.catalog import merge_catalogs, parse_job_files, read_job_folder
 from sheetmill.sources.links import Portal, discover_links
 from sheetmill.sources.tables import read_table
@@ -25,6 +32,7 @@ from tests.support.files import xlsx_of, zip_of
 
 NOON = datetime(2024, 1, 1, 12, tzinfo=UTC)
 PORTAL = Portal("https://site.example/", "ul", "files", r"\.xlsx$")
+CODES = Layout("CODES", ("Code",), "Code", 0)
 
 
 def web_of(spark, files: dict[str, bytes]) -> RecordedWeb:
@@ -157,10 +165,11 @@ def test_a_failed_register_edition_keeps_its_rows(spark, warehouse):
 
 def test_each_list_is_a_table_of_its_own(spark, warehouse):
     first, last = TAXPAYER_LISTS[0], TAXPAYER_LISTS[-1]
+    prefixes = {first: "first/", last: "last/"}
     sheet = xlsx_of({"s": [[]] * 3 + [list("0123456789")]})
     for files in ({"first/old.xlsx": sheet, "last/a.xlsx": sheet}, {"first/new.xlsx": sheet, "last/a.xlsx": b""}):
         web = web_of(spark, files)
-        publications.load_publications({first: "first/", last: "last/"}, web.downloads, web, warehouse)
+        publications.load_publications(prefixes, web.downloads, web, warehouse, keep_failed=False)
     replaced = warehouse.table("pseudo_company").read()
     assert rows_of(replaced.select("url", "court_decision")) == [("first/new.xlsx", "8")]
     emptied = warehouse.table("violation_tax_code").read()
@@ -168,6 +177,85 @@ def test_each_list_is_a_table_of_its_own(spark, warehouse):
     assert ("VIOLATION_TAX_CODE last/a.xlsx", "ERROR", "not loaded") in troubles(warehouse)
 
 
+def load_codes(warehouse: Warehouse, codes: dict[str, list | None], **options):
+    files = {url: rows and xlsx_of({"s": [[code] for code in rows]}) for url, rows in codes.items()}
+    web = web_of(warehouse.spark, files)
+    return publications.load_publications({CODES: ""}, web.downloads, web, warehouse, **options)[CODES]
+
+
+def test_a_url_that_is_down_or_miscounted_keeps_its_rows_and_stops_no_other(warehouse, monkeypatch):
+    load_codes(warehouse, dict.fromkeys(["down.xls", "miscounted.xls", "sound.xls"], ["old"]))
+    write = publications._write_by_layout
+    monkeypatch.setattr(publications, "_write_by_layout", lambda rows, to: write(rows.where("fields[0] <> 'lost'"), to))
+    stored = load_codes(warehouse, {"down.xls": None, "miscounted.xls": ["new", "lost"], "sound.xls": ["new"]})
+    assert_same_rows(stored, [("down.xls", 0, "old"), ("miscounted.xls", 0, "old"), ("sound.xls", 0, "new")])
+    assert {name for name, _, _ in troubles(warehouse)} == {"CODES down.xls", "CODES miscounted.xls"}
+
+
+def test_publications_refill_a_database(spark, warehouse, derby_url):
+    database = Database(spark, derby_url)
+    database.execute("CREATE TABLE codes (code VARCHAR(9))", "INSERT INTO codes VALUES ('stale')")
+    for codes in ({"a.xls": ["x", "y"], "b.xls": ["x"]}, {"a.xls": ["z"], "b.xls": None}):
+        assert_same_rows(load_codes(warehouse, codes, database=database), zip("xyx"))
+
+
+def test_only_changed_tables_are_decoded_and_rewritten(spark, warehouse):
+    def reload(tables: dict, texts: dict[str, str | None]) -> list[tuple]:
+        files = {url: text and xlsx_of({"s": [[1, text]]}) for url, text in texts.items()}
+        job_files = frame(spark, "job_files", [("jobs.json", json.dumps(tables))])
+        return rows_of(changes.reload_changed_tables(job_files, web_of(spark, files), Warehouse(spark, warehouse.root)))
+
+    first = {"same": job("a.xls"), "edited": job("b.xls"), "fresh": job("c.xls"), "down": job("d.xls")}
+    reload(first | {"gone": job("a.xls")}, dict.fromkeys(["a.xls", "b.xls", "c.xls", "d.xls"], "old"))
+    second = first | {"edited": job("b.xls", "b.xls"), "added": job("c.xls")}
+    texts = {"a.xls": "old", "b.xls": "old", "c.xls": "new", "d.xls": None}
+    kept = [("same", "unchanged", 1), ("down", "failed", 1), ("gone", "retired", 1)]
+    loaded = [("edited", "redefined", 2), ("fresh", "republished", 2), ("added", "new", 2)]
+    assert_same_rows(reload(second, texts), kept + loaded)
+    ledger = rows_of(warehouse.targets.ledger())
+    assert_same_rows(reload(second, texts), kept + [(name, "unchanged", 2) for name, _, _ in loaded])
+    assert_same_rows(warehouse.targets.ledger(), ledger)
+    assert rows_of(warehouse.targets.table("down")) == [("1", "old")]
+    assert warehouse.audit.read().where("table_name = 'same' AND stage = 'prepare'").count() == 1
+
+
+def test_one_call_regenerates_any_job_files_and_tells_which_failed(spark, tmp_path):
+    (tmp_path / "other.ini").write_text("[OTHER]")
+    awkward = ["a%20b%(store)s", "it's \"қ\" \\ 😀\n"]
+    pages = frame(spark, "portal_pages", [(1, "p", NOON, page("z.xlsx", "a.xlsx"))])
+    for urls in (["earlier"], awkward):
+        specs = {
+            "codes": [TableSpec(CODES, urls), TableSpec(CODES, linked_urls(pages, PORTAL), "LINKED")],
+            "bare": [TableSpec(CODES, [], "BARE")],
+            "broken": [TableSpec(CODES, spark.range(1).selectExpr("string(raise_error('portal down')) AS url"))],
+        }
+        outcomes = regenerate_jobs(spark, specs, str(tmp_path))
+    assert "portal down" in outcomes.pop("broken") and outcomes == {"codes": None, "bare": None}
+    linked = ["https://site.example/z.xlsx", "https://site.example/a.xlsx"]
+    jobs = merge_catalogs(parse_job_files(read_job_folder(spark, str(tmp_path)))).select("table_name", "urls")
+    assert_same_rows(jobs, [("CODES", awkward), ("LINKED", linked), ("BARE", []), ("OTHER", None)])
+
+
+def test_scraped_jobs_take_any_layout(spark, warehouse, tmp_path):
+    pages = frame(spark, "portal_pages", [(1, "p", NOON, page("a.xlsx"))])
+    jobs = job_updates.update_jobs(pages, PORTAL, str(tmp_path / "jobs"), warehouse.audit, layout=CODES)
+    assert_same_rows(jobs.select("table_name", "structure", "skip_row"), [("CODES_1", ["Code"], [0])])
+
+
+def test_an_archive_of_over_two_gibibytes_is_unpacked_one_member_at_a_time(spark):
+    packed, filler = io.BytesIO(), bytes(2**24)
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
+        for number in range(130):
+            archive.writestr(f"{number}.{'csv' if number % 10 else 'xls'}", filler)
+    tracemalloc.start()
+    assert sum(1 for _ in archives._workbooks(LEGACY, "archive", None, ".zip", "a.zip", packed.getvalue())) == 13
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 6 * len(filler)
+    found = archives.extract_workbooks(web_of(spark, {"a.zip": packed.getvalue()}).downloads, [])
+    assert_same_rows(found.selectExpr("member_idx", "length(content)"), [(n, len(filler)) for n in range(0, 130, 10)])
+
+
 def test_a_resumed_load_ends_like_an_undisturbed_one(spark, warehouse, odd_dir):
     prepared = prepared_sheets(spark, odd_dir)
     resume.stop_halfway(prepared, warehouse)

@@ -6,10 +6,10 @@ from itertools import pairwise
 
 import pytest
 
-from sheetmill.layouts import ARREARS_LISTS, CLASSIFIERS, REGISTER, TAXPAYER_LISTS, Layout
 from sheetmill.queries import catalog, files, loads, streams
 from tests.support import plain
 from tests.support.compare import assert_same_rows
+from tests.support.publications import ARREARS_LISTS, CLASSIFIERS, REGISTER, TAXPAYER_LISTS, Publication
 
 
 def checks(*queries: Callable) -> pytest.MarkDecorator:
@@ -77,13 +77,13 @@ def numbered_rows(loaded: dict[str, tuple]) -> list[tuple]:
     return [(name, number, row[-1]) for name, (_, _, rows) in loaded.items() for number, row in enumerate(rows)]
 
 
-def load_urls(urls: list[str], layout: Layout, responses: dict) -> list[tuple[int, list]]:
+def load_urls(urls: list[str], layout: Publication, responses: dict) -> list[tuple[int, list]]:
     readings = [(url, layout.sheet, layout.skip_row, None) for url in urls]
     rows = plain.load(readings, list(layout.structure), layout.index_col, responses)[2]
     return [(number, row[-1]) for number, row in enumerate(rows)]
 
 
-def load_each_url(prefix: str, layouts: tuple[Layout, ...], responses: dict) -> list[tuple]:
+def load_each_url(prefix: str, layouts: tuple[Publication, ...], responses: dict) -> list[tuple]:
     rows = [
         (layout.name, url, number, fields)
         for layout in layouts
@@ -305,6 +305,42 @@ def test_run_all_jobs(result, jobs, responses):
     assert_same_rows(result, expected)
 
 
+@checks(loads.log_running_load)
+def test_log_running_load(result, data_dir, jobs, responses):
+    both_runs = [("", "start", bool(plain.catalog(data_dir)[1]), None)]
+    second_run = [("", "finish", False, None)]
+    for name, (status, _, rows) in load_jobs(jobs, responses).items():
+        if status in ("invalid_job", "fetch_failed"):
+            both_runs.append((name, "start" if status == "invalid_job" else "fetch", True, None))
+            continue
+        rejected = any(plain.open_download(responses[url]).route == "rejected" for url in jobs[name]["urls"])
+        total = len(rows) if status == "stored" else None
+        both_runs += [(name, "fetch", rejected, None), (name, "prepare", total is None, total)]
+        second_run += [] if total is None else [(name, "store", False, None), (name, "verify", False, total)]
+    assert_same_rows(result, [(1, *row) for row in both_runs] + [(2, *row) for row in both_runs + second_run])
+
+
+@checks(catalog.regenerate_job_folder)
+def test_regenerate_job_folder(result, data_dir, responses):
+    def below(prefix: str) -> list[str]:
+        return sorted(url for url in responses if url.startswith(prefix))
+
+    pages = sorted(plain.newest(plain.table(data_dir, "portal_pages"), "page_id").items())
+    links = [f"https://stat.example{href}" for _, page in pages for href in plain.page_links(page["html"]) or []]
+    tables = [
+        ("register.ini", REGISTER, links),
+        *(("taxpayers.ini", each, below(f"https://tax.example/lists/{each.name}/")) for each in TAXPAYER_LISTS),
+        *(("taxpayers.ini", each, below("https://tax.example/lists/TAX_ARREARS/")) for each in ARREARS_LISTS),
+        *(("classifiers.ini", each, below(f"https://stat.example/codes/{each.name}/")) for each in CLASSIFIERS),
+    ]
+    expected = [
+        (name, place, job_file, url, sheet, skip_row, None, columns.lower().split(), key.lower(), f"data/{name}")
+        for job_file, (name, columns, key, skip_row, sheet), urls in tables
+        for place, url in enumerate(urls)
+    ]
+    assert_same_rows(result, expected)
+
+
 @checks(loads.load_all_tables)
 def test_load_all_tables(result, jobs, responses):
     assert_same_rows(result, numbered_rows(load_jobs(jobs, responses)))

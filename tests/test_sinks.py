@@ -1,5 +1,6 @@
 """Tables, targets, landing folders, the audit log and scratch space."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -132,6 +133,24 @@ def test_landed_files_come_back_whatever_their_names(spark, tmp_path):
     assert landing.scan_files().where("content IS NULL").count() == 1
 
 
+def test_landing_again_replaces_a_file_of_the_same_length(spark, tmp_path):
+    landing = LandingFolder(spark, tmp_path)
+    for file in (("t", 0, "a.xls", b"old"), ("t", 0, "b.xlsx", b"new")):
+        landing.land_files(frame(spark, "table_name string, n int, file_name string, content binary", [file]), ["n"])
+    assert [path.read_bytes() for path in tmp_path.glob("files/*/*")] == [b"new"]
+    assert_same_rows(landing.scan_files(), [file])
+
+
+def test_one_target_is_read_from_its_own_bucket_and_a_hot_one_is_written_by_many_tasks(spark, tmp_path, capsys):
+    rows = spark.range(900, numPartitions=4).selectExpr("IF(id % 3 = 0, 'hot', string(id % 50)) AS table_name", "id")
+    store = TargetStore(spark, tmp_path)
+    store.reload(rows, rows.groupBy("table_name").agg(F.count("*").alias("rows_prepared")))
+    hot = store.table("hot")
+    hot.explain("formatted")
+    assert re.search(r"PartitionFilters: .*bucket#\d+ = \d+", capsys.readouterr().out)
+    assert hot.count() == 300 and hot.select(F.input_file_name()).distinct().count() == 4
+
+
 def test_a_run_ends_with_its_counts(spark, warehouse):
     tables = frame(spark, "table_name string, rows_prepared bigint, rows_stored bigint", [("a", 0, 0), ("b", 2, 1)])
     with warehouse.audit.start_run() as run:
@@ -148,6 +167,19 @@ def test_a_run_that_raises_is_recorded_as_stopped(warehouse):
     assert "stopped" in describe_run(warehouse.audit.read())
 
 
+def test_a_run_that_raises_keeps_its_earlier_events(spark, warehouse):
+    with pytest.raises(OSError), warehouse.audit.start_run() as run:
+        run.record(spark.range(1), "fetch", "ERROR", "flushed")
+        run.flush()
+        assert warehouse.audit.read().count() == 2
+        run.record(spark.range(1), "prepare", "ERROR", F.raise_error("rests on the failed step"))
+        run.record(spark.range(1), "prepare", "ERROR", "pending")
+        raise OSError("disk full")
+    log = warehouse.audit.read()
+    assert_same_rows(log.select("message"), zip(["run begins", "flushed", "pending", "OSError: disk full"]))
+    assert log.select("log_id").distinct().count() == 4
+
+
 def test_scratch_space_lies_in_the_shared_folder_and_scopes_are_freed(spark):
     shared = Folder(spark, spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
     kept = scratch.stage(spark.range(3), "kept")

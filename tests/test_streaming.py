@@ -1,11 +1,13 @@
 """Streams give the same result after a crash, a replayed batch, or rows in another order."""
 
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from sheetmill.queries import streams_sql
+from sheetmill.sinks.database import Database
 from sheetmill.sources.catalog import SETTINGS
 from sheetmill.sources.tables import SCHEMAS, read_table
 from sheetmill.sources.workbooks import scan_workbooks
@@ -23,11 +25,11 @@ NOON = datetime(2024, 1, 1, 12, tzinfo=UTC)
 def deliver(spark, tmp_path):
     """Put rows, if any, into an inbox, and let a job catch up from its checkpoint."""
 
-    def deliver(job: StreamJob, table: str, rows=None) -> None:
+    def deliver(job: StreamJob, table: str, rows=None, checkpoint: str = "checkpoint") -> None:
         inbox = str(tmp_path / "inbox")
         if rows is not None:
             rows.write.parquet(inbox, mode="append")
-        job.start(watch_folder(spark, inbox, SCHEMAS[table]), str(tmp_path / "checkpoint")).awaitTermination()
+        job.start(watch_folder(spark, inbox, SCHEMAS[table]), str(tmp_path / checkpoint)).awaitTermination()
 
     return deliver
 
@@ -90,9 +92,10 @@ def test_confirming_counts(cluster_sized, run_with_a_crash, warehouse, odd_dir):
     assert_matches_sql(job.result(), odd_dir, streams_sql.CONFIRMED_COUNTS_SQL)
 
 
-def test_counting_errors(run_with_a_crash, warehouse, odd_dir):
+def test_counting_errors_with_state_on_disk(run_with_a_crash, warehouse, odd_dir, tmp_path):
     job = run_with_a_crash(ErrorWindows(warehouse), "run_log")
     assert_matches_sql(job.result(), odd_dir, streams_sql.HOURLY_ERRORS_SQL)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/offsets/0").read_text()
 
 
 def test_a_horizon_lets_only_older_events_go(spark, deliver, warehouse):
@@ -103,24 +106,59 @@ def test_a_horizon_lets_only_older_events_go(spark, deliver, warehouse):
     assert_same_rows(job.result().select("window_start", "event_total"), [(NOON, 2), (NOON - timedelta(days=1), 1)])
 
 
-def test_arrivals_reload_only_the_tables_that_they_feed(spark, deliver, warehouse):
-    def arrive(*arrivals: tuple[str, int, bytes | None]) -> None:
-        rows = [
-            (10 * day + ord(url), url, NOON + timedelta(days=day), 200, 'filename="x.xls"', body)
-            for url, day, body in arrivals
-        ]
-        deliver(job, "downloads", frame(spark, "downloads", rows))
+def arrivals(spark, *responses: tuple[str, int, bytes | None]):
+    rows = [
+        (10 * day + ord(url), url, NOON + timedelta(days=day), 200, 'filename="x.xls"', body)
+        for url, day, body in responses
+    ]
+    return frame(spark, "downloads", rows)
 
-    def saying(text: str) -> bytes:
-        return xlsx_of({"s": [[text]]})
 
+def saying(text: str) -> bytes:
+    return xlsx_of({"s": [[text]]})
+
+
+@pytest.fixture
+def catalog(spark):
     columns = "table_name string, " + ", ".join(f"{name} {kind}" for name, kind in SETTINGS.items())
-    catalog = frame(spark, columns, [(url.upper(), [url], ["Num"], "Num", None, [None], [0]) for url in "abc"])
+    return frame(spark, columns, [(url.upper(), [url], ["Num"], "Num", None, [None], [0]) for url in "abc"])
+
+
+def test_a_download_seen_again_changes_nothing(spark, deliver, warehouse, catalog):
+    job, twice = RefreshOnArrival(warehouse, catalog), arrivals(spark, *[("a", 5, saying("once"))] * 2)
+    deliver(job, "downloads", twice)
+    deliver(job, "downloads", twice)
+    deliver(job, "downloads", checkpoint="another")
+    assert_same_rows(job.result(), [("A", 0, ["once"])])
+    assert warehouse.targets.loads == 1
+
+
+def test_a_batch_opens_no_responses_of_other_tables(spark, deliver, warehouse, catalog):
+    job = RefreshOnArrival(warehouse, catalog)
+    deliver(job, "downloads", arrivals(spark, ("a", 5, saying("first"))))
+    # The kept rows are spoiled on purpose, so that any read of them would fail.
+    for path in list(Path(warehouse.path("decoded_responses")).rglob("*.parquet")):
+        path.write_bytes(b"spoiled")
+    deliver(job, "downloads", arrivals(spark, ("b", 5, saying("second"))))
+    assert_same_rows(job.result(), [("A", 0, ["first"]), ("B", 0, ["second"])])
+    assert job.unused_folders() == []
+
+
+def test_a_refresh_of_a_database_is_made_up_for_after_an_outage(spark, deliver, warehouse, catalog, derby_url):
+    database, unreachable = Database(spark, derby_url), Database(spark, "jdbc:derby:memory:absent")
+    database.execute("CREATE TABLE a (num VARCHAR(9))")
+    news = arrivals(spark, ("a", 5, saying("new")))
+    with pytest.raises(StreamingQueryException):
+        deliver(RefreshOnArrival(warehouse, catalog, database=unreachable), "downloads", news)
+    deliver(RefreshOnArrival(warehouse, catalog, database=database), "downloads")
+    assert rows_of(database.read("a")) == [("new",)]
+
+
+def test_arrivals_reload_only_the_tables_that_they_feed(spark, deliver, warehouse, catalog):
     job = RefreshOnArrival(warehouse, catalog)
-    arrive(("a", 5, saying("first")), ("b", 5, saying("first")), ("c", 5, saying("first")))
-    arrive(
-        ("a", 1, saying("late and old")), ("a", 9, None), ("b", 6, saying("second")), ("c", 6, b"torn"), ("d", 6, b"")
-    )
+    deliver(job, "downloads", arrivals(spark, *((url, 5, saying("first")) for url in "abc")))
+    later = [("a", 1, saying("late and old")), ("a", 9, None), ("b", 6, saying("second")), ("c", 6, b"torn")]
+    deliver(job, "downloads", arrivals(spark, *later, ("d", 6, b"")))
 
     assert_same_rows(job.result(), [("A", 0, ["first"]), ("B", 0, ["second"])])
     assert_same_rows(warehouse.targets.ledger().select("table_name", "load_no"), [("A", 1), ("B", 2), ("C", 2)])
