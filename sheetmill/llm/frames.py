@@ -1,7 +1,6 @@
 """The DataFrame plumbing that the corpus operators share."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 from uuid import uuid4
 
 import numpy as np
@@ -13,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from sheetmill.llm.arrays import flatten, portions, run_bounds
 from sheetmill.scratch import scratch_path
+from sheetmill.session import default_setting
 
 SLICE_BYTES = 2**20
 # What a row counts for beside its text, so that a slice of tiny texts is bounded too.
@@ -97,7 +97,7 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Rec
 def store(frame: DataFrame, path: str) -> DataFrame:
     """Write `frame` to a new Parquet folder and read it back. The shuffles that led to it are freed at once."""
     spark = frame.sparkSession
-    with _freeing_shuffles(spark):
+    with default_setting(spark, _SHUFFLE_CLEANUP, "true"):
         frame.write.options(**_WRITER_OPTIONS).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
@@ -107,18 +107,6 @@ def settle(frame: DataFrame, label: str) -> DataFrame:
     return store(frame, scratch_path(frame.sparkSession, label))
 
 
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
-        yield
-        return
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.unset(_SHUFFLE_CLEANUP)
-
-
 def _record_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [
         column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)

@@ -58,4 +58,5 @@ def test_exactly_one_row_of_a_group_stays(spark):
     long, other = prose(1, 3_000), prose(2, 100)
     docs = [(5, long), (3, long.upper().replace("É", "é").replace("Ü", "ü")), (None, long), (8, other), (8, other)]
     docs += [(8, "same id, another text"), (None, "no id at all"), (None, "no id at all"), (9, None), (10, " ")]
-    assert Counter(row.doc_id for row in drop_near_duplicates(frame(spark, docs)).collect()) == {3: 1, 8: 2, None: 1, 9: 1}
+    kept = drop_near_duplicates(frame(spark, docs)).collect()
+    assert Counter(row.doc_id for row in kept) == {3: 1, 8: 2, None: 1, 9: 1}

@@ -14,6 +14,8 @@ from sheetmill.llm.suffix_array import permuted_common_prefixes, suffix_array
 from sheetmill.llm.suffix_dedup import remove_repeated_strings
 from tests.llm.corpus import assert_rows, frame, prose, read_rows
 
+SYMBOLS = st.lists(st.sampled_from([1, 2, 3, 257]), max_size=40)
+
 
 def plain_removal(texts: list[bytes], size: int) -> list[tuple[list, bytes]]:
     """The removed spans and the kept bytes of each text, from a count of all windows."""
@@ -36,13 +38,13 @@ def assert_exact(spark, texts: list[str], **options) -> None:
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from([1, 2, 3, 257]), max_size=40), st.integers(1, 9), st.lists(st.integers(1, 3), max_size=9))
+@given(SYMBOLS, st.integers(1, 9), SYMBOLS)
 def test_induced_sorting_orders_all_suffixes(unit, repeats, tail):
     text = [*unit * repeats, *tail, *unit, 0]
     order = suffix_array(np.array(text, np.uint16))
     assert order.tolist() == sorted(range(len(text)), key=lambda at: text[at:])
-    shared = [0] + [len(commonprefix([text[a:], text[b:]])) for a, b in zip(order, order[1:])]
-    assert permuted_common_prefixes(np.array(text, np.uint16), order, 50)[order].tolist() == [min(n, 50) for n in shared]
+    shared = [0] + [len(commonprefix([text[a:], text[b:]])[:50]) for a, b in zip(order, order[1:])]
+    assert permuted_common_prefixes(np.array(text, np.uint16), order, 50)[order].tolist() == shared
 
 
 def test_removal_matches_a_count_of_all_windows(spark, corpus):
@@ -68,5 +70,5 @@ def test_short_windows_over_two_letters(spark, min_bytes):
 
 def test_a_passage_in_every_document_is_split_without_loss(spark, cluster_sized):
     passage = prose(0, 70)
-    texts = [f"{prose(seed, 40)}{passage[seed % 50 : 150 + 2 * seed]}{prose(-seed, 45)[::-1]}" for seed in range(1, 120)]
+    texts = [f"{prose(n, 40)}{passage[n % 50 : 150 + 2 * n]}{prose(-n, 45)[::-1]}" for n in range(1, 120)]
     assert_exact(spark, texts, shard_bytes=2_000)
