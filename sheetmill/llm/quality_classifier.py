@@ -30,10 +30,10 @@ _BYTE_CLASSES = (
     "!?",
     "#*$%&~^",
     "|<>\\{}[]",
-    "\"'()-",
-    "\n",
     "".join(chr(code) for code in range(32) if not chr(code).isspace()),
 )
+# A byte feature is at half of its range for this share, so that a sprinkling and a flood are on one scale.
+_HALF_SHARE = 0.05
 _SHORT_WORD_BYTES, _LONG_WORD_BYTES = 3, 25
 # Shares are taken as if every text had this much neutral text more, so that a few words give no extreme values.
 _PADDING_BYTES, _PADDING_WORDS = 20, 8
@@ -55,7 +55,7 @@ class QualityModel:
 
 
 def fit_quality_model(
-    docs: DataFrame, trusted: DataFrame, prior: float | None = None, ridge: float = 0.05
+    docs: DataFrame, trusted: DataFrame, prior: float | None = None, ridge: float = 0.004
 ) -> QualityModel:
     """Learn from all of `docs` as unlabelled text, with those whose `doc_id` is in `trusted` as positives.
 
@@ -64,7 +64,7 @@ def fit_quality_model(
 
     Args:
         prior: The share of good documents in `docs`. Estimated from the data if not given.
-        ridge: The L2 penalty, relative to the loss of one positive.
+        ridge: The L2 penalty with one positive. It falls with the square root of their number.
     """
     features = annotate(docs.select("doc_id", "text"), "features binary", _packed_features)
     marks = settle(trusted.select("doc_id", F.lit(True).alias("mark")).distinct(), "trusted-ids")
@@ -92,7 +92,7 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float) ->
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
-    """A row per text: 1, then the square roots of shares of its bytes and words. None depends on the language."""
+    """A row per text: 1, then shares of kinds of bytes and of repeated words. None depends on the language."""
     data, bounds = flatten(texts)
     classes = np.array([[chr(byte) in members for members in _BYTE_CLASSES] for byte in range(256)], np.int64)
     histograms = np.array([np.bincount(text, minlength=256) for text in np.split(data, bounds[1:-1])])
@@ -114,7 +114,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
     marked = (sizes <= _SHORT_WORD_BYTES, sizes >= _LONG_WORD_BYTES, np.flatnonzero(keys[1:] == keys[:-1]))
     counts = [np.bincount(text_of[chosen], minlength=len(texts)) for chosen in (*marked, repeated_triples)]
     word_shares = np.column_stack([*counts, commonest]) / (np.diff(words.bounds)[:, None] + _PADDING_WORDS)
-    return np.sqrt(np.column_stack([np.ones(len(texts)), byte_shares, word_shares]))
+    return np.column_stack([np.ones(len(texts)), byte_shares / (byte_shares + _HALF_SHARE), word_shares])
 
 
 def _packed_features(texts: pa.Array) -> list:
@@ -184,7 +184,7 @@ def _newton_step(
 
     `max(0, x)` is the maximum of `share * x` for a share from 0 to 1, so the step is that of the worst share.
     """
-    penalty = ridge / positives.size
+    penalty = ridge / np.sqrt(positives.size)
     good_risk = prior * (positives.value - positives.mean @ weights) + penalty * weights @ weights / 2
     good_gradient = prior * (positives.gradient - positives.mean) + penalty * weights
     bad_risk = unlabelled.value - prior * positives.value
