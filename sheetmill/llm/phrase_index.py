@@ -25,7 +25,7 @@ from sheetmill.llm.arrays import (
     ranges,
     split_words,
 )
-from sheetmill.llm.frames import map_batches, row_key, store, text_bytes, text_slices, total_bytes
+from sheetmill.llm.frames import map_batches, row_key, settle, store, text_bytes, text_slices, total_bytes
 from sheetmill.scratch import scratch_path
 
 # Words are runs of digits, ASCII letters and characters beyond ASCII.
@@ -71,7 +71,7 @@ def find_phrases(
         window_words: How many consecutive words of an item make a window.
         slop: How many other words may lie, in all, between the words of a window, which must keep their order.
             With 0, matches are exact phrases.
-        block_bytes: The items go to the tasks in blocks of about this much text, with one pass over the index for each.
+        block_bytes: The items go to the tasks one block of about this much text at a time, with a pass for each.
     """
     if window_words < 1 or slop < 0:
         raise ValueError("a window needs at least one word, and slop cannot be negative")
@@ -80,7 +80,8 @@ def find_phrases(
 
     def matches(block: int) -> DataFrame:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        return map_batches(index, _MATCH_FIELDS, partial(_search, _windows(chosen, window_words), slop))
+        search = partial(_search, _windows(chosen, window_words), slop)
+        return settle(map_batches(index, _MATCH_FIELDS, search), "matches")
 
     return reduce(DataFrame.union, map(matches, range(blocks)))
 

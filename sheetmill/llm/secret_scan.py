@@ -74,7 +74,8 @@ def corpus_samples(docs: DataFrame, max_documents: int = 2_000, words_per_docume
     rate = min(1.0, 2 * max_documents / max(docs.count(), 1))
     drawn = docs.select((F.xxhash64("doc_id", "text") / 2.0**64 + 0.5).alias("draw"), "text")
     drawn = drawn.where(F.col("draw") <= rate).orderBy("draw").limit(max_documents)
-    words = F.regexp_extract_all(F.col("text").cast("string"), F.lit(r"(?<![\w+/])([A-Za-z][a-z]+)(?![\w+/])"))
+    drawn = drawn.repartition(docs.sparkSession.sparkContext.defaultParallelism)
+    words = F.regexp_extract_all(F.col("text").cast("string"), F.lit(r"(?<![\w+/])([A-Za-z][a-z]{1,40})(?![\w+/])"))
     shuffled = F.sort_array(F.transform(words, lambda word, at: F.struct(F.hash(at), word.alias("word"))))
     drawn = drawn.select(F.slice(shuffled["word"], 1, words_per_document), F.sha2(text_bytes(), 384))
     identifiers = """flatten(zip_with(words, reverse(words), (a, b) -> array(
