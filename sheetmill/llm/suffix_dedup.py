@@ -18,7 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetmill.llm.arrays import binary_array, bounds_of, flatten, merge_spans, ranges, run_bounds, scramble
+from sheetmill.llm.arrays import (
+    binary_array,
+    bounds_of,
+    flatten,
+    list_array,
+    merge_spans,
+    ranges,
+    run_bounds,
+    scramble,
+)
 from sheetmill.llm.frames import content_key, map_batches, settle, text_bytes, text_slices, unused_name, whole_groups
 from sheetmill.llm.suffix_array import permuted_common_prefixes, suffix_array
 
@@ -29,6 +38,7 @@ _HASH_BASE = 0x9E3779B97F4A7C15
 _ANCHOR_SLICE_BYTES = 2**18
 # Symbol 0 ends a shard, 1 ends a piece, and bytes follow.
 _PIECE_END, _FIRST_BYTE = 1, 2
+_SPANS = "key binary, spans array<struct<start: int, end: int>>"
 
 
 def remove_repeated_strings(docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 2**19) -> DataFrame:
@@ -50,10 +60,9 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 200, shard_bytes:
         F.first("data").alias("data"), F.count("*").alias("copies")
     )
     anchor_sizes = sorted({max(1, min_bytes * eighths // 8) for eighths in _ANCHOR_EIGHTHS})
-    spans = _repeated_spans(texts, min_bytes, anchor_sizes, shard_bytes)
-
     key, found = unused_name("key"), unused_name("spans")
-    spans = settle(_merged(spans).toDF(key, found), "repeated-spans")
+    spans = _repeated_spans(texts, min_bytes, anchor_sizes, shard_bytes).toDF(key, found)
+
     joined = docs.withColumn(key, content_key(text_bytes())).join(spans, key, "left")
     removed = F.coalesce(found, F.array())
     gap_starts = F.array_prepend(removed["end"], 0)
@@ -64,7 +73,7 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 200, shard_bytes:
 
 
 def _repeated_spans(strings: DataFrame, window: int, anchor_sizes: Sequence[int], shard_bytes: int) -> DataFrame:
-    """`key`, `start` and `end` of the repeated windows in distinct strings, given as `key`, `data` and `copies`."""
+    """The `key` and merged `spans` of those distinct strings, given as `key`, `data` and `copies`, that have any."""
     anchor_size, *longer_anchors = anchor_sizes
     cuts = settle(_shared_pieces(strings, window, anchor_size), "cuts")
     pieces = cuts.groupBy(F.col("piece").alias("key")).agg(
@@ -76,15 +85,15 @@ def _repeated_spans(strings: DataFrame, window: int, anchor_sizes: Sequence[int]
 
     def sorted_in_shards(rows: DataFrame) -> DataFrame:
         shards = rows.repartition("anchor").sortWithinPartitions("anchor")
-        return map_batches(shards, "key binary, start int, end int", partial(_sort_shards, window, shard_bytes))
+        return settle(map_batches(shards, _SPANS, partial(_sort_shards, window, shard_bytes)), "piece-spans")
 
     if longer_anchors and not crowded.isEmpty():
         cut_again = _repeated_spans(pieces.join(crowded, "anchor", "left_semi"), window, longer_anchors, shard_bytes)
         spans = sorted_in_shards(pieces.join(crowded, "anchor", "left_anti")).union(cut_again)
     else:
         spans = sorted_in_shards(pieces)
-    spans = settle(spans.withColumnRenamed("key", "piece"), "piece-spans")
-    return cuts.join(spans, "piece").selectExpr("key", "offset + start AS start", "offset + end AS end")
+    placed = cuts.join(spans.toDF("piece", "spans"), "piece").select("key", "offset", F.inline("spans"))
+    return settle(_merged(placed.selectExpr("key", "offset + start AS start", "offset + end AS end")), "spans")
 
 
 def _shared_pieces(strings: DataFrame, window: int, anchor_size: int) -> DataFrame:
@@ -103,7 +112,7 @@ def _merged(spans: DataFrame) -> DataFrame:
     edges = spans.groupBy("key").agg(*(F.sort_array(F.collect_list(edge)).alias(f"{edge}s") for edge in ("start", "end")))
     starts = F.expr("filter(starts, (start, i) -> i = 0 OR start > get(ends, i - 1)) AS start")
     ends = F.expr("filter(ends, (stop, i) -> i = size(ends) - 1 OR stop < get(starts, i + 1)) AS end")
-    return edges.select("key", starts, ends).select("key", F.arrays_zip("start", "end"))
+    return edges.select("key", starts, ends).select("key", F.arrays_zip("start", "end").alias("spans"))
 
 
 def _place_pieces(window: int, anchor_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -178,4 +187,6 @@ def _repeated_windows(shard: pa.RecordBatch, window: int) -> list:
     firsts, past_lasts = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2).T
     starts, ends = merge_spans(firsts, past_lasts + window - 1)
     rows = np.searchsorted(bounds, starts, "right") - 1
-    return [shard["key"].take(rows), starts - bounds[rows], ends - bounds[rows]]
+    spans = pa.StructArray.from_arrays([starts - bounds[rows], ends - bounds[rows]], ["start", "end"])
+    per_piece = run_bounds(rows)
+    return [shard["key"].take(rows[per_piece[:-1]]), list_array(spans, per_piece)]
