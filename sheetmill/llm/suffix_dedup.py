@@ -168,6 +168,13 @@ def _sliding_minima(values: np.ndarray, size: int) -> np.ndarray:
 
 def _sort_shards(window: int, shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     for batch in whole_groups(batches, "anchor"):
+        # Where every piece of an anchor stands for several, sorting has nothing left to decide.
+        groups = run_bounds(batch["anchor"].to_numpy())
+        counted = np.repeat(np.minimum.reduceat(batch["copies"].to_numpy(), groups[:-1]) > 1, np.diff(groups))
+        sizes = np.diff(flatten(batch["data"])[1])[counted]
+        yield _span_columns(batch, np.flatnonzero(counted), np.zeros_like(sizes), sizes)
+
+        batch = batch.filter(~counted)
         groups = run_bounds(batch["anchor"].to_numpy())
         data, bounds = flatten(batch["data"])
         for part in text_slices(binary_array(data, bounds[groups]), shard_bytes):
@@ -187,6 +194,9 @@ def _repeated_windows(shard: pa.RecordBatch, window: int) -> list:
     firsts, past_lasts = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2).T
     starts, ends = merge_spans(firsts, past_lasts + window - 1)
     rows = np.searchsorted(bounds, starts, "right") - 1
-    spans = pa.StructArray.from_arrays([starts - bounds[rows], ends - bounds[rows]], ["start", "end"])
-    per_piece = run_bounds(rows)
-    return [shard["key"].take(rows[per_piece[:-1]]), list_array(spans, per_piece)]
+    return _span_columns(shard, rows, starts - bounds[rows], ends - bounds[rows])
+
+
+def _span_columns(pieces: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list:
+    spans, per_piece = pa.StructArray.from_arrays([starts, ends], ["start", "end"]), run_bounds(rows)
+    return [pieces["key"].take(rows[per_piece[:-1]]), list_array(spans, per_piece)]
