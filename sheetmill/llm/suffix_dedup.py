@@ -24,6 +24,7 @@ from sheetmill.llm.arrays import (
     flatten,
     list_array,
     merge_spans,
+    owners,
     ranges,
     run_bounds,
     scramble,
@@ -34,6 +35,8 @@ from sheetmill.llm.suffix_array import permuted_common_prefixes, suffix_array
 # The anchor sizes to try in turn, in eighths of a window.
 _ANCHOR_EIGHTHS = (2, 5, 7, 8)
 _PIECE_WINDOWS = 512
+# An anchor is crowded if a shard would not hold this many of its size.
+_ANCHORS_PER_SHARD = 16
 _HASH_BASE = 0x9E3779B97F4A7C15
 _ANCHOR_SLICE_BYTES = 2**18
 # Symbol 0 ends a shard, 1 ends a piece, and bytes follow.
@@ -65,10 +68,7 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 200, shard_bytes:
 
     joined = docs.withColumn(key, content_key(text_bytes())).join(spans, key, "left")
     removed = F.coalesce(found, F.array())
-    gap_starts = F.array_prepend(removed["end"], 0)
-    gap_ends = F.array_append(removed["start"], F.length(text_bytes()))
-    gaps = F.zip_with(gap_starts, gap_ends, lambda start, end: text_bytes().substr(start + 1, end - start))
-    kept = F.array_join(gaps.cast("array<string>"), "").cast("binary")
+    kept = F.arrow_udf(_without_spans, "binary")(text_bytes(), removed)
     return joined.withColumns({"removed_spans": removed, "kept_bytes": kept}).drop(key, found)
 
 
@@ -81,7 +81,7 @@ def _repeated_spans(strings: DataFrame, window: int, anchor_sizes: Sequence[int]
     )
     pieces = settle(pieces, "pieces")
     crowded = pieces.groupBy("anchor").agg(F.sum(F.length("data")).alias("size"))
-    crowded = settle(crowded.where(F.col("size") > shard_bytes // 4).select("anchor"), "crowded-anchors")
+    crowded = settle(crowded.where(F.col("size") > shard_bytes // _ANCHORS_PER_SHARD).select("anchor"), "crowded")
 
     def sorted_in_shards(rows: DataFrame) -> DataFrame:
         shards = rows.repartition("anchor").sortWithinPartitions("anchor")
@@ -103,13 +103,14 @@ def _shared_pieces(strings: DataFrame, window: int, anchor_size: int) -> DataFra
     met = F.count("*").over(Window.partitionBy("anchor", "salt")) > 1
     shared = places.withColumn("met", met).where("shared OR met")
     shared = shared.groupBy("key").agg(F.collect_list(F.struct("anchor", "offset", "size")).alias("places"))
-    cut = "inline(transform(places, at -> struct(at.anchor, at.offset, substr(data, at.offset + 1, at.size) AS data)))"
-    return strings.join(shared, "key").selectExpr("key", "copies", cut).withColumn("piece", content_key(F.col("data")))
+    fields = "key binary, copies long, anchor long, offset int, data binary"
+    return map_batches(strings.join(shared, "key"), fields, _cut_pieces).withColumn("piece", content_key(F.col("data")))
 
 
 def _merged(spans: DataFrame) -> DataFrame:
     """The union of each key's spans. With starts and ends sorted apart, a gap is a start after the previous end."""
-    edges = spans.groupBy("key").agg(*(F.sort_array(F.collect_list(edge)).alias(f"{edge}s") for edge in ("start", "end")))
+    sorted_apart = (F.sort_array(F.collect_list(edge)).alias(f"{edge}s") for edge in ("start", "end"))
+    edges = spans.groupBy("key").agg(*sorted_apart)
     starts = F.expr("filter(starts, (start, i) -> i = 0 OR start > get(ends, i - 1)) AS start")
     ends = F.expr("filter(ends, (stop, i) -> i = size(ends) - 1 OR stop < get(starts, i + 1)) AS end")
     return edges.select("key", starts, ends).select("key", F.arrays_zip("start", "end").alias("spans"))
@@ -131,7 +132,7 @@ def _place_pieces(window: int, anchor_size: int, batches: Iterator[pa.RecordBatc
 
 
 def _pieces_of(strings: pa.Array, first_row: int, window: int, anchor_size: int) -> tuple[np.ndarray, ...]:
-    """Anchor, row, offset and size of each piece, and whether it may repeat itself. No string is under a window long."""
+    """Anchor, row, offset and size of each piece, and whether it may repeat itself. Every string holds a window."""
     data, bounds = flatten(strings)
     hashes = _substring_hashes(data, anchor_size)
     anchors = _sliding_minima(hashes, window - anchor_size + 1)
@@ -166,6 +167,15 @@ def _sliding_minima(values: np.ndarray, size: int) -> np.ndarray:
     return values
 
 
+def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    for strings in (batch[rows] for batch in batches for rows in text_slices(batch["data"])):
+        rows = pa.array(owners(bounds_of(strings["places"].value_lengths().to_numpy())))
+        anchors, offsets, sizes = strings["places"].flatten().flatten()
+        data, places = strings["data"].to_pylist(), (column.to_numpy().tolist() for column in (rows, offsets, sizes))
+        pieces = [data[row][offset : offset + size] for row, offset, size in zip(*places)]
+        yield [strings["key"].take(rows), strings["copies"].take(rows), anchors, offsets, pieces]
+
+
 def _sort_shards(window: int, shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     for batch in whole_groups(batches, "anchor"):
         # Where every piece of an anchor stands for several, sorting has nothing left to decide.
@@ -200,3 +210,12 @@ def _repeated_windows(shard: pa.RecordBatch, window: int) -> list:
 def _span_columns(pieces: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list:
     spans, per_piece = pa.StructArray.from_arrays([starts, ends], ["start", "end"]), run_bounds(rows)
     return [pieces["key"].take(rows[per_piece[:-1]]), list_array(spans, per_piece)]
+
+
+def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    data, bounds = flatten(texts)
+    counts = spans.value_lengths().to_numpy()
+    starts, ends = (np.repeat(bounds[:-1], counts) + edge.to_numpy() for edge in spans.flatten().flatten())
+    runs = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(data))
+    kept = data[np.repeat(np.arange(len(runs)) % 2 == 0, runs)]
+    return binary_array(kept, bounds - bounds_of(ends - starts)[bounds_of(counts)]).cast(pa.binary())
