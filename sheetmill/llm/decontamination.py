@@ -40,4 +40,5 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
     key = unused_name("row_key")
     matches = find_phrases(build_index(docs), benchmark, window_words, slop)
     hit = settle(matches.select(F.col("row_key").alias(key)).distinct(), "contaminated")
-    return docs.withColumn(key, row_key()).join(hit, key, "left_anti").drop(key)
+    # The hits grow with the corpus, so they are not broadcast. A hash join spares sorting the texts.
+    return docs.withColumn(key, row_key()).join(hit.hint("shuffle_hash"), key, "left_anti").drop(key)
