@@ -22,15 +22,18 @@ from sheetmill.llm.piece_model import HASH_BASE, SPACE_MARK, Merges, PieceModel
 from sheetmill.llm.word_cache import Encoded, WordCache
 
 _SLICE_BYTES = 2**22
-_LATTICE_BYTES = 2**18
-_DECODED_IDS = 2**20
+_LATTICE_CHARACTERS = 2**17
+_DECODED_IDS = 2**18
 _REMEMBERED_PAIRS = 1_048_573
 
 
-def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFrame:
     """Add the `piece_ids` of each text, without begin or end ids and without a shuffle.
 
     A null or empty text has none. Characters that the model lacks are spelled out in byte pieces.
+
+    Args:
+        verify: Also decode the ids in the same task, and add `round_trip`: whether that gives the text back.
     """
     cache = WordCache(_Search(model).encode)
 
@@ -40,9 +43,10 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
             filled = np.diff(bounds) > 0
             data, bounds = np.insert(data, bounds[:-1][filled], ord(" ")), bounds + bounds_of(filled)
         space = data == ord(" ")
-        return [list_array(*cache.encode(cut_words(data, bounds, space > np.roll(space, 1))))]
+        id_lists = list_array(*cache.encode(cut_words(data, bounds, space > np.roll(space, 1))))
+        return [id_lists, pc.equal(_decode(model, id_lists), texts)] if verify else [id_lists]
 
-    return annotate(docs, "piece_ids array<int>", encode, _SLICE_BYTES)
+    return annotate(docs, "piece_ids array<int>" + (", round_trip boolean" if verify else ""), encode, _SLICE_BYTES)
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
@@ -55,9 +59,7 @@ def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
 
     @F.arrow_udf("binary")
     def decode(id_lists: pa.Array) -> pa.Array:
-        counts = id_lists.value_lengths().fill_null(0).to_numpy()
-        parts = portions(counts, _DECODED_IDS)
-        return pa.concat_arrays([_join_surfaces(model, id_lists[part], counts[part]) for part in parts])
+        return _decode(model, id_lists)
 
     return rows.withColumn("decoded_text", F.make_valid_utf8(decode("piece_ids").cast("string")))
 
@@ -72,7 +74,7 @@ class _Search:
         lengths = np.fromiter(map(len, texts), np.int64, len(texts))
         order = np.argsort(-lengths)
         batches = [pa.array([], pa.list_(pa.int32()))]
-        for part in portions(lengths[order], _LATTICE_BYTES):
+        for part in portions(lengths[order], _LATTICE_CHARACTERS):
             batches.append(self._encode_together("".join([texts[at] for at in order[part]]), lengths[order[part]]))
         encoded = pa.concat_arrays(batches).take(np.argsort(order))
         return encoded.values.to_numpy(), encoded.offsets.to_numpy().astype(np.int64)
@@ -161,6 +163,12 @@ def _merge_across(merges: Merges, left: np.ndarray, right: np.ndarray) -> np.nda
     return merged
 
 
+def _decode(model: PieceModel, id_lists: pa.Array) -> pa.Array:
+    counts = id_lists.value_lengths().fill_null(0).to_numpy()
+    parts = portions(counts, _DECODED_IDS)
+    return pa.concat_arrays([_join_surfaces(model, id_lists[part], counts[part]) for part in parts])
+
+
 def _join_surfaces(model: PieceModel, id_lists: pa.Array, counts: np.ndarray) -> pa.Array:
     ids = id_lists.flatten().fill_null(-1).to_numpy()
     ids = np.where((ids >= 0) & (ids < len(model.scores)), ids, model.unknown_id)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sheetmill.llm.piece_model import load_piece_model
 from sheetmill.llm.quality_classifier import QualityModel, fit_quality_model
-from sheetmill.llm.sentence_pieces import decode_pieces, encode_pieces
+from sheetmill.llm.sentence_pieces import encode_pieces
 from sheetmill.session import tune
 
 
@@ -44,7 +44,5 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def checked_pieces(docs: DataFrame) -> DataFrame:
     """`doc_id`, `n_pieces`, `piece_ids`, and `round_trip`: whether the ids decode to the text."""
-    model = load_piece_model(tokenizer_file("piece_bpe_32k.model"))
-    return decode_pieces(encode_pieces(docs, model), model).selectExpr(
-        "doc_id", "bigint(size(piece_ids)) AS n_pieces", "piece_ids", "decoded_text = coalesce(text, '') AS round_trip"
-    )
+    encoded = encode_pieces(docs, load_piece_model(tokenizer_file("piece_bpe_32k.model")), verify=True)
+    return encoded.selectExpr("doc_id", "bigint(size(piece_ids)) AS n_pieces", "piece_ids", "round_trip")

@@ -29,6 +29,12 @@ def test_ids_are_the_librarys_and_decode_to_the_text(spark, corpus, model_file):
     assert_rows(result, ((doc_id, len(ids), str(ids), True) for doc_id, ids in expected))
 
 
+def test_stored_ids_decode_to_their_texts(spark, odd_corpus, model_file):
+    model, docs = load_piece_model(model_file), spark.read.parquet(f"{odd_corpus}/documents.parquet")
+    decoded = decode_pieces(encode_pieces(docs, model).drop("text"), model).select("doc_id", "decoded_text")
+    assert_rows(decoded, ((doc_id, text or "") for doc_id, text in read_rows(odd_corpus)))
+
+
 def test_jumbled_pieces_and_runs_with_tied_merges(spark, model_file):
     dice, library = random.Random(1), SentencePieceProcessor(model_file=model_file)
     pieces = [library.id_to_piece(number) for number in range(library.get_piece_size())]
@@ -52,7 +58,8 @@ def test_odd_ids_decode_to_defined_text(spark, model_file):
     library = SentencePieceProcessor(model_file=model_file)
     like_library = [[], [1, *library.encode("Hello  there"), 2], [0, 272], [3 + 0xC3], [3 + 0x20, 272], [1]]
     cases = [(ids, library.decode(ids)) for ids in like_library] + [(None, ""), ([None, 99_999], " ⁇  ⁇ ")]
-    decoded = decode_pieces(spark.createDataFrame(cases, "piece_ids array<int>, text string"), load_piece_model(model_file))
+    rows = spark.createDataFrame(cases, "piece_ids array<int>, text string")
+    decoded = decode_pieces(rows, load_piece_model(model_file))
     assert [row.decoded_text for row in decoded.collect()] == [text for _, text in cases]
 
 
