@@ -1,7 +1,7 @@
 """A SentencePiece model file as the sorted arrays that the batched Viterbi search probes."""
 
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +13,7 @@ from sheetmill.llm.arrays import bounds_of
 SPACE_MARK = "▁"
 HASH_BASE = 0x9E3779B97F4A7C15
 _KIND = ModelProto.SentencePiece
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
 
 
 @dataclass(frozen=True)
@@ -46,6 +47,7 @@ class PieceModel:
         scores: What each piece adds to the score of a segmentation.
         surfaces: The bytes that each id decodes to.
         byte_ids: The ids that spell out the bytes of a character without a piece.
+        separable: For two neighbouring bytes, whether no piece and no character spans them.
         merges: Only for a byte-pair model.
     """
 
@@ -55,6 +57,7 @@ class PieceModel:
     scores: np.ndarray
     surfaces: pa.Array
     byte_ids: np.ndarray
+    separable: np.ndarray
     unknown_id: int
     longest_piece: int
     leading_space: bool
@@ -83,6 +86,7 @@ def load_piece_model(path: str) -> PieceModel:
         scores,
         pa.array(surfaces, pa.large_binary()),
         byte_ids,
+        _separable_bytes(ids),
         proto.trainer_spec.unk_id,
         max(map(len, ids)),
         proto.normalizer_spec.add_dummy_prefix,
@@ -97,13 +101,21 @@ def _check_supported(proto: ModelProto, ids: dict[str, int]) -> None:
         "has no byte fallback": not trainer.byte_fallback,
         "normalizes text": normalizer.precompiled_charsmap or normalizer.remove_extra_whitespaces,
         "has user-defined or unused pieces": any(p.type in (_KIND.USER_DEFINED, _KIND.UNUSED) for p in proto.pieces),
-        "has pieces that span words": any(" " in text.lstrip(" ") for text in ids),
+        "puts spaces after words": trainer.treat_whitespace_as_suffix,
         "has characters without a piece of their own": not set("".join(ids)) <= ids.keys(),
     }
     if found := [obstacle for obstacle, present in obstacles.items() if present]:
         raise ValueError(f"the model {' and '.join(found)}")
 
 
+def _separable_bytes(ids: dict[str, int]) -> np.ndarray:
+    separable = np.ones((256, 256), bool)
+    separable[:, _CONTINUATION_BYTES] = False
+    for first, second in {pair for text in ids for pair in pairwise(text.encode())}:
+        separable[first, second] = False
+    return separable
+
+
 def _sorted_keys(ids: dict[str, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     entries = set()
     for text in ids:
@@ -120,7 +132,7 @@ def _trace_merges(texts: list[str], ids: dict[str, int], scores: list[float]) ->
 
     def steps(text: str) -> list[tuple[float, int, int]]:
         parts, taken = list(text), []
-        while options := [(-scores[ids[a + b]], at) for at, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ids]:
+        while options := [(-scores[ids[a + b]], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in ids]:
             cost, at = min(options)
             taken.append((-cost, ids[parts[0]], ids[parts[-1]]))
             parts[at : at + 2] = [parts[at] + parts[at + 1]]

@@ -1,8 +1,9 @@
 """SentencePiece encoding by a Viterbi search over many words at once, and decoding.
 
-The distinct words of a batch are sorted by length and advance through their characters together. Rolling hashes of
-their substrings probe the model's sorted keys for the pieces that end at each character, and one vectorised maximum
-per step picks the best piece for every word and stores it as the backpointer.
+Texts are cut into words wherever no piece could span the cut. The distinct words of a batch are sorted by length, and
+those of equal length advance through their characters together. Rolling hashes of their substrings probe the model's
+sorted keys for the pieces that end at each character, and one vectorised maximum per step picks the best piece for
+every word and stores it as the backpointer.
 
 For a unigram model the best path is the one with the highest score. A byte-pair model defines its result by the order
 of merges instead. Exactly one segmentation has no two neighbours that would have merged across their border (Berglund
@@ -42,8 +43,8 @@ def encode_pieces(docs: DataFrame, model: PieceModel, verify: bool = False) -> D
         if model.leading_space:
             filled = np.diff(bounds) > 0
             data, bounds = np.insert(data, bounds[:-1][filled], ord(" ")), bounds + bounds_of(filled)
-        space = data == ord(" ")
-        id_lists = list_array(*cache.encode(cut_words(data, bounds, space > np.roll(space, 1))))
+        cuts = model.separable.ravel()[np.roll(data, 1).astype(np.uint16) << 8 | data]
+        id_lists = list_array(*cache.encode(cut_words(data, bounds, cuts)))
         return [id_lists, pc.equal(_decode(model, id_lists), texts)] if verify else [id_lists]
 
     return annotate(docs, "piece_ids array<int>" + (", round_trip boolean" if verify else ""), encode, _SLICE_BYTES)
