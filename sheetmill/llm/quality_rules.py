@@ -1,11 +1,12 @@
 """Reject repetitive and incompressible texts by how well Zstandard compresses them.
 
 Prose compresses to a ratio that depends mostly on its length. Templates and loops fall far below that, and encoded
-or random data stays above it. Fixed chunks catch documents in which both kinds average out.
+or random data stays above it. Fixed chunks catch documents in which both kinds average out. The default limits are wide
+enough for prose in any script, and `fit_compression_bands` narrows them to one corpus.
 """
 
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -15,7 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.llm.arrays import WHITE_SPACE
-from sheetmill.llm.frames import annotate
+from sheetmill.llm.frames import annotate, text_bytes
+
+Limits = tuple[tuple[float, float, float], ...]
 
 # Length in bytes, then the least and the greatest ratio of compressed to plain size that prose of that length has.
 PROSE_LIMITS = (
@@ -27,7 +30,11 @@ PROSE_LIMITS = (
     (4_096, 0.22, 0.63),
     (16_384, 0.17, 0.58),
     (65_536, 0.12, 0.56),
+    (16_777_216, 0.10, 0.55),
 )
+_CLASSES_PER_DOUBLING = 2
+# A length class with this many texts moves its limits halfway to those that it suggests.
+_HALF_TRUST_TEXTS = 5
 _SYMBOLS = b"#*$%&|<>"
 _UTF8_CONTINUATIONS = bytes(range(0x80, 0xC0))
 _MEASURES = (
@@ -41,13 +48,15 @@ class CompressionBands:
     """What counts as prose.
 
     Attributes:
-        limits: Rows like those of `PROSE_LIMITS`, by length. Between rows they are interpolated on a log scale.
+        limits: For whole texts, rows like those of `PROSE_LIMITS`. Between rows they are interpolated on a log scale.
+        chunk_limits: The same for chunks.
         chunk_bytes: The size of the chunks. A shorter last chunk is judged by the limits of its own length.
         max_outlier_share: The share of a text's bytes that may lie in chunks outside their band.
         level: The Zstandard level that the limits were chosen for.
     """
 
-    limits: tuple[tuple[int, float, float], ...] = PROSE_LIMITS
+    limits: Limits = PROSE_LIMITS
+    chunk_limits: Limits = PROSE_LIMITS
     chunk_bytes: int = 1_024
     max_outlier_share: float = 0.3
     level: int = 3
@@ -80,19 +89,56 @@ def apply_quality_rules(
     return measured.withColumns(verdicts)
 
 
+def fit_compression_bands(
+    docs: DataFrame, bands: CompressionBands = CompressionBands(), deviations: float = 6, min_margin: float = 0.1
+) -> CompressionBands:
+    """Move the limits for whole texts towards the median ratios of all distinct texts that `bands` keeps.
+
+    Lengths with few texts move little, and without any texts nothing changes. Scripts compress differently, so fit
+    each on its own where a corpus mixes them.
+
+    Args:
+        deviations: The lower limit lies this many median absolute deviations from the median, the upper twice as many.
+        min_margin: The least such distance, as a share of the median, however alike the texts are.
+    """
+    size_class = F.round(F.log2(F.length(text_bytes())) * _CLASSES_PER_DOUBLING).alias("size_class")
+    kept = apply_quality_rules(docs.select("text"), bands).where("kept")
+    distinct = kept.select(size_class, F.round("compression_ratio", 3).alias("ratio"), F.xxhash64("text")).distinct()
+    histogram = distinct.groupBy("size_class", "ratio").count().collect()
+    if not histogram:
+        return bands
+    size_classes, ratios, counts = np.array(histogram).T
+
+    def median(values: np.ndarray, weights: np.ndarray) -> float:
+        return np.quantile(values, 0.5, weights=weights, method="inverted_cdf")
+
+    classes, class_of = np.unique(size_classes, return_inverse=True)
+    medians = np.array([median(ratios, counts * (size_classes == each)) for each in classes])
+    margin = max(min_margin, deviations * median(np.abs(ratios / medians[class_of] - 1), counts))
+    lengths, texts = 2 ** (classes / _CLASSES_PER_DOUBLING), np.bincount(class_of, counts)
+    trust = texts / (texts + _HALF_TRUST_TEXTS)
+    fitted = trust * np.outer([1 - margin, 1 + 2 * margin], medians) + (1 - trust) * _limits_at(bands.limits, lengths)
+    beyond = [row for row in bands.limits if not lengths[0] / 2 < row[0] < lengths[-1] * 2]
+    return replace(bands, limits=tuple(sorted([*beyond, *zip(lengths.tolist(), *fitted.tolist())])))
+
+
+def _limits_at(limits: Limits | np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+    lengths, *bounds = np.transpose(limits)
+    return np.array([np.interp(np.log(sizes), np.log(lengths), bound) for bound in bounds])
+
+
 def _measure(bands: CompressionBands, texts: pa.Array) -> list:
     compress = zstandard.ZstdCompressor(level=bands.level).compress
-    lengths, least, greatest = np.array(bands.limits).T
+    limits, chunk_limits = np.array(bands.limits), np.array(bands.chunk_limits)
 
     def compression(text: bytes) -> tuple:
         if not text:
-            return 1.0, least[0], greatest[0], 0.0, 0.0
-        parts = [text, *(text[at : at + bands.chunk_bytes] for at in range(0, len(text), bands.chunk_bytes))]
-        sizes = np.array([len(part) for part in parts])
-        ratios = np.array([len(compress(part)) for part in parts]) / sizes
-        low, high = (np.interp(np.log(sizes), np.log(lengths), limit) for limit in (least, greatest))
-        below, above = (sizes[1:] @ outside[1:] / len(text) for outside in (ratios < low, ratios > high))
-        return ratios[0], low[0], high[0], below, above
+            return 1.0, *_limits_at(limits, 1), 0.0, 0.0
+        chunks = [text[at : at + bands.chunk_bytes] for at in range(0, len(text), bands.chunk_bytes)]
+        sizes = np.array([len(chunk) for chunk in chunks])
+        ratios, (low, high) = [len(compress(chunk)) for chunk in chunks] / sizes, _limits_at(chunk_limits, sizes)
+        shares = (sizes @ outside / len(text) for outside in (ratios < low, ratios > high))
+        return len(compress(text)) / len(text), *_limits_at(limits, len(text)), *shares
 
     return list(zip(*(_word_statistics(text) + compression(text) for text in texts.to_pylist())))
 

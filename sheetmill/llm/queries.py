@@ -8,7 +8,7 @@ from sheetmill.llm.frames import text_bytes
 from sheetmill.llm.language_model import score_texts, train_language_model
 from sheetmill.llm.phrase_index import build_index
 from sheetmill.llm.quality_classifier import score_quality
-from sheetmill.llm.quality_rules import apply_quality_rules
+from sheetmill.llm.quality_rules import apply_quality_rules, fit_compression_bands
 from sheetmill.llm.secret_scan import RANDOM, SHAPES, corpus_samples, find_secrets, fit_secret_model
 from sheetmill.llm.sharding import interleave_shards
 from sheetmill.llm.simhash import near_duplicate_groups
@@ -107,10 +107,11 @@ def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compression_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's word statistics, whether the rules keep it, and how it compresses."""
+    """Each document's word statistics, how it compresses, and whether bands fitted to the corpus keep it."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     measures = ("compression_ratio", "repetitive_share", "incompressible_share")
-    judged = apply_quality_rules(_texts(spark, data_dir))
+    docs = _texts(spark, data_dir)
+    judged = apply_quality_rules(docs, fit_compression_bands(docs))
     return judged.select("doc_id", *counts, "base_failed", "kept", "rejection", *measures)
 
 

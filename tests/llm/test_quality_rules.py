@@ -3,7 +3,9 @@ import random
 import re
 from collections import Counter
 
-from sheetmill.llm.quality_rules import CompressionBands, apply_quality_rules
+from pyspark.sql import functions as F
+
+from sheetmill.llm.quality_rules import CompressionBands, apply_quality_rules, fit_compression_bands
 from sheetmill.llm.queries import compression_verdicts
 from tests.llm.corpus import assert_rows, frame, prose, read_rows
 
@@ -48,6 +50,19 @@ def test_values_on_a_limit_pass(spark):
     assert_rows(result.select("n_words", "kept"), [(60, True), (50, True)])
 
 
-def test_the_bands_keep_good_documents(spark, large_dir):
+def test_the_default_bands_keep_all_good_documents(spark, large_dir):
     good = spark.read.parquet(f"{large_dir}/labels.parquet").where("quality = 1")
-    assert compression_verdicts(spark, large_dir).join(good, "doc_id").where("NOT base_failed AND NOT kept").isEmpty()
+    judged = apply_quality_rules(spark.read.parquet(f"{large_dir}/documents.parquet").join(good, "doc_id"))
+    assert judged.where("NOT base_failed AND NOT kept").isEmpty()
+
+
+def test_fitted_bands_reject_junk_that_passes_the_word_rules(spark, large_dir):
+    judged = compression_verdicts(spark, large_dir).join(spark.read.parquet(f"{large_dir}/labels.parquet"), "doc_id")
+    kept = dict(judged.where("NOT base_failed").groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
+    assert kept[1] > 0.995 and kept[0] < 0.7
+
+
+def test_copies_do_not_pull_the_fitted_bands(spark):
+    texts = [prose(seed, 200) for seed in range(30)]
+    fitted = fit_compression_bands(frame(spark, enumerate(texts)))
+    assert CompressionBands() != fitted == fit_compression_bands(frame(spark, enumerate(texts + texts[:1] * 500)))
