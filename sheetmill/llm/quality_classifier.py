@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from sheetmill.llm.arrays import binary_array, flatten, owners, run_bounds, scramble, split_words
 from sheetmill.llm.frames import annotate, map_batches, settle, unused_name
+from sheetmill.scratch import scratch_scope
 
 # The kinds of bytes whose shares of a text are features.
 _BYTE_CLASSES = (
@@ -66,18 +67,15 @@ def fit_quality_model(
         prior: The share of good documents in `docs`. Estimated from the data if not given.
         ridge: The L2 penalty with one positive. It falls with the square root of their number.
     """
-    features = annotate(docs.select("doc_id", "text"), "features binary", _packed_features)
-    marks = settle(trusted.select("doc_id", F.lit(True).alias("mark")).distinct(), "trusted-ids")
-    examples = features.join(marks, "doc_id", "left").select("features", F.col("mark").isNotNull().alias("positive"))
-    examples = settle(examples, "quality-features")
-    weights = np.zeros(_WIDTH)
-    if examples.where("positive").isEmpty():
-        return QualityModel(weights, _FIRST_PRIOR if prior is None else prior)
-    if prior is None:
-        # Any prior gives about the same ranking of texts, and the ranking is all that the estimate needs.
-        weights = _minimise_risk(examples, _FIRST_PRIOR, ridge, weights)
-        prior = _estimate_prior(examples, weights)
-    return QualityModel(_minimise_risk(examples, prior, ridge, weights), prior)
+    with scratch_scope(docs.sparkSession):
+        examples, weights = _examples(docs, trusted), np.zeros(_WIDTH)
+        if examples.where("positive").isEmpty():
+            return QualityModel(weights, _FIRST_PRIOR if prior is None else prior)
+        if prior is None:
+            # Any prior gives about the same ranking of texts, and the ranking is all that the estimate needs.
+            weights = _minimise_risk(examples, _FIRST_PRIOR, ridge, weights)
+            prior = _estimate_prior(examples, weights)
+        return QualityModel(_minimise_risk(examples, prior, ridge, weights), prior)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
@@ -117,6 +115,12 @@ def text_features(texts: pa.Array) -> np.ndarray:
     return np.column_stack([np.ones(len(texts)), byte_shares / (byte_shares + _HALF_SHARE), word_shares])
 
 
+def _examples(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    features = annotate(docs.select("doc_id", "text"), "features binary", _packed_features)
+    marks = settle(trusted.select("doc_id", F.lit(True).alias("positive")).distinct(), "trusted-ids")
+    return settle(features.join(marks, "doc_id", "left").select("features", "positive").fillna(False), "examples")
+
+
 def _packed_features(texts: pa.Array) -> list:
     return [binary_array(text_features(texts).astype("<f4").tobytes(), 4 * _WIDTH * np.arange(len(texts) + 1))]
 

@@ -95,8 +95,8 @@ def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     """Add `secrets`: the `kind`, `start` and `end` of each finding, in code points from 0 with the end excluded.
 
     Each of `SHAPES` is matched leftmost first without overlaps, and matches that are too short are dropped. The model
-    adds the tokens of kind `random` that lie within none of those. Findings are ordered by start, then by kind as
-    listed. A null or empty text has none. Rows are scanned one by one, without a shuffle.
+    adds the tokens of kind `random`. Findings of different kinds may overlap. They are ordered by start, then by kind
+    as listed. A null or empty text has none. Rows are scanned one by one, without a shuffle.
     """
     fields = "secrets array<struct<kind: string, start: long, end: long>>"
     return annotate(docs, fields, lambda texts: [_findings(model, texts)])
@@ -128,16 +128,7 @@ def _findings(model: SecretModel, texts: pa.Array) -> list[list[tuple[str, int,
             found[row] += [(kind, *match.span(1)) for match in matches if len(match[1]) >= least]
     for row, start, end in _random_tokens(model, texts):
         found[row].append((RANDOM, start, end))
-    return [_in_order(spans) for spans in found]
-
-
-def _in_order(spans: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
-    ordered, reach = [], 0
-    for kind, start, end in sorted(spans, key=lambda span: span[1]):
-        if kind != RANDOM or end > reach:
-            ordered.append((kind, start, end))
-        reach = max(reach, end)
-    return ordered
+    return [sorted(spans, key=lambda span: span[1]) for spans in found]
 
 
 def _random_tokens(model: SecretModel, texts: pa.Array) -> list[tuple[int, int, int]]:

@@ -1,7 +1,7 @@
 """Near-duplicate groups by SimHash fingerprints (Charikar, 2002), searched with pivot distance tables.
 
 By the triangle inequality, two fingerprints within `r` bits of each other are equally far, give or take `r`, from
-every reference fingerprint. A task tabulates the distances of its fingerprints to many such pivots, discards the
+any third fingerprint. A task tabulates the distances of its fingerprints to many such pivots, discards the
 pairs whose rows differ by more than `r` in any coordinate, and counts the differing bits of the survivors.
 
 Distances to a pivot crowd around 32, so they cannot divide the work among tasks. Cells do that: of `r + 1` disjoint
@@ -74,18 +74,20 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     return docs.withColumn(key, row_key()).dropDuplicates([key]).join(firsts, key, "left_semi").drop(key)
 
 
-def fingerprint_links(fingerprints: DataFrame, max_distance: int, pivots: int = 32, cell_rows: int = 1024) -> DataFrame:
+def fingerprint_links(
+    fingerprints: DataFrame, max_distance: int, pivot_count: int = 32, cell_rows: int = 1024
+) -> DataFrame:
     """Edges `src`, `dst` that connect the same distinct fingerprints as all links would, at most one per row of a cell.
 
     Args:
-        pivots: How many reference fingerprints the distance tables have.
-        cell_rows: A cell with more fingerprints is divided. Neither this nor `pivots` changes the groups.
+        pivot_count: How many columns the distance tables have.
+        cell_rows: A cell with more fingerprints is divided. Neither this nor the pivots change the groups.
     """
     if not 0 <= max_distance < _BITS:
         raise ValueError(f"max_distance must be from 0 to {_BITS - 1}")
-    references = np.random.default_rng(_PIVOT_SEED).integers(0, 2**_BITS, pivots, np.uint64)
+    pivots = np.random.default_rng(_PIVOT_SEED).integers(0, 2**_BITS, pivot_count, np.uint64)
     cells = _cells(fingerprints, max_distance + 1, cell_rows).repartition("cell").sortWithinPartitions("cell")
-    return map_batches(cells, "src long, dst long", partial(_link_cells, references, max_distance))
+    return map_batches(cells, "src long, dst long", partial(_link_cells, pivots, max_distance))
 
 
 def _cells(fingerprints: DataFrame, parts: int, cell_rows: int) -> DataFrame:
@@ -120,10 +122,10 @@ def _without_each_part(mask: int, parts: int) -> list[int]:
     return [mask & ~int(np.bitwise_or.reduce(bits[part::parts])) for part in range(parts)]
 
 
-def _link_cells(references: np.ndarray, max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+def _link_cells(pivots: np.ndarray, max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     for batch in whole_groups(batches, "cell"):
         cells, prints = batch["cell"].to_numpy(), batch["fingerprint"].to_numpy().view(np.uint64)
-        table = np.bitwise_count(prints[:, None] ^ references).astype(np.int8)
+        table = np.bitwise_count(prints[:, None] ^ pivots).astype(np.int8)
         order = np.lexsort((table[:, 0], cells))
         cells, prints, table = cells[order], prints[order], table[order]
 

@@ -29,8 +29,18 @@ from sheetmill.llm.arrays import (
     run_bounds,
     scramble,
 )
-from sheetmill.llm.frames import content_key, map_batches, settle, text_bytes, text_slices, unused_name, whole_groups
+from sheetmill.llm.frames import (
+    content_key,
+    map_batches,
+    settle,
+    store,
+    text_bytes,
+    text_slices,
+    unused_name,
+    whole_groups,
+)
 from sheetmill.llm.suffix_array import permuted_common_prefixes, suffix_array
+from sheetmill.scratch import scratch_path, scratch_scope
 
 # The anchor sizes to try in turn, in eighths of a window.
 _ANCHOR_EIGHTHS = (2, 5, 7, 8)
@@ -63,8 +73,9 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 200, shard_bytes:
         F.first("data").alias("data"), F.count("*").alias("copies")
     )
     anchor_sizes = sorted({max(1, min_bytes * eighths // 8) for eighths in _ANCHOR_EIGHTHS})
-    key, found = unused_name("key"), unused_name("spans")
-    spans = _repeated_spans(texts, min_bytes, anchor_sizes, shard_bytes).toDF(key, found)
+    key, found, path = unused_name("key"), unused_name("spans"), scratch_path(docs.sparkSession, "repeated-spans")
+    with scratch_scope(docs.sparkSession):
+        spans = store(_repeated_spans(texts, min_bytes, anchor_sizes, shard_bytes), path).toDF(key, found)
 
     joined = docs.withColumn(key, content_key(text_bytes())).join(spans, key, "left")
     removed = F.coalesce(found, F.array())
@@ -89,11 +100,11 @@ def _repeated_spans(strings: DataFrame, window: int, anchor_sizes: Sequence[int]
 
     if longer_anchors and not crowded.isEmpty():
         cut_again = _repeated_spans(pieces.join(crowded, "anchor", "left_semi"), window, longer_anchors, shard_bytes)
-        spans = sorted_in_shards(pieces.join(crowded, "anchor", "left_anti")).union(cut_again)
+        spans = sorted_in_shards(pieces.join(crowded, "anchor", "left_anti")).union(settle(cut_again, "spans"))
     else:
         spans = sorted_in_shards(pieces)
     placed = cuts.join(spans.toDF("piece", "spans"), "piece").select("key", "offset", F.inline("spans"))
-    return settle(_merged(placed.selectExpr("key", "offset + start AS start", "offset + end AS end")), "spans")
+    return _merged(placed.selectExpr("key", "offset + start AS start", "offset + end AS end"))
 
 
 def _shared_pieces(strings: DataFrame, window: int, anchor_size: int) -> DataFrame:
