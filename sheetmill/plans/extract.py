@@ -12,7 +12,7 @@ from sheetmill.sinks.warehouse import Warehouse
 from sheetmill.sources.archives import extract_workbooks, size_and_digest
 from sheetmill.sources.routing import route_detail, route_files
 from sheetmill.sources.web import ANSWERED, Web
-from sheetmill.sources.workbooks import survey_workbooks
+from sheetmill.sources.workbooks import outline_workbooks
 
 
 def fetch_urls(manifest: DataFrame, web: Web) -> DataFrame:
@@ -70,7 +70,7 @@ def list_workbooks(manifest: DataFrame, web: Web) -> DataFrame:
 
 def quarantine_files(downloads: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store every download or workbook that cannot be used in `quarantined_files`, with its bytes."""
-    unusable = survey_workbooks(extract_workbooks(downloads, ["download_id", "url"])).where("problem IS NOT NULL")
+    unusable = outline_workbooks(extract_workbooks(downloads, ["download_id", "url"])).where("problem IS NOT NULL")
     quarantine = warehouse.table("quarantined_files")
     quarantine.replace(
         unusable.selectExpr("download_id", "member_idx", "url", "problem AS reason", "detail", "content")

@@ -23,7 +23,7 @@ _DECODED = (
     "sheet_idx int, sheet_name string, row_idx bigint, cells array<string>, "
     "kinds array<struct<cell_kind: string, is_formula: boolean>>, problem string, detail string"
 )
-_SURVEYED = (
+_OUTLINED = (
     "sheets array<struct<sheet_idx: int, sheet_name: string, row_total: bigint, column_total: int>>, "
     "content binary, problem string, detail string"
 )
@@ -53,12 +53,12 @@ def decode_workbooks(workbooks: DataFrame, with_kinds: bool = False) -> DataFram
     return _open_each(workbooks, partial(_decode, with_kinds), _DECODED, _weigh)
 
 
-def survey_workbooks(workbooks: DataFrame) -> DataFrame:
+def outline_workbooks(workbooks: DataFrame) -> DataFrame:
     """Like `decode_workbooks`, but no cell leaves the task: a row per file, with the sizes of its `sheets`.
 
     A file with a `problem` keeps its unusable `content` instead.
     """
-    return _open_each(workbooks, _survey, _SURVEYED, lambda file: len(file[1] or b""))
+    return _open_each(workbooks, _outline, _OUTLINED, lambda file: len(file[1] or b""))
 
 
 def decode_downloads(responses: DataFrame, keys: Sequence[str], rules: Rules = LEGACY) -> DataFrame:
@@ -83,7 +83,7 @@ def scan_workbooks(downloads: DataFrame, keys: Sequence[str], only_format: str |
 def list_sheets(downloads: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per worksheet, with the `row_total` and `column_total` that its values really span."""
     workbooks = extract_workbooks(downloads, keys).where("problem IS NULL")
-    return survey_workbooks(workbooks).select(*keys, "member_idx", F.inline("sheets"))
+    return outline_workbooks(workbooks).select(*keys, "member_idx", F.inline("sheets"))
 
 
 def cells_as_text(downloads: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -134,7 +134,7 @@ def _spool_sheets(content: bytes, with_kinds: bool, spool: BinaryIO) -> list[str
     return names
 
 
-def _survey(content: bytes | None, problem: str | None, detail: str | None) -> Iterator[tuple]:
+def _outline(content: bytes | None, problem: str | None, detail: str | None) -> Iterator[tuple]:
     sheets, error = (None, detail) if problem else attempt(_measure_sheets, content)
     yield (None, content, problem or "bad_workbook", error) if sheets is None else (sheets, None, None, None)
 
