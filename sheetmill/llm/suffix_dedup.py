@@ -110,7 +110,9 @@ def _repeated_spans(strings: DataFrame, window: int, anchor_sizes: Sequence[int]
 def _shared_pieces(strings: DataFrame, window: int, anchor_size: int) -> DataFrame:
     """The pieces whose anchor occurs more than once. Until they are known, only their places are shuffled."""
     fields = "anchor long, salt int, shared boolean, key binary, offset int, size int"
-    places = map_batches(strings.select("key", "data", "copies"), fields, partial(_place_pieces, window, anchor_size))
+    # Salts depend on the batches, so a task that runs again must see its rows in the same order.
+    in_order = strings.select("key", "data", "copies").sortWithinPartitions("key")
+    places = map_batches(in_order, fields, partial(_place_pieces, window, anchor_size))
     met = F.count("*").over(Window.partitionBy("anchor", "salt")) > 1
     shared = places.withColumn("met", met).where("shared OR met")
     shared = shared.groupBy("key").agg(F.collect_list(F.struct("anchor", "offset", "size")).alias("places"))
