@@ -170,6 +170,7 @@ def _database(spark: SparkSession, options: argparse.Namespace) -> Database | No
     settings = dict(sections["database"])
     kinds = dict.fromkeys(["url", "text_type", "large_text_type", "unicode_function"], str)
     kinds |= dict.fromkeys(["max_text_size", "connections"], int)
+    kinds["truncate"] = lambda value: sections.BOOLEAN_STATES[value.lower()]
     own = {name: kind(settings.pop(name)) for name, kind in kinds.items() if name in settings}
     return Database(spark, properties=settings, **own)
 

@@ -25,7 +25,7 @@ from sheetmill.sources.catalog import (
 )
 from sheetmill.sources.routing import route_detail, route_files
 from sheetmill.sources.web import Web
-from sheetmill.sources.workbooks import decode_downloads
+from sheetmill.sources.workbooks import decode_downloads, wanted_sheets
 from sheetmill.threads import together
 
 TARGET_COLUMNS = ("table_name", "structure", "rows_prepared")
@@ -67,7 +67,7 @@ def read_catalog(job_files: DataFrame, warehouse: Warehouse, run: Run) -> tuple[
 def keep_responses(manifest: DataFrame, web: Web, warehouse: Warehouse) -> DataFrame:
     """Fetch each URL of the manifest once, and store the answers for `raw_files`."""
     responses = warehouse.table("responses")
-    responses.replace(web.fetch(manifest))
+    responses.replace(web.fetch(manifest, wanted_sheets()))
     return responses.read()
 
 

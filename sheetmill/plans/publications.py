@@ -20,6 +20,7 @@ from sheetmill.sinks.targets import TargetStore
 from sheetmill.sinks.warehouse import Warehouse
 from sheetmill.sources.links import Portal, page_links
 from sheetmill.sources.web import Web
+from sheetmill.sources.workbooks import wanted_sheets
 from sheetmill.threads import together
 
 # Each URL is prepared as a table of its own, named by its layout and itself.
@@ -47,7 +48,7 @@ def load_company_register(
         run.record(editions.where("coalesce(array_size(hrefs), 0) = 0"), "fetch", "ERROR", "the page has no links")
         links = editions.select("table_name", F.posexplode("hrefs").alias("source_idx", "href"))
         manifest = links.withColumns({"url": portal.url_of(F.col("href")), **_settings(REGISTER)})
-        prepared = prepare_responses(manifest, web.fetch(manifest), run, rules)
+        prepared = prepare_responses(manifest, web.fetch(manifest, wanted_sheets()), run, rules)
         if database:
             return store_in_database(prepared, database, run)
 
@@ -83,7 +84,7 @@ def load_publications(
     tables = {layout: warehouse.table(layout.name.lower()) for layout in prefixes}
     with warehouse.audit.start_run() as run:
         manifest = stage(_manifest(prefixes, urls), "manifest")
-        prepared = prepare_responses(manifest, web.fetch(manifest), run, rules)
+        prepared = prepare_responses(manifest, web.fetch(manifest, wanted_sheets()), run, rules)
         if database:
             record_outcomes(_load_layouts(prepared, list(prefixes), database, keep_failed), run)
             return {layout: database.read(layout.name) for layout in prefixes}

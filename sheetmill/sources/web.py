@@ -10,7 +10,7 @@ from urllib.error import HTTPError
 from urllib.parse import quote, urlsplit
 from urllib.request import Request, urlopen
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.scratch import stage
@@ -24,8 +24,13 @@ _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 
 
 class Web(Protocol):
-    def fetch(self, sources: DataFrame) -> DataFrame:
-        """One row of `RESPONSE_COLUMNS` per distinct `url`, with nulls where there was no answer."""
+    def fetch(self, sources: DataFrame, *per_url: Column) -> DataFrame:
+        """One row of `RESPONSE_COLUMNS` per distinct `url`, with nulls where there was no answer.
+
+        Args:
+            per_url: Aggregates over the sources of a URL, which its row then carries without a further join. They
+                must pass over rows whose settings are all null.
+        """
 
 
 @dataclass(frozen=True)
@@ -34,14 +39,15 @@ class RecordedWeb:
 
     downloads: DataFrame
 
-    def fetch(self, sources: DataFrame) -> DataFrame:
+    def fetch(self, sources: DataFrame, *per_url: Column) -> DataFrame:
         # The choice is made on ids and times, so the many bodies of a much-polled URL never meet.
-        requests = sources.where("url IS NOT NULL").select("url", F.lit(True).alias("wanted"))
-        fetches = self.downloads.select("url", "download_id", F.struct("fetched_at", "download_id").alias("arrival"))
+        requests = sources.where("url IS NOT NULL").withColumn("wanted", F.lit(True))
+        fetches = self.downloads.select("url", F.struct("fetched_at", "download_id").alias("arrival"))
         by_url = requests.unionByName(fetches, allowMissingColumns=True).groupBy("url")
-        chosen = by_url.agg(F.expr("max_by(download_id, arrival) AS download_id"), F.expr("any(wanted) AS wanted"))
+        newest = F.max("arrival")["download_id"].alias("download_id")
+        chosen = by_url.agg(newest, F.bool_or("wanted").alias("wanted"), *per_url)
         chosen = stage(chosen.where("wanted").drop("wanted"), "chosen-downloads")
-        answers = self.downloads.join(chosen, "download_id", "left_semi").select(*RESPONSE_COLUMNS)
+        answers = self.downloads.select(*RESPONSE_COLUMNS).join(chosen, ["url", "download_id"])
         return answers.unionByName(chosen.where("download_id IS NULL"), allowMissingColumns=True)
 
 
@@ -64,11 +70,12 @@ class LiveWeb:
     connections: int | None = None
     opener: Callable = urlopen
 
-    def fetch(self, sources: DataFrame) -> DataFrame:
+    def fetch(self, sources: DataFrame, *per_url: Column) -> DataFrame:
         tasks = self.connections or sources.sparkSession.sparkContext.defaultParallelism
         pauses = [self.pause * 2**retry for retry in range(self.attempts - 1)]
+        urls = sources.where("url IS NOT NULL").groupBy("url").agg(F.count("*").alias("uses"), *per_url).drop("uses")
         answers = expand_rows(
-            _distinct_urls(sources).repartition(tasks, F.xxhash64("url")),
+            urls.repartition(tasks, F.xxhash64("url")),
             ["url"],
             partial(_get, self.opener, self.timeout, pauses),
             "url string, download_id bigint, http_status int, content_disposition string, body binary",
@@ -99,7 +106,3 @@ def _request(opener: Callable, timeout: float, url: str) -> tuple[int | None, st
         return refusal.code, None, None
     except (OSError, HTTPException, ValueError):
         return None, None, None
-
-
-def _distinct_urls(sources: DataFrame) -> DataFrame:
-    return sources.where("url IS NOT NULL").select("url").distinct()

@@ -1,10 +1,9 @@
 """Scanning many workbooks into rows of text."""
 
 import pickle
+import zlib
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from tempfile import SpooledTemporaryFile
-from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +26,6 @@ _OUTLINED = (
     "sheets array<struct<sheet_idx: int, sheet_name: string, row_total: bigint, column_total: int>>, "
     "content binary, problem string, detail string"
 )
-_SPOOL_BYTES = 2**25
 
 
 def content_format(content: Column) -> Column:
@@ -47,12 +45,19 @@ def decode_workbooks(workbooks: DataFrame, with_kinds: bool = False) -> DataFram
     with `row_idx` `WHOLE` for each sheet, even an empty one, and one with `sheet_idx` `WHOLE` for each
     file. Only the latter can have a `problem`. A damaged workbook has the problem `bad_workbook` and no sheets.
 
+    Where the workbooks have `wanted_sheets`, the other sheets are checked for damage but give only their own row.
+
     Args:
         with_kinds: Fill `kinds`, which tells for each cell how the file stores it.
     """
     return _open_each(workbooks, partial(_decode, with_kinds), _DECODED, _weigh)
 
 
+def wanted_sheets() -> Column:
+    """An aggregate over sources: the values of `sheet` that they use, or null if one of them wants all sheets."""
+    return F.expr("IF(count(sheet) = count(source_idx), collect_set(sheet), NULL) AS wanted_sheets")
+
+
 def outline_workbooks(workbooks: DataFrame) -> DataFrame:
     """Like `decode_workbooks`, but no cell leaves the task: a row per file, with the sizes of its `sheets`.
 
@@ -63,7 +68,8 @@ def outline_workbooks(workbooks: DataFrame) -> DataFrame:
 
 def decode_downloads(responses: DataFrame, keys: Sequence[str], rules: Rules = LEGACY) -> DataFrame:
     """Route, unpack and decode responses, as `decode_workbooks` describes."""
-    return decode_workbooks(extract_workbooks(responses, keys, rules)).drop("kinds")
+    carried = [*keys, *({"wanted_sheets"} & set(responses.columns))]
+    return decode_workbooks(extract_workbooks(responses, carried, rules)).drop("kinds")
 
 
 def data_rows(decoded: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -98,40 +104,36 @@ def cells_as_text(downloads: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _open_each(workbooks: DataFrame, read: Callable, outputs: str, weigh: Callable[[tuple], int]) -> DataFrame:
-    inputs = ["content", "problem", "detail"]
+    inputs = [name for name in ("content", "problem", "detail", "wanted_sheets") if name in workbooks.columns]
     files = workbooks.drop("member_name")
     spread = files.hint("rebalance", *(name for name in files.columns if name not in inputs))
     return expand_rows(spread, inputs, read, outputs, weigh)
 
 
-def _decode(with_kinds: bool, content: bytes | None, problem: str | None, detail: str | None) -> Iterator[tuple]:
-    # Damage anywhere in a workbook voids all of its rows, so finished sheets wait in a spool that spills to disk.
-    with SpooledTemporaryFile(_SPOOL_BYTES) as spool:
-        names, error = ([], None) if problem else attempt(_spool_sheets, content, with_kinds, spool)
-        yield WHOLE, None, WHOLE, None, None, "bad_workbook" if error else problem, error or detail
-        spool.seek(0)
-        for sheet_idx, name in enumerate(names or []):
-            texts, kinds = pickle.load(spool)
-            yield sheet_idx, name, WHOLE, None, None, None, None
-            for row_idx in range(max(texts, default=-1) + 1):
-                yield sheet_idx, name, row_idx, texts.pop(row_idx, []), kinds.pop(row_idx, None), None, None
+def _decode(
+    with_kinds: bool, content: bytes | None, problem: str | None, detail: str | None, wanted: list[str] | None = None
+) -> Iterator[tuple]:
+    sheets, error = ([], None) if problem else attempt(_packed_sheets, content, with_kinds, wanted)
+    yield WHOLE, None, WHOLE, None, None, "bad_workbook" if error else problem, error or detail
+    for sheet_idx, (name, packed) in enumerate(sheets or []):
+        texts, kinds = pickle.loads(zlib.decompress(packed))
+        yield sheet_idx, name, WHOLE, None, None, None, None
+        for row_idx in range(max(texts, default=-1) + 1):
+            yield sheet_idx, name, row_idx, texts.pop(row_idx, []), kinds.pop(row_idx, None), None, None
 
 
-def _spool_sheets(content: bytes, with_kinds: bool, spool: BinaryIO) -> list[str]:
-    names = []
-    for name, cells in _read_sheets(content):
-        texts, kinds = {}, {}
+def _packed_sheets(content: bytes, with_kinds: bool, wanted: list[str] | None) -> list[tuple[str, bytes]]:
+    """Damage anywhere in a workbook voids all of its rows, so finished sheets wait, about as small as in the file."""
+    sheets, indexes = [], {sheet.lstrip("0") or "0" for sheet in wanted or []}
+    for sheet_idx, (name, cells) in enumerate(_read_sheets(content)):
+        texts, kinds, is_wanted = {}, {}, wanted is None or name in wanted or str(sheet_idx) in indexes
         for row_idx, col_idx, text, kind, is_formula in cells:
-            if text:
+            if text and is_wanted:
                 _place(texts.setdefault(row_idx, []), col_idx, text)
                 if with_kinds:
                     _place(kinds.setdefault(row_idx, []), col_idx, (kind, is_formula))
-        try:
-            pickle.dump((texts, kinds), spool)
-        except OSError as error:
-            raise MemoryError("no room to spool a sheet") from error
-        names.append(name)
-    return names
+        sheets.append((name, zlib.compress(pickle.dumps((texts, kinds)), 1)))
+    return sheets
 
 
 def _outline(content: bytes | None, problem: str | None, detail: str | None) -> Iterator[tuple]:

@@ -27,6 +27,7 @@ from sheetmill.sources.catalog import merge_catalogs, parse_job_files, read_job_
 from sheetmill.sources.links import Portal, discover_links
 from sheetmill.sources.tables import read_table
 from sheetmill.sources.web import LiveWeb, RecordedWeb
+from sheetmill.sources.workbooks import decode_downloads, wanted_sheets
 from tests.support.compare import assert_matches_sql, assert_same_rows, frame, rows_of, run_sql
 from tests.support.files import xlsx_of, zip_of
 
@@ -126,6 +127,15 @@ def test_staging_holds_workbooks_but_no_archives(spark, warehouse):
     assert_same_rows(troubles(warehouse), [("T", "ERROR", "bad_archive"), ("T", "ERROR", "failed")])
 
 
+def test_only_selected_sheets_leave_the_decoder(spark):
+    book = xlsx_of(dict.fromkeys("abc", [["x"]]))
+    sources = [("some.xls", 0, "00"), ("some.xls", 1, "c"), ("all.xls", 0, "1"), ("all.xls", 1, None)]
+    manifest = frame(spark, "url string, source_idx int, sheet string", sources)
+    responses = web_of(spark, {"some.xls": book, "all.xls": book}).fetch(manifest, wanted_sheets())
+    rows = decode_downloads(responses, ["url"]).where("row_idx = 0").select("url", "sheet_name")
+    assert_same_rows(rows, [("some.xls", "a"), ("some.xls", "c"), *(("all.xls", name) for name in "abc")])
+
+
 def test_quarantine_keeps_the_unusable_bytes(spark, warehouse):
     files = {"a.pdf": b"%PDF", "b.zip": zip_of([]), "c.zip": zip_of([("x.xls", b"torn")]), "d.xls": xlsx_of({})}
     extract.quarantine_files(web_of(spark, files).downloads, warehouse)
