@@ -19,6 +19,8 @@ from sheetmill.llm.arrays import bounds_of, list_array, run_bounds, scramble
 from sheetmill.sources.files import Storage
 
 _RUN_BITS = 4
+# Well below the number of mappings that Linux allows a process by default.
+_KEPT_MAPPINGS = 2**14
 
 
 def hash_rows(columns: Sequence[np.ndarray]) -> np.ndarray:
@@ -29,6 +31,30 @@ def hash_rows(columns: Sequence[np.ndarray]) -> np.ndarray:
     return hashes
 
 
+class MappedFiles:
+    """The shard files that one task has mapped into memory. They stay mapped, so their pages fault in only once."""
+
+    def __init__(self):
+        self._storage, self._arrays = Storage(), {}
+
+    def arrays(self, path: str) -> list[np.ndarray]:
+        if path not in self._arrays:
+            if len(self._arrays) == _KEPT_MAPPINGS:
+                self._arrays.popitem()
+            with pa.memory_map(self._local_path(path)) as mapped:
+                self._arrays[path] = [column.values.to_numpy() for column in pa.ipc.open_file(mapped).get_batch(0)]
+        return self._arrays[path]
+
+    def _local_path(self, path: str) -> str:
+        """The file itself, or for a remote store a copy that Spark removes with the application."""
+        system, local = self._storage.resolve(path)
+        if not isinstance(system, fs.LocalFileSystem):
+            local = str(Path(SparkFiles.getRootDirectory(), hashlib.sha256(path.encode()).hexdigest()).resolve())
+            if not Path(local).exists():
+                self._storage.write(f"file:{local}", self._storage.read(path))
+        return local
+
+
 @dataclass(frozen=True)
 class HashTable:
     """Where a table lies.
@@ -66,19 +92,22 @@ class HashTable:
             writer.write_batch(batch)
         Storage().write(self._path(shard), content.getvalue())
 
-    def look_up(self, keys: np.ndarray, filled: frozenset[int], width: int) -> tuple[np.ndarray, np.ndarray]:
+    def look_up(
+        self, files: MappedFiles, keys: np.ndarray, filled: frozenset[int], width: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Rows of `width` values, and the number of each key's row. Row 0, all zeros, is that of absent keys.
 
         Args:
             filled: The shards that were written.
         """
-        storage, numbers = Storage(), np.zeros(len(keys), np.int32)
+        numbers = np.zeros(len(keys), np.int32)
         rows, count = [np.zeros((1, width), np.int64)], 1
         for shard, places in self.by_shard(keys):
             if shard in filled:
-                directory, hashes, row_numbers, values = _mapped_arrays(storage, self._path(shard))
+                directory, hashes, row_numbers, values = files.arrays(self._path(shard))
                 slots, found = self._search(directory, hashes, keys[places])
-                used, renumbered = np.zeros(len(values) // width, bool), row_numbers[slots[found]]
+                renumbered = row_numbers[slots[found]].astype(np.intp)
+                used = np.zeros(len(values) // width, bool)
                 used[renumbered] = True
                 numbers[places[found]] = (np.cumsum(used) + (count - 1))[renumbered]
                 rows.append(values.reshape(-1, width)[used])
@@ -102,14 +131,3 @@ class HashTable:
 
     def _path(self, shard: int) -> str:
         return f"{self.folder}/{shard:06}.arrow"
-
-
-def _mapped_arrays(storage: Storage, path: str) -> list[np.ndarray]:
-    """Map a file where it lies, or from a remote store by way of a copy that Spark removes with the application."""
-    system, local = storage.resolve(path)
-    if not isinstance(system, fs.LocalFileSystem):
-        local = str(Path(SparkFiles.getRootDirectory(), hashlib.sha256(path.encode()).hexdigest()).resolve())
-        if not Path(local).exists():
-            storage.write(f"file:{local}", storage.read(path))
-    with pa.memory_map(local) as mapped:
-        return [column.values.to_numpy() for column in pa.ipc.open_file(mapped).get_batch(0).columns]

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from sheetmill.folders import Folder
 from sheetmill.llm.arrays import split_words
 from sheetmill.llm.frames import annotate, map_batches, settle, shuffle_partitions, text_bytes, text_slices, total_bytes
-from sheetmill.llm.hash_arrays import HashTable, hash_rows
-from sheetmill.llm.ngram_counts import Columns, pack_parcels, sum_parcels
+from sheetmill.llm.hash_arrays import HashTable, MappedFiles, hash_rows
+from sheetmill.llm.ngram_counts import Columns, narrowed, pack_parcels, sum_parcels
 from sheetmill.scratch import scratch_path
 
 # Word 0 is any unknown word, and word 1 pads the start of a text.
@@ -33,7 +33,7 @@ _VOCABULARY = 0
 _CONTEXT_VALUES = 4
 # For counts of counts from which no discounts follow, as in tiny corpora.
 _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
-_SLICE_BYTES = 2**23
+_SLICE_BYTES = 10 * 2**20
 _DESCRIPTION = "model.json"
 _PARCELS = "shard int, parcel binary"
 
@@ -67,8 +67,8 @@ class LanguageModel:
     def table(self, number: int) -> HashTable:
         return HashTable(f"{self.folder}/table-{number}", self.shards, kept_bits=64 if number <= 1 else 32)
 
-    def look_up(self, number: int, keys: Columns, width: int) -> tuple[np.ndarray, np.ndarray]:
-        return self.table(number).look_up(hash_rows(keys), frozenset(self.filled[number]), width)
+    def look_up(self, files: MappedFiles, number: int, keys: Columns, width: int) -> tuple[np.ndarray, np.ndarray]:
+        return self.table(number).look_up(files, hash_rows(keys), frozenset(self.filled[number]), width)
 
     def discounts(self, order: int) -> np.ndarray:
         """What is taken from counts of 0, 1, 2 and more."""
@@ -99,15 +99,15 @@ def train_language_model(
     texts = docs.select(text_bytes().alias("text"))
     model = LanguageModel(folder.location, order, max(shuffle_partitions(spark), total_bytes(texts) // shard_bytes))
 
-    def parcels_of(count: Callable[[LanguageModel, pa.Array], list], known: LanguageModel) -> DataFrame:
+    def parcels_of(count: Callable[[pa.Array], list]) -> DataFrame:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
             for column in (batch["text"] for batch in batches):
-                yield from (list(zip(*count(known, column[rows]))) for rows in text_slices(column, _SLICE_BYTES))
+                yield from (list(zip(*count(column[rows]))) for rows in text_slices(column, _SLICE_BYTES))
 
         return map_batches(texts, _PARCELS, pack)
 
-    model, _ = _add_table(model, parcels_of(_count_words, model), 1, partial(_store_words, model))
-    parcels = parcels_of(_count_ngrams, model)
+    model, _ = _add_table(model, parcels_of(partial(_count_words, model)), 1, partial(_store_words, model))
+    parcels = parcels_of(partial(_count_ngrams, model, MappedFiles()))
     for size in range(order, 0, -1):
         model, parcels = _add_table(model, parcels, size, partial(_store_ngrams, model))
     folder.create_text(_DESCRIPTION, json.dumps(asdict(model)))
@@ -127,11 +127,15 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     gives every text the probability 1.
     """
     fields = "n_tokens long, n_known long, base_score double, score double"
-    scored = annotate(docs, fields, partial(_score, model), _SLICE_BYTES)
+    scored = annotate(docs, fields, partial(_score, model, MappedFiles()), _SLICE_BYTES)
     return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
-def _add_table(model: LanguageModel, parcels: DataFrame, key_columns: int, store: _Store) -> tuple[LanguageModel, DataFrame]:
+def _add_table(
+    model: LanguageModel, parcels: DataFrame, key_columns: int, store: _Store
+) -> tuple[LanguageModel, DataFrame]:
+    """Sum and store each shard's parcels. Returns the model with that table, and the parcels for the next one."""
+
     def build_shard(group: pa.Table) -> pa.Table:
         shard = group["shard"][0].as_py()
         counts, onward = store(shard, *sum_parcels(group["parcel"], key_columns))
@@ -176,10 +180,10 @@ def _store_words(model: LanguageModel, shard: int, hashes: np.ndarray, _: Column
     return values[0], []
 
 
-def _count_ngrams(model: LanguageModel, texts: pa.Array) -> list[tuple[int, bytes]]:
+def _count_ngrams(model: LanguageModel, files: MappedFiles, texts: pa.Array) -> list[tuple[int, bytes]]:
     hashes, tokens, bounds = _tokens(texts)
-    rows, numbers = model.look_up(_VOCABULARY, [hashes], 2)
-    words = [rows[numbers, 0][tokens]]
+    rows, numbers = model.look_up(files, _VOCABULARY, [hashes], 2)
+    words = [narrowed(rows[numbers, 0])[tokens]]
     while len(words) < model.order:
         words.insert(0, _shifted(words[0], bounds, _START))
     return pack_parcels(model.table(model.order), words, [np.ones(len(tokens), np.uint8)])
@@ -201,23 +205,23 @@ def _store_ngrams(model: LanguageModel, shard: int, hashes: np.ndarray, words: C
     return counts[real], pack_parcels(model.table(size - 1), keys, sums)
 
 
-def _score(model: LanguageModel, texts: pa.Array) -> list:
+def _score(model: LanguageModel, files: MappedFiles, texts: pa.Array) -> list:
     hashes, tokens, bounds = _tokens(texts)
-    rows, numbers = model.look_up(_VOCABULARY, [hashes], 2)
+    rows, numbers = model.look_up(files, _VOCABULARY, [hashes], 2)
     terms, occurrences = rows[numbers].T
     base = np.log10((occurrences + 1) / (model.train_tokens + model.distinct_tokens + 1))
 
     total, once, twice, *more = model.tallies[1]
     contexts, context_of = np.array([[total, once, twice, sum(more)]]), np.zeros(len(tokens), np.int32)
-    probabilities, words = np.full(len(tokens), 1 / (model.distinct_tokens + 1)), [terms[tokens]]
+    probabilities, words = np.full(len(tokens), 1 / (model.distinct_tokens + 1)), [narrowed(terms)[tokens]]
     for size in range(1, model.order + 1):
         width = 1 if size == model.order else 1 + _CONTEXT_VALUES
         if size == 1:
-            rows, numbers = model.look_up(size, [np.append(terms, _START)], width)
+            rows, numbers = model.look_up(files, size, [np.append(terms, _START)], width)
             row_of, row_at_start = numbers[tokens], numbers[-1]
         else:
             words.insert(0, _shifted(words[0], bounds, _START))
-            (rows, row_of), row_at_start = model.look_up(size, words, width), 0
+            (rows, row_of), row_at_start = model.look_up(files, size, words, width), 0
         discounts, totals = model.discounts(size), np.maximum(contexts[:, 0], 1)
         left_over = np.where(contexts[:, 0] > 0, contexts[:, 1:] @ discounts[1:] / totals, 1.0)
         discounted = rows[:, 0] - discounts[np.minimum(rows[:, 0], 3)]

@@ -31,7 +31,7 @@ def pack_parcels(table: HashTable, keys: Columns, values: Columns) -> list[tuple
     first, *others = (column[order] for column in (*keys, *values))
     steps = np.diff(first, prepend=first[:1])
     steps[bounds[:-1]] = first[bounds[:-1]]
-    columns = [_narrowed(column) for column in (steps, *others)]
+    columns = [narrowed(column) for column in (steps, *others)]
     planes = [plane.copy() for column in columns for plane in column.view(np.uint8).reshape(len(column), -1).T]
     header, compressor = bytes([len(columns), *(column.itemsize for column in columns)]), zstandard.ZstdCompressor(1)
 
@@ -65,8 +65,9 @@ def _sum_neighbours(
     lasts = run_bounds(hashes)[1:] - 1
     chosen = order[lasts]
     sums = (np.diff(np.cumsum(column[order], dtype=np.int64)[lasts], prepend=0) for column in values)
-    return hashes[lasts], [_narrowed(column)[chosen] for column in keys], list(map(_narrowed, sums))
+    return hashes[lasts], [narrowed(column)[chosen] for column in keys], list(map(narrowed, sums))
 
 
-def _narrowed(column: np.ndarray) -> np.ndarray:
+def narrowed(column: np.ndarray) -> np.ndarray:
+    """In the smallest unsigned type that holds all its values."""
     return column.astype(np.min_scalar_type(int(column.max(initial=0))), copy=False)
