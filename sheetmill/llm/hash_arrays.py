@@ -92,24 +92,17 @@ class HashTable:
             writer.write_batch(batch)
         Storage().write(self._path(shard), content.getvalue())
 
-    def look_up(
-        self, files: MappedFiles, keys: np.ndarray, filled: frozenset[int], width: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Rows of `width` values, and the number of each key's row. Row 0, all zeros, is that of absent keys.
-
-        Args:
-            filled: The shards that were written.
-        """
-        numbers = np.zeros(len(keys), np.int32)
-        rows, count = [np.zeros((1, width), np.int64)], 1
+    def look_up(self, files: MappedFiles, keys: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of `width` values, and the number of each key's row. Row 0, all zeros, is that of absent keys."""
+        numbers, rows, count = np.zeros(len(keys), np.int32), [np.zeros((1, width), np.int64)], 1
         for shard, places in self.by_shard(keys):
-            if shard in filled:
-                directory, hashes, row_numbers, values = files.arrays(self._path(shard))
+            directory, hashes, row_numbers, values = files.arrays(self._path(shard))
+            if len(hashes):
                 slots, found = self._search(directory, hashes, keys[places])
-                renumbered = row_numbers[slots[found]].astype(np.intp)
+                in_shard = row_numbers[slots[found]].astype(np.intp)
                 used = np.zeros(len(values) // width, bool)
-                used[renumbered] = True
-                numbers[places[found]] = (np.cumsum(used) + (count - 1))[renumbered]
+                used[in_shard] = True
+                numbers[places[found]] = (np.cumsum(used) + (count - 1))[in_shard]
                 rows.append(values.reshape(-1, width)[used])
                 count += len(rows[-1])
         return np.concatenate(rows), numbers

@@ -22,8 +22,8 @@ from sheetmill.folders import Folder
 from sheetmill.llm.arrays import split_words
 from sheetmill.llm.frames import annotate, map_batches, settle, shuffle_partitions, text_bytes, text_slices, total_bytes
 from sheetmill.llm.hash_arrays import HashTable, MappedFiles, hash_rows
-from sheetmill.llm.ngram_counts import Columns, narrowed, pack_parcels, sum_parcels
-from sheetmill.scratch import scratch_path
+from sheetmill.llm.ngram_counts import Columns, empty_parcel, narrowed, pack_parcels, sum_parcels
+from sheetmill.scratch import scratch_path, scratch_scope
 
 # Word 0 is any unknown word, and word 1 pads the start of a text.
 _START, _FIRST_WORD = 1, 2
@@ -46,14 +46,12 @@ class LanguageModel:
     """Describes the stored tables. Table 0 is the vocabulary, and table `n` holds the n-grams.
 
     Attributes:
-        filled: For each table, the shards that have entries.
         tallies: For each table, the sum of its counts, and how many of them are 1, 2, 3, 4 and more.
     """
 
     folder: str
     order: int
     shards: int
-    filled: tuple[list[int], ...] = ()
     tallies: tuple[list[int], ...] = ()
 
     @property
@@ -68,7 +66,7 @@ class LanguageModel:
         return HashTable(f"{self.folder}/table-{number}", self.shards, kept_bits=64 if number <= 1 else 32)
 
     def look_up(self, files: MappedFiles, number: int, keys: Columns, width: int) -> tuple[np.ndarray, np.ndarray]:
-        return self.table(number).look_up(files, hash_rows(keys), frozenset(self.filled[number]), width)
+        return self.table(number).look_up(files, hash_rows(keys), width)
 
     def discounts(self, order: int) -> np.ndarray:
         """What is taken from counts of 0, 1, 2 and more."""
@@ -106,10 +104,11 @@ def train_language_model(
 
         return map_batches(texts, _PARCELS, pack)
 
-    model, _ = _add_table(model, parcels_of(partial(_count_words, model)), 1, partial(_store_words, model))
-    parcels = parcels_of(partial(_count_ngrams, model, MappedFiles()))
-    for size in range(order, 0, -1):
-        model, parcels = _add_table(model, parcels, size, partial(_store_ngrams, model))
+    with scratch_scope(spark):
+        model, _ = _add_table(model, parcels_of(partial(_count_words, model)), 1, partial(_store_words, model))
+        parcels = parcels_of(partial(_count_ngrams, model, MappedFiles()))
+        for size in range(order, 0, -1):
+            model, parcels = _add_table(model, parcels, size, partial(_store_ngrams, model))
     folder.create_text(_DESCRIPTION, json.dumps(asdict(model)))
     return model
 
@@ -144,12 +143,14 @@ def _add_table(
         fields = {"shard": pa.int32(), "parcel": pa.binary(), "tally": pa.list_(pa.int64())}
         return pa.Table.from_pylist(rows, pa.schema(fields))
 
-    built = settle(parcels.groupBy("shard").applyInArrow(build_shard, f"{_PARCELS}, tally array<long>"), "parcels")
-    summaries = built.where("tally IS NOT NULL").select("shard", "tally").collect()
-    tally = [sum(summary.tally[place] for summary in summaries) for place in range(6)]
+    # Every shard gets a file, even without entries, so that a missing one is always an error.
+    columns = key_columns + (1 if len(model.tallies) < 2 else 1 + _CONTEXT_VALUES)
+    blanks = parcels.sparkSession.range(model.shards).select(F.col("id").cast("int"), F.lit(empty_parcel(columns)))
+    shards = parcels.union(blanks).groupBy("shard")
+    built = settle(shards.applyInArrow(build_shard, f"{_PARCELS}, tally array<long>"), "parcels")
+    tally = list(built.select([F.sum(built.tally[place]) for place in range(6)]).first())
     # The vocabulary comes first and the orders come from the top down, so each belongs right after table 0.
-    filled = (*model.filled[:1], sorted(summary.shard for summary in summaries), *model.filled[1:])
-    model = replace(model, filled=filled, tallies=(*model.tallies[:1], tally, *model.tallies[1:]))
+    model = replace(model, tallies=(*model.tallies[:1], tally, *model.tallies[1:]))
     return model, built.where("parcel IS NOT NULL").select("shard", "parcel")
 
 

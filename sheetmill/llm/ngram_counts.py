@@ -43,6 +43,10 @@ def pack_parcels(table: HashTable, keys: Columns, values: Columns) -> list[tuple
     return list(zip(shards, map(parcel, bounds[:-1].tolist(), bounds[1:].tolist())))
 
 
+def empty_parcel(columns: int) -> bytes:
+    return bytes([columns, *[1] * columns]) + zstandard.compress(b"")
+
+
 def sum_parcels(parcels: pa.ChunkedArray, key_columns: int) -> tuple[np.ndarray, Columns, Columns]:
     """The hashes of the distinct keys in one shard's parcels, in order, with the keys and their summed values."""
     decompressor = zstandard.ZstdDecompressor()
