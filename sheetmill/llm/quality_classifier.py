@@ -42,6 +42,8 @@ _WORD_FEATURES = 5
 _WIDTH = 1 + len(_BYTE_CLASSES) + _WORD_FEATURES
 
 _FIRST_PRIOR = 0.5
+# With fewer positives the penalty rises steeply, so that the model stays undecided and does not reject on chance.
+_FEW_POSITIVES = 16
 _SCORE_BINS = 1_000
 _MAX_PASSES = 40
 _TOLERANCE = 1e-4
@@ -188,7 +190,7 @@ def _newton_step(
 
     `max(0, x)` is the maximum of `share * x` for a share from 0 to 1, so the step is that of the worst share.
     """
-    penalty = ridge / np.sqrt(positives.size)
+    penalty = ridge * (positives.size**-0.5 + (_FEW_POSITIVES / positives.size) ** 4)
     good_risk = prior * (positives.value - positives.mean @ weights) + penalty * weights @ weights / 2
     good_gradient = prior * (positives.gradient - positives.mean) + penalty * weights
     bad_risk = unlabelled.value - prior * positives.value
@@ -208,7 +210,8 @@ def _estimate_prior(examples: DataFrame, weights: np.ndarray) -> float:
     """The best-bin estimate of Garg et al., "Mixture Proportion Estimation and PU Learning" (2021).
 
     Above some score nearly all texts are good, so the unlabelled share up there is the prior times the positives'
-    share. Too high a prior would force bad texts to pass, so the estimate is lowered by its sampling error.
+    share. Too high a prior would force bad texts to pass, so the estimate is lowered by its sampling error. One
+    that is small against that error says nothing, and is not believed.
     """
 
     def binned(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -223,4 +226,5 @@ def _estimate_prior(examples: DataFrame, weights: np.ndarray) -> float:
     error = np.sqrt(0.25 / counts.sum(1)).sum()
     usable = np.flatnonzero(positives_above)
     best = usable[np.argmin((unlabelled_above[usable] + 3 * error) / positives_above[usable])]
-    return float(np.clip((unlabelled_above[best] - error) / positives_above[best], 0.01, 0.99))
+    estimate = (unlabelled_above[best] - error) / positives_above[best]
+    return float(np.clip(estimate, min(3 * error, _FIRST_PRIOR), 0.99))

@@ -44,6 +44,11 @@ def test_the_prior_is_estimated_from_positives_alone(spark, good):
     assert_rows(drop_low_quality(docs, model, 0.3), enumerate(texts[:good]))
 
 
+def test_a_handful_of_positives_rejects_no_prose(spark):
+    docs = frame(spark, [(seed, prose(seed, 30 + seed)) for seed in range(60)])
+    assert drop_low_quality(docs, fit_quality_model(docs, docs.where("doc_id < 2")), 0.3).count() == 60
+
+
 def test_without_positives_all_texts_score_one_half(spark):
     docs = frame(spark, [(1, "some text"), (2, None)])
     assert_rows(score_quality(docs, fit_quality_model(docs, docs.limit(0))).select("score"), [(0.5,), (0.5,)])
