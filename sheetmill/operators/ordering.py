@@ -52,6 +52,7 @@ def with_earlier(
     last_key = F.max_by(F.struct(*keys, "_whole.*"), F.struct(*keys, *order)).alias("last")
     ends = sliced.where("_whole IS NOT NULL").groupBy("_slice").agg(last_key).select("_slice", "last.*").coalesce(1)
     across = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, 0)
+    # No slice is negative. The condition only keeps Spark from warning about a window over these few rows.
     following = F.lead("_slice").over(Window.partitionBy(F.col("_slice") < 0).orderBy("_slice"))
     carried = ends.select(*keys, summaries(across).alias("_carried"), following.alias("_next"))
     return sliced.join(F.broadcast(carried.withColumnRenamed("_next", "_slice")), [*keys, "_slice"], "left").selectExpr(

@@ -129,4 +129,4 @@ def _stored_rows(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
 
 def _load(spark: SparkSession, data_dir: str, prefixes: dict[Layout, str]) -> dict[Layout, DataFrame]:
     web = recorded_web(spark, data_dir)
-    return publications.load_publications(prefixes, web.downloads, web, Warehouse.temporary(spark))
+    return publications.load_publications(prefixes, web.downloads, web, Warehouse.temporary(spark), keep_failed=False)
