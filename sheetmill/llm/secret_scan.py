@@ -41,11 +41,13 @@ class SecretModel:
     Attributes:
         log_ratios: For each pair of states, how much likelier the step is in a random string, in nats.
         min_length: Shorter tokens are never reported.
+        min_distinct: Nor are those with fewer different characters, such as rules drawn with dashes.
         min_evidence: The least log-likelihood ratio of a whole token.
     """
 
     log_ratios: np.ndarray
     min_length: int = 16
+    min_distinct: int = 8
     min_evidence: float = 12.0
 
 
@@ -68,8 +70,8 @@ def fit_secret_model(samples: DataFrame) -> SecretModel:
 def corpus_samples(docs: DataFrame, max_documents: int = 2_000, words_per_document: int = 40) -> DataFrame:
     """Labelled samples for a corpus that comes with none, drawn from at most `max_documents` of its texts.
 
-    Ordinary samples are its words, joined as identifiers are. Random samples are digests of its texts, written in
-    the alphabets that keys use.
+    Ordinary samples are its words, dates and numbers, joined as in identifiers and paths. Random samples are digests of
+    its texts, written in the alphabets that keys use.
     """
     rate = min(1.0, 2 * max_documents / max(docs.count(), 1))
     drawn = docs.select((F.xxhash64("doc_id", "text") / 2.0**64 + 0.5).alias("draw"), "text")
@@ -79,8 +81,10 @@ def corpus_samples(docs: DataFrame, max_documents: int = 2_000, words_per_docume
     shuffled = F.sort_array(F.transform(words, lambda word, at: F.struct(F.hash(at), word.alias("word"))))
     drawn = drawn.select(F.slice(shuffled["word"], 1, words_per_document), F.sha2(text_bytes(), 384))
     identifiers = """flatten(zip_with(words, reverse(words), (a, b) -> array(
-        a, concat(a, lower(b)), concat(a, initcap(b)), concat(a, '_', b), concat(a, '-', b, '/', a),
-        upper(concat(a, b, '_', a)), concat(initcap(a), pmod(hash(a, b), 100)))))"""
+        a, concat(a, lower(b)), concat(a, initcap(b)), concat('__', a, '_', b), concat('/', a, '-', b, '/', upper(a)),
+        upper(concat(a, b, '_', a)), concat(upper(left(b, 3)), initcap(a), pmod(hash(a, b), 100)),
+        concat(a, '_', date_from_unix_date(pmod(hash(a), 25000)), '/', b, pmod(hash(b), 10), '-', a),
+        concat(pmod(hash(a), 100000), '_', pmod(xxhash64(b), 100000000000)))))"""
     keys = """array(
         digest, upper(digest), base64(unhex(digest)), translate(base64(unhex(reverse(digest))), '+/', '-_'),
         concat(conv(left(digest, 15), 16, 36), conv(right(digest, 15), 16, 36)),
@@ -149,7 +153,8 @@ def _random_tokens(model: SecretModel, texts: pa.Array) -> list[tuple[int, int,
         if counted <= bounds[row]:
             counted, characters = bounds[row] + 1, 0
         counted, characters = start, characters + len(raw[counted:start].decode(errors="replace"))
-        tokens.append((row, characters, characters + end - start))
+        if len(set(raw[start:end])) >= model.min_distinct:
+            tokens.append((row, characters, characters + end - start))
     return tokens
 
 
