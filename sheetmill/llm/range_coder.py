@@ -37,13 +37,13 @@ def encode_blocks(ids: np.ndarray, block_ids: int = MAX_BLOCK_IDS) -> list[bytes
         raise ValueError(f"a block holds from 1 to {MAX_BLOCK_IDS} ids")
     if not len(ids):
         return []
-    blocks = np.array_split(ids.astype("<u4", copy=False), -(-len(ids) // block_ids))
+    blocks = np.array_split(ids, -(-len(ids) // block_ids))
     symbols, alphabets = _number_symbols(blocks, int(ids.max()) + 1)
     words = _encode_lanes(symbols, [len(alphabet) for alphabet in alphabets])
     compress = zstandard.ZstdCompressor(level=1).compress
     packed = (compress(_as_gaps(alphabet)) for alphabet in alphabets)
     return [
-        struct.pack(_HEADER, len(block), zlib.crc32(block), len(alphabet)) + alphabet + code
+        struct.pack(_HEADER, len(block), zlib.crc32(block.astype("<u4")), len(alphabet)) + alphabet + code
         for block, alphabet, code in zip(blocks, packed, words)
     ]
 

@@ -9,12 +9,13 @@ executor thus leaves at worst some files that nobody reads.
 """
 
 import json
+import os
 import string
 import struct
 import zlib
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import chain
+from itertools import chain, count
 from pathlib import Path
 from uuid import uuid4
 
@@ -43,25 +44,34 @@ _WORDS_PER_CALL = 256
 
 
 def write_token_files(
-    docs: DataFrame, path: str, tokenizer_file: str, end_id: int, file_ids: int = 2**23, task_bytes: int = 2**27
+    docs: DataFrame,
+    path: str,
+    tokenizer_file: str,
+    end_id: int,
+    specials_as_text: bool = False,
+    file_ids: int = 2**23,
+    task_bytes: int = 2**28,
 ) -> None:
     """Write the ids of every text, each followed by `end_id`, to a new folder.
 
     Null ids come last, and rows with the same id are ordered by a hash of their text. A null or empty text is the
-    end id alone. No special tokens are added, and their spellings in a text are encoded as ordinary text.
+    end id alone. No special tokens are added.
 
     Args:
         tokenizer_file: A JSON file of the `tokenizers` library. It is read here and travels with the tasks.
+        specials_as_text: Encode the spelling of a special token in a text as ordinary text, and not as that token.
         file_ids: A file is closed once it has this many ids, which bounds a task's memory.
-        task_bytes: About how much text one task gets at most.
+        task_bytes: About how much text one task gets at most. Larger tasks meet fewer new words for their size.
     """
     spark = docs.sparkSession
     cores = spark.sparkContext.defaultParallelism
     tasks = cores * (total_bytes(docs) // (cores * task_bytes) + 1)
-    rows = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_bytes().cast("string")).cast("binary").alias("text"))
+    valid_text = F.make_valid_utf8(text_bytes().cast("string")).cast("binary")
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
     order = (F.asc_nulls_last("doc_id"), F.xxhash64("text"))
-    write = partial(_write, Folder(spark, f"{path}/ids").location, Path(tokenizer_file).read_text(), end_id, file_ids)
-    ordered = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    tokenize = partial(_tokenize, Path(tokenizer_file).read_text(encoding="utf-8"), end_id, specials_as_text)
+    write = partial(_write, Folder(spark, f"{path}/ids").location, tokenize, file_ids)
+    ordered = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order).withColumn("text", valid_text)
     files = map_batches(ordered, "task int, number int, file string, n_documents long, n_tokens long", write)
     manifest = with_earlier(settle(files, "token-files"), [], ["task", "number"], sums={"start": F.col("n_tokens")})
     store(manifest, f"{path}/manifest")
@@ -79,55 +89,60 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return map_batches(manifest.repartitionByRange(readers, "start"), fields, read)
 
 
-def _write(folder: str, tokenizer: str, end_id: int, file_ids: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    storage, task = Storage(), TaskContext.get().partitionId()
-    for number, (documents, ids) in enumerate(_filled_files(_tokenize(tokenizer, end_id, batches), file_ids)):
-        frames = [zlib.compress(documents), *encode_blocks(ids)]
+def _write(folder: str, tokenize: Callable, file_ids: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    storage, task, numbers = Storage(), TaskContext.get().partitionId(), count()
+
+    def close_file() -> list:
+        documents, ids = map(np.concatenate, zip(*pending))
+        pending.clear()
+        frames, number = [zlib.compress(documents), *encode_blocks(ids)], next(numbers)
         content = b"".join(struct.pack(_FRAME_HEADER, len(frame), zlib.crc32(frame)) + frame for frame in frames)
         name = f"{task:06}-{number:04}-{uuid4().hex[:12]}.tokens"
         storage.write(f"{folder}/{name}", _SIGNATURE + content)
-        yield [[task], [number], [name], [len(documents)], [len(ids)]]
-
+        return [[task], [number], [name], [len(documents)], [len(ids)]]
 
-def _filled_files(parts: Iterator[tuple[np.ndarray, np.ndarray]], file_ids: int) -> Iterator[list[np.ndarray]]:
-    pending, size = [], 0
-    for documents, ids in parts:
-        pending.append((documents, ids))
-        size += len(ids)
-        if size >= file_ids:
-            filled, pending, size = list(map(np.concatenate, zip(*pending))), [], 0
-            yield filled
+    pending = []
+    for part in tokenize(batches):
+        pending.append(part)
+        if sum(len(ids) for _, ids in pending) >= file_ids:
+            yield close_file()
     if pending:
-        yield list(map(np.concatenate, zip(*pending)))
+        yield close_file()
 
 
-def _tokenize(definition: str, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _tokenize(
+    definition: str, end_id: int, specials_as_text: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The `_DOCUMENT` records and the ids of each slice of rows."""
+    # A task has one core, and the library's idle threads would only spin on it.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = specials_as_text
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    settings = json.loads(definition)
-    encode = _by_word(tokenizer, settings) if _splits_like_byte_level(settings) else partial(_encode, tokenizer)
+    by_word = _splits_like_byte_level(json.loads(definition))
+    encode = _by_word(tokenizer, end_id) if by_word else partial(_encode, tokenizer)
     for rows in (batch[part] for batch in batches for part in text_slices(batch["text"], _SLICE_BYTES)):
         ids, bounds = encode(rows["text"])
         documents = np.empty(len(rows), _DOCUMENT)
         documents["doc_id"], documents["has_id"] = rows["doc_id"].fill_null(0), rows["doc_id"].is_valid()
         documents["n_tokens"] = np.diff(bounds) + 1
-        yield documents, np.insert(ids.view("<u4"), bounds[1:], end_id)
+        yield documents, np.insert(ids, bounds[1:], end_id)
 
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> Encoded:
     decoded = (text.decode() for text in texts.to_numpy(zero_copy_only=False))
-    # The batch call spares the offsets, and one text at a time keeps it on the task's own core.
+    # Only the batch call spares the offsets. One text at a time keeps the library's own records small.
     ids = [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in decoded]
-    return np.fromiter(chain.from_iterable(ids), np.int32), bounds_of([len(each) for each in ids])
+    return np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of([len(each) for each in ids])
 
 
-def _by_word(tokenizer: Tokenizer, settings: dict) -> Callable[[pa.Array], Encoded]:
+def _by_word(tokenizer: Tokenizer, end_id: int) -> Callable[[pa.Array], Encoded]:
     """For a byte-level tokenizer, the same as `_encode`, but the library sees each distinct word only once."""
-    vocabulary = settings["model"]["vocab"]
+    vocabulary = tokenizer.get_vocab()
     token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
     token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+    id_type = np.min_scalar_type(max(len(token_bytes), end_id))
 
     def encode_words(words: pa.Array) -> Encoded:
         # Words that the library would split apart again go to it as one text, and their sizes tell their ids apart.
@@ -135,7 +150,7 @@ def _by_word(tokenizer: Tokenizer, settings: dict) -> Callable[[pa.Array], Encod
         apart = np.append(~_safe_cuts(data), True)[bounds]
         apart[::_WORDS_PER_CALL] = True
         ids, _ = _encode(tokenizer, binary_array(data, bounds[apart]))
-        return ids, np.searchsorted(bounds_of(token_bytes[ids]), bounds)
+        return ids.astype(id_type), np.searchsorted(bounds_of(token_bytes[ids]), bounds)
 
     def encode(texts: pa.Array) -> Encoded:
         data, bounds = flatten(texts)
@@ -146,8 +161,14 @@ def _by_word(tokenizer: Tokenizer, settings: dict) -> Callable[[pa.Array], Encod
 
 
 def _splits_like_byte_level(settings: dict) -> bool:
+    """Whether a tokenizer splits every text at the `_safe_cuts`, and spells each byte with one character of a token."""
+
+    def within_a_word(token: dict) -> bool:
+        has_context = token["lstrip"] or token["rstrip"] or token["single_word"]
+        return not has_context and token["content"].isascii() and not set(token["content"]) & set(" \n.,")
+
     splitter = settings["pre_tokenizer"] or {}
-    plain = not settings["normalizer"] and all(token["special"] for token in settings["added_tokens"])
+    plain = not settings["normalizer"] and all(map(within_a_word, settings["added_tokens"]))
     byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     model = settings["model"]
     marked = model.get("continuing_subword_prefix") or model.get("end_of_word_suffix") or model.get("dropout")
@@ -174,15 +195,19 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
 def _read(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     storage = Storage()
     for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-        listing, *blocks = _frames(storage.read(f"{folder}/{entry['file']}"), entry["file"])
-        documents = np.frombuffer(zlib.decompress(listing), _DOCUMENT)
-        ids, bounds = decode_blocks(blocks), bounds_of(documents["n_tokens"])
-        if len(ids) != bounds[-1]:
-            raise ValueError(f"{entry['file']} is cut short")
-        doc_ids = pa.array(documents["doc_id"].copy(), mask=~documents["has_id"])
-        columns = [doc_ids, entry["start"] + bounds[:-1], np.diff(bounds), binary_array(ids, 4 * bounds)]
-        for rows in text_slices(columns[-1], _SLICE_BYTES):
-            yield [column[rows] for column in columns]
+        yield from _read_file(storage.read(f"{folder}/{entry['file']}"), entry["file"], entry["start"])
+
+
+def _read_file(content: bytes | None, name: str, start: int) -> Iterator[list]:
+    listing, *blocks = _frames(content, name)
+    documents = np.frombuffer(zlib.decompress(listing), _DOCUMENT)
+    ids, bounds = decode_blocks(blocks), bounds_of(documents["n_tokens"])
+    if len(ids) != bounds[-1]:
+        raise ValueError(f"{name} is cut short")
+    doc_ids = pa.array(documents["doc_id"].copy(), mask=~documents["has_id"])
+    columns = [doc_ids, start + bounds[:-1], np.diff(bounds), binary_array(ids, 4 * bounds)]
+    for rows in text_slices(columns[-1]):
+        yield [column[rows] for column in columns]
 
 
 def _frames(content: bytes | None, name: str) -> Iterator[bytes]:

@@ -27,7 +27,7 @@ class WordCache:
         slots[unseen] = len(self._words) + np.arange(len(unseen))
         new_words = words.terms.take(unseen)
         ids, bounds = self._encode(new_words)
-        packed = pa.concat_arrays([self._ids, binary_array(ids.astype("<i4"), 4 * bounds)])
+        packed = pa.concat_arrays([self._ids, binary_array(ids, ids.itemsize * bounds)])
         self._words, self._ids = pa.concat_arrays([self._words, new_words])[: self._capacity], packed[: self._capacity]
         data, word_bounds = flatten(packed.take(slots).take(words.ids))
-        return data.view("<i4"), word_bounds[words.bounds] // 4
+        return data.view(ids.dtype), word_bounds[words.bounds] // ids.itemsize

@@ -17,9 +17,9 @@ from sheetmill.llm.token_files import read_token_files, write_token_files
 from tests.llm.corpus import frame, prose, read_rows
 
 
-def packed_ids(texts: list[str], name: str = "byte_bpe_50k.json") -> list[bytes]:
+def packed_ids(texts: list[str], name: str = "byte_bpe_50k.json", specials_as_text: bool = False) -> list[bytes]:
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = specials_as_text
     encodings = tokenizer.encode_batch(texts, add_special_tokens=False)
     return [np.array([*encoding.ids, 2], "<u4").tobytes() for encoding in encodings]
 
@@ -66,15 +66,17 @@ def test_files_hold_the_librarys_ids_in_order(spark, corpus):
     assert rows == sorted(rows, key=lambda row: (row.doc_id is None, row.doc_id))
 
 
-@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_awkward_spacing_over_many_files(spark, tmp_path, name):
+@pytest.mark.parametrize(
+    "name, as_text", [("byte_bpe_50k.json", False), ("byte_bpe_50k.json", True), ("word_bpe_49k.json", True)]
+)
+def test_awkward_spacing_over_many_files(spark, tmp_path, name, as_text):
     dice = random.Random(3)
-    parts = [*"ab Z9.,'!\n\t\r\x1c\x85\xa0é×я 　漢😀", "'s", "'ll", "  ", "\n\n", " the"]
+    parts = [*"ab Z9.,'!\n\t\r\x1c\x85\xa0é×я 　漢😀", "'s", "'ll", "  ", "\n\n", " the", "<|endoftext|>"]
     texts = ["".join(dice.choices(parts, k=dice.randrange(30))) for _ in range(3_000)]
     docs = frame(spark, reversed(list(enumerate(texts))))
-    write_token_files(docs, str(tmp_path / "to kens"), tokenizer_file(name), 2, file_ids=500, task_bytes=8_000)
+    write_token_files(docs, str(tmp_path / "to kens"), tokenizer_file(name), 2, as_text, file_ids=500, task_bytes=8_000)
     rows = sorted(read_token_files(spark, str(tmp_path / "to kens")).select("start", "ids").collect())
-    assert [row.ids for row in rows] == packed_ids(texts, name)
+    assert [row.ids for row in rows] == packed_ids(texts, name, as_text)
 
 
 def test_a_damaged_file_fails_the_read(spark, tmp_path):
