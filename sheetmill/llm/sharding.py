@@ -4,8 +4,9 @@ Rows are shuffled by a seeded hash and ranked within their source. Row `r` of a
 fraction `(r + phase) / n` of the whole, so ordering all rows by that fraction spreads every source evenly, and any
 stretch of the order has the same mixture. The order is then cut into equal parts.
 
-Both rankings are made in bins: a bin's offset comes from the counts of the bins before it, and a window numbers only
-the rows within one bin. A source with most of the rows is thus ranked by all tasks at once.
+All rankings are made in bins: a bin's offset comes from the counts of the bins before it, and a window numbers only
+the rows within one bin. A source or a repeated row that makes up most of the corpus is thus ranked by all tasks at
+once. Only a few numbers per row take part in that, and the texts are shuffled once, to meet their places.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,46 +15,35 @@ from pyspark.sql import functions as F
 from sheetmill.llm.frames import settle, shuffle_partitions, unused_name
 
 _BINS_PER_PARTITION = 16
+# Equal rows are numbered in stretches of the input that are at most 2 to this power long.
+_STRETCH_BITS = 16
 _PHASES = 2**20
 
 
 def interleave_shards(docs: DataFrame, shards: int, source: str = "source", seed: int = 0) -> DataFrame:
     """Add each row's `shard`, from 0, and its `slot`, which numbers the rows of a shard from 0 without gaps.
 
-    The row counts of the shards are at most one apart. The result depends on the rows and the seed, not on how
-    they are partitioned. A null source is a source of its own, and null ids and texts are placed like any others.
-    Rows equal in id, source and text get a slot each, in no fixed order. With fewer rows than shards, some shards
-    stay empty.
+    The row counts of the shards are at most one apart. The result depends on the rows and the seed, not on any
+    partitioning, and the input is evaluated only once. A null source is a source of its own, and null ids and texts
+    are placed like any others. Rows equal in id, source and text get a slot each, in no fixed order, and spread over
+    the shards. With fewer rows than shards, some shards stay empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    bins = _BINS_PER_PARTITION * shuffle_partitions(docs.sparkSession)
-    working = [unused_name(label) for label in ("stratum", "draw", "bin", "offset", "total", "fraction", "position")]
-    stratum, draw, bin_, offset, total, fraction, position = working
-
-    def with_offsets(rows: DataFrame, *within: str) -> DataFrame:
-        group = Window.partitionBy(*within)
-        earlier = F.sum("count").over(group.orderBy(bin_)) - F.col("count")
-        counts = rows.groupBy(*within, bin_).count()
-        offsets = counts.select(*within, bin_, earlier.alias(offset), F.sum("count").over(group).alias(total))
-        return rows.drop(offset, total).join(settle(offsets, "bin-offsets"), [*within, bin_])
-
-    def rank(within: list[str], order: list[str]) -> Column:
-        return F.col(offset) + F.row_number().over(Window.partitionBy(*within, bin_).orderBy(*order)) - 1
-
-    label = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
-    drawn = docs.withColumns({stratum: label, draw: F.xxhash64(F.lit(seed), "doc_id", "text")})
-    drawn = with_offsets(drawn.withColumn(bin_, F.pmod(draw, F.lit(bins))), stratum)
-
-    # With one phase for all, every source of a single row would land in the middle shard.
-    phase = (F.pmod(F.xxhash64(F.lit(seed), stratum), F.lit(_PHASES)) + 0.5) / _PHASES
-    ranked = drawn.withColumn(fraction, (rank([stratum], [draw, "doc_id"]) + phase) / F.col(total))
-    ranked = with_offsets(ranked.withColumn(bin_, F.floor(F.col(fraction) * bins)))
-
-    placed = ranked.withColumn(position, rank([], [fraction, stratum]))
-    placed = placed.withColumn("shard", F.expr(f"CAST({position} * {shards} DIV {total} AS int)"))
-    first_of_shard = F.expr(f"(shard * {total} + {shards - 1}) DIV {shards}")
-    return placed.withColumn("slot", F.col(position) - first_of_shard).drop(*working)
+    row, stratum, draw = map(unused_name, ("row", "stratum", "draw"))
+    marks = {
+        row: F.monotonically_increasing_id(),
+        stratum: F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("")),
+        draw: F.xxhash64(F.lit(seed), "doc_id", "text"),
+    }
+    # Once they are stored, the row numbers stay the same however often a task is repeated.
+    numbered = settle(docs.withColumns(marks).drop("shard", "slot"), "numbered-rows")
+
+    order = _interleaved(numbered.select(row, stratum, draw).toDF("row", "stratum", "draw"), seed)
+    places = order.withColumn("shard", F.expr(f"CAST(rank * {shards} DIV total AS int)")).selectExpr(
+        f"row AS {row}", "shard", f"rank - (shard * total + {shards - 1}) DIV {shards} AS slot"
+    )
+    return numbered.join(settle(places, "places"), row).drop(*marks)
 
 
 def write_shards(sharded: DataFrame, path: str, rows_per_part: int = 100_000) -> None:
@@ -63,3 +53,29 @@ def write_shards(sharded: DataFrame, path: str, rows_per_part: int = 100_000) ->
     """
     parts = sharded.withColumn("part", F.expr(f"slot DIV {rows_per_part}")).repartition("shard", "part")
     parts.sortWithinPartitions("shard", "part", "slot").write.partitionBy("shard", "part").parquet(path)
+
+
+def _interleaved(rows: DataFrame, seed: int) -> DataFrame:
+    """Each `row` with its `rank` in the order that mixes all strata evenly, and the `total` of rows."""
+    bins = _BINS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+
+    # Equal rows draw alike, so each draws again with its number among them.
+    copies = _ranked(rows, ["stratum", "draw"], F.shiftright("row", _STRETCH_BITS), ["row"])
+    drawn = settle(copies.select("row", "stratum", F.xxhash64("draw", "rank").alias("draw")), "draws")
+
+    # With one phase for all, every source of a single row would land in the middle shard.
+    phase = (F.pmod(F.xxhash64(F.lit(seed), "stratum"), F.lit(_PHASES)) + 0.5) / _PHASES
+    shuffled = _ranked(drawn, ["stratum"], F.floor(F.col("draw") / 2.0**64 * bins), ["draw", "row"])
+    fraction = ((F.col("rank") + phase) / F.col("total")).alias("fraction")
+    spread = settle(shuffled.select("row", "stratum", fraction), "fractions")
+    return _ranked(spread, [], F.floor(F.col("fraction") * bins), ["fraction", "stratum"])
+
+
+def _ranked(rows: DataFrame, within: list[str], bin_of_row: Column, order: list[str]) -> DataFrame:
+    """Add the `total` of each row's group and its `rank` there, from 0. Bins must not decrease along `order`."""
+    rows, group = rows.withColumn("bin", bin_of_row), Window.partitionBy(*within)
+    earlier = F.sum("count").over(group.orderBy("bin")) - F.col("count")
+    counts = rows.groupBy(*within, "bin").count()
+    offsets = counts.select(*within, "bin", earlier.alias("earlier"), F.sum("count").over(group).alias("total"))
+    in_bin = F.row_number().over(Window.partitionBy(*within, "bin").orderBy(*order)) - 1
+    return rows.join(settle(offsets, "bin-offsets"), [*within, "bin"]).withColumn("rank", F.col("earlier") + in_bin)

@@ -42,6 +42,24 @@ def test_places_follow_the_seed_and_not_the_partitioning(skewed, cluster_sized):
     assert places(skewed, 1) == places(skewed.repartition(13), 1) != places(skewed, 2)
 
 
+def test_places_do_not_follow_the_number_of_shuffle_partitions(spark):
+    def places(partitions):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        docs = session.range(500).selectExpr("id AS doc_id", "'same text' AS text", "string(id % 3) AS source")
+        return sorted(interleave_shards(docs, 4).collect())
+
+    assert places(2) == places(5)
+
+
+def test_one_row_repeated_many_times_spreads_over_all_shards(spark):
+    docs = spark.range(6_000).selectExpr("IF(id % 3 = 0, NULL, id) AS doc_id", "'' AS text", "'web' AS source")
+    rows = interleave_shards(docs, 4).collect()
+    assert sorted(row[-2:] for row in rows) == [(shard, slot) for shard in range(4) for slot in range(1_500)]
+    repeated = Counter(row.shard for row in rows if row.doc_id is None)
+    assert all(400 < repeated[shard] < 600 for shard in range(4))
+
+
 def test_no_python_runs_and_no_task_gets_all_rows(skewed, capsys):
     interleave_shards(skewed, 8).explain()
     plan = capsys.readouterr().out
