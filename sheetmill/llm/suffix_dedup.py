@@ -87,6 +87,8 @@ def _repeated_spans(strings: DataFrame, window: int, anchor_sizes: Sequence[int]
     """The `key` and merged `spans` of those distinct strings, given as `key`, `data` and `copies`, that have any."""
     anchor_size, *longer_anchors = anchor_sizes
     cuts = settle(_shared_pieces(strings, window, anchor_size), "cuts")
+    known = cuts.where("copies IS NULL").selectExpr("key", "offset AS start", "offset + size AS end")
+    cuts = cuts.where("copies IS NOT NULL")
     pieces = cuts.groupBy(F.col("piece").alias("key")).agg(
         F.first("anchor").alias("anchor"), F.first("data").alias("data"), F.sum("copies").alias("copies")
     )
@@ -104,7 +106,7 @@ def _repeated_spans(strings: DataFrame, window: int, anchor_sizes: Sequence[int]
     else:
         spans = sorted_in_shards(pieces)
     placed = cuts.join(spans.toDF("piece", "spans"), "piece").select("key", "offset", F.inline("spans"))
-    return _merged(placed.selectExpr("key", "offset + start AS start", "offset + end AS end"))
+    return _merged(placed.selectExpr("key", "offset + start AS start", "offset + end AS end").union(known))
 
 
 def _shared_pieces(strings: DataFrame, window: int, anchor_size: int) -> DataFrame:
@@ -116,7 +118,7 @@ def _shared_pieces(strings: DataFrame, window: int, anchor_size: int) -> DataFra
     met = F.count("*").over(Window.partitionBy("anchor", "salt")) > 1
     shared = places.withColumn("met", met).where("shared OR met")
     shared = shared.groupBy("key").agg(F.collect_list(F.struct("anchor", "offset", "size")).alias("places"))
-    fields = "key binary, copies long, anchor long, offset int, data binary"
+    fields = "key binary, offset int, size int, copies long, anchor long, data binary"
     return map_batches(strings.join(shared, "key"), fields, _cut_pieces).withColumn("piece", content_key(F.col("data")))
 
 
@@ -181,12 +183,23 @@ def _sliding_minima(values: np.ndarray, size: int) -> np.ndarray:
 
 
 def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """Each distinct piece of a slice of strings once, with the copies of all its occurrences there.
+
+    Its other occurrences are repeats already, so only their merged spans follow, without copies, anchor and data.
+    """
     for strings in (batch[rows] for batch in batches for rows in text_slices(batch["data"])):
-        rows = pa.array(owners(bounds_of(strings["places"].value_lengths().to_numpy())))
-        anchors, offsets, sizes = strings["places"].flatten().flatten()
-        data, places = strings["data"].to_pylist(), (column.to_numpy().tolist() for column in (rows, offsets, sizes))
-        pieces = [data[row][offset : offset + size] for row, offset, size in zip(*places)]
-        yield [strings["key"].take(rows), strings["copies"].take(rows), anchors, offsets, pieces]
+        rows = owners(bounds_of(strings["places"].value_lengths().to_numpy()))
+        anchors, offsets, sizes = (column.to_numpy() for column in strings["places"].flatten().flatten())
+        data, places, distinct = strings["data"].to_pylist(), zip(rows.tolist(), offsets.tolist(), sizes.tolist()), {}
+        pieces = (data[row][offset : offset + size] for row, offset, size in places)
+        numbers = np.fromiter((distinct.setdefault(piece, len(distinct)) for piece in pieces), np.int64, len(rows))
+        _, firsts = np.unique(numbers, return_index=True)
+        copies = np.bincount(numbers, strings["copies"].to_numpy()[rows]).astype(np.int64)
+        yield [strings["key"].take(rows[firsts]), offsets[firsts], sizes[firsts], copies, anchors[firsts], [*distinct]]
+
+        starts = np.delete((rows << 32) + offsets, firsts)
+        starts, ends = merge_spans(starts, starts + np.delete(sizes, firsts))
+        yield [strings["key"].take(starts >> 32), starts & 0xFFFFFFFF, ends - starts, *[pa.nulls(len(starts))] * 3]
 
 
 def _sort_shards(window: int, shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:

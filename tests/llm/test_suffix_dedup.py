@@ -9,6 +9,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from sheetmill.llm import suffix_dedup
+from sheetmill.llm.frames import settle
 from sheetmill.llm.queries import repeated_strings
 from sheetmill.llm.suffix_array import permuted_common_prefixes, suffix_array
 from sheetmill.llm.suffix_dedup import remove_repeated_strings
@@ -72,3 +74,17 @@ def test_a_passage_in_every_document_is_split_without_loss(spark, cluster_sized)
     passage = prose(0, 70)
     texts = [f"{prose(n, 40)}{passage[n % 50 : 150 + 2 * n]}{prose(-n, 45)[::-1]}" for n in range(1, 120)]
     assert_exact(spark, texts, shard_bytes=2_000)
+
+
+def test_loops_in_many_documents_are_not_cut_into_a_row_per_window(spark, monkeypatch):
+    stored_rows = []
+
+    def counted(rows, label):
+        stored = settle(rows, label)
+        stored_rows.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(suffix_dedup, "settle", counted)
+    texts = [f"{prose(n, 10)} {'of the ' * (40 + n)}{prose(500 + n, 10)}" for n in range(100)]
+    assert_exact(spark, texts, shard_bytes=20_000)
+    assert max(stored_rows) < 20 * len(texts)
