@@ -6,6 +6,7 @@ fit on one machine. Examples are given as rows of their key columns and one `tok
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,11 +23,13 @@ class TokenModel:
 
     Attributes:
         priors: Each `label` with its `share` of the examples, and the logarithm of that as `prior`.
-        weights: The evidence, as a `weight`, that a `token` gives for a `label` that it was seen with.
+        weights: Each `token` with its `evidence`: a `weight` and the `prior` for every `label` that it was seen with.
+        weights_per_task: About how many weights one task adds up when predicting, which bounds its memory.
     """
 
     priors: DataFrame
     weights: DataFrame
+    weights_per_task: int = 1_000_000
 
     @classmethod
     def fit(cls, labels: DataFrame, tokens: DataFrame) -> "TokenModel":
@@ -43,23 +46,45 @@ class TokenModel:
             .count()
             .join(priors, "label")
             .selectExpr("token", "label", "prior", f"bigint(log1p(count / share) * {_UNITS}) AS weight")
+            .groupBy("token")
+            .agg(F.collect_list(F.struct("label", "prior", "weight")).alias("evidence"))
         )
         return cls(priors, stage(weights, "weights"))
 
     def predict(self, examples: DataFrame, tokens: DataFrame, key: Sequence[str], emphasis: str = "1") -> DataFrame:
         """Add the `predicted` label to each example; the most common one where its tokens say nothing.
 
+        A token that most examples share, such as a legal form, gives each of them a score for every label. So the
+        examples are dealt into slices, a token's evidence travels once to each slice that has the token, and the
+        scores exist only in the task that picks the winners of that slice. More work makes more slices.
+
         Args:
             emphasis: An expression over `tokens` for how many times each one counts.
         """
         commonest = self.priors.selectExpr("max(struct(prior AS score, label))").scalar()
-        best = (
+        slices = self._count_slices(tokens)
+        mentions = (
             tokens.selectExpr(*key, "token", f"{emphasis} AS emphasis")
-            .join(self.weights, "token")
-            .groupBy(*key, "label")
+            .withColumn("slice", F.pmod(F.xxhash64(*key), F.lit(slices)).cast("int"))
+            .repartition(slices, "slice", "token")
+            .groupBy("slice", "token")
+            .agg(F.collect_list(F.struct(*key, "emphasis")).alias("mentions"))
+        )
+        best = (
+            mentions.join(self.weights, "token")
+            .repartitionById(slices, "slice")
+            .select("slice", "evidence", F.inline("mentions"))
+            .select("slice", *key, "emphasis", F.inline("evidence"))
+            .groupBy("slice", *key, "label")
             .agg(F.expr("max(prior) + sum(weight * emphasis) AS score"))
-            .groupBy(*key)
+            .groupBy("slice", *key)
             .agg(F.expr("max(struct(score, label)) AS best"))
+            .drop("slice")
         )
         scored = examples.join(best, list(key), "left")
         return scored.withColumn("predicted", F.greatest("best", commonest)["label"]).drop("best")
+
+    def _count_slices(self, tokens: DataFrame) -> int:
+        counts = tokens.groupBy("token").count().join(self.weights, "token", "left")
+        work = counts.selectExpr("sum(count * coalesce(array_size(evidence), 1))").first()[0] or 0
+        return max(tokens.sparkSession.sparkContext.defaultParallelism, ceil(work / self.weights_per_task))

@@ -8,7 +8,7 @@ from io import StringIO
 import pytest
 from pyspark.sql import DataFrame
 
-from sheetmill.queries import files, quality, register, runs, sheets, taxpayers, text
+from sheetmill.queries import files, learning, quality, register, runs, sheets, taxpayers, text
 from sheetmill.session import WORKLOAD_SETTINGS, tune
 
 
@@ -93,3 +93,9 @@ def test_tuning_respects_the_settings_of_a_session(spark):
     tune(session)
     assert session.conf.get(chosen) == "false"
     assert all(session.conf.get(key) == WORKLOAD_SETTINGS[key] for key in others)
+
+
+@pytest.mark.parametrize("query", [learning.learn_activity_division, learning.learn_sheet_layout])
+def test_scores_for_each_label_never_leave_their_task(spark, odd_dir, query):
+    moved = shuffles(explain(query(spark, odd_dir)))
+    assert moved and not any("label#" in columns for columns in moved)
